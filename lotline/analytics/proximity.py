@@ -58,7 +58,7 @@ def locate_points(shapes: DataFrame) -> DataFrame:
     holders = (
         points.join(filed, ["level", "cell_x", "cell_y"])
         .where(F.when(in_box, geometry.holds(F.col("polygon"), F.col("longitude"), F.col("latitude"))))
-        .selectExpr("apn", "holder", "holder = outline_id AS is_own", "n_shapes", "first_apn")
+        .selectExpr("apn", "holder", "holder <=> outline_id AS is_own", "n_shapes", "first_apn")
         .distinct()
         .groupBy("apn")
         .agg(F.bool_or("is_own").alias("in_own"), F.sum("n_shapes").alias("n"), F.min("first_apn").alias("first"))
@@ -81,7 +81,7 @@ def nearest_sales(homes: DataFrame, count: int = 3, within_m: int = 500) -> Data
     """
     spare = count + 1
     located = homes.where(is_located()).selectExpr(
-        "apn_normalized", *_POINT, "if(is_group_sale, NULL, last_sale_price) AS last_sale_price"
+        "apn_normalized", *_POINT, "if(NOT is_group_sale, last_sale_price, NULL) AS last_sale_price"
     )
     located = materialize(located)
     position = geometry.in_space(*_POINT)

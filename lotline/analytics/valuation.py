@@ -67,7 +67,7 @@ def comparable_sales_values(all_homes: DataFrame, count: int = 5, size_tolerance
         "neighborhood",
         "living_area_sqft AS sqft",
         "-unix_date(last_sale_date) AS age",
-        "if(is_group_sale, NULL, last_sale_price / living_area_sqft) AS unit_price",
+        "if(NOT is_group_sale, last_sale_price / living_area_sqft, NULL) AS unit_price",
     )
     subjects = materialize(subjects)
     placed = subjects.where("neighborhood IS NOT NULL")
@@ -108,7 +108,7 @@ def vacant_land_values(parcels: DataFrame, least_sales: int = 3) -> DataFrame:
         "apn_normalized",
         "lot_sqft",
         "map('neighborhood', neighborhood, 'city', situs_city, 'county', county) AS areas",
-        "if(is_group_sale, NULL, last_sale_price / lot_sqft) AS unit_price",
+        "if(NOT is_group_sale, last_sale_price / lot_sqft, NULL) AS unit_price",
     )
     in_areas = materialize(lots).select("*", F.posexplode("areas").alias("width", "basis", "area")).drop("areas")
     prices = exact_median(in_areas, ["basis", "area"], "unit_price").where(F.col("n") >= least_sales)

@@ -25,8 +25,11 @@ def reading(build: Callable[[Column], Column]) -> Callable[[Cell], Column]:
 
 
 def null_if_empty(value: Column) -> Column:
-    """Null in place of the empty string."""
-    return F.nullif(value, F.lit(""))
+    """Null in place of the empty string.
+
+    ``nullif`` would name ``value`` twice, and nested readings would double in cost with every level.
+    """
+    return F.get(F.array_remove(F.array(value), ""), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

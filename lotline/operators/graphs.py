@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     """``node, component`` for every node of the undirected ``edges(a, b)`` that has a neighbor.
 
     A component is named by its smallest node. This is the alternating star contraction of Kiveris et
-    al. (2014), which never grows the edge set; a union-find per chunk does the work of its small-star
-    step. A hub's edges are only ever aggregated or split over tasks.
+    al. (2014), which never grows the edge set, with a union-find per chunk between its passes. A hub's
+    edges are only ever aggregated or split over tasks.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         if _is_forest_of_stars(links):
             roots = links.select(F.col("parent").alias("node"), "parent").distinct()
             return links.unionByName(roots).withColumnRenamed("parent", "component")
-        links = _large_star(links)
+        links = _small_star(_large_star(links))
 
 
 def chain_roots(
@@ -101,7 +101,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's own smallest parent."""
     grandparents = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
     moved = lookup(links, grandparents, ["parent"])
-    return moved.select("node", F.coalesce("grandparent", "parent").alias("parent")).distinct()
+    return moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node its smallest parent, and link its other parents to that one."""
+    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    moved = lookup(links, smallest, ["node"], "inner")
+    return moved.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

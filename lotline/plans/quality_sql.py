@@ -26,7 +26,8 @@ CHECK_ROLLS = f"""
 
 RECONCILE_TAX_RATES = f"""
     SELECT tax_rate_area, total_tax_rate_pct, count(rate_pct) AS n_levies, sum(rate_pct) AS levy_sum_pct,
-        abs(sum(rate_pct::DECIMAL(30,12)) - total_tax_rate_pct::DECIMAL(30,12)) > 0.0001 AS is_off
+        coalesce(abs(sum(rate_pct::DECIMAL(30,12)) - TRY_CAST(total_tax_rate_pct AS DECIMAL(30,12))) > 0.0001,
+            levy_sum_pct != total_tax_rate_pct) AS is_off
     FROM ({cleaned.CLEAN_TAX_RATES}) LEFT JOIN ({cleaned.EXTRACT_LEVIES}) USING (tax_rate_area)
     GROUP BY tax_rate_area, total_tax_rate_pct"""
 

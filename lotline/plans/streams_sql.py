@@ -29,9 +29,9 @@ STREAM_NEIGHBORHOOD_ACTIVITY = f"""
     GROUP BY ALL"""
 
 STREAM_GROUP_DEALS = f"""
-    SELECT document_id AS sale_group_id, 1 + ceil(max(further_parcels))::BIGINT AS expected_parcels,
+    SELECT document_id AS sale_group_id, 1 + TRY_CAST(ceil(max(further_parcels)) AS BIGINT) AS expected_parcels,
         count(DISTINCT parcel_key) AS seen_parcels, max(price) AS deal_price,
-        ['open', 'complete', 'excess'][2 + sign(seen_parcels - expected_parcels)] AS deal_status
+        ['open', 'complete', 'excess'][2 + sign(seen_parcels - 1 - ceil(max(further_parcels)))] AS deal_status
     FROM ({SACRAMENTO_DEEDS}) WHERE is_group_sale AND document_id IS NOT NULL GROUP BY document_id"""
 
 STREAM_BUYING_SPREES = f"""

@@ -62,17 +62,24 @@ def levies(areas: DataFrame) -> DataFrame:
 
 def reconciled(areas: DataFrame) -> DataFrame:
     """Replace ``levies`` by ``n_levies``, ``levy_sum_pct`` and whether that sum ``is_off`` the total."""
-    count = F.coalesce(F.array_size("levies"), F.lit(0))
-    added = F.aggregate(
-        "levies",
-        F.lit(0).cast(_EXACT_RATE),
-        lambda so_far, levy: (so_far + levy.rate_pct.try_cast(_EXACT_RATE)).try_cast(_EXACT_RATE),
-    )
-    levy_sum = F.when(count > 0, added)
-    return areas.withColumns(
-        {
-            "n_levies": count.cast("long"),
-            "levy_sum_pct": levy_sum.cast("double"),
-            "is_off": F.abs(levy_sum - F.col("total_tax_rate_pct").try_cast(_EXACT_RATE)) > LEVY_TOLERANCE,
-        }
-    ).drop("levies")
+    return areas.withColumns(_reconciliation()).drop("levies")
+
+
+@cache
+def _reconciliation() -> dict[str, Column]:
+    """Worked out in exact decimals; only a rate too absurd to fit one falls back on floating point."""
+    count = F.coalesce(F.array_size("levies"), F.lit(0)).cast("long")
+
+    def levy_sum(kind: str) -> Column:
+        def add(so_far: Column, levy: Column) -> Column:
+            return (so_far + levy.rate_pct.try_cast(kind)).try_cast(kind)
+
+        return F.when(count > 0, F.aggregate("levies", F.lit(0).cast(kind), add))
+
+    sums = {kind: levy_sum(kind) for kind in (_EXACT_RATE, "double")}
+    gaps = [F.abs(added - F.col("total_tax_rate_pct").try_cast(kind)) for kind, added in sums.items()]
+    return {
+        "n_levies": count,
+        "levy_sum_pct": F.coalesce(*sums.values()),
+        "is_off": F.coalesce(*[gap > LEVY_TOLERANCE for gap in gaps]),
+    }

@@ -17,64 +17,59 @@ from lotline.workspace import materialize, size_in_bytes
 
 
 def read_csv(spark: SparkSession, path: str, layout: str, multiline: bool = True) -> DataFrame:
-    """Read UTF-8 comma-separated files. Short records are padded; an over-long one fails the read.
+    """Read UTF-8 comma-separated files that share a header.
 
-    Pass ``multiline=False`` if no cell holds a line break, and Spark splits large files over tasks.
+    Short records are padded, and an over-long one fails the read. Pass ``multiline=False`` if no cell
+    holds a line break, and Spark splits large files over tasks.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    schema = reader.csv(path).schema
-    # Spark calls a column without a name _c0, _c1 and so on.
-    header = ["" if name == f"_c{index}" else name for index, name in enumerate(schema.names)]
-    LAYOUTS[layout].check(header)
-    reader = reader.options(columnNameOfCorruptRecord="_ragged", columnPruning=False)
-    parsed = reader.schema(schema.add("_ragged", "string")).csv(path).withColumn("row_no", _file_order())
-    cells = [f"_{index}" for index in range(len(header))]
+    reader = spark.read.options(escape='"', multiLine=multiline, columnNameOfCorruptRecord="_ragged")
+    columns = reader.csv(path).columns
+    # Spark only notices a record of another width if it parses every column.
+    reader = reader.option("columnPruning", False).schema(", ".join(f"{c} string" for c in (*columns, "_ragged")))
+    records = reader.csv(path).select(*_file_order(), F.array(columns).alias("_record"), "_ragged")
+    first_records = _first_records(records).select("_record").distinct().take(2)
+    if len(first_records) != 1:
+        raise HeaderError(f"{path}: {'the files differ in their headers' if first_records else 'no header'}")
+    [[header]] = first_records
+
     too_wide = F.array_size(delimited.cells(F.col("_ragged"), ",")) > len(header)
-    refusal = F.raise_error(F.concat(F.lit("a record is longer than the header of "), "row_no.file_path"))
-    rows = parsed.toDF(*cells, "_ragged", "row_no").where(F.when(too_wide, refusal).otherwise(True))
-    values = rows.select("row_no", *[delimited.unless_missing(F.col(cell)) for cell in cells])
-    return spread(LAYOUTS[layout].conform(values.toDF("row_no", *header)), size_in_bytes(spark, path), "row_no")
+    refusal = F.raise_error(F.concat(F.lit("a record is longer than the header of "), "file_path"))
+    data = records.where(F.when(too_wide, refusal).otherwise(F.col("_record") != F.lit(header)))
+    values = data.select("row_no", *[delimited.unless_missing(F.get("_record", n)) for n in range(len(header))])
+    table = values.toDF("row_no", *[(name or "").strip('\ufeff"') for name in header])
+    return spread(LAYOUTS[layout].conform(table), size_in_bytes(spark, path), "row_no")
 
 
 def read_pipe(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read pipe-separated Latin-1 files of any size; Spark splits them over tasks by line."""
-    scanned = spark.read.option("lineSep", "\n").text(path)
-    lines = scanned.select(
-        "_metadata.file_path",
-        _file_order().alias("row_no"),
-        F.rtrim(delimited.latin1_text(F.col("value").cast("binary")), F.lit("\r")).alias("_record"),
-        F.lit(layout).alias("layout"),
-        F.lit("pipe").alias("file_format"),
-    )
-    lines, record = materialize(lines), F.col("_record")
+    content = F.rtrim(delimited.latin1_text(F.col("value").cast("binary")), F.lit("\r"))
+    lines = spark.read.text(path, lineSep="\n").select(*_file_order(), content.alias("_record"))
+    record = F.col("_record")
     if LAYOUTS[layout].match is Match.POSITION:
-        candidates, header = lines, F.lit(list(LAYOUTS[layout].columns))
+        first_lines, header = _first_records(lines), F.lit(list(LAYOUTS[layout].columns))
     else:
-        candidates, header = lines.where(record != ""), delimited.pipe_header(record)
-    first_lines = first_per_key(candidates, "file_path").withColumn("header", header)
-    per_file = first_lines.select(
-        "file_path", F.col("row_no").alias("_first"), "header", deliveries.column_positions().alias("positions")
-    )
-    is_data = F.col("row_no") > F.col("_first")
-    placed = lookup(lines, per_file, ["file_path"], "inner").where("_record != '' OR row_no = _first")
-    placed = placed.withColumns({"record_no": is_data.cast("long"), "problem": F.lit(None).cast("string")})
-    split = computed_once(placed, "cells", F.when(is_data, delimited.pipe_values(record)))
-    return _checked_table(deliveries.interpret(deliveries.without_long_lines(split)), path, layout)
+        first_lines, header = _first_records(lines.where(record != "")), delimited.pipe_header(record)
+    files = first_lines.select("file_path", record.alias("_first"), header.alias("header"), *_labels(layout, "pipe"))
+    files = files.withColumns({"positions": deliveries.column_positions(), "problem": F.expr("string(NULL)")})
+    files = materialize(files)
+    _check(deliveries.interpret(files.selectExpr("*", "0 AS record_no", "header AS cells")), path)
+
+    data = lookup(lines, files, ["file_path"], "inner").where("_record NOT IN ('', _first)")
+    split = computed_once(data.selectExpr("*", "1 AS record_no"), "cells", delimited.pipe_values(record))
+    return deliveries.as_table(deliveries.interpret(deliveries.without_long_lines(split)), layout, ["row_no"])
 
 
 def read_workbooks(spark: SparkSession, path: str, layout: str, sheet: str | int = 0) -> DataFrame:
-    """Read one sheet, given by name or by position from 0, of each workbook; one task per workbook."""
-    files = spark.read.format("binaryFile").load(path)
-    files = files.select(
-        F.col("path").alias("file_path"),
-        F.col("content").alias("file_bytes"),
-        F.lit(sheet).alias("sheet"),
-        F.lit(layout).alias("layout"),
-        F.lit("xlsx").alias("file_format"),
-    )
-    lines = deliveries.open_files(files, "xlsx").drop("header", "cells")
-    ordered = lines.withColumn("row_no", F.struct("file_path", "record_no"))
-    return _checked_table(materialize(spread(ordered, size_in_bytes(spark, path), "row_no")), path, layout)
+    """Read one sheet, given by name or by position from 0, of each workbook.
+
+    A workbook cannot be split, so each is decoded once by one task and its rows are then dealt out.
+    """
+    files = spark.read.format("binaryFile").load(path).selectExpr("path AS file_path", "content AS file_bytes")
+    lines = deliveries.open_files(files.select("*", F.lit(sheet).alias("sheet"), *_labels(layout, "xlsx")), "xlsx")
+    ordered = lines.drop("header", "cells").withColumn("row_no", F.struct("file_path", "record_no"))
+    decoded = materialize(spread(ordered, size_in_bytes(spark, path), "row_no"))
+    _check(deliveries.headers(decoded), path)
+    return deliveries.as_table(decoded, layout, ["row_no"])
 
 
 READERS = {"parquet": read_table, "csv": read_csv, "pipe": read_pipe, "xlsx": read_workbooks}
@@ -87,17 +82,25 @@ def read_input(spark: SparkSession, path: str, layout: str, file_format: str, **
     return READERS[file_format](spark, path, layout, **options)
 
 
-def _file_order() -> Column:
-    """Rows of one split are numbered as they are read, which a retried task repeats exactly."""
+def _file_order() -> list[Column]:
+    """``file_path`` and ``row_no``. Rows of a split are numbered as read, which a retried task repeats."""
     position = F.monotonically_increasing_id().alias("position")
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", position)
+    row_no = F.struct("_metadata.file_path", "_metadata.file_block_start", position)
+    return [F.col("_metadata.file_path"), row_no.alias("row_no")]
+
+
+def _first_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records.where("row_no.file_block_start = 0"), "file_path")
+
+
+def _labels(layout: str, file_format: str) -> list[Column]:
+    return [F.lit(layout).alias("layout"), F.lit(file_format).alias("file_format")]
 
 
-def _checked_table(lines: DataFrame, path: str, layout: str) -> DataFrame:
-    verdicts = deliveries.headers(lines).select("file_path", "verdict", F.coalesce("problem", "absent_columns"))
+def _check(headers: DataFrame, path: str) -> None:
+    verdicts = headers.select("file_path", "verdict", F.coalesce("problem", "absent_columns"))
     worst = verdicts.orderBy(F.col("verdict") == "ok", "file_path").first()
     if worst is None:
         raise HeaderError(f"{path}: no header")
     if worst.verdict != "ok":
         raise HeaderError(": ".join(filter(None, worst)))
-    return deliveries.as_table(lines, layout, ["row_no"])

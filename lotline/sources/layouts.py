@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Columns that describe a row's delivery rather than belong to it.
-BOOKKEEPING = {"row_no": "bigint", "roll_year": "bigint"}
+BOOKKEEPING = ("row_no", "roll_year")
 
 # Spreadsheet exports give a column without a header a name that starts like this.
 UNNAMED_PREFIX = "unnamed"
@@ -56,7 +56,7 @@ class Layout:
         """
         names = [name.strip().lower() for name in frame.columns]
         self.check([name for name in names if name not in BOOKKEEPING])
-        declared = {name: kind for name, kind in BOOKKEEPING.items() if name in names}
+        declared = {name: frame.dtypes[names.index(name)][1] for name in BOOKKEEPING if name in names}
         declared |= {name: self.types.get(name, "string") for name in self.columns}
         if frame.dtypes == list(declared.items()):
             return frame
