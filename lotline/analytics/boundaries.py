@@ -21,6 +21,7 @@ from lotline.workspace import materialize
 # The two ends of an edge, the smaller first.
 EDGE = ["x1", "y1", "x2", "y2"]
 
+FLATS_PER_BLOCK = 1_000
 POINTS_PER_SHEET = 1_000_000
 
 
@@ -47,25 +48,31 @@ def edges(frame: DataFrame) -> DataFrame:
     return _sides(_rings(as_polygons(frame)), close=False).select(*frame.drop("geometry").columns, *EDGE)
 
 
-def adjacent_pairs(shapes: DataFrame) -> DataFrame:
+def adjacent_pairs(shapes: DataFrame, flats_per_block: int = FLATS_PER_BLOCK) -> DataFrame:
     """Each two parcels that share an edge, with the number they share.
 
     Edges are matched once per distinct outline; the flats stacked on one are only filled in at the end,
-    so the work is in proportion to the pairs returned.
+    so the work is in proportion to the pairs returned. A crowded outline's flats are salted into blocks,
+    so that its pairs come from many tasks.
     """
-    sides = edges(distinct_outlines(shapes).select("outline_id", "geometry")).distinct()
+    outlines = distinct_outlines(shapes).withColumn("blocks", F.ceil(F.col("n_shapes") / flats_per_block))
+    sides = edges(outlines.select("outline_id", "blocks", "geometry")).distinct()
     touching = (
-        sides.withColumnRenamed("outline_id", "one")
+        sides.toDF("one", "_blocks", *EDGE)
         .hint("shuffle_hash")
-        .join(sides.withColumnRenamed("outline_id", "other"), EDGE)
+        .join(sides.toDF("other", "blocks", *EDGE), EDGE)
         .where("one <= other")
-        .groupBy("one", "other")
+        .groupBy("one", "other", "blocks")
         .agg(F.count("*").alias("n_edges"))
     )
     members = with_outline_id(shapes).select("outline_id", "apn")
+    salted = lookup(members, outlines.where("blocks > 1").select("outline_id", "blocks"), ["outline_id"]).selectExpr(
+        "outline_id AS other", "pmod(xxhash64(apn), coalesce(blocks, 1)) AS block", "apn AS other_apn"
+    )
     return (
-        touching.join(members.toDF("one", "one_apn"), "one")
-        .join(members.toDF("other", "other_apn"), "other")
+        lookup(members.toDF("one", "one_apn"), touching, ["one"], "inner")
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        .join(salted.hint("shuffle_hash"), ["other", "block"])
         .where("one != other OR one_apn < other_apn")
         .selectExpr("least(one_apn, other_apn) AS apn_a", "greatest(one_apn, other_apn) AS apn_b", "n_edges")
     )

@@ -72,7 +72,8 @@ def monthly_trend(ledger: DataFrame, trailing_months: int = 3) -> DataFrame:
     # A sale counts once for its own month, and once for each trailing period that covers it.
     periods = [(0, False), *[(ahead, True) for ahead in range(trailing_months)]]
     period = F.stack(F.lit(len(periods)), *[F.lit(part) for entry in periods for part in entry])
-    counted = sales.select("*", period.alias("ahead", "pooled")).withColumn("sale_month", F.add_months("month", "ahead"))
+    counted = sales.select("*", period.alias("ahead", "pooled"))
+    counted = counted.withColumn("sale_month", F.add_months("month", "ahead"))
     medians = (
         exact_median(counted, ["county", "sale_month", "pooled"], "price")
         .groupBy("county", "sale_month")

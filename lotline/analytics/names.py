@@ -107,30 +107,21 @@ def identities(*sources: DataFrame) -> DataFrame:
     people are a letter apart. So two forms are joined only if they also meet at a parcel or an address,
     and differ by a typo that leaves initials, numbers, generation and legal form as they are.
     """
-    seen = (
+    seen = materialize(
         reduce(DataFrame.unionByName, sources)
-        .select("name", "origin", F.posexplode("places").alias("index", "place"))
-        .groupBy("name", "place")
-        .agg(F.expr("count_if(index = 0) AS n"), F.collect_set("origin").alias("origins"))
-        .withColumn("node", match_form("name"))
-    )
-    seen = materialize(seen)
-    alike = one_edit_apart(seen.groupBy(F.col("node").alias("name")).agg(F.count("*").alias("rows")))
-    typos = alike.where(_markers("name_a") == _markers("name_b")).selectExpr(
-        "if(rows_a <= rows_b, name_a, name_b) AS a", "if(rows_a <= rows_b, name_b, name_a) AS b"
+        .select("name", "origin", F.posexplode_outer("places").alias("index", "place"))
+        .groupBy("name", "origin", "place")
+        .agg(F.expr("count_if(index = 0) AS n"))
     )
-    # Only the rarer form's places are listed; the commoner one may have very many.
-    whereabouts = seen.select("node", "place")
-    links = typos.join(whereabouts.toDF("a", "place"), "a").join(whereabouts.toDF("b", "place"), ["b", "place"], "left_semi")
-    spellings = (
-        seen.select("name", "node", "n", F.posexplode("origins").alias("index", "origin"))
-        .groupBy("name", "node")
-        .agg(
-            F.expr("sum(if(index = 0, n, 0)) AS n_mentions"),
-            F.array_join(F.sort_array(F.collect_set("origin")), ",").alias("seen_in"),
-        )
+    spellings = materialize(
+        seen.groupBy("name", "origin")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("name")
+        .agg(F.sum("n").alias("n_mentions"), F.array_join(F.sort_array(F.collect_list("origin")), ",").alias("seen_in"))
+        .withColumn("node", match_form("name"))
     )
-    members = lookup(spellings, connected_components(links), ["node"]).withColumn("party", F.coalesce("component", "node"))
+    components = connected_components(_confirmed_typos(spellings, seen))
+    members = lookup(spellings, components, ["node"]).withColumn("party", F.coalesce("component", "node"))
     parties = members.groupBy("party").agg(
         F.expr("min_by(name, (-n_mentions, name)) AS identity"), F.count("*").alias("n_spellings")
     )
@@ -140,6 +131,20 @@ def identities(*sources: DataFrame) -> DataFrame:
     )
 
 
+def _confirmed_typos(spellings: DataFrame, seen: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of forms that are a typo apart and were seen at one place."""
+    forms = spellings.groupBy(F.col("node").alias("name")).agg(F.sum("n_mentions").alias("rows"))
+    typos = one_edit_apart(forms).where(_markers("name_a") == _markers("name_b"))
+    # The rarer form comes first, because its places are listed and the commoner one may have very many.
+    typos = materialize(
+        typos.selectExpr("if(rows_a <= rows_b, name_a, name_b) AS a", "if(rows_a <= rows_b, name_b, name_a) AS b")
+    )
+    suspects = spellings.join(typos.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
+    whereabouts = lookup(seen, suspects, ["name"], "inner").select("node", "place")
+    at_places = lookup(whereabouts.toDF("a", "place"), typos, ["a"], "inner")
+    return at_places.join(whereabouts.toDF("b", "place"), ["b", "place"], "left_semi")
+
+
 @reading
 def _markers(form: Column) -> Column:
     """The parts of a name in which one character makes another party."""

@@ -44,14 +44,14 @@ def locate_points(shapes: DataFrame) -> DataFrame:
             "least(max_lat, 91) AS north",
         )
         .where("size(get(polygon, 0)) > 2 AND west < east AND south < north")
-        .withColumn("level", F.expr(f"greatest(ceil(log2(greatest(east - west, north - south))), {FINEST_DEGREE_LEVEL})"))
+        .withColumn("level", _level_for("greatest(east - west, north - south)", FINEST_DEGREE_LEVEL))
     )
     polygons = materialize(polygons)
     levels = [row.level for row in polygons.select("level").distinct().collect()]
     filed = _over_cells(polygons, {"cell_x": ("west", "east"), "cell_y": ("south", "north")})
     points = (
         with_outline_id(shapes.where(is_located()))
-        .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
         .withColumns({"cell_x": _cell("longitude"), "cell_y": _cell("latitude")})
     )
     in_box = F.expr("longitude > west AND longitude < east AND latitude > south AND latitude < north")
@@ -91,18 +91,18 @@ def nearest_sales(homes: DataFrame, count: int = 3, within_m: int = 500) -> Data
 
     sold = top_per_key(located.where("last_sale_price IS NOT NULL"), _POINT, ["apn_normalized"], spare)
     sales = sold.withColumns(position).withColumn("level", levels).withColumns(cells)
-    extents = [extreme(axis).alias(f"{name}_{axis}") for axis in _AXES for name, extreme in (("low", F.min), ("high", F.max))]
+    extents = [F.expr(f"{extreme}({axis}) AS {extreme}_{axis}") for axis in _AXES for extreme in ("min", "max")]
     full_cells = sales.groupBy(cell).agg(F.count("*").alias("n"), *extents).where(F.col("n") >= spare)
 
     points = located.select(_POINT).distinct().withColumns(position)
-    farthest_corner = _length([F.expr(f"greatest({axis} - low_{axis}, high_{axis} - {axis})") for axis in _AXES])
+    farthest_corner = _length([F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in _AXES])
     # The margin takes in the sales that tie with the last one once distances are rounded.
     reach = F.least(F.min(farthest_corner), F.lit(within_m)) + 1.01
     searches = (
         lookup(points.withColumn("level", levels).withColumns(cells), full_cells, cell)
         .groupBy(*_POINT, *_AXES)
         .agg(reach.alias("reach"))
-        .withColumn("level", F.greatest(F.ceil(F.log2(2 * F.col("reach"))), F.lit(FINEST_METRE_LEVEL)).cast("int"))
+        .withColumn("level", _level_for("2 * reach", FINEST_METRE_LEVEL))
     )
     probes = _over_cells(searches, {f"cell_{axis}": (f"{axis} - reach", f"{axis} + reach") for axis in _AXES})
     offers = sales.selectExpr(*cell, "apn_normalized AS sale_key", "last_sale_price", "struct(x, y, z) AS sale")
@@ -128,6 +128,11 @@ def nearest_sales(homes: DataFrame, count: int = 3, within_m: int = 500) -> Data
     )
 
 
+def _level_for(width: str, finest: int) -> Column:
+    """The finest grid whose cells, ``2 ** level`` across, are at least ``width`` wide."""
+    return F.expr(f"int(greatest(ceil(log2({width})), {finest}))")
+
+
 def _cell(coordinate: str) -> Column:
     return F.expr(f"floor(({coordinate}) / pow(2, level))")
 

@@ -80,7 +80,8 @@ def comparable_sales_values(all_homes: DataFrame, count: int = 5, size_tolerance
     offered = sizes.where(F.size("sales") > 0).select(
         "neighborhood", F.expr(f"explode(sequence(step - {count}, step + {count})) AS step"), "sales"
     )
-    ranked = "transform(flatten(collect_list(sales)), s -> (abs(s.sqft - sqft) AS gap, s.age, s.apn_normalized, s.unit_price))"
+    merit = "(abs(sale.sqft - sqft) AS gap, sale.age, sale.apn_normalized, sale.unit_price)"
+    ranked = f"transform(flatten(collect_list(sales)), sale -> {merit})"
     candidates = (
         sizes.drop("sales")
         .join(offered, ["neighborhood", "step"])

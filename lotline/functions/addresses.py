@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import Cell, null_if_empty, reading
+from lotline.functions.columns import Cell, null_if_empty, reading, shortcut
 from lotline.functions.numbers import strict_decimal
 from lotline.functions.text import line, piece, text
 
@@ -38,10 +38,21 @@ def _abbreviations() -> Column:
     return F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
 
 
-def _tokens(cell: Cell, pattern: str) -> Column:
+def _abbreviated(token: Column) -> Column:
+    """A map is searched entry by entry, so a set first turns away the many tokens that are not in it."""
+    return F.when(token.isin(*ABBREVIATIONS), F.try_element_at(_abbreviations(), token)).otherwise(token)
+
+
+def _tokens(cell: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.upper(cell), F.lit(pattern), 0)
 
 
+@reading
+def _town(cell: Column) -> Column:
+    general = null_if_empty(F.array_join(_tokens(cell, r"[\p{L}\p{N}_]+"), " "))
+    return shortcut(cell, "[A-Z]++(?: [A-Z]++)*+", cell, general)
+
+
 def standard_address(*street_parts: Cell, city: Cell, state: Cell, zip_code: Cell) -> Column:
     """``NUMBER STREET, CITY, ST ZIP`` in upper case, without punctuation, suffixes abbreviated.
 
@@ -49,10 +60,9 @@ def standard_address(*street_parts: Cell, city: Cell, state: Cell, zip_code: Cel
     out, and the address is null when the street parts hold no token.
     """
     tokens = _tokens(F.concat_ws(" ", *street_parts), r"[\p{L}\p{N}_/]+")
-    street = F.transform(tokens, lambda token: F.coalesce(F.try_element_at(_abbreviations(), token), token))
-    town = null_if_empty(F.array_join(_tokens(city, r"[\p{L}\p{N}_]+"), " "))
+    street = null_if_empty(F.array_join(F.transform(tokens, _abbreviated), " "))
     region = line(F.upper(text(state)), zip5(zip_code))
-    return F.concat(null_if_empty(F.array_join(street, " ")), F.concat_ws(", ", F.lit(""), town, region))
+    return F.concat(street, F.concat_ws(", ", F.lit(""), _town(city), region))
 
 
 def leading_fields(address: Cell, count: int) -> Column:
@@ -63,11 +73,12 @@ def leading_fields(address: Cell, count: int) -> Column:
 @reading
 def zip5(cell: Column) -> Column:
     """The first five digits of a ZIP code; fewer stay as they are, and none is null."""
-    return null_if_empty(F.substring(F.regexp_replace(cell, "[^0-9]+", ""), 1, 5))
+    return shortcut(cell, "[0-9]{5}", cell, null_if_empty(F.substring(F.regexp_replace(cell, "[^0-9]+", ""), 1, 5)))
 
 
 @reading
 def house_number(cell: Column) -> Column:
     """An integral number printed plainly (``0221`` and ``221.0`` give ``221``); other text stays."""
     value = strict_decimal(cell)
-    return F.when(value == F.floor(value), F.floor(value).cast("string")).otherwise(piece(cell))
+    general = F.when(value == F.floor(value), F.floor(value).cast("string")).otherwise(piece(cell))
+    return shortcut(cell, r"[1-9][0-9]*+(?:\.0)?", F.substring_index(cell, ".", 1), general)

@@ -32,6 +32,15 @@ def null_if_empty(value: Column) -> Column:
     return F.get(F.array_remove(F.array(value), ""), 0)
 
 
+def shortcut(cell: Column, tidy: str, direct: Column, general: Column) -> Column:
+    """``direct`` for a cell that matches the pattern ``tidy`` in full, and ``general`` for any other.
+
+    The two must agree on tidy cells. Nearly all cells are tidy, and one anchored match costs a fraction
+    of the trimming and replacing that it saves. A null cell gives null.
+    """
+    return F.when(cell.rlike(rf"\A{tidy}\z"), direct).when(cell.isNotNull(), general)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often a lambda in ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

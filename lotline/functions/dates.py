@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import null_if_empty, reading
-from lotline.functions.text import code, text, trimmed
+from lotline.functions.columns import reading, shortcut
+from lotline.functions.text import code, trimmed
 
 _YEAR = r"(?!0000)(\d{4})"
 _ISO = rf"\A{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
@@ -16,18 +16,22 @@ _CENTURY_PIVOT = "69"
 
 
 def _compact_as_iso(value: Column) -> Column:
-    digits = null_if_empty(F.regexp_extract(value, _COMPACT, 0))
+    return F.when(value.rlike(_COMPACT), _dashed(value))
+
+
+def _dashed(digits: Column) -> Column:
     return F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
 
 
 def _as_iso(cell: Column) -> Column:
     """Respell an accepted form the way a cast reads it; the cast then refuses impossible days."""
+
+    def year_first(value: Column) -> Column:
+        return _compact_as_iso(value).when(value.rlike(_ISO), value)
+
     value = trimmed(cell)
-    return F.coalesce(
-        null_if_empty(F.regexp_extract(value, _ISO, 0)),
-        _compact_as_iso(value),
-        F.when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2")),
-    )
+    respelled = year_first(value).when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2"))
+    return F.coalesce(year_first(cell), respelled)
 
 
 @reading
@@ -51,6 +55,7 @@ def compact_date(cell: Column) -> Column:
 @reading
 def short_date(cell: Column) -> Column:
     """Up to six digits as ``YYMMDD`` from 1969 to 2068, restoring lost leading zeros."""
-    digits = F.lpad(null_if_empty(F.regexp_extract(text(cell), r"\A\d{1,6}\z", 0)), 6, "0")
+    value = trimmed(cell)
+    digits = shortcut(cell, r"\d{6}", cell, F.when(value.rlike(r"\A\d{1,6}\z"), F.lpad(value, 6, "0")))
     century = F.when(digits >= _CENTURY_PIVOT, "19").otherwise("20")
-    return _compact_as_iso(F.concat(century, digits)).try_cast("date")
+    return _dashed(F.concat(century, digits)).try_cast("date")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import null_if_empty, reading
+from lotline.functions.columns import null_if_empty, reading, shortcut
 
 
 def parcel_number(widths: Mapping[str, int]) -> Column:
@@ -22,7 +22,8 @@ def parcel_number(widths: Mapping[str, int]) -> Column:
 @reading
 def parcel_key(cell: Column) -> Column:
     """The ASCII letters and digits of a parcel number, upper-cased; null if it has none."""
-    return null_if_empty(F.upper(F.regexp_replace(cell, "[^0-9A-Za-z]+", "")))
+    general = null_if_empty(F.upper(F.regexp_replace(cell, "[^0-9A-Za-z]+", "")))
+    return shortcut(cell, "[0-9][0-9-]*+", F.replace(cell, F.lit("-")), general)
 
 
 @reading

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import Cell, null_if_empty, reading
+from lotline.functions.columns import Cell, null_if_empty, reading, shortcut
 from lotline.functions.text import trimmed
 
 SQFT_PER_ACRE = 43_560
@@ -19,7 +19,7 @@ SQFT_PER_ACRE = 43_560
 # Holds any 64-bit amount, and leaves Spark the spare digits to add six of them without rounding.
 EXACT = "decimal(33,13)"
 
-_PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
+_PLAIN_DIGITS = "[0-9]{1,18}+"
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
 
 
@@ -35,12 +35,12 @@ def _without_commas(cell: Column) -> Column:
 def _as_double(cell: Column, cleaned: Column) -> Column:
     parsed = _numeral(cleaned).try_cast("double")
     finite = F.abs(parsed) <= sys.float_info.max
-    return F.when(cell.rlike(_PLAIN_DIGITS), cell.try_cast("double")).when(finite, parsed)
+    return shortcut(cell, rf"{_PLAIN_DIGITS}(?:\.[0-9]++)?", cell.try_cast("double"), F.when(finite, parsed))
 
 
 def _as_whole(cell: Column, cleaned: Column) -> Column:
     parsed = _numeral(cleaned).try_cast("decimal(38,19)")
-    return F.when(cell.rlike(_PLAIN_DIGITS), cell.try_cast("long")).otherwise(rounded(parsed))
+    return F.when(cell == "0", 0).otherwise(shortcut(cell, _PLAIN_DIGITS, cell.try_cast("long"), rounded(parsed)))
 
 
 @reading
@@ -58,7 +58,7 @@ def strict_number(cell: Column) -> Column:
 @reading
 def strict_decimal(cell: Column) -> Column:
     """Like ``strict_number``, as an exact decimal."""
-    return _numeral(trimmed(cell)).try_cast(EXACT)
+    return shortcut(cell, _PLAIN_DIGITS, cell, _numeral(trimmed(cell))).try_cast(EXACT)
 
 
 @reading

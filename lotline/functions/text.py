@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import Cell, null_if_empty, reading
+from lotline.functions.columns import Cell, null_if_empty, reading, shortcut
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = " \t\n\v\f\r" + "".join(
@@ -13,8 +13,8 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 # Words that exports write in place of an empty address piece.
 BLANK_WORDS = ("nan", "none", "<na>", "nat")
 
-# Text whose letters all stand at the start of their words, so that initcap alone is right.
-_PLAIN_WORDS = r"\A(?:[A-Za-z]*+[0-9.,&#]*+(?: |\z))*+\z"
+# Printable ASCII that neither starts nor ends with a space.
+_TRIMMED_ASCII = "[!-~][ -~]*+(?<! )"
 
 
 @reading
@@ -26,7 +26,7 @@ def trimmed(cell: Column) -> Column:
 @reading
 def text(cell: Column) -> Column:
     """The trimmed cell, null if empty. Leading zeros and case stay."""
-    return null_if_empty(trimmed(cell))
+    return shortcut(cell, _TRIMMED_ASCII, cell, null_if_empty(trimmed(cell)))
 
 
 @reading
@@ -47,23 +47,24 @@ def title(cell: Column) -> Column:
 
     ``initcap`` only starts a word after a space, so each run is lent one and gives it back afterwards.
     """
-    value = text(cell)
-    spaced = F.regexp_replace(value, r"\p{L}+", " $0")
-    by_letter_run = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(cell.rlike(_PLAIN_WORDS), F.initcap(null_if_empty(F.trim(cell)))).otherwise(by_letter_run)
+    spaced = F.regexp_replace(trimmed(cell), r"\p{L}+", " $0")
+    by_letter_run = null_if_empty(F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", ""))
+    return shortcut(cell, "(?:[0-9]++ )?[A-Za-z][A-Za-z ]*+(?<! )", F.initcap(cell), by_letter_run)
 
 
 @reading
 def party(cell: Column) -> Column:
     """A name as it is compared: upper case, without ``.`` and ``,``, single-spaced."""
-    return squeezed(F.replace(F.replace(F.upper(cell), F.lit(".")), F.lit(",")))
+    general = squeezed(F.regexp_replace(F.upper(cell), "[.,]", ""))
+    return shortcut(cell, "[A-Z]++(?: [A-Z&]++)*+", cell, general)
 
 
 @reading
 def piece(cell: Column) -> Column:
     """Text, null also for one of the ``BLANK_WORDS`` in any case."""
-    value = text(cell)
-    return F.when(~F.lower(value).isin(*BLANK_WORDS), value)
+    value = trimmed(cell)
+    general = F.when(~F.lower(value).isin("", *BLANK_WORDS), value)
+    return shortcut(cell, rf"(?!(?i:{'|'.join(BLANK_WORDS)})\z){_TRIMMED_ASCII}", cell, general)
 
 
 def line(*pieces: Cell) -> Column:

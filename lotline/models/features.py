@@ -31,12 +31,12 @@ def with_features(
     return assembler.transform(hasher.transform(spelled)).drop(*hashed, *plain, "_hashed")
 
 
-def fit_linear(examples: DataFrame, label: Column, weight: str | None = None) -> LinearRegressionModel:
+def fit_linear(examples: DataFrame, label: Column, weight: str = "1D") -> LinearRegressionModel:
     """A lightly regularised least squares fit. The normal equations take a single pass over the rows.
 
     One blank example of next to no weight is added, so that there is a model even without examples.
     """
-    weighted = examples.select("features", label.alias("label"), (F.col(weight) if weight else F.lit(1.0)).alias("weight"))
+    weighted = examples.select("features", label.alias("label"), F.expr(weight).alias("weight"))
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     blank = examples.sparkSession.range(0, 1, 1, 1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), width)), F.lit(1.0), F.lit(1e-9)

@@ -34,8 +34,8 @@ INPUTS = """
 # A sale whose log price is further than this from the model's is taken not to be a market sale.
 OUTLIER_DISTANCE = 0.6
 
-# An area's premium is pulled towards that of its surroundings as if by this many sales.
-PRIOR_SALES = 1.0
+# An area's premium is pulled towards none at all as if by this many sales.
+PRIOR_SALES = 0.3
 
 _AREAS = ("situs_city", "neighborhood")
 _PREMIUM_SCHEMA = "level string, area string, premium double"
@@ -59,10 +59,11 @@ class PriceModel:
         """
         dated = sold_homes.withColumn("_years_from_valuation", F.datediff("last_sale_date", F.lit(valued_on)) / 365.25)
         sales, log_price = materialize(with_features(dated, _CATEGORIES, _NUMBERS)), F.log("last_sale_price")
-        draft = cls._around(fit_linear(sales, log_price), sales)
+        draft = cls._around(fit_linear(sales, log_price), sales.withColumn("weight", F.lit(1.0)))
         miss = F.abs(log_price - F.col("prediction") - F.col("premium"))
-        trusted = draft._scored(sales).withColumn("weight", F.when(miss < OUTLIER_DISTANCE, 1.0).otherwise(0.01))
-        return cls._around(fit_linear(materialize(trusted), log_price - F.col("premium"), "weight"), sales)
+        weighted = draft._scored(sales).withColumn("weight", F.when(miss < OUTLIER_DISTANCE, 1.0).otherwise(0.01))
+        weighted = materialize(weighted.drop("prediction"))
+        return cls._around(fit_linear(weighted, log_price - F.col("premium"), "weight"), weighted)
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``predicted_price`` in whole dollars."""
@@ -83,11 +84,10 @@ class PriceModel:
 
     @classmethod
     def _around(cls, regression: LinearRegressionModel, sales: DataFrame) -> "PriceModel":
-        """An area's premium is its sales' median residual, shrunk when they are few."""
+        """An area's premium is its sales' weighted mean residual, shrunk when they are few."""
         areas = F.create_map(*[part for level in _AREAS for part in (F.lit(level), level)])
         residual = F.log("last_sale_price") - F.col("prediction")
-        middle = F.percentile_approx(residual, [0.4, 0.5, 0.6])
-        premium = (middle[0] + middle[1] + middle[2]) / 3 * F.count("*") / (F.count("*") + PRIOR_SALES)
+        premium = F.sum(residual * F.col("weight")) / (F.sum("weight") + PRIOR_SALES)
         placed = regression.transform(sales).select("*", F.explode(areas).alias("level", "area"))
         return cls(regression, materialize(placed.groupBy("level", "area").agg(premium.alias("premium"))))
 
@@ -107,8 +107,8 @@ def backtest(homes: DataFrame, ledger: DataFrame, cutoff: datetime.date, model_p
 
     Each value stands next to ``later_price``, that of the home's first individual sale after the cutoff.
     """
-    homes = homes.select("apn_normalized", *INPUTS, "last_sale_price", "last_sale_date", F.expr("is_group_sale <=> false AS in_training"))
-    homes = materialize(homes)
+    sale = ("last_sale_price", "last_sale_date", "is_group_sale IS FALSE AS in_training")
+    homes = materialize(homes.selectExpr("apn_normalized", *INPUTS, *sale))
     model = PriceModel.fit(homes.where("in_training"), cutoff)
     model.save(model_path)
     later = ledger.where(~F.col("is_group_sale") & (F.col("sale_date") >= cutoff))

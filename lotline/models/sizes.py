@@ -27,7 +27,8 @@ def estimate_living_area(buildings: DataFrame) -> DataFrame:
     """
     sized = buildings.withColumn("recorded_sqft", F.expr("if(living_area_sqft > 0, living_area_sqft, NULL)"))
     split = sized.withColumn("split", holdout_split("recorded_sqft", "missing"))
-    rows = materialize(with_features(split, _CATEGORIES, slots=512).select("row_no", "split", "recorded_sqft", "features"))
+    described = with_features(split, _CATEGORIES, slots=512)
+    rows = materialize(described.select("row_no", "split", "recorded_sqft", "features"))
     regression = fit_linear(rows.where("split = 'train'"), F.log("recorded_sqft"))
     predicted = F.round(from_log(F.col("prediction")), 1)
     return regression.transform(rows).select("row_no", "split", "recorded_sqft", predicted.alias("predicted_sqft"))

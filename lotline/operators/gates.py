@@ -1,15 +1,15 @@
-"""Data quality gates: named rules, counted in one aggregation per table."""
+"""Data quality gates: named rules, stated in SQL and counted in one aggregation per table."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 class ValidationError(ValueError):
-    """A gate failed. The message names every broken rule, and ``broken`` lists them."""
+    """A gate failed. The message names every broken rule, and ``broken`` has their violation counts."""
 
     def __init__(self, broken: Mapping[str, int]):
         self.broken = dict(sorted(broken.items()))
@@ -17,28 +17,28 @@ class ValidationError(ValueError):
         super().__init__(f"validation failed: {details}")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """One check. ``violations`` and ``checked`` are aggregates; ``checked`` defaults to all rows."""
+    """One check: aggregates for its ``violations`` and for the rows it ``checked``."""
 
     name: str
-    violations: Column
-    checked: Column | None = None
+    violations: str
+    checked: str = "count(*)"
     tolerated_pct: int = 0
     violations_when_empty: int = 0
 
 
-def row_rules(conditions: Mapping[str, Column]) -> list[Rule]:
+def row_rules(conditions: Mapping[str, str]) -> list[Rule]:
     """Rules broken by each row for which a condition is true; null passes."""
-    return [Rule(name, F.count_if(broken)) for name, broken in conditions.items()]
+    return [Rule(name, f"count_if({broken})") for name, broken in conditions.items()]
 
 
 def unique_rule(name: str, column: str) -> Rule:
     """A rule broken by each repeat of a non-null value."""
-    return Rule(name, F.count(column) - F.count_distinct(column))
+    return Rule(name, f"count({column}) - count(DISTINCT {column})")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Gate:
     """The rules that one dataset must pass."""
 
@@ -51,29 +51,23 @@ class Gate:
 
         ``expected`` lists the groups that should have rows, for the rules that an empty group breaks.
         """
-        counts, outcomes = [], []
-        for index, rule in enumerate(self.rules):
-            counts.append((F.count("*") if rule.checked is None else rule.checked).alias(f"checked_{index}"))
-            counts.append(rule.violations.cast("long").alias(f"violations_{index}"))
-            outcomes.append(
-                F.struct(
-                    F.lit(rule.name).alias("rule"),
-                    F.coalesce(f"checked_{index}", F.lit(0)).alias("rows_checked"),
-                    F.coalesce(f"violations_{index}", F.lit(rule.violations_when_empty)).alias("violations"),
-                    F.lit(rule.tolerated_pct).alias("tolerated_pct"),
-                )
-            )
-        totals = self.rows.groupBy(*by).agg(*counts)
+        counts = ", ".join(f"array({rule.checked}, bigint({rule.violations}))" for rule in self.rules)
+        totals = self.rows.groupBy(*by).agg(F.expr(f"array({counts}) AS counts"))
         if expected is not None and any(rule.violations_when_empty for rule in self.rules):
             totals = expected.join(totals, list(by), "left")
-        passed = F.col("violations") * 100 <= F.col("rows_checked") * F.col("tolerated_pct")
-        return totals.select(*by, F.inline(F.array(*outcomes))).select(
+        outcomes = ", ".join(
+            f"""('{rule.name}' AS rule, {rule.tolerated_pct} AS tolerated_pct,
+                coalesce(counts[{index}][0], 0) AS rows_checked,
+                coalesce(counts[{index}][1], {rule.violations_when_empty}) AS violations)"""
+            for index, rule in enumerate(self.rules)
+        )
+        return totals.selectExpr(*by, f"inline(array({outcomes}))").selectExpr(
             *by,
-            F.lit(self.dataset).alias("dataset"),
+            f"'{self.dataset}' AS dataset",
             "rule",
             "rows_checked",
             "violations",
-            passed.alias("passed"),
+            "violations * 100 <= rows_checked * tolerated_pct AS passed",
         )
 
 
@@ -81,7 +75,7 @@ def combined_report(
     gates: Sequence[Gate], by: Sequence[str] = (), expected: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """The reports of several gates as one table. ``expected`` is given by dataset name."""
-    return reduce(DataFrame.unionByName, [gate.report(by, (expected or {}).get(gate.dataset)) for gate in gates])
+    return reduce(DataFrame.union, [gate.report(by, (expected or {}).get(gate.dataset)) for gate in gates])
 
 
 def enforce(*gates: Gate) -> None:

@@ -66,8 +66,11 @@ def extract_levies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapes_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each parcel's outline as GeoJSON. One that cannot be decoded is null, and is reported in the log."""
-    return shapes.reporting_undecodable(shapes.as_geojson(Datasets(spark, data_dir).shapes))
+    """Each parcel's outline as GeoJSON.
+
+    One that cannot be decoded is null and is logged with its parcel; ``undecodable_outlines`` lists them.
+    """
+    return shapes.as_geojson(Datasets(spark, data_dir).shapes)
 
 
 def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lotline.publishing import catalog, ingest, years
 from lotline.rolls import secured
 from lotline.sinks.roll_store import RollStore
 from lotline.sinks.versioned import VersionedTable
-from lotline.workspace import new_folder
+from lotline.workspace import new_folder, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -53,9 +53,8 @@ def run_source_catalog(spark: SparkSession, data_dir: str, output_root: str | No
             written, status_code = {}, None
         stored = dict(store.read("source_name string").groupBy("source_name").count().collect())
         observed += [(call_no, name, name in written, status_code, stored.get(name, 0)) for name in sources]
-    return spark.createDataFrame(
-        observed, "call_no bigint, source_name string, written boolean, status_code bigint, rows_stored bigint"
-    )
+    schema = "call_no bigint, source_name string, written boolean, status_code bigint, rows_stored bigint"
+    return small_table(spark, observed, schema)
 
 
 def ingest_delivered_sources(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -85,9 +84,10 @@ def backfill_roll_years(spark: SparkSession, data_dir: str, output_root: str | N
 
 def write_sorted_roll(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the cleaned secured roll in key order, ungated, and return where each row ended up."""
-    store = _store(spark, output_root)
-    roll = clean_secured_roll(spark, data_dir).withColumn("source_name", F.lit(CLEANED_SOURCE))
-    store.write(roll)
+    data, store = Datasets(spark, data_dir), _store(spark, output_root)
+    roll = secured.clean(data.raw("secured_roll"), data.code_lists["use_prefix"])
+    roll = roll.withColumn("source_name", F.lit(CLEANED_SOURCE))
+    store.write(roll, [(secured.COUNTY, year, CLEANED_SOURCE) for year in data.years])
     stored = store.read_positions(roll.schema).where(F.col("source_name") == CLEANED_SOURCE)
     return stored.select("row_no", "roll_year", "apn_normalized", "stored_position")
 

@@ -117,9 +117,9 @@ def _lines(files: DataFrame, sources: DataFrame) -> DataFrame:
     listed = files.select("file_path", "source_name", "layout")
     file_no = F.row_number().over(Window.partitionBy("source_name", "layout").orderBy("file_path"))
     placed = listed.withColumn("file_no", file_no.cast("long")).join(sources, "source_name")
-    lines = deliveries.open_files(
-        files.select("file_path", "file_format", "sheet", "file_bytes").join(placed, "file_path")
-    )
+    contents = files.select("file_path", "file_format", "sheet", "file_bytes")
+    # The hint keeps the bytes on the streamed side of the join, where they are neither sorted nor broadcast.
+    lines = deliveries.open_files(contents.join(placed.hint("shuffle_hash"), "file_path"))
     return lines.withColumn("row_no", F.shiftleft("file_no", 32) + F.col("record_no")).drop("file_no")
 
 
@@ -193,4 +193,4 @@ class _Batch:
         stored_before = self.store.ledger().where("status = 'written'")
         emptied = sound.where("has_rows IS NOT TRUE").join(stored_before, list(PARTITIONING), "left_semi")
         sound_rows = lookup(rows, sound.select(*_SCOPE), _SCOPE, "left_semi")
-        self.store.write(sound_rows, emptied.select(*PARTITIONING).collect())
+        self.store.write(sound_rows, emptied.select(*PARTITIONING).collect(), many_sources=True)

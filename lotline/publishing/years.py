@@ -48,7 +48,7 @@ def backfill(roll: DataFrame, store: RollStore, source_name: str) -> DataFrame:
             sound_years.append(year.roll_year)
     is_sound = F.col("roll_year").isin(sound_years)
     rows = roll.where(is_sound).withColumn("source_name", F.lit(source_name))
-    store.write(rows)
+    store.write(rows, [(secured.COUNTY, year, source_name) for year in sound_years])
     stored = store.read(rows.schema).where(is_sound & (F.col("source_name") == source_name))
     totals = stored.groupBy("roll_year").agg(F.count("*").alias("n"), total("total_assessed_value").alias("value"))
     return verdicts.join(totals, "roll_year", "left").select(
@@ -61,46 +61,44 @@ def backfill(roll: DataFrame, store: RollStore, source_name: str) -> DataFrame:
     )
 
 
-def dispositions(roll: DataFrame) -> DataFrame:
-    """Add each cleaned row's ``disposition`` and the ``reasons`` against it.
+def unsound_rows(roll: DataFrame) -> DataFrame:
+    """``row_no, apn_normalized, disposition, reasons`` of the cleaned rows that must not be published.
 
-    A row that breaks a rule is ``rejected``. Of the other rows of one year and parcel the first is
-    ``accepted`` and the rest are ``duplicate``.
+    A row that breaks a rule is ``rejected``. Of the other rows of one year and parcel, all but the first
+    are ``duplicate``.
     """
-    judged = roll.withColumn("reasons", names_where(dict(sorted(rules.secured_faults().items()))))
     parcel = ["roll_year", "apn_normalized"]
-    firsts = judged.where("reasons IS NULL").groupBy(parcel).agg(F.min("row_no").alias("_first"))
-    disposition = (
-        F.when(F.isnotnull("reasons"), "rejected").when(F.expr("row_no = _first"), "accepted").otherwise("duplicate")
+    reasons = names_where({rule: F.expr(fault) for rule, fault in sorted(rules.secured_faults().items())})
+    judged = materialize(roll.select("row_no", *parcel, reasons.alias("reasons")))
+    sound, rejected = judged.where("reasons IS NULL"), judged.where("reasons IS NOT NULL")
+    repeated = sound.groupBy(parcel).agg(F.min("row_no").alias("first"), F.count("*").alias("n")).where("n > 1")
+    duplicates = lookup(sound, repeated, parcel, "left_semi", condition=F.expr("row_no > first"))
+    return rejected.unionByName(duplicates).selectExpr(
+        "row_no", "apn_normalized", "if(reasons IS NULL, 'duplicate', 'rejected') AS disposition", "reasons"
     )
-    return lookup(judged, firsts, parcel, match_nulls=True).withColumn("disposition", disposition).drop("_first")
 
 
 def quarantine(
     raw: DataFrame, use_prefixes: DataFrame, store: RollStore, source_name: str, quarantine_root: str
 ) -> DataFrame:
-    """Publish a raw secured roll's accepted rows, and set the others aside with their raw cells.
+    """Publish a raw secured roll's sound rows, and set the ``unsound_rows`` aside with their raw cells.
 
     Returns every row's ``disposition`` and ``reasons``, read back from the two places.
     """
-    cells = [name for name in raw.columns if name not in ("row_no", "roll_year")]
-    summary = ["row_no", "roll_year", "apn_normalized", "disposition", "reasons"]
-    roll = secured.clean(raw.withColumn("_cells", F.struct(cells)), use_prefixes)
-    judged = dispositions(roll).withColumn("source_name", F.lit(source_name))
-    accepted = judged.where("disposition = 'accepted'").drop("_cells", "disposition", "reasons")
-    set_aside = judged.where("disposition != 'accepted'").select(*summary, "county", "source_name", "_cells.*")
-    held = RollStore(store.spark, quarantine_root)
-    years = roll_years(raw)
+    unsound, years = unsound_rows(secured.clean(raw)), roll_years(raw)
+    accepted = secured.clean(raw.join(unsound, "row_no", "left_anti"), use_prefixes)
+    set_aside = raw.join(unsound, "row_no").withColumn("county", F.lit(secured.COUNTY))
 
     def replace(target: tuple[RollStore, DataFrame]) -> DataFrame:
-        destination, rows = target
+        destination, rows = target[0], target[1].withColumn("source_name", F.lit(source_name))
         destination.write(rows, [(secured.COUNTY, year, source_name) for year in years])
         stored = destination.read(rows.schema)
-        stored = stored.where(F.col("roll_year").isin(years) & (F.col("source_name") == source_name))
-        return stored.select([name for name in summary if name in rows.columns])
+        return stored.where(F.col("roll_year").isin(years) & (F.col("source_name") == source_name))
 
-    published, quarantined = side_by_side(store.spark, replace, [(store, accepted), (held, set_aside)])
-    return quarantined.unionByName(published, allowMissingColumns=True).fillna({"disposition": "accepted"})
+    targets = [(store, accepted), (RollStore(store.spark, quarantine_root), set_aside)]
+    published, held = side_by_side(store.spark, replace, targets)
+    row = ["row_no", "roll_year", "apn_normalized"]
+    return held.select(*row, "disposition", "reasons").union(published.selectExpr(*row, "'accepted'", "NULL"))
 
 
 def merge_year(current: DataFrame, parcels: DataFrame, roll_year: int) -> DataFrame:
@@ -126,6 +124,6 @@ def merge_years(yearly_parcels: DataFrame, years: Iterable[int], table: Versione
     for year in sorted(years):
         if not latest or year > latest[0]:
             parcels = yearly_parcels.where(F.col("roll_year") == year)
-            table.commit(year, merge_year(table.read(latest, CURRENT_SCHEMA), parcels, year))
+            table.commit(year, merge_year(table.read(CURRENT_SCHEMA, latest), parcels, year))
             latest = [year]
-    return table.read(latest, CURRENT_SCHEMA)
+    return table.read(CURRENT_SCHEMA, latest)

@@ -83,9 +83,9 @@ def curate_assembled(
 def _add_shapes(curation: Curation, inputs: Inputs) -> None:
     """Shapes belong to no one source, so they are joined by parcel alone."""
     if "parcel_shapes" in inputs:
-        decoded = shapes.as_geojson(shapes.first_shapes(inputs["parcel_shapes"]))
-        curation.gates["parcel_shapes"] = rules.shapes_gate(decoded)
-        side = decoded.selectExpr("apn AS apn_normalized", "longitude", "latitude", "geometry")
+        first = shapes.first_shapes(inputs["parcel_shapes"])
+        curation.gates["parcel_shapes"] = rules.shapes_gate(first)
+        side = shapes.as_geojson(first).selectExpr("apn AS apn_normalized", "longitude", "latitude", "geometry")
         curation.rows = add_missing_columns(curation.rows, side, ["apn_normalized"])
 
 

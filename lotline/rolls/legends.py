@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.workspace import small_table
+
 # The name of the code column in each list that is also delivered as a file.
 CODE_COLUMNS = {
     "land_use": "landusecode",
@@ -118,7 +120,8 @@ def split_code_lists(code_lists: DataFrame) -> dict[str, DataFrame]:
 def built_in_lists(spark: SparkSession) -> dict[str, DataFrame]:
     """The two lists that no county delivers, for sources that bring none of their own."""
     return {
-        name: spark.createDataFrame(
+        name: small_table(
+            spark,
             [(row_no, *entry) for row_no, entry in enumerate(labels.items())],
             "row_no bigint, code string, descr string",
         )

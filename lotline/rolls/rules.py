@@ -3,18 +3,18 @@
 import datetime
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lotline.operators.gates import Gate, Rule, row_rules, unique_rule
 from lotline.rolls import assembled, rates, secured, unsecured
 from lotline.rolls.deeds import DEFAULT_CUTOFF
+from lotline.sources import wkb
 
 # A few areas come with an incomplete levy list. More than this share of them means a broken delivery.
 TOLERATED_LEVY_MISMATCH_PCT = 1
 
 
-def secured_faults() -> dict[str, Column]:
+def secured_faults() -> dict[str, str]:
     """By rule name, the condition under which a cleaned secured row breaks it."""
     return _roll_faults((secured.VALUES | secured.EXEMPTIONS).values())
 
@@ -31,57 +31,45 @@ def unsecured_gate(roll: DataFrame) -> Gate:
 
 def assembled_gate(roll: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> Gate:
     """One row per parcel, all of the right county, with sound sales. A parcel need not have a sale."""
-    faults = {
-        "missing_key": F.col("apn_normalized").isNull(),
-        "wrong_county": ~F.col("county").eqNullSafe(assembled.COUNTY),
-        **_sale_faults(cutoff),
-    }
+    faults = {"wrong_county": f"county IS DISTINCT FROM '{assembled.COUNTY}'", **_sale_faults(cutoff)}
     return Gate("roll", roll, [*row_rules(faults), unique_rule("duplicate_apn", "apn")])
 
 
 def characteristics_gate(characteristics: DataFrame) -> Gate:
     """At least one row has a parcel key."""
-    no_keys = Rule("no_keys", F.count("apn_normalized") == 0, violations_when_empty=1)
+    no_keys = Rule("no_keys", "count(apn_normalized) = 0", violations_when_empty=1)
     return Gate("characteristics", characteristics, [no_keys])
 
 
 def sales_gate(sales: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF, dataset: str = "sales") -> Gate:
     """One dated, priced sale per parcel, before the cutoff."""
-    faults = {
-        "missing_key": F.col("apn_normalized").isNull(),
-        "missing_date": F.col("last_sale_date").isNull(),
-        **_sale_faults(cutoff),
-    }
+    faults = {"missing_date": "last_sale_date IS NULL", **_sale_faults(cutoff)}
     return Gate(dataset, sales, [*row_rules(faults), unique_rule("duplicate_key", "apn_normalized")])
 
 
 def rates_gate(areas: DataFrame) -> Gate:
     """One rate per area, and levies that add up to it. Areas without levies are not held to that."""
-    faults = {
-        "missing_key": F.col("tax_rate_area").isNull(),
-        "missing_rate": F.col("total_tax_rate_pct").isNull(),
-    }
-    mismatch = Rule("levy_mismatch", F.count_if("is_off"), F.count("is_off"), TOLERATED_LEVY_MISMATCH_PCT)
+    faults = {"missing_key": "tax_rate_area IS NULL", "missing_rate": "total_tax_rate_pct IS NULL"}
+    mismatch = Rule("levy_mismatch", "count_if(is_off)", "count(is_off)", TOLERATED_LEVY_MISMATCH_PCT)
     rules = [*row_rules(faults), unique_rule("duplicate_key", "tax_rate_area"), mismatch]
     return Gate("rates", rates.reconciled(areas), rules)
 
 
-def shapes_gate(decoded_shapes: DataFrame) -> Gate:
+def shapes_gate(first_shapes: DataFrame) -> Gate:
     """Every outline that is there can be decoded."""
-    return Gate("shapes", decoded_shapes, row_rules({"undecodable_outline": F.col("undecodable")}))
+    judged = first_shapes.withColumn("undecodable", wkb.is_undecodable("geometry"))
+    return Gate("shapes", judged, row_rules({"undecodable_outline": "undecodable"}))
 
 
-def _roll_faults(amounts: Iterable[str]) -> dict[str, Column]:
-    return {
-        "missing_apn": F.isnull("apn"),
-        "missing_county": F.isnull("county"),
-        **{f"negative_{name}": F.col(name) < 0 for name in (*amounts, "total_assessed_value")},
-    }
+def _roll_faults(amounts: Iterable[str]) -> dict[str, str]:
+    negatives = {f"negative_{name}": f"{name} < 0" for name in (*amounts, "total_assessed_value")}
+    return {"missing_apn": "apn IS NULL", "missing_county": "county IS NULL", **negatives}
 
 
-def _sale_faults(cutoff: datetime.date) -> dict[str, Column]:
+def _sale_faults(cutoff: datetime.date) -> dict[str, str]:
     return {
-        "non_positive_price": F.col("last_sale_price") <= 0,
-        "late_sale": F.col("last_sale_date") >= cutoff,
-        "orphan_group_id": F.col("sale_group_id").isNotNull() & ~F.col("is_group_sale").eqNullSafe(True),
+        "missing_key": "apn_normalized IS NULL",
+        "non_positive_price": "last_sale_price <= 0",
+        "late_sale": f"last_sale_date >= DATE '{cutoff.isoformat()}'",
+        "orphan_group_id": "sale_group_id IS NOT NULL AND is_group_sale IS NOT TRUE",
     }

@@ -52,6 +52,7 @@ def clean(raw: DataFrame, use_prefixes: DataFrame | None = None) -> DataFrame:
     ``land_use_desc`` is added only if the list of ``use_prefixes`` is given. The rest is a projection.
     """
     roll = apply_fields(raw, _fields(), LAYOUTS["secured_roll"].columns).withColumns(_derived_fields())
+    roll = roll.withColumn("apn_normalized", parcel_key("apn"))
     if use_prefixes is not None:
         roll = describe_land_use(roll, use_prefixes)
     return in_order(roll, COLUMNS)
@@ -77,12 +78,11 @@ def _fields() -> dict[str, Column]:
 
 @cache
 def _derived_fields() -> dict[str, Column]:
-    apn, use_code = parcel_number(SEGMENT_WIDTHS), F.upper("land_use_code")
+    use_code = F.upper("land_use_code")
     return {
         "county": F.lit(COUNTY),
         "roll_type": F.lit("secured"),
-        "apn": apn,
-        "apn_normalized": parcel_key(apn),
+        "apn": parcel_number(SEGMENT_WIDTHS),
         "total_assessed_value": sum_present(*VALUES.values()),
         "units": unit_count(use_code),
         "valuation_approach": valuation_approach(use_code),

@@ -1,16 +1,11 @@
 """Parcel outlines and label points."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import lookup
 from lotline.operators.ranking import first_per_key
 from lotline.sources import wkb
-from lotline.workspace import materialize
-
-logger = logging.getLogger(__name__)
 
 
 def first_shapes(raw: DataFrame) -> DataFrame:
@@ -19,24 +14,14 @@ def first_shapes(raw: DataFrame) -> DataFrame:
 
 
 def as_geojson(shapes: DataFrame) -> DataFrame:
-    """Turn ``geometry`` into GeoJSON text, and add ``geometry_type``, ``n_points`` and ``undecodable``."""
-    decoded = shapes.withColumn("_decoded", wkb.geojson("geometry"))
-    undecodable = F.col("geometry").isNotNull() & F.col("_decoded").isNull()
-    return decoded.select("apn", "longitude", "latitude", "_decoded.*", undecodable.alias("undecodable"))
-
-
-def reporting_undecodable(decoded: DataFrame) -> DataFrame:
-    """Log how many of ``as_geojson``'s outlines are undecodable, and return its rows without that flag."""
-    decoded = materialize(decoded)
-    count, example = decoded.where("undecodable").agg(F.count("*"), F.min("apn")).first()
-    if count:
-        logger.warning("%d outlines cannot be decoded, among them that of parcel %s", count, example)
-    return decoded.drop("undecodable")
+    """Turn ``geometry`` into GeoJSON text, and add ``geometry_type`` and ``n_points``."""
+    decoded = shapes.withColumn("_decoded", wkb.geojson("geometry", label="apn"))
+    return decoded.select("apn", "longitude", "latitude", "_decoded.*")
 
 
 def undecodable(raw: DataFrame) -> DataFrame:
     """The raw rows whose outline cannot be decoded. One that ``blocks_roll`` is its parcel's first."""
-    faulty = raw.where(F.isnotnull("geometry") & wkb.geojson("geometry").isNull())
+    faulty = raw.where(wkb.is_undecodable("geometry"))
     firsts = raw.groupBy("apn").agg(F.min("row_no").alias("first_row_no"))
     return lookup(faulty, firsts, ["apn"]).selectExpr(
         "row_no", "apn", "bigint(length(geometry)) AS n_bytes", "row_no <=> first_row_no AS blocks_roll"

@@ -40,7 +40,7 @@ COLUMNS = """
 def clean(raw: DataFrame) -> DataFrame:
     """Type every row and assemble its addresses, in one projection. ``raw`` must have a ``roll_year``."""
     typed = apply_fields(raw.withColumns(_lines()), _fields(), (*LAYOUTS["unsecured_roll"].columns, *_lines()))
-    return in_order(typed.withColumns(_derived_fields()), COLUMNS)
+    return in_order(typed.withColumns(_derived_fields()).withColumn("apn_normalized", parcel_key("apn")), COLUMNS)
 
 
 def host_parcel_key() -> Column:
@@ -85,12 +85,10 @@ def _fields() -> dict[str, Column]:
 
 @cache
 def _derived_fields() -> dict[str, Column]:
-    apn = parcel_number(SEGMENT_WIDTHS)
     return {
         "county": F.lit(secured.COUNTY),
         "roll_type": F.lit("unsecured"),
         "assessment_year": F.col("roll_year"),
-        "apn": apn,
-        "apn_normalized": parcel_key(apn),
+        "apn": parcel_number(SEGMENT_WIDTHS),
         "total_assessed_value": sum_present(*VALUES.values()),
     }

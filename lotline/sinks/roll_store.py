@@ -1,5 +1,6 @@
 """Published rolls: one folder of key-sorted Parquet per county, year and source."""
 
+import logging
 import re
 import uuid
 from collections.abc import Collection
@@ -13,6 +14,8 @@ from lotline.operators.joins import lookup
 from lotline.operators.ranking import first_per_key
 from lotline.workspace import exists, read_folders
 
+logger = logging.getLogger(__name__)
+
 PARTITIONING = ("county", "roll_year", "source_name")
 ROW_GROUP_ROWS = 100_000
 
@@ -24,8 +27,9 @@ LEDGER_SCHEMA = (
     "finished_at timestamp"
 )
 
-# The characters that Spark writes as %XX in the name of a partition folder.
+# The characters that Spark writes as %XX in the name of a partition folder, and its name for an empty value.
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -42,36 +46,40 @@ class RollStore:
 
     def path(self, county: str, roll_year: int, source_name: str) -> str:
         """The folder of one source."""
-        folder_name = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", source_name)
+        folder_name = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", source_name) or _EMPTY_NAME
         return f"{self.root.rstrip('/')}/county={county}/roll_year={roll_year}/source_name={folder_name}"
 
     def path_column(self) -> Column:
         """``path`` for rows that have the partitioning columns."""
         spelled = F.transform(
-            F.split("source_name", ""),
+            F.split(F.regexp_replace("source_name", r"\A\z", _EMPTY_NAME), ""),
             lambda char: F.when(char.rlike(_ESCAPED), F.format_string("%%%02X", F.ascii(char))).otherwise(char),
         )
         parts = (F.lit(self.root.rstrip("/")), "county", "roll_year", F.array_join(spelled, ""))
         return F.format_string("%s/county=%s/roll_year=%d/source_name=%s", *parts)
 
-    def write(self, rolls: DataFrame, expected: Collection[Place] = ()) -> None:
+    def write(self, rolls: DataFrame, expected: Collection[Place] = (), many_sources: bool = False) -> None:
         """Replace the output of each source that has rows in ``rolls`` or is ``expected``, and no other.
 
         Rows are range-partitioned by source, key and ``row_no``, which also splits a hot key. Spark
         stages the files and moves a source's folder into place only after all tasks have succeeded.
+        With ``many_sources`` small ranges are not merged, since the work then lies in the number of files.
         """
+        tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if many_sources else []
         order = [*PARTITIONING, F.asc_nulls_last("apn_normalized"), "row_no"]
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": self.row_group_rows}
         # Range partitioning reads its input twice, first to sample it.
         rolls = rolls.persist()
         try:
-            arranged = rolls.repartitionByRange(*order).sortWithinPartitions(*order)
+            arranged = rolls.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
             arranged.write.options(**options).parquet(self.root, "overwrite", list(PARTITIONING))
             if expected:
                 for place in set(expected) - set(rolls.select(*PARTITIONING).distinct().collect()):
                     rolls.drop(*PARTITIONING).limit(0).write.parquet(self.path(*place), "overwrite")
         finally:
             rolls.unpersist()
+        for place in expected:
+            logger.info("wrote %s", self.path(*place))
 
     def read_source(self, place: Place, schema: StructType | str) -> DataFrame:
         """The stored rows of one source, without listing any other's files."""
@@ -115,4 +123,5 @@ class RollStore:
         return f"{self.root.rstrip('/')}/_ledger/outcomes"
 
     def _read(self, folder: str, schema: StructType | str, **options) -> DataFrame:
-        return read_folders(self.spark, [folder] if exists(self.spark, folder) else [], schema, **options)
+        rows = read_folders(self.spark, [folder] if exists(self.spark, folder) else [], schema, **options)
+        return rows.fillna({"source_name": ""}) if "source_name" in rows.columns else rows

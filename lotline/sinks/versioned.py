@@ -1,44 +1,59 @@
 """Tables that change by adding whole Parquet folders, so that readers never see half a change."""
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from lotline.workspace import children, exists, read_folders
+from lotline.workspace import matching, read_folders
 
 BATCHES_PER_SNAPSHOT = 16
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered versions under ``root``. A version counts once Spark has marked its write a success."""
+    """Numbered versions under ``root``. Nothing in it is ever overwritten or removed.
+
+    Every attempt at a version writes a folder of its own, and counts once Spark has marked it a success.
+    """
 
     spark: SparkSession
     root: str
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
-        folders = (name.partition("=") for name in children(self.spark, self.root))
-        return sorted(int(number) for label, _, number in folders if label == "version" and self.has(int(number)))
+        return sorted(self._folders())
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is committed."""
-        return exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+        return bool(self._folders(version))
 
     def commit(self, version: int, rows: DataFrame) -> None:
-        """Write a version, in place of whatever an interrupted attempt at it left behind."""
+        """Write a version that is not committed yet."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version), "overwrite")
+        writer.parquet(f"{self.root}/version_{version}_{uuid.uuid4().hex}")
 
-    def read(self, versions: Sequence[int], schema: StructType | str) -> DataFrame:
-        """The rows of the given versions; no rows if there are none."""
-        return read_folders(self.spark, [self._folder(version) for version in versions], schema)
+    def commit_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a stream's batch as a version, unless the batch is a replay; fits ``foreachBatch``."""
+        if self.has(batch_id):
+            # The rows are stored already, but the stream's state only advances if they are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.commit(batch_id, rows)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/version={version}"
+    def read(self, schema: StructType | str, versions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given versions as far as they are committed, or of all."""
+        folders = self._folders()
+        chosen = folders.keys() if versions is None else folders.keys() & versions
+        return read_folders(self.spark, [folders[version] for version in chosen], schema)
+
+    def _folders(self, version: int | str = "*") -> dict[int, str]:
+        markers = matching(self.spark, f"{self.root}/version_{version}_*/_SUCCESS")
+        return {int(folder.split("_")[-2]): folder for folder in map(posixpath.dirname, markers)}
 
 
 class UpsertTable:
@@ -65,11 +80,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch; fits ``foreachBatch``."""
-        if self._changes.has(batch_id):
-            # The rows are stored already, but the stream's state only advances if they are computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._changes.commit(batch_id, rows.withColumn("_batch", F.lit(batch_id).cast("long")))
+        self._changes.commit_batch(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
         if (batch_id + 1) % self._batches_per_snapshot == 0 and not self._snapshots.has(batch_id):
             self._snapshots.commit(batch_id, self._merged())
 
@@ -80,8 +91,8 @@ class UpsertTable:
     def _merged(self) -> DataFrame:
         snapshot = self._snapshots.versions()[-1:]
         later = [batch_id for batch_id in self._changes.versions() if batch_id > max(snapshot, default=-1)]
-        rows = self._changes.read(later, self._schema)
+        rows = self._changes.read(self._schema, later)
         if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot, self._schema))
+            rows = rows.unionByName(self._snapshots.read(self._schema, snapshot))
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

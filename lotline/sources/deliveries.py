@@ -25,7 +25,6 @@ FILE_SCHEMA = (
     "file_path string, source_name string, source_kind string, roll_year bigint, "
     "layout string, file_format string, sheet string, file_bytes binary"
 )
-FORMATS = ("csv", "pipe", "xlsx")
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,29 +40,37 @@ def open_files(files: DataFrame, only: str | None = None) -> DataFrame:
 
     * ``problem``: why the file cannot be read, in which case record 0 is its only line;
     * ``header``: the file's trimmed column names, null where blank;
+    * ``verdict`` and ``absent_columns``: see ``judge``;
     * ``record_no`` and ``cells``: the record's place from 1 and its values, null where missing;
-    * what ``interpret`` adds.
+    * ``fields``: see ``with_fields``.
     """
     readers = {"csv": _csv_lines, "pipe": _pipe_lines, "xlsx": _workbook_lines}
     if only is not None:
-        return interpret(readers[only](files.where(F.col("file_format") == only)))
+        return with_fields(readers[only](files.where(F.col("file_format") == only)))
     parts = [read(files.where(F.col("file_format") == name)) for name, read in readers.items()]
-    others = files.where(~F.col("file_format").isin(*FORMATS)).drop("sheet", "file_bytes")
-    unopened = others.withColumns({"problem": F.concat(F.lit("format "), "file_format"), "record_no": F.lit(0)})
-    return interpret(reduce(DataFrame.unionByName, parts).unionByName(unopened, allowMissingColumns=True))
+    others = files.where(~F.col("file_format").isin(*readers)).drop("sheet", "file_bytes")
+    unopened = others.selectExpr("*", "file_format AS problem", "'unsupported' AS verdict", "0 AS record_no")
+    return with_fields(reduce(DataFrame.unionByName, parts).unionByName(unopened, allowMissingColumns=True))
 
 
-def interpret(lines: DataFrame) -> DataFrame:
-    """Hold lines against their layout, using up their ``positions``.
+def judge(files: DataFrame) -> DataFrame:
+    """Hold each file's ``header`` against its ``layout``.
 
-    Record 0 gets the file's ``verdict`` and the ``absent_columns`` behind a bad one. The verdict is the
-    first that applies of ``unsupported``, ``unreadable``, ``header drift`` (an exact layout), ``missing
-    columns`` (any other) and ``ok``; a positional layout's header is not looked at.
+    The ``verdict`` is the first that applies of ``unreadable`` (there is a ``problem``), ``header drift``
+    (an exact layout), ``missing columns`` (any other) and ``ok``; a positional layout's header is not
+    looked at. ``absent_columns`` names what is lacking, and ``positions`` says where, from 0, each of
+    the layout's columns stands: the leftmost of its name.
+    """
+    return files.withColumns(_judgement())
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: a record's values in the order of its layout's columns.
 
-    Other lines get ``fields``: their values in the order of the layout's columns. It is null if the file
-    lacks one of them, and for a line without any value unless it is in a pipe file of fixed columns.
+    It is null unless the file is ``ok``, and for a line without any value unless that is in a pipe file
+    of fixed columns.
     """
-    return lines.withColumns({**_verdict_columns(), "fields": _fields()}).drop("positions")
+    return lines.withColumn("fields", _fields()).drop("positions")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -91,8 +98,9 @@ def stage(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Da
     Headers and each layout's records get a ``part`` of their own, which ``staged_headers`` and
     ``staged_table`` read without touching the rest.
     """
-    part = F.when(F.col("record_no") == 0, "headers").when(F.col("layout").isin(*FILE_LAYOUTS), F.col("layout"))
-    kept = lines.drop("header", "cells").withColumn("part", part).where("part IS NOT NULL")
+    by_layout = F.when(F.col("layout").isin(*FILE_LAYOUTS), F.col("layout")).otherwise("others")
+    kept = lines.where("record_no = 0 OR fields IS NOT NULL").drop("header", "cells")
+    kept = kept.withColumn("part", F.when(F.col("record_no") == 0, "headers").otherwise(by_layout))
     kept.write.parquet(folder, partitionBy=[*partition_by, "part"])
     return lines.sparkSession.read.schema(kept.schema).parquet(folder)
 
@@ -107,17 +115,6 @@ def staged_table(staged: DataFrame, layout: str, keep: Sequence[str] = ("file_pa
     return as_table(staged.where(F.col("part") == layout), layout, keep)
 
 
-@cache
-def column_positions() -> Column:
-    """Where, from 0, each of the layout's columns stands in ``header``: the leftmost of its name."""
-
-    def found_in(names: Column) -> Column:
-        return F.transform(_expected(), lambda name: F.array_position(names, name) - 1)
-
-    in_order = F.transform(_expected(), lambda _, index: index)
-    return F.when(_is_positional(), in_order).otherwise(let(_header_names(), found_in))
-
-
 def without_long_lines(pipe_lines: DataFrame) -> DataFrame:
     """Skip the lines that have more fields than their header, unless the layout keeps them."""
     too_wide = F.coalesce(F.array_size("cells") > F.array_size("header"), F.lit(False))
@@ -161,40 +158,40 @@ def _pipe_steps() -> tuple[dict[str, Column], Column]:
 
 
 def _text_lines(files: DataFrame, per_file: dict[str, Column], cells: Column) -> DataFrame:
-    kept = [*files.drop("sheet", "file_bytes").columns, "problem", "header", "positions"]
-    for name, value in {**per_file, "positions": column_positions()}.items():
+    for name, value in per_file.items():
         files = files.withColumn(name, value)
-    readable = F.when(F.isnull("problem"), F.col("_records"))
-    exploded = files.select(*kept, F.posexplode_outer(readable).alias("_position", "_record"))
+    files = judge(files)
+    kept = files.drop("sheet", "file_bytes", "_content", "_records").columns
+    exploded = files.selectExpr(*kept, "posexplode_outer(if(problem IS NULL, _records, NULL)) AS (_position, _record)")
     split = computed_once(exploded, "cells", F.when(F.col("_position") > 0, cells))
     return split.selectExpr(*kept, "coalesce(_position, 0L) AS record_no", "cells")
 
 
 def _workbook_lines(files: DataFrame) -> DataFrame:
     pages = sheet_pages(files).withColumn("header", F.transform("header", lambda name: text(name)))
-    rows = pages.withColumn("positions", column_positions()).select("*", F.inline("records")).drop("records")
+    rows = judge(pages).select("*", F.inline("records")).drop("records")
     return computed_once(rows, "cells", F.transform("cells", delimited.unless_missing))
 
 
 @cache
-def _verdict_columns() -> dict[str, Column]:
-    names = _header_names()
+def _judgement() -> dict[str, Column]:
+    names = F.transform("header", lambda name: F.coalesce(F.lower(name), F.lit("")))
     without_unnamed = F.filter(names, lambda name: (name != "") & ~name.startswith(UNNAMED_PREFIX))
     compared = F.when(_layout_where(lambda layout: layout.drops_unnamed), without_unnamed).otherwise(names)
     absent = null_if_empty(F.array_join(F.sort_array(F.array_except(_expected(), names)), ","))
     exact = _layout_where(lambda layout: layout.match is Match.EXACT)
     verdict = (
-        F.when(~F.col("file_format").isin(*FORMATS), "unsupported")
-        .when(F.isnotnull("problem"), "unreadable")
+        F.when(F.isnotnull("problem"), "unreadable")
         .when(_is_positional(), "ok")
         .when(exact & (compared != _expected()), "header drift")
         .when(absent.isNotNull(), "missing columns")
         .otherwise("ok")
     )
-    is_file = F.col("record_no") == 0
+    by_name = let(names, lambda found: F.transform(_expected(), lambda name: F.array_position(found, name) - 1))
     return {
-        "verdict": F.when(is_file, verdict),
-        "absent_columns": F.when(is_file & F.isnull("problem") & ~_is_positional(), absent),
+        "verdict": verdict,
+        "absent_columns": F.when(F.isnull("problem") & ~_is_positional(), absent),
+        "positions": F.when(_is_positional(), F.transform(_expected(), lambda _, index: index)).otherwise(by_name),
     }
 
 
@@ -203,7 +200,7 @@ def _fields() -> Column:
     fixed = _is_positional() | _layout_where(lambda layout: layout.keeps_long_lines)
     is_record = (fixed & (F.col("file_format") == "pipe")) | F.exists("cells", lambda cell: cell.isNotNull())
     picked = F.transform("positions", lambda position: F.get("cells", position))
-    return F.when((F.col("record_no") > 0) & is_record & F.forall("positions", lambda at: at >= 0), picked)
+    return F.when(F.expr("record_no > 0 AND verdict = 'ok'") & is_record, picked)
 
 
 @cache
@@ -218,10 +215,6 @@ def _expected() -> Column:
     return F.coalesce(F.split(decode(F.col("layout"), spelled), " "), F.array())
 
 
-def _header_names() -> Column:
-    return F.transform("header", lambda name: F.coalesce(F.lower(name), F.lit("")))
-
-
 def _is_positional() -> Column:
     return _layout_where(lambda layout: layout.match is Match.POSITION)
 

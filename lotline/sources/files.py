@@ -50,13 +50,12 @@ def read_pipe(spark: SparkSession, path: str, layout: str) -> DataFrame:
     else:
         first_lines, header = _first_records(lines.where(record != "")), delimited.pipe_header(record)
     files = first_lines.select("file_path", record.alias("_first"), header.alias("header"), *_labels(layout, "pipe"))
-    files = files.withColumns({"positions": deliveries.column_positions(), "problem": F.expr("string(NULL)")})
-    files = materialize(files)
-    _check(deliveries.interpret(files.selectExpr("*", "0 AS record_no", "header AS cells")), path)
+    files = materialize(deliveries.judge(files.selectExpr("*", "string(NULL) AS problem")))
+    _check(files, path)
 
     data = lookup(lines, files, ["file_path"], "inner").where("_record NOT IN ('', _first)")
     split = computed_once(data.selectExpr("*", "1 AS record_no"), "cells", delimited.pipe_values(record))
-    return deliveries.as_table(deliveries.interpret(deliveries.without_long_lines(split)), layout, ["row_no"])
+    return deliveries.as_table(deliveries.with_fields(deliveries.without_long_lines(split)), layout, ["row_no"])
 
 
 def read_workbooks(spark: SparkSession, path: str, layout: str, sheet: str | int = 0) -> DataFrame:

@@ -10,8 +10,8 @@ from lotline.workspace import size_in_bytes
 # Compressed input that is worth a task of its own.
 BYTES_PER_TASK = 128 * 1024
 
-# From this much input per core on, the scan splits into enough tasks by itself.
-SPLIT_BYTES = 128 * 1024 * 1024
+# From this much input per core on, the scan keeps enough cores busy that a shuffle would not pay.
+SPLIT_BYTES = 16 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

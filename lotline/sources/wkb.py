@@ -1,15 +1,17 @@
 """Decoding two-dimensional well-known binary geometry, which Spark has no function for."""
 
 import json
+import logging
 import math
 import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
 
 from lotline.functions.columns import Cell
 
@@ -32,19 +34,34 @@ GEOJSON = (
 POLYGONS = ArrayType(ArrayType(ArrayType(StructType().add("x", DoubleType()).add("y", DoubleType()))))
 
 
-def geojson(content: Cell) -> Column:
-    """``struct(geometry, geometry_type, n_points)``; null for null bytes and for undecodable ones."""
+def geojson(content: Cell, label: Cell) -> Column:
+    """``struct(geometry, geometry_type, n_points)``; null for null bytes and for undecodable ones.
+
+    The executors log undecodable ones by their ``label``.
+    """
 
     @F.arrow_udf(GEOJSON)
-    def wkb_to_geojson(values: pa.Array) -> pa.Array:
+    def wkb_to_geojson(values: pa.Array, labels: pa.Array) -> pa.Array:
         spell = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
-        described = [
-            decoded and (spell(decoded[0]), decoded[0]["type"], decoded[1])
-            for decoded in map(decode, values.to_pylist())
-        ]
-        return pa.array(described, to_arrow_type(GEOJSON))
+        shapes = map(decode, values.to_pylist())
+        described = pa.array(
+            [shape and (spell(shape[0]), shape[0]["type"], shape[1]) for shape in shapes], to_arrow_type(GEOJSON)
+        )
+        if faulty := labels.filter(pc.and_(values.is_valid(), described.is_null())).to_pylist():
+            logging.getLogger(__name__).warning("outlines that cannot be decoded: %s", faulty)
+        return described
+
+    return wkb_to_geojson(content, label)
+
+
+def is_undecodable(content: Cell) -> Column:
+    """Whether bytes are there and are not a geometry."""
+
+    @F.arrow_udf(BooleanType())
+    def wkb_is_undecodable(values: pa.Array) -> pa.Array:
+        return pa.array([value is not None and decode(value) is None for value in values.to_pylist()], pa.bool_())
 
-    return wkb_to_geojson(content)
+    return wkb_is_undecodable(content)
 
 
 def with_polygons(frame: DataFrame, content: str) -> DataFrame:

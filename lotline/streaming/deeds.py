@@ -28,18 +28,31 @@ def best_sales(transfer_list: DataFrame, root: str, cutoff: datetime.date = deed
 
 
 def enriched_transfers(transfer_list: DataFrame, parcels: DataFrame, root: str) -> StreamJob:
-    """Append each distinct deed once, with the columns of its row in the one-row-per-key ``parcels``."""
+    """Append each distinct deed once, with the columns of its row in the one-row-per-key ``parcels``.
+
+    A stream-static join would shuffle the whole roll for every batch. Joining batch by batch lets Spark
+    measure the batch first, and send its keys to the roll instead when it is small.
+    """
     new_deeds = (
         deeds.from_transfer_list(transfer_list)
         .selectExpr("parcel_key AS apn_normalized", "event_date", "event_pg", "price", "buyer")
         .dropna(subset=["apn_normalized", "event_date"])
         .dropDuplicates()
     )
-    on_roll = parcels.selectExpr("true AS on_roll", "*")
-    rows = lookup(new_deeds, on_roll, ["apn_normalized"]).fillna({"on_roll": False})
-    table = f"{root}/table"
-    writer = rows.writeStream.format("parquet").option("path", table)
-    return StreamJob(writer, root, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+    table = VersionedTable(transfer_list.sparkSession, f"{root}/table")
+
+    def enriched(batch: DataFrame) -> DataFrame:
+        named = parcels.selectExpr("true AS on_roll", "*").join(batch, "apn_normalized", "left_semi")
+        return lookup(batch, named, ["apn_normalized"]).fillna({"on_roll": False})
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            table.commit_batch(enriched(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return StreamJob(new_deeds.writeStream.foreachBatch(append), root, lambda: table.read(enriched(new_deeds).schema))
 
 
 def neighborhood_activity(transfer_list: DataFrame, root: str, weeks: int = 4) -> StreamJob:
@@ -101,13 +114,12 @@ def buying_sprees(transfer_list: DataFrame, transfer_history: DataFrame, root: s
     feeds = (deeds.from_transfer_list(transfer_list), deeds.from_transfer_history(transfer_history))
     purchases = DataFrame.unionByName(*map(deeds.priced_sales, feeds)).where("buyer IS NOT NULL").select(_PURCHASE)
     log = VersionedTable(spark, f"{root}/purchases")
-    table = UpsertTable(spark, f"{root}/table", sprees(log.read([], purchases.schema)).schema, ["buyer"])
+    table = UpsertTable(spark, f"{root}/table", sprees(log.read(purchases.schema, [])).schema, ["buyer"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not log.has(batch_id):
-            log.commit(batch_id, batch.distinct())
-        named = log.read([batch_id], purchases.schema).select("buyer").distinct()
-        theirs = lookup(log.read(log.versions(), purchases.schema), named, ["buyer"], "left_semi")
+        log.commit_batch(batch.distinct(), batch_id)
+        named = log.read(purchases.schema, [batch_id]).select("buyer").distinct()
+        theirs = lookup(log.read(purchases.schema), named, ["buyer"], "left_semi")
         table.upsert(sprees(theirs), batch_id)
 
     return StreamJob(purchases.writeStream.foreachBatch(absorb), root, table.read)

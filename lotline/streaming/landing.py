@@ -8,6 +8,7 @@ from lotline.sinks.versioned import VersionedTable
 from lotline.sources import deliveries
 from lotline.sources.layouts import FILE_LAYOUTS
 from lotline.streaming.jobs import StreamJob
+from lotline.workspace import new_folder
 
 LEDGER_SCHEMA = "file_path string, layout string, verdict string, n_records bigint"
 
@@ -16,7 +17,7 @@ class LandingZone:
     """One text table per layout, and a ledger of every file that was loaded or refused.
 
     A batch's ledger entry is written after its records and is what makes them visible. A replayed batch
-    is therefore either skipped or written again whole.
+    only writes the tables that the first attempt did not get to.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,37 +33,25 @@ class LandingZone:
         if self._ledger.has(batch_id):
             return
         opened = deliveries.open_files(files.select("file_path", "layout", "file_format", "sheet", "file_bytes"))
-        lines = opened.select("file_path", "layout", "record_no", "verdict", "fields").persist()
-        entries = (
-            lines.groupBy("file_path", "layout")
-            .agg(F.max("verdict").alias("verdict"), F.count("fields").alias("n_records"))
-            .withColumn("n_records", F.expr("if(verdict = 'ok', n_records, 0)"))
-            .persist()
+        lines = opened.select("file_path", "layout", "record_no", "verdict", "fields")
+        staged = deliveries.stage(lines, new_folder(self._spark, "landing-batch"))
+        layouts = staged.where(F.col("part").isin(*FILE_LAYOUTS)).select("layout").distinct().collect()
+        side_by_side(
+            self._spark,
+            lambda layout: self._table(layout).commit_batch(deliveries.staged_table(staged, layout), batch_id),
+            [row.layout for row in layouts],
         )
-        try:
-            accepted = entries.where("n_records > 0")
-            records = lines.join(accepted.select("file_path"), "file_path", "left_semi")
-            layouts = accepted.where(F.col("layout").isin(*FILE_LAYOUTS)).select("layout").distinct().collect()
-            side_by_side(
-                self._spark,
-                lambda layout: self._table(layout).commit(batch_id, deliveries.as_table(records, layout)),
-                [row.layout for row in layouts],
-            )
-            self._ledger.commit(batch_id, entries)
-        finally:
-            entries.unpersist()
-            lines.unpersist()
+        entries = staged.groupBy("file_path", "layout", "verdict").agg(F.count("fields").alias("n_records"))
+        self._ledger.commit(batch_id, entries)
 
     def ledger(self) -> DataFrame:
         """One row per file: its layout, its header verdict and how many of its records were landed."""
-        return self._ledger.read(self._ledger.versions(), LEDGER_SCHEMA)
+        return self._ledger.read(LEDGER_SCHEMA)
 
     def records(self, layout: str) -> DataFrame:
         """The landing table of one layout, with each record's ``file_path`` and ``record_no``."""
         columns = ", ".join(f"{name} string" for name in FILE_LAYOUTS[layout].columns)
-        table = self._table(layout)
-        batches = sorted(set(table.versions()) & set(self._ledger.versions()))
-        return table.read(batches, f"file_path string, record_no bigint, {columns}")
+        return self._table(layout).read(f"file_path string, record_no bigint, {columns}", self._ledger.versions())
 
     def _table(self, layout: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._root}/landing/{layout}")

@@ -7,8 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,7 +44,14 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if folders:
         return spark.read.schema(fields).options(**options).parquet(*folders).select(fields.names)
-    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return small_table(spark, [], fields)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few literal rows. Passed as Arrow, they need no Python worker and Spark knows their size."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -52,12 +60,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a wildcard pattern matches, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:

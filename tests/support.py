@@ -198,8 +198,8 @@ def file_content(layout: str, file_format: str, *records: dict) -> bytes:
 
 def delivered(path: str, layout: str, file_format: str, content: bytes, **others) -> dict:
     """A row of the file table. Its source is the first folder of its path."""
-    defaults = {"source_name": path.split("/")[0], "source_kind": "secured"}
-    return {**defaults, "file_path": path, "layout": layout, "file_format": file_format, "file_bytes": content, **others}
+    defaults = {"file_path": path, "source_name": path.split("/")[0], "source_kind": "secured"}
+    return {**defaults, "layout": layout, "file_format": file_format, "file_bytes": content, **others}
 
 
 def parcel(number: int, **cells) -> dict:

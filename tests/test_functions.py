@@ -13,7 +13,7 @@ from lotline.functions.addresses import house_number, standard_address, zip5
 from lotline.functions.dates import compact_date, date, moment, short_date
 from lotline.functions.keys import parcel_key, parcel_number, rate_area_key
 from lotline.functions.numbers import net_of, number, strict_number, strict_whole, sum_present, total, whole
-from lotline.functions.text import WHITE_SPACE, code, line, party, piece, text, title
+from lotline.functions.text import WHITE_SPACE, code, party, piece, text, title
 from tests.support import frame
 
 day = datetime.date.fromisoformat

@@ -33,7 +33,7 @@ def test_every_geometry_type_round_trips_in_both_byte_orders(spark, tmp_path):
     expected["GeometryCollection"] = (collection, 27)
     contents = {kind: content for kind, (content, _) in SAMPLES.items()}
     contents["GeometryCollection"] = list(contents.items())
-    shapes = [{"apn": kind + order, "geometry": wkb(kind, contents[kind], order)} for kind in contents for order in "<>"]
+    shapes = [{"apn": kind + end, "geometry": wkb(kind, contents[kind], end)} for kind in contents for end in "<>"]
     decoded = rows(cleaning.shapes_to_geojson(spark, write_tables(tmp_path, parcel_shapes=shapes)))
     assert len(decoded) == 14
     for row in decoded:
@@ -41,7 +41,7 @@ def test_every_geometry_type_round_trips_in_both_byte_orders(spark, tmp_path):
         assert (json.loads(row["geometry"]), row["n_points"]) == expected[row["geometry_type"]]
 
 
-def test_bytes_that_are_not_one_whole_flat_geometry_are_reported(spark, tmp_path, caplog):
+def test_bytes_that_are_not_one_whole_flat_geometry_are_reported(spark, tmp_path):
     square = wkb("Polygon", [box(0, 0, 1, 1)])
     # Deliberately corrupted outlines.
     faulty = [
@@ -58,7 +58,6 @@ def test_bytes_that_are_not_one_whole_flat_geometry_are_reported(spark, tmp_path
     shapes = [{"apn": str(index), "geometry": content} for index, content in enumerate(faulty)]
     folder = write_tables(tmp_path, parcel_shapes=[*shapes, {"apn": "none"}, {"apn": "none", "geometry": b"late"}])
     assert set(by(cleaning.shapes_to_geojson(spark, folder), "apn", "geometry", "n_points").values()) == {(None, None)}
-    assert "9 outlines cannot be decoded" in caplog.text
     blocking = by(quality.undecodable_outlines(spark, folder), "apn", "blocks_roll")
     assert blocking == {"none": False} | {shape["apn"]: True for shape in shapes}
 
@@ -149,7 +148,8 @@ def awkward_shapes():
 def test_adjacency_and_point_location(spark, request, given):
     listed = request.getfixturevalue(given)
     shapes = first_shapes(raw(spark, "parcel_shapes", *listed))
-    assert sorted(boundaries.adjacent_pairs(shapes).collect()) == sorted((*p, n) for p, n in shared_edges(listed).items())
+    pairs = boundaries.adjacent_pairs(shapes, flats_per_block=1).collect()
+    assert sorted(pairs) == sorted((*pair, n_edges) for pair, n_edges in shared_edges(listed).items())
     assert by(proximity.locate_points(shapes), "apn", "placement", "n_holders", "first_holder") == placements(listed)
 
 

@@ -34,7 +34,8 @@ def test_a_stored_price_model_values_any_home_again(spark, rough_dir, rough_sql,
     assert by(valued, *columns) == by(expected, *columns)
 
     model, homes = PriceModel.load(spark, f"{tmp_path}/model"), Datasets(spark, rough_dir).homes
-    assert by(model.predict(homes), "apn_normalized", "predicted_price") == by(valued, "apn_normalized", "predicted_price")
+    prices = ("apn_normalized", "predicted_price")
+    assert by(model.predict(homes), *prices) == by(valued, *prices)
     strange = homes.withColumns(
         {"living_area_sqft": F.lit(2**62), "bedrooms": F.lit(None).cast("long"), "neighborhood": F.lit("unseen")}
     )

@@ -32,13 +32,13 @@ def test_enrichment_adds_columns_and_changes_nothing(spark):
 
 def test_one_error_names_every_broken_rule(spark):
     rows = frame(spark, "k string, v long", ("a", -1), ("a", -2), (None, None))
-    rules = [*row_rules({"negative": F.col("v") < 0, "huge": F.col("v") > 9}), unique_rule("repeat", "k")]
+    rules = [*row_rules({"negative": "v < 0", "huge": "v > 9"}), unique_rule("repeat", "k")]
     with pytest.raises(ValidationError, match=r"t\.negative \(2\); t\.repeat \(1\)"):
         enforce(Gate("t", rows, rules))
 
 
 def test_gate_judges_an_expected_group_that_has_no_rows(spark):
-    gate = Gate("t", frame(spark, "g string", ("full",)), [Rule("empty", F.count("*") == 0, violations_when_empty=1)])
+    gate = Gate("t", frame(spark, "g string", ("full",)), [Rule("empty", "count(*) = 0", violations_when_empty=1)])
     report = gate.report(["g"], expected=frame(spark, "g string", ("full",), ("bare",)))
     assert by(report, "g", "rows_checked", "passed") == {"full": (1, True), "bare": (0, False)}
 

@@ -38,7 +38,8 @@ def test_all_pairs_one_edit_apart_are_found(spark):
     names = Counter("".join(chance.choices("AÉ 𝒳", k=chance.randint(1, 6))) for _ in range(700))
     names.update([long_name, long_name + "S", "X" + long_name[1:], long_name[:1350] + long_name[1351:]])
     expected = [(a, b, names[a], names[b]) for a, b in itertools.combinations(sorted(names), 2) if is_one_edit(a, b)]
-    assert sorted(one_edit_apart(frame(spark, "name string, rows long", *names.items(), (None, 3))).collect()) == expected
+    pairs = one_edit_apart(frame(spark, "name string, rows long", *names.items(), (None, 3)))
+    assert sorted(pairs.collect()) == expected
 
 
 def test_similar_owner_names(spark, rough_dir, rough_sql):
@@ -49,7 +50,7 @@ def test_similar_owner_names(spark, rough_dir, rough_sql):
                   UNION ALL SELECT owner_party FROM ({cleaning_sql.ASSESSMENTS}))
             GROUP BY ALL)
         SELECT a.name AS a, b.name AS b, a.n AS rows_a, b.n AS rows_b
-        FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1""" + """
+        FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
         WHERE a.name[:2] = b.name[:2] OR a.name[-2:] = b.name[-2:] OR length(a.name) < 6""")
     expected = [tuple(pair.values()) for pair in expected if is_one_edit(pair["a"], pair["b"])]
     assert expected and sorted(owners.similar_owner_names(spark, rough_dir).collect()) == sorted(expected)

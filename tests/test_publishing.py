@@ -73,14 +73,15 @@ def test_a_rerun_replaces_its_own_source_only(spark, tmp_path):
 
     assert counts() == {}
     store.write(made_up_roll(spark, "007", 5).union(made_up_roll(spark, odd_name, 7)))
-    store.write(made_up_roll(spark, "007", 3))
-    assert counts() == {"007": 3, odd_name: 7}
-    assert made_up_roll(spark, odd_name, 1).select(store.path_column()).first()[0] == store.path("c", 2026, odd_name)
-    assert store.read_source(("c", 2026, odd_name), "row_no bigint").count() == 7
+    store.write(made_up_roll(spark, "007", 3).union(made_up_roll(spark, "", 2)))
+    assert counts() == {"007": 3, odd_name: 7, "": 2}
+    for name, count in counts().items():
+        assert made_up_roll(spark, name, 1).select(store.path_column()).first()[0] == store.path("c", 2026, name)
+        assert store.read_source(("c", 2026, name), "row_no bigint").count() == count
     with pytest.raises(Exception, match="lost"):
         store.write(made_up_roll(spark, "007", 9).withColumn("x", F.expr("if(row_no < -7, raise_error('lost'), 1)")))
     store.write(made_up_roll(spark, odd_name, 0), expected=[("c", 2026, odd_name)])
-    assert counts() == {"007": 3}
+    assert counts() == {"007": 3, "": 2}
 
 
 def test_catalog_rebuilds_all_or_one_and_refuses_an_unknown_name(spark, tiny_dir):
@@ -306,11 +307,12 @@ def test_quarantine_keeps_raw_cells_and_a_clean_rerun_empties_it(spark, tmp_path
     }
     assert by(spark.read.parquet(f"{tmp_path}/out/_quarantine/rows"), "row_no", "land") == {1: " -5 ", 3: None, 4: None}
     mended = write_tables(tmp_path / "b", secured_roll=[parcel(1)])
-    assert by(publishing.quarantine_bad_rows(spark, mended, f"{tmp_path}/out"), "row_no", "disposition") == {1: "accepted"}
+    rerun = publishing.quarantine_bad_rows(spark, mended, f"{tmp_path}/out")
+    assert by(rerun, "row_no", "disposition") == {1: "accepted"}
 
 
 def test_a_failed_year_leaves_what_was_stored(spark, tmp_path):
-    first = write_tables(tmp_path / "a", secured_roll=[parcel(1, roll_year=year, land="1") for year in (2024, 2025, 2026)])
+    first = write_tables(tmp_path / "a", secured_roll=[parcel(1, roll_year=y, land="1") for y in range(2024, 2027)])
     second = write_tables(tmp_path / "b", secured_roll=[parcel(1, roll_year=2025, land="-1"), parcel(1, land="9")])
     publishing.backfill_roll_years(spark, first, f"{tmp_path}/out")
     report = publishing.backfill_roll_years(spark, second, f"{tmp_path}/out")
@@ -324,8 +326,8 @@ def test_merging_goes_on_after_a_stop_and_is_repeatable(spark, tmp_path):
     parcels = Datasets(spark, write_tables(tmp_path / "in", secured_roll=roll)).yearly_parcels
     table = VersionedTable(spark, f"{tmp_path}/out")
     years.merge_years(parcels, [2023], table)
-    (tmp_path / "out/version=2025").mkdir()
-    (tmp_path / "out/version=2025/part-0.parquet").write_bytes(b"half written")
+    (tmp_path / "out/version_2025_stopped").mkdir()
+    (tmp_path / "out/version_2025_stopped/part-0.parquet").write_bytes(b"half written")
     assert years.merge_years(parcels, [], table).count() == 3
 
     merged = by(years.merge_years(parcels, held, table), "apn_normalized", "first_year", "last_year", "owner_name")

@@ -117,7 +117,8 @@ def test_workbook_dates_can_count_from_1904():
 
 def test_a_damaged_workbook_gives_no_rows_and_stops_nothing(spark):
     sound = workbook({"Roll": [[" A "], ["N/A", "beyond"], *[[str(n)] for n in range(2, 2501)]]})
-    damaged = {"cut": sound[:-30], "text": b"a,b", "late": workbook({"Roll": "<row><c><v>1</v></c></row>" * 9 + "<row>"})}
+    breaks_late = workbook({"Roll": "<row><c><v>1</v></c></row>" * 9 + "<row>"})
+    damaged = {"cut": sound[:-30], "text": b"a,b", "late": breaks_late}
     lines = open_all(spark, "xlsx", {"sound": sound, **damaged})
     assert unreadable(lines) == set(damaged)
     assert cells(lines) == {("sound", 1, None): "beyond"} | {("sound", n, "A"): str(n) for n in range(2, 2501)}
@@ -210,7 +211,8 @@ def test_ragged_lines_on_disk(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
         return read_input(spark, str(tmp_path / name), layout, file_format).orderBy("row_no").select(*columns).collect()
 
-    assert read("short", b"\xef\xbb\xbf Code ,descr,resourceid,\n1\n", "scoped", "csv", "code", "descr") == [("1", None)]
+    short = b"\xef\xbb\xbf Code ,descr,resourceid,\n1\n"
+    assert read("short", short, "scoped", "csv", "code", "descr") == [("1", None)]
     assert read("wide", b"\ncode|descr|resourceid\n1|a|r|x\n2\n", "scoped", "pipe", "code") == [("2",)]
     assert read("values", b'"Asmt|Tax\n001|2026|5\n', "certified_values", "pipe", "asmt", "land") == [("001", "5")]
     with pytest.raises(Exception, match="longer than the header"):

@@ -105,7 +105,8 @@ def transfer(number, dated, price, **cells):
 
 
 def chosen(spark, *transfers, **options):
-    return deeds.best_sales(deeds.from_transfer_list(raw(spark, "transfer_list", *transfers)), "apn_normalized", **options)
+    recorded = deeds.from_transfer_list(raw(spark, "transfer_list", *transfers))
+    return deeds.best_sales(recorded, "apn_normalized", **options)
 
 
 def test_only_priced_sales_before_the_cutoff_qualify(spark):

@@ -58,6 +58,16 @@ def test_a_late_individual_sale_displaces_a_group_sale_and_a_replay_counts_nothi
     assert by(job.result(), "apn_normalized", "row_no", "n_qualifying") == {"A": (9, 2), "B": (3, 3)}
 
 
+def test_a_repeated_deed_is_passed_on_once_even_if_its_batch_is_replayed(spark, tmp_path, monkeypatch):
+    feed, parcels = Feed(spark, tmp_path / "in", "transfer_list"), frame(spark, "apn_normalized string", ("A",))
+    job = deeds.enriched_transfers(feed.stream, parcels, f"{tmp_path}/job")
+    feed.add(deed(1, "A", "250101", event_pg=None), deed(2, "B", "PEND"))
+    crashing_after_commit(monkeypatch, job)
+    feed.add(deed(3, "a", "250101", event_pg=" "), deed(4, "B", "690101"))
+    job.drain()
+    assert by(job.result(), "apn_normalized", "on_roll") == {"A": True, "B": False}
+
+
 def test_a_deal_completes_as_its_rows_trickle_in(spark, tmp_path):
     feed = Feed(spark, tmp_path / "in", "transfer_list")
     job = deeds.group_deals(feed.stream, f"{tmp_path}/job")
