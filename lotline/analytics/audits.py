@@ -1,5 +1,6 @@
 """What cleaning and joining would otherwise hide: lost cells, conflicting keys and unmatched rows."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.numbers import net_of, sum_present
 from lotline.functions.text import text
+from lotline.operators.ranking import first_per_key
 
 
 def coercion_losses(raw: DataFrame, readings: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
@@ -90,3 +92,24 @@ def net_value_mismatches(certified_values: DataFrame, tolerance: int = 1) -> Dat
     )
     agree = F.col("difference").between(-tolerance, tolerance) | F.expr("reported_net <=> computed_net")
     return compared.where(~agree.eqNullSafe(True))
+
+
+def unposted_deeds(parcels: DataFrame, deeds: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """The parcels whose owner on the roll is not the buyer of their latest deed before ``cutoff``.
+
+    The ``finding`` is ``seller_on_roll`` if the deed was never posted, ``misspelt`` if owner and buyer are
+    within two letters of each other, ``no_owner`` if the roll names none, and ``other_owner`` otherwise.
+    """
+    latest = first_per_key(
+        deeds.where(F.col("event_date") < cutoff), "parcel_key", order=[F.desc("event_date"), F.desc("row_no")]
+    ).selectExpr("parcel_key AS apn_normalized", "row_no AS deed_row_no", "event_date", "seller", "buyer")
+    finding = """
+        CASE WHEN owner_party IS NULL THEN 'no_owner'
+             WHEN owner_party = seller THEN 'seller_on_roll'
+             WHEN levenshtein(owner_party, buyer, 2) >= 0 THEN 'misspelt'
+             ELSE 'other_owner' END"""
+    return (
+        latest.join(parcels.select("apn_normalized", "owner_party"), "apn_normalized")
+        .where("buyer IS NOT NULL AND NOT buyer <=> owner_party")
+        .withColumn("finding", F.expr(finding))
+    )

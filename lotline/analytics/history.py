@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import names_where
+from lotline.functions.numbers import total
 
 # What is compared between years: the name it is reported under, and its column.
 TRACKED_FIELDS = {
@@ -16,6 +17,12 @@ TRACKED_FIELDS = {
     "total_assessed_value": "total_assessed_value",
 }
 
+# Without a new owner or new construction, California lets an assessment rise by this much a year.
+INFLATION_CAP_PCT = 2
+
+# Dollars by which a total may exceed the cap because each of its parts was rounded.
+ROUNDING_SLACK = 2
+
 _CHANGE = "struct<roll_year:bigint, change_kind:string, changed_fields:string, old_value:bigint, new_value:bigint>"
 
 
@@ -48,6 +55,26 @@ def _change(*values: Column | str | None) -> Column:
     return F.struct(*map(F.lit, values)).cast(_CHANGE)
 
 
+def value_bridge(changes: DataFrame, inflation_cap_pct: int = INFLATION_CAP_PCT) -> DataFrame:
+    """From ``year_changes``: by year and cause, the parcels whose value moved and by how much.
+
+    A year's causes add up to the change in its roll total. A missing value counts as 0.
+    """
+    cause = f"""
+        CASE WHEN change_kind != 'changed' THEN change_kind
+             WHEN old_value IS NULL OR new_value IS NULL THEN 'value_missing'
+             WHEN find_in_set('owner', changed_fields) > 0 THEN 'new_owner'
+             WHEN new_value < old_value THEN 'decline'
+             WHEN new_value - {ROUNDING_SLACK} <= old_value * (1 + {inflation_cap_pct} * 0.01) THEN 'inflation'
+             ELSE 'above_cap' END AS cause"""
+    step = F.try_subtract(F.zeroifnull("new_value"), F.zeroifnull("old_value"))
+    return (
+        changes.where("NOT old_value <=> new_value")
+        .groupBy("roll_year", F.expr(cause))
+        .agg(F.count("*").alias("n_parcels"), total(step).alias("value_change"))
+    )
+
+
 def ownership_spells(yearly_parcels: DataFrame, latest_year: int | None) -> DataFrame:
     """Each longest run of consecutive years in which a parcel has one owner, with its first and last value."""
     owner = ["apn_normalized", "owner_party"]

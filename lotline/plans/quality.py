@@ -108,6 +108,12 @@ def undecodable_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.undecodable(Datasets(spark, data_dir).raw("parcel_shapes"))
 
 
+def unposted_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcels whose tax bill would go to someone other than the buyer on their latest deed."""
+    data = Datasets(spark, data_dir)
+    return audits.unposted_deeds(data.parcels, data.sacramento_deeds, data.cutoff)
+
+
 def _stacked(label: str, reports: dict[str, DataFrame]) -> DataFrame:
     labelled = [report.select(F.lit(name).alias(label), "*") for name, report in reports.items()]
     return reduce(DataFrame.unionByName, labelled)

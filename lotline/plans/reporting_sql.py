@@ -72,6 +72,17 @@ ROLL_YEAR_CHANGES = f"""
         FROM earlier a FULL JOIN later b ON a.apn_normalized = b.apn_normalized AND a.next_year = b.roll_year)
     WHERE changed_fields IS DISTINCT FROM ''"""
 
+ROLL_VALUE_BRIDGE = f"""
+    SELECT roll_year,
+        CASE WHEN change_kind IN ('added', 'removed') THEN change_kind
+             WHEN new_value - old_value IS NULL THEN 'value_missing'
+             WHEN changed_fields LIKE 'owner%' THEN 'new_owner'
+             WHEN new_value < old_value THEN 'decline'
+             WHEN 100 * (new_value - 2) > 102 * old_value THEN 'above_cap'
+             ELSE 'inflation' END AS cause,
+        count(*) AS n_parcels, sum(coalesce(new_value, 0) - coalesce(old_value, 0))::BIGINT AS value_change
+    FROM ({ROLL_YEAR_CHANGES}) WHERE old_value IS DISTINCT FROM new_value GROUP BY ALL"""
+
 PARCEL_OWNER_HISTORY = f"""
     WITH marked AS (
         SELECT *, lag(roll_year) OVER parcel IS DISTINCT FROM roll_year - 1

@@ -147,6 +147,28 @@ def test_command_line_builds_a_catalog_of_files_and_skips_the_failing_source(spa
         cli.main([*command, "--source", "nowhere"])
 
 
+def test_the_example_catalog_builds_from_files_what_the_default_one_builds_from_tables(spark, tiny_dir, tmp_path):
+    example = catalog.load_catalog(Path(__file__).parents[1] / "examples/county_files.toml")
+    for layout, given in [item for source in example.values() for item in source.inputs.items()]:
+        path = tmp_path / given.path.replace("*", "1")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        if layout == "parcel_shapes":
+            path.write_bytes(Path(tiny_dir, "parcel_shapes.parquet").read_bytes())
+        elif layout in CODE_COLUMNS:
+            entries = [entry for entry in stored(tiny_dir, "code_lists") if entry["list_name"] == layout]
+            path.write_bytes(file_content(layout, "pipe", *[{**e, CODE_COLUMNS[layout]: e["code"]} for e in entries]))
+        else:
+            records = [record for record in stored(tiny_dir, layout) if record.get("roll_year", 2026) == 2026]
+            path.write_bytes(file_content(layout, given.file_format, *records))
+    report = catalog.run_catalog(spark, str(tmp_path), f"{tmp_path}/out", catalog=example)
+    assert not report.failed
+    # The example decodes through the built-in lists, and the tables bring their own.
+    decoded = {"sacramento": ["land_use_desc"], "placer": ["situs_city", "address"]}
+    for name, source in catalog.load_catalog().items():
+        from_files = spark.read.parquet(report.written[name].path).drop("row_no", *decoded.get(name, []))
+        assert_same_rows(rows(from_files), rows(catalog.curate(spark, source, tiny_dir).rows[from_files.columns]))
+
+
 def test_an_undecodable_outline_blocks_the_write_but_not_the_rows(spark, tmp_path, caplog):
     folder = write_tables(
         tmp_path / "in",
