@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import Cell, decode, null_if_empty, reading
 from lotline.operators.graphs import connected_components
 from lotline.operators.joins import lookup
+from lotline.parallel import shuffle_partitions
 from lotline.workspace import materialize
 
 # Words in names that have a usual short form.
@@ -69,7 +70,7 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     names = materialize(names.where("name IS NOT NULL").withColumn("id", F.xxhash64("name")))
     remainder = "if(place = 0, name, overlay(name, '', place, 1))"
     filed = (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id")
+        names.repartition(shuffle_partitions(names.sparkSession), "id")
         .selectExpr("name", "id", "explode(sequence(0, length(name))) AS place")
         .selectExpr(f"xxhash64({remainder}) AS remainder", "id", "place")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions import geometry
 from lotline.operators.joins import lookup
 from lotline.operators.ranking import top_per_key
+from lotline.parallel import shuffle_partitions
 from lotline.rolls.shapes import as_polygons, distinct_outlines, is_located, with_outline_id
 from lotline.workspace import materialize
 
@@ -103,6 +104,7 @@ def nearest_sales(homes: DataFrame, count: int = 3, within_m: int = 500) -> Data
         .groupBy(*_POINT, *_AXES)
         .agg(reach.alias("reach"))
         .withColumn("level", _level_for("2 * reach", FINEST_METRE_LEVEL))
+        .repartition(shuffle_partitions(homes.sparkSession), *_POINT)
     )
     probes = _over_cells(searches, {f"cell_{axis}": (f"{axis} - reach", f"{axis} + reach") for axis in _AXES})
     offers = sales.selectExpr(*cell, "apn_normalized AS sale_key", "last_sale_price", "struct(x, y, z) AS sale")

@@ -71,23 +71,21 @@ def comparable_sales_values(all_homes: DataFrame, count: int = 5, size_tolerance
     )
     subjects = materialize(subjects)
     placed = subjects.where("neighborhood IS NOT NULL")
+    # A size's step is the number of sold sizes up to it.
     sizes = (
         top_per_key(placed, size, [F.isnull("unit_price"), "age", "apn_normalized"], spare)
         .groupBy(size)
         .agg(F.expr("collect_list((sqft, age, apn_normalized, unit_price)) FILTER (WHERE unit_price > 0) AS sales"))
         .withColumn("step", F.count_if(F.size("sales") > 0).over(Window.partitionBy("neighborhood").orderBy("sqft")))
     )
+    next_sold = Window.partitionBy("neighborhood").orderBy("sqft").rowsBetween(-count, count)
     offered = sizes.where(F.size("sales") > 0).select(
-        "neighborhood", F.expr(f"explode(sequence(step - {count}, step + {count})) AS step"), "sales"
+        "neighborhood", "step", F.flatten(F.collect_list("sales").over(next_sold)).alias("nearby")
     )
     merit = "(abs(sale.sqft - sqft) AS gap, sale.age, sale.apn_normalized, sale.unit_price)"
-    ranked = f"transform(flatten(collect_list(sales)), sale -> {merit})"
-    candidates = (
-        sizes.drop("sales")
-        .join(offered, ["neighborhood", "step"])
-        .groupBy(size)
-        .agg(F.slice(F.sort_array(F.expr(ranked)), 1, spare).alias("candidates"))
-    )
+    ranked = f"slice(sort_array(transform(nearby, sale -> {merit})), 1, {spare}) AS candidates"
+    stepped = sizes.selectExpr(*size, "greatest(step, 1) AS step")
+    candidates = stepped.join(offered, ["neighborhood", "step"]).selectExpr(*size, ranked)
     usable = F.filter(
         "candidates",
         lambda sale: (sale.apn_normalized != F.col("apn_normalized")) & (sale.gap <= F.col("sqft") * size_tolerance),

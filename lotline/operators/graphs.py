@@ -9,12 +9,14 @@ in a reliable checkpoint.
 import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotline.operators.joins import lookup
 from lotline.workspace import materialize
@@ -28,17 +30,22 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
     A component is named by its smallest node. This is the alternating star contraction of Kiveris et
     al. (2014), which never grows the edge set, with a union-find per chunk between its passes. A hub's
-    edges are only ever aggregated or split over tasks.
+    edges are only ever aggregated or split over tasks, and a component that has become a star sits out
+    the remaining passes.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
+    finished = []
     while True:
-        links = materialize(_per_chunk(links.hint("rebalance", "node"), _link_to_smallest, chunk_rows))
-        if _is_forest_of_stars(links):
-            roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-            return links.unionByName(roots).withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links))
+        links = materialize(_per_chunk(links, ["node", "parent"], _link_to_smallest, chunk_rows))
+        unfinished = materialize(_unfinished_parents(links))
+        if unfinished.isEmpty():
+            break
+        finished.append(lookup(links, unfinished, ["parent"], "left_anti"))
+        links = _small_star(_large_star(lookup(links, unfinished, ["parent"], "left_semi")))
+    stars = reduce(DataFrame.union, finished, links)
+    return stars.union(stars.select("parent").distinct().select("parent", "parent")).toDF("node", "component")
 
 
 def chain_roots(
@@ -52,8 +59,7 @@ def chain_roots(
     start = rows.withColumns(
         {"root": F.coalesce(parent, node), "depth": has_parent.cast("long"), "_settled": ~has_parent}
     )
-    nearby = start.repartitionByRange(*locality).sortWithinPartitions(*locality)
-    state = materialize(_per_chunk(nearby, lambda chunk: _jump_within(chunk, node), chunk_rows))
+    state = materialize(_per_chunk(start, locality, lambda chunk: _jump_within(chunk, node), chunk_rows))
     while not (unsettled := state.where("NOT _settled")).isEmpty():
         onward = state.select(F.col(node).alias("root"), F.struct("root", "depth", "_settled").alias("_next"))
         jumped = lookup(unsettled, onward, ["root"], "inner").withColumns(
@@ -88,8 +94,7 @@ def nearest_sources(memberships: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Dat
 
     offered = offers(seeds)
     while True:
-        nearby = offered.repartitionByRange("node").sortWithinPartitions("node")
-        spread = _per_chunk(nearby, _spread_within, chunk_rows, offered.drop("link").schema)
+        spread = _per_chunk(offered, ["node"], _spread_within, chunk_rows, offered.drop("link").schema)
         labels = materialize(spread.groupBy("node").agg(F.min(label).alias("best")))
         offered = offers(seeds.unionByName(members.join(labels, "node").select("link", "best.*")))
         better = F.col("hops").isNotNull() & F.coalesce(label < F.col("best"), F.lit(True))
@@ -111,17 +116,22 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent takes part in that one link only."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_child").alias("is_child"))
-    return degrees.where("is_child = 1 AND links > 1").isEmpty()
+def _unfinished_parents(links: DataFrame) -> DataFrame:
+    """The parents that have a parent themselves, or a child that takes part in another link."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    tangled = ends.groupBy("node").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS tangled")).where("tangled")
+    their_links = lookup(links, tangled, ["node"], "left_semi")
+    return their_links.select(F.explode(F.array("parent", "node")).alias("parent")).distinct()
 
 
 def _per_chunk(
-    frame: DataFrame, step: Callable[[pa.Table], pa.Table], chunk_rows: int, schema=None
+    frame: DataFrame,
+    order: Sequence[str],
+    step: Callable[[pa.Table], pa.Table],
+    chunk_rows: int,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Apply ``step`` to consecutive chunks of at most ``chunk_rows`` rows of each partition."""
+    """Apply ``step`` to chunks of at most ``chunk_rows`` rows that follow each other in ``order``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -134,7 +144,7 @@ def _per_chunk(
         if held is not None and held.num_rows:
             yield from step(held).to_batches()
 
-    return frame.mapInArrow(run, schema or frame.schema)
+    return frame.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema or frame.schema)
 
 
 def _link_to_smallest(links: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Submitting a few independent Spark jobs side by side."""
+"""Keeping the cluster busy where Spark would not by itself."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,3 +16,11 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition stops Spark from merging partitions that are small in bytes but large in work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import names_where
@@ -29,8 +29,8 @@ logger = logging.getLogger(__name__)
 
 SOURCES_PER_BATCH = 10_000
 
-# The ledger holds every failure with its reason. This many per batch are repeated in the log.
-FAILURES_LOGGED = 50
+# The ledger holds every source's reason or path. This many per batch, failures first, are also logged.
+OUTCOMES_LOGGED = 200
 
 _SCOPE = ("source_name",)
 _UNKNOWN_KIND = "unknown"
@@ -56,18 +56,21 @@ def ingest(
     sources = _sources(files)
     if resume:
         sources = sources.join(store.ledger(), "source_name", "left_anti")
-    sources = _in_slices(sources, sources_per_batch)
-    batches = sorted(sources.select("slice", "kind").distinct().collect())[:stop_after_batches]
-    if batches:
-        chosen = sources.where(F.concat_ws("/", "slice", "kind").isin([f"{n}/{kind}" for n, kind in batches]))
-        staged = deliveries.stage(_lines(files, chosen), new_folder(spark, "ingest"), ["slice", "kind"])
-        lists = built_in_lists(spark) if code_lists is None else split_code_lists(code_lists)
-
-        def run(batch) -> None:
-            lines = staged.where((F.col("slice") == batch.slice) & (F.col("kind") == batch.kind))
-            _Batch(lines, KINDS.get(batch.kind), store).run(lists, cutoff)
-
-        side_by_side(spark, run, batches)
+    sources, batches = _in_batches(sources, sources_per_batch)
+    batches = batches[:stop_after_batches]
+    if not batches:
+        return store.outcomes()
+
+    chosen = sources.where(F.struct("slice", "kind") <= F.struct(*map(F.lit, batches[-1])))
+    staged = deliveries.stage(_lines(files, chosen), new_folder(spark, "ingest"), ["slice", "kind"])
+    lists = built_in_lists(spark) if code_lists is None else split_code_lists(code_lists)
+
+    def run(batch: tuple[int, str]) -> None:
+        number, kind = batch
+        lines = staged.where((F.col("slice") == number) & (F.col("kind") == kind))
+        _Batch(lines, KINDS.get(kind), store).run(lists, cutoff)
+
+    side_by_side(spark, run, batches)
     return store.outcomes()
 
 
@@ -101,26 +104,22 @@ def _sources(files: DataFrame) -> DataFrame:
     )
 
 
-def _in_slices(sources: DataFrame, sources_per_batch: int) -> DataFrame:
-    """Cut the sources into even slices. The sources of one slice and kind are a batch."""
+def _in_batches(sources: DataFrame, sources_per_batch: int) -> tuple[DataFrame, list[tuple[int, str]]]:
+    """Cut the sources into even slices, and list the batches: each ``slice`` and ``kind`` that has any."""
     sources = materialize(sources)
-    largest_kind = max((row["count"] for row in sources.groupBy("kind").count().collect()), default=0)
-    slices = math.ceil(largest_kind / sources_per_batch)
+    per_kind = dict(sources.groupBy("kind").count().collect())
+    slices = math.ceil(max(per_kind.values(), default=0) / sources_per_batch)
     if slices <= 1:
-        return sources.withColumn("slice", F.lit(0))
+        return sources.withColumn("slice", F.lit(0)), [(0, kind) for kind in sorted(per_kind)]
     shuffled = sources.repartitionByRange(slices, F.xxhash64("source_name"))
-    return materialize(shuffled.withColumn("slice", F.spark_partition_id()))
+    sliced = materialize(shuffled.withColumn("slice", F.spark_partition_id()))
+    return sliced, sorted(sliced.select("slice", "kind").distinct().collect())
 
 
 def _lines(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """The lines of the sources' files. ``row_no`` runs through a layout's files in path order."""
-    listed = files.select("file_path", "source_name", "layout")
-    file_no = F.row_number().over(Window.partitionBy("source_name", "layout").orderBy("file_path"))
-    placed = listed.withColumn("file_no", file_no.cast("long")).join(sources, "source_name")
-    contents = files.select("file_path", "file_format", "sheet", "file_bytes")
-    # The hint keeps the bytes on the streamed side of the join, where they are neither sorted nor broadcast.
-    lines = deliveries.open_files(contents.join(placed.hint("shuffle_hash"), "file_path"))
-    return lines.withColumn("row_no", F.shiftleft("file_no", 32) + F.col("record_no")).drop("file_no")
+    """The lines of the sources' files. Their ``row_no`` is path and record, so files follow in path order."""
+    lines = deliveries.open_files(lookup(files.drop("source_kind", "roll_year"), sources, _SCOPE, "inner"))
+    return lines.withColumn("row_no", F.struct("file_path", "record_no"))
 
 
 @dataclass(frozen=True)
@@ -143,8 +142,9 @@ class _Batch:
             outcomes = self._outcomes(self._file_faults(), self._broken_rules(curation))
             self._write(curation.rows, outcomes.where("status = 'written'"))
         self.store.record(outcomes)
-        for failure in outcomes.where("status != 'written'").orderBy("source_name").take(FAILURES_LOGGED):
-            logger.warning("%s: %s: %s", failure.source_name, failure.status, failure.reason)
+        for outcome in outcomes.orderBy(F.isnull("reason"), "source_name").take(OUTCOMES_LOGGED):
+            level = logging.WARNING if outcome.reason else logging.INFO
+            logger.log(level, "%s: %s: %s", outcome.source_name, outcome.status, outcome.reason or outcome.path)
 
     def _file_faults(self) -> DataFrame:
         """Per source, why it is ``unreadable`` and why it has a ``bad_header``; null where it is not so."""

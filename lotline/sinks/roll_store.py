@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lotline.operators.joins import lookup
 from lotline.operators.ranking import first_per_key
+from lotline.parallel import shuffle_partitions
 from lotline.workspace import exists, read_folders
 
 logger = logging.getLogger(__name__)
@@ -65,20 +66,15 @@ class RollStore:
         stages the files and moves a source's folder into place only after all tasks have succeeded.
         With ``many_sources`` small ranges are not merged, since the work then lies in the number of files.
         """
-        tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if many_sources else []
+        tasks = [shuffle_partitions(self.spark)] if many_sources else []
         order = [*PARTITIONING, F.asc_nulls_last("apn_normalized"), "row_no"]
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": self.row_group_rows}
-        # Range partitioning reads its input twice, first to sample it.
-        rolls = rolls.persist()
-        try:
-            arranged = rolls.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
-            arranged.write.options(**options).parquet(self.root, "overwrite", list(PARTITIONING))
-            if expected:
-                for place in set(expected) - set(rolls.select(*PARTITIONING).distinct().collect()):
-                    rolls.drop(*PARTITIONING).limit(0).write.parquet(self.path(*place), "overwrite")
-        finally:
-            rolls.unpersist()
+        arranged = rolls.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        arranged.write.options(**options).parquet(self.root, "overwrite", list(PARTITIONING))
+        with_rows = set(rolls.select(*PARTITIONING).distinct().collect()) if expected else set()
         for place in expected:
+            if place not in with_rows:
+                rolls.drop(*PARTITIONING).limit(0).write.parquet(self.path(*place), "overwrite")
             logger.info("wrote %s", self.path(*place))
 
     def read_source(self, place: Place, schema: StructType | str) -> DataFrame:
