@@ -36,5 +36,4 @@ def read_projected_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's verdict against its layout, with the columns it lacks."""
-    lines = deliveries.open_files(Datasets(spark, data_dir).files)
-    return deliveries.headers(lines).select("file_path", "verdict", "absent_columns")
+    return deliveries.judged_files(Datasets(spark, data_dir).files).select("file_path", "verdict", "absent_columns")

@@ -54,7 +54,9 @@ def is_sound_csv(content: Column, width: Column) -> Column:
 def cells(record: Column, separator: str) -> Column:
     """A record's cells, unquoted and otherwise untouched. A quote left open runs to the record's end."""
     record = F.rtrim(record, F.lit("\r"))
-    cell = rf'[{separator}]((?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+)'
+    # The pattern itself drops a plain pair of quotes, which leaves ``_unquoted`` only the rare cells.
+    opens_plain_pair = rf'"(?=[^"]*+"(?:[{separator}]|\z))'
+    cell = rf'[{separator}](?:{opens_plain_pair})?+((?<=")[^"]*+|(?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+)'
     quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(cell), 1)
     plain = F.split(record, f"\\{separator}")
     return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)

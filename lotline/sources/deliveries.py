@@ -1,8 +1,8 @@
 """Delivered files, held one per row, as headers and records.
 
-A *file table* has ``FILE_SCHEMA``. ``open_files`` turns it into *lines*: one row per record, plus a
-record 0 that stands for the file itself. Header verdicts, single cells and tables by layout are all
-projections of the lines, so none of them shuffles.
+A *file table* has ``FILE_SCHEMA``. A task opens a file, judges its header and cuts it into *pages* of
+records. The pages are dealt over the cluster, so that one large file does not keep one task busy, and
+only then become *lines*: one row per record, plus a record 0 that stands for the file itself.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import decode, let, named, null_if_empty
 from lotline.functions.text import text
 from lotline.operators.fields import computed_once
+from lotline.parallel import shuffle_partitions
 from lotline.session import apply_defaults
 from lotline.sources import delimited
 from lotline.sources.layouts import FILE_LAYOUTS, UNNAMED_PREFIX, Layout, Match
@@ -25,6 +26,7 @@ FILE_SCHEMA = (
     "file_path string, source_name string, source_kind string, roll_year bigint, "
     "layout string, file_format string, sheet string, file_bytes binary"
 )
+RECORDS_PER_PAGE = 1_000
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -33,24 +35,25 @@ def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     return spread(files, size_in_bytes(spark, path), "file_path")
 
 
-def open_files(files: DataFrame, only: str | None = None) -> DataFrame:
-    """The lines of all files, or of those in the format ``only``.
+def judged_files(files: DataFrame) -> DataFrame:
+    """One row per file, with its columns less ``sheet`` and ``file_bytes``, and
+
+    * ``problem``: why the file cannot be read, if it cannot;
+    * ``header``: its trimmed column names, null where blank;
+    * what ``judge`` adds, the verdict being ``unsupported`` for an unknown format.
+    """
+    return _pages(files).where("page_no = 0").drop("page_no", "records")
 
-    Each line has its file's columns less ``sheet`` and ``file_bytes``, and
 
-    * ``problem``: why the file cannot be read, in which case record 0 is its only line;
-    * ``header``: the file's trimmed column names, null where blank;
-    * ``verdict`` and ``absent_columns``: see ``judge``;
-    * ``record_no`` and ``cells``: the record's place from 1 and its values, null where missing;
-    * ``fields``: see ``with_fields``.
+def open_files(files: DataFrame, only: str | None = None) -> DataFrame:
+    """The lines of all files, or of those in the format ``only``. An unreadable file has just record 0.
+
+    A line has the columns of ``judged_files``, its ``record_no``, its ``cells`` (null where missing) and
+    what ``with_fields`` adds.
     """
-    readers = {"csv": _csv_lines, "pipe": _pipe_lines, "xlsx": _workbook_lines}
-    if only is not None:
-        return with_fields(readers[only](files.where(F.col("file_format") == only)))
-    parts = [read(files.where(F.col("file_format") == name)) for name, read in readers.items()]
-    others = files.where(~F.col("file_format").isin(*readers)).drop("sheet", "file_bytes")
-    unopened = others.selectExpr("*", "file_format AS problem", "'unsupported' AS verdict", "0 AS record_no")
-    return with_fields(reduce(DataFrame.unionByName, parts).unionByName(unopened, allowMissingColumns=True))
+    pages = _pages(files, only).repartition(shuffle_partitions(files.sparkSession), "file_path", "page_no")
+    lines = computed_once(pages.select("*", F.inline("records")), "cells", _cells())
+    return with_fields(without_long_lines(lines.drop("page_no", "records", "record")))
 
 
 def judge(files: DataFrame) -> DataFrame:
@@ -64,6 +67,12 @@ def judge(files: DataFrame) -> DataFrame:
     return files.withColumns(_judgement())
 
 
+def without_long_lines(lines: DataFrame) -> DataFrame:
+    """Skip the pipe lines that have more fields than their header, unless the layout keeps them."""
+    too_wide = F.expr("(file_format = 'pipe' AND array_size(cells) > array_size(header)) IS TRUE")
+    return lines.where(~too_wide | _layout_where(lambda layout: layout.keeps_long_lines))
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: a record's values in the order of its layout's columns.
 
@@ -80,9 +89,9 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def single_cells(lines: DataFrame) -> DataFrame:
     """One row per value: ``file_path, record_no, column_no, column_name, cell``."""
-    values = lines.select("file_path", "record_no", F.posexplode(F.arrays_zip("header", "cells")))
-    return values.where("col.cells IS NOT NULL").selectExpr(
-        "file_path", "record_no", "pos + 1L AS column_no", "col.header AS column_name", "col.cells AS cell"
+    values = lines.select("file_path", "record_no", "header", F.posexplode("cells").alias("position", "cell"))
+    return values.where("cell IS NOT NULL").selectExpr(
+        "file_path", "record_no", "position + 1L AS column_no", "get(header, position) AS column_name", "cell"
     )
 
 
@@ -115,24 +124,40 @@ def staged_table(staged: DataFrame, layout: str, keep: Sequence[str] = ("file_pa
     return as_table(staged.where(F.col("part") == layout), layout, keep)
 
 
-def without_long_lines(pipe_lines: DataFrame) -> DataFrame:
-    """Skip the lines that have more fields than their header, unless the layout keeps them."""
-    too_wide = F.coalesce(F.array_size("cells") > F.array_size("header"), F.lit(False))
-    return pipe_lines.where(~too_wide | _layout_where(lambda layout: layout.keeps_long_lines))
+def _pages(files: DataFrame, only: str | None = None) -> DataFrame:
+    """Judged pages. Each of their ``records`` is still one ``record`` of text, or already ``cells``."""
+    openers = {"csv": _csv_pages, "pipe": _pipe_pages, "xlsx": _workbook_pages}
+    parts = [openers[name](files.where(F.col("file_format") == name)) for name in ([only] if only else openers)]
+    judged = judge(reduce(DataFrame.unionByName, parts))
+    if only:
+        return judged
+    others = files.where(~F.col("file_format").isin(*openers)).drop("sheet", "file_bytes")
+    unsupported = others.selectExpr(
+        "*",
+        "file_format AS problem",
+        "'unsupported' AS verdict",
+        "0 AS page_no",
+        "array(struct(0L AS record_no)) AS records",
+    )
+    return judged.unionByName(unsupported, allowMissingColumns=True)
+
+
+def _csv_pages(files: DataFrame) -> DataFrame:
+    return _text_pages(files, _csv_steps())
 
 
-def _csv_lines(files: DataFrame) -> DataFrame:
-    return _text_lines(files, *_csv_steps())
+def _pipe_pages(files: DataFrame) -> DataFrame:
+    return _text_pages(files, _pipe_steps())
 
 
-def _pipe_lines(files: DataFrame) -> DataFrame:
-    return without_long_lines(_text_lines(files, *_pipe_steps()))
+def _workbook_pages(files: DataFrame) -> DataFrame:
+    return sheet_pages(files, RECORDS_PER_PAGE).withColumn("header", F.transform("header", lambda name: text(name)))
 
 
 @cache
-def _csv_steps() -> tuple[dict[str, Column], Column]:
+def _csv_steps() -> dict[str, Column]:
     content, header = F.col("_content"), F.col("header")
-    per_file = {
+    return {
         "_content": delimited.utf8_text(F.col("file_bytes")),
         "_records": delimited.csv_records(content),
         "header": F.transform(delimited.cells(F.get("_records", 0), ","), lambda name: text(name)),
@@ -140,37 +165,38 @@ def _csv_steps() -> tuple[dict[str, Column], Column]:
         .when(header.isNull(), "no header")
         .when(~delimited.is_sound_csv(content, F.size(header)), "an open quote or an over-long record"),
     }
-    return per_file, F.transform(delimited.cells(F.col("_record"), ","), delimited.unless_missing)
 
 
 @cache
-def _pipe_steps() -> tuple[dict[str, Column], Column]:
+def _pipe_steps() -> dict[str, Column]:
     """The first line of a positional layout, whatever it holds, is swapped for the layout's own header."""
     content = delimited.latin1_text(F.col("file_bytes"))
     first_line = F.lit(r"\A(?=[\r\n]*+[^\r\n])[^\n]*")
     repaired = F.regexp_replace(content, first_line, F.array_join(_expected(), "|"))
-    per_file = {
+    return {
         "_records": delimited.lines(F.when(_is_positional(), repaired).otherwise(content)),
         "header": delimited.pipe_header(F.get("_records", 0)),
         "problem": F.when(F.isnull("header"), "no header"),
     }
-    return per_file, delimited.pipe_values(F.col("_record"))
 
 
-def _text_lines(files: DataFrame, per_file: dict[str, Column], cells: Column) -> DataFrame:
-    for name, value in per_file.items():
+def _text_pages(files: DataFrame, steps: dict[str, Column]) -> DataFrame:
+    kept = [*files.drop("sheet", "file_bytes").columns, "problem", "header"]
+    for name, value in steps.items():
         files = files.withColumn(name, value)
-    files = judge(files)
-    kept = files.drop("sheet", "file_bytes", "_content", "_records").columns
-    exploded = files.selectExpr(*kept, "posexplode_outer(if(problem IS NULL, _records, NULL)) AS (_position, _record)")
-    split = computed_once(exploded, "cells", F.when(F.col("_position") > 0, cells))
-    return split.selectExpr(*kept, "coalesce(_position, 0L) AS record_no", "cells")
+    size = RECORDS_PER_PAGE
+    cut = f"transform(sequence(1, size(_records), {size}), start -> slice(_records, start, {size}))"
+    record = f"(bigint(page_no) * {size} + place AS record_no, record, cast(NULL AS array<string>) AS cells)"
+    pages = files.selectExpr(*kept, f"posexplode(if(problem IS NULL, {cut}, array(array('')))) AS (page_no, page)")
+    return pages.selectExpr(*kept, "page_no", f"transform(page, (record, place) -> {record}) AS records")
 
 
-def _workbook_lines(files: DataFrame) -> DataFrame:
-    pages = sheet_pages(files).withColumn("header", F.transform("header", lambda name: text(name)))
-    rows = judge(pages).select("*", F.inline("records")).drop("records")
-    return computed_once(rows, "cells", F.transform("cells", delimited.unless_missing))
+@cache
+def _cells() -> Column:
+    record = F.col("record")
+    untrimmed = F.transform(F.coalesce("cells", delimited.cells(record, ",")), delimited.unless_missing)
+    values = F.when(F.col("file_format") == "pipe", delimited.pipe_values(record)).otherwise(untrimmed)
+    return F.when(F.col("record_no") > 0, values)
 
 
 @cache

@@ -66,7 +66,7 @@ def read_workbooks(spark: SparkSession, path: str, layout: str, sheet: str | int
     files = spark.read.format("binaryFile").load(path).selectExpr("path AS file_path", "content AS file_bytes")
     lines = deliveries.open_files(files.select("*", F.lit(sheet).alias("sheet"), *_labels(layout, "xlsx")), "xlsx")
     ordered = lines.drop("header", "cells").withColumn("row_no", F.struct("file_path", "record_no"))
-    decoded = materialize(spread(ordered, size_in_bytes(spark, path), "row_no"))
+    decoded = materialize(ordered)
     _check(deliveries.headers(decoded), path)
     return deliveries.as_table(decoded, layout, ["row_no"])
 

@@ -15,14 +15,20 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
-RECORDS_PER_PAGE = 1_000
 PAGES_PER_BATCH = 32
 
+_PAGE_COLUMNS = (
+    "problem string, header array<string>, page_no int, "
+    "records array<struct<record_no: bigint, record: string, cells: array<string>>>"
+)
+
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
 
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+
 # What a cut-off or otherwise damaged archive raises on the way from bytes to cells.
 DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, RuntimeError,
@@ -30,41 +36,35 @@ DAMAGE = (
 )
 
 
-def sheet_pages(files: DataFrame) -> DataFrame:
+def sheet_pages(files: DataFrame, page_size: int) -> DataFrame:
     """Turn rows with ``file_path``, ``sheet`` and ``file_bytes`` into pages of that sheet's records.
 
-    The file's other columns are kept, and ``problem, header, records`` added. Record 0 stands for the
-    file itself and is there even if it is unreadable, in which case ``problem`` says why and no other
+    The file's other columns are kept, and ``problem, header, page_no, records`` added. Record 0 stands for
+    the file itself and is there even if it is unreadable, in which case ``problem`` says why and no other
     record follows. A sheet holds at most 1,048,576 rows, which bounds what a task keeps in memory.
     """
-    record = StructType().add("record_no", LongType()).add("cells", ArrayType(StringType()))
-    schema = (
-        StructType(list(files.drop("sheet", "file_bytes").schema))
-        .add("problem", StringType())
-        .add("header", ArrayType(StringType()))
-        .add("records", ArrayType(record))
-    )
+    schema = StructType([*files.drop("sheet", "file_bytes").schema, *StructType.fromDDL(_PAGE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         workbooks = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        pages = (page for workbook in workbooks for page in _pages(**workbook))
+        pages = (page for workbook in workbooks for page in _pages(page_size, **workbook))
         for some in batched(pages, PAGES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
 
     return files.mapInArrow(read, schema)
 
 
-def _pages(file_bytes: bytes, sheet: str | int | None, **file) -> Iterator[dict]:
+def _pages(page_size: int, file_bytes: bytes, sheet: str | int | None, **file) -> Iterator[dict]:
     try:
         rows, problem = read_sheet(file_bytes, sheet), None
     except DAMAGE as damage:
         rows, problem = {}, f"unreadable workbook: {damage}"
         logging.getLogger(__name__).warning("%s: %s", file["file_path"], problem)
     header = rows.pop(1, [])
-    records = [(0, None), *((number - 1, cells) for number, cells in rows.items())]
-    for page in batched(records, RECORDS_PER_PAGE):
-        yield {**file, "problem": problem, "header": header, "records": page}
+    records = [(0, None, None), *((number - 1, None, cells) for number, cells in rows.items())]
+    for page_no, page in enumerate(batched(records, page_size)):
+        yield {**file, "problem": problem, "header": header, "page_no": page_no, "records": page}
 
 
 def read_sheet(content: bytes, sheet: str | int | None = None) -> dict[int, list[str | None]]:
@@ -72,19 +72,53 @@ def read_sheet(content: bytes, sheet: str | int | None = None) -> dict[int, list
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         parts = _parts(archive)
-        strings = [_joined(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-        date_styles = _date_styles(archive, parts.get("styles"))
-        from_1904 = any(setup.get("date1904") in ("1", "true") for setup in book.iterfind("{*}workbookPr"))
+        reader = _CellReader(archive, book, parts)
         rows, number = {}, 0
-        for row in _elements(archive, parts[_sheet_id(book, sheet)], "row"):
+        for row in _elements(archive, parts[_sheet_id(book, sheet)], f"{reader.namespace}row"):
             number = int(row.get("r", number + 1))
-            cells = rows[number] = []
-            for cell in row.iterfind("{*}c"):
-                cells += [None] * (_column_number(cell.get("r", "")) - len(cells) - 1)
-                cells.append(_cell_text(cell, strings, date_styles, from_1904))
+            rows[number] = reader.cells(row)
         return rows
 
 
+class _CellReader:
+    """Turns a workbook's cells into text, through its shared strings and its styles."""
+
+    def __init__(self, archive: zipfile.ZipFile, book: ElementTree.Element, parts: dict[str, str]):
+        self.namespace = book.tag.removesuffix("workbook")
+        shared = _elements(archive, parts.get("sharedStrings"), f"{self.namespace}si")
+        self._strings = [self._joined(item) for item in shared]
+        self._date_styles = _date_styles(archive, parts.get("styles"))
+        self._from_1904 = any(setup.get("date1904") in ("1", "true") for setup in book.iterfind("{*}workbookPr"))
+
+    def cells(self, row: ElementTree.Element) -> list[str | None]:
+        values = []
+        for cell in row.findall(f"{self.namespace}c"):
+            values += [None] * (_column_number(cell.get("r", "")) - len(values) - 1)
+            values.append(self._text(cell))
+        return values
+
+    def _text(self, cell: ElementTree.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext(f"{self.namespace}v")
+        if kind == "inlineStr":
+            return "".join(map(self._joined, cell.findall(f"{self.namespace}is")))
+        if not value or kind == "e":
+            return None
+        if kind == "s":
+            return self._strings[int(value)]
+        if kind == "n":
+            is_date = cell.get("s", "0") in self._date_styles
+            return (is_date and _serial_as_date(float(value), self._from_1904)) or _plain_number(value)
+        if kind == "d":
+            return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
+        return str(value == "1") if kind == "b" else value
+
+    def _joined(self, item: ElementTree.Element) -> str:
+        """A string item's text: its rich text runs joined, and ``_x000D_`` escapes undone."""
+        runs = (item, *item.findall(f"{self.namespace}r"))
+        joined = "".join([run.findtext(f"{self.namespace}t", "") for run in runs])
+        return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), joined)
+
+
 def _parts(archive: zipfile.ZipFile) -> dict[str, str]:
     """The archive member behind each of the workbook's links, by link id and by kind."""
     parts = {}
@@ -106,7 +140,7 @@ def _elements(archive: zipfile.ZipFile, member: str | None, tag: str) -> Iterato
         return
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
@@ -132,31 +166,12 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _joined(item: ElementTree.Element) -> str:
-    """A string item's text: its rich text runs joined, and ``_x000D_`` escapes undone."""
-    joined = "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), joined)
-
-
-def _cell_text(
-    cell: ElementTree.Element, strings: list[str], date_styles: set[str], from_1904: bool
-) -> str | None:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        return "".join(map(_joined, cell.iterfind("{*}is")))
-    if not value or kind == "e":
-        return None
-    if kind == "s":
-        return strings[int(value)]
-    if kind == "b":
-        return str(value == "1")
-    if kind == "d":
-        return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
-    if kind != "n":
-        return value
-    if cell.get("s", "0") in date_styles and (shown := _serial_as_date(float(value), from_1904)):
-        return shown
-    return format(Decimal(repr(float(value) + 0.0)).normalize(), "f")
+def _plain_number(value: str) -> str:
+    """The shortest decimal that reads back as the stored double, with no exponent and no needless fraction."""
+    number = float(value)
+    if number.is_integer() and abs(number) < 2**53:
+        return str(int(number))
+    return format(Decimal(repr(number)).normalize(), "f")
 
 
 def _serial_as_date(days: float, from_1904: bool) -> str | None:

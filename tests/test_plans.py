@@ -33,9 +33,14 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("job", [cleaning.normalize_addresses, files.read_csv_deliveries, files.read_pipe_deliveries])
-def test_cleaning_and_text_reading_need_no_shuffle_and_no_python(spark, tiny_dir, job):
-    assert not re.search("Exchange|Python|InArrow", plan(job(spark, tiny_dir)))
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [(cleaning.normalize_addresses, 0), (files.read_csv_deliveries, 1), (files.read_pipe_deliveries, 1)],
+)
+def test_cleaning_and_text_reading_stay_in_the_jvm(spark, tiny_dir, job, shuffles):
+    explained = plan(job(spark, tiny_dir))
+    assert not re.search("Python|InArrow", explained)
+    assert explained.count(") Exchange") == shuffles
 
 
 def test_year_filter_and_column_choice_reach_the_scan(spark, tiny_dir):

@@ -57,6 +57,8 @@ def test_long_files_and_cells_are_read_whole(spark):
     content = "a,b\n" + '1,"2"\n' * 100_000 + '"' + long_cell.replace('"', '""') + '"\n'
     values = deliveries.single_cells(open_all(spark, "csv", {"f": content.encode()}))
     assert values.selectExpr("count(*)", "max_by(cell, record_no)").first() == (200_001, long_cell)
+    per_task = values.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < 50_000
 
 
 def test_pipe_lines_that_are_too_wide_are_skipped_but_counted(spark):
@@ -141,7 +143,7 @@ def test_header_verdicts(spark):
         "empty": (("certified_values", "pipe", b""), "unreadable", None),
     }
     files = raw(spark, "delivery_files", *[delivered(path, *case[0]) for path, case in cases.items()])
-    verdicts = deliveries.headers(deliveries.open_files(files))
+    verdicts = deliveries.judged_files(files)
     assert by(verdicts, "file_path", "verdict", "absent_columns") == {path: case[1:] for path, case in cases.items()}
 
 
