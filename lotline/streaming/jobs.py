@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotline.parallel import shuffle_partitions
+from lotline.session import temporarily
 from lotline.sinks.versioned import UpsertTable
 from lotline.workspace import new_folder
 
@@ -45,18 +47,23 @@ def replay(build: Callable[..., StreamJob], *tables: DataFrame) -> DataFrame:
     spark = tables[0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in tables]
     for arriving in ((1, 2), (3,)):
-        job = build(*[_deliver(table, inbox, arriving) for table, inbox in zip(tables, inboxes)])
-        job.drain()
+        feeds, file_counts = zip(*[_deliver(table, inbox, arriving) for table, inbox in zip(tables, inboxes)])
+        job = build(*feeds)
+        # Spark never merges a stream's partitions, so a short replay is not given more than it can fill.
+        partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, sum(file_counts)))
+        with temporarily(spark, {"spark.sql.shuffle.partitions": partitions}):
+            query = job.start(availableNow=True)
+        query.awaitTermination()
     return job.result()
 
 
-def _deliver(table: DataFrame, inbox: str, arriving: Sequence[int]) -> DataFrame:
-    """Put instalments in the inbox, and return a stream over it that takes about one per batch."""
+def _deliver(table: DataFrame, inbox: str, arriving: Sequence[int]) -> tuple[DataFrame, int]:
+    """Put instalments in the inbox. Returns a stream that takes about one per batch, and its files per batch."""
     spark = table.sparkSession
     instalment = F.width_bucket(F.hash(table.columns[0]), F.lit(-(2**31)), F.lit(2**31), 3)
     rows = table.withColumn("instalment", instalment).where(F.col("instalment").isin(*arriving))
     rows.write.parquet(inbox, "append", "instalment")
-    options = {"recursiveFileLookup": True}
-    files = len(spark.read.schema(table.schema).options(**options).parquet(inbox).inputFiles())
-    options["maxFilesPerTrigger"] = max(1, math.ceil(files / max(arriving)))
-    return spark.readStream.schema(table.schema).options(**options).parquet(inbox)
+    files = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True).inputFiles()
+    per_batch = max(1, math.ceil(len(files) / max(arriving)))
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True), per_batch

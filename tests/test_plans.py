@@ -13,6 +13,7 @@ from lotline.operators.ranking import first_per_key
 from lotline.plans import cleaning, files
 from lotline.plans.datasets import Datasets
 from lotline.publishing import catalog
+from lotline.session import temporarily
 from lotline.sinks.roll_store import RollStore
 
 
@@ -22,17 +23,6 @@ def plan(frame) -> str:
     return printed.getvalue()
 
 
-@contextlib.contextmanager
-def settings(spark, values: dict[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [(cleaning.normalize_addresses, 0), (files.read_csv_deliveries, 1), (files.read_pipe_deliveries, 1)],
@@ -56,7 +46,7 @@ def test_a_hot_key_is_cut_down_before_the_shuffle(spark, tiny_dir):
 
 @pytest.mark.parametrize("source", ["sacramento", "placer"])
 def test_no_broadcast_is_forced_and_outlines_are_decoded_once(spark, tiny_dir, source):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         explained = plan(catalog.curate(spark, catalog.load_catalog()[source], tiny_dir).rows)
     assert not re.search("Broadcast|Cartesian|SinglePartition", explained)
     assert len(re.findall(r"\) ArrowEvalPython", explained)) == 1
@@ -75,7 +65,7 @@ def test_the_hot_partition_of_an_enrichment_is_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, small_cluster):
+    with temporarily(spark, small_cluster):
         enriched = add_missing_columns(roll, side, ["k"])
         assert len(enriched.collect()) == 90_000
         assert "skew=true" in plan(enriched)

@@ -15,6 +15,7 @@ from lotline.plans.datasets import Datasets
 from lotline.publishing import catalog, ingest, years
 from lotline.rolls.curation import KINDS
 from lotline.rolls.legends import CODE_COLUMNS
+from lotline.session import temporarily
 from lotline.sinks.roll_store import RollStore
 from lotline.sinks.versioned import VersionedTable
 from tests import plain_files
@@ -42,6 +43,15 @@ def parquet_files(folder) -> list[Path]:
     return sorted(Path(folder).rglob("*.parquet"))
 
 
+def assert_every_source_is_sorted(root) -> None:
+    sources = list(Path(root).rglob("source_name=*"))
+    assert sources
+    for source in sources:
+        columns = [pq.ParquetFile(path).read(["apn_normalized"])[0] for path in parquet_files(source)]
+        keys = [apn or "~" for column in columns for apn in column.to_pylist()]
+        assert keys == sorted(keys), source
+
+
 def made_up_roll(spark, source: str, count: int):
     """A third of the rows share one key, and a few have none."""
     keys = "CASE WHEN id % 3 = 0 THEN '5' WHEN id % 50 != 1 THEN string(hash(id)) END AS apn_normalized"
@@ -51,11 +61,8 @@ def made_up_roll(spark, source: str, count: int):
 
 def test_rolls_are_sorted_across_files_in_bounded_row_groups(spark, tmp_path):
     store, roll = RollStore(spark, str(tmp_path), row_group_rows=500), made_up_roll(spark, "s", 20_000)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store.write(roll)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [pq.ParquetFile(path) for path in parquet_files(store.path("c", 2026, "s"))]
     assert max(file.metadata.num_rows for file in files) < 5_000
     assert max(file.metadata.row_group(n).num_rows for file in files for n in range(file.num_row_groups)) == 500
@@ -84,8 +91,9 @@ def test_a_rerun_replaces_its_own_source_only(spark, tmp_path):
     assert counts() == {"007": 3, "": 2}
 
 
-def test_catalog_rebuilds_all_or_one_and_refuses_an_unknown_name(spark, tiny_dir):
-    calls = rows(publishing.run_source_catalog(spark, tiny_dir))
+def test_catalog_rebuilds_all_or_one_and_refuses_an_unknown_name(spark, tiny_dir, tmp_path):
+    calls = rows(publishing.run_source_catalog(spark, tiny_dir, str(tmp_path)))
+    assert_every_source_is_sorted(tmp_path)
     sizes = {
         "sacramento": sum(row["roll_year"] == 2026 for row in stored(tiny_dir, "secured_roll")),
         "sacramento_2026_unsecured": len(stored(tiny_dir, "unsecured_roll")),
@@ -243,8 +251,9 @@ def test_ingesting_all_sources_at_once_equals_taking_them_one_by_one(spark, roug
     }
 
 
-def test_a_resumed_ingest_stores_what_an_unbroken_one_would(spark, rough_dir, sources_one_by_one):
-    resumed = publishing.resume_stopped_ingest(spark, rough_dir)
+def test_a_resumed_ingest_stores_what_an_unbroken_one_would(spark, rough_dir, sources_one_by_one, tmp_path):
+    resumed = publishing.resume_stopped_ingest(spark, rough_dir, str(tmp_path))
+    assert_every_source_is_sorted(tmp_path)
     expected = [
         {column: {**row, "source_name": name}.get(column) for column in resumed.columns}
         for name, (_, roll) in sources_one_by_one.items()
@@ -258,6 +267,22 @@ def accounts(path: str, *values: str, **others) -> dict:
     return delivered(path, "unsecured_roll", "csv", content, **{"source_kind": "unsecured", **others})
 
 
+def test_an_ingested_roll_is_sorted_whatever_order_it_came_in(spark, tmp_path):
+    backwards = file_content("secured_roll", "csv", *[parcel(number) for number in range(2_500, 0, -1)])
+    files = raw(spark, "delivery_files", *[delivered(f"{name}/a", "secured_roll", "csv", backwards) for name in "xy"])
+    ingest.ingest(files, None, RollStore(spark, str(tmp_path)))
+    assert_every_source_is_sorted(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "job", [publishing.backfill_roll_years, publishing.quarantine_bad_rows, publishing.lookup_parcels_by_key]
+)
+def test_the_yearly_jobs_store_sorted_rolls(spark, tmp_path, job):
+    backwards = [parcel(number // 2) for number in range(60, 0, -1)]
+    job(spark, write_tables(tmp_path / "in", secured_roll=backwards), f"{tmp_path}/out")
+    assert_every_source_is_sorted(tmp_path / "out")
+
+
 def test_each_source_has_its_own_fate(spark, tmp_path):
     def file(source, layout, *records):
         return delivered(f"{source}/{layout}", layout, "csv", file_content(layout, "csv", *records))

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotline.plans import files as jobs
+from lotline.session import temporarily
 from lotline.sources import deliveries
 from lotline.sources.files import read_input
 from lotline.sources.layouts import LAYOUTS, HeaderError
@@ -185,9 +186,8 @@ def test_header_check_matches_a_plain_reading(spark, large_dir):
 
 @pytest.fixture
 def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        yield
 
 
 @pytest.mark.parametrize(
