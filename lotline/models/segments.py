@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.rolls.assembled import EARLIEST_YEAR_BUILT
@@ -20,26 +20,26 @@ def segment_homes(homes: DataFrame, roll_year: int, count: int = 8, seed: int =
 
     Homes are first reduced to their distinct profiles, weighted by how many have each, and the
     iterations run on those. The profiles are laid out by their own values, so the seeded start does not
-    depend on the cluster or on how the input was split.
+    depend on the cluster or on how the input was split. With no more profiles than segments, each is one.
     """
     described = homes.where(F.col("year_built").between(EARLIEST_YEAR_BUILT, roll_year)).selectExpr(
         "apn_normalized", "bedrooms", "bathrooms", "year_built", "ln(living_area_sqft) AS log_area"
     )
-    described = materialize(described.dropna())
+    # Bathrooms are the one trait that can be large enough to overflow a variance.
+    bounded = F.expr("least(greatest(bathrooms, -1e18), 1e18)")
+    described = materialize(described.dropna().withColumn("bathrooms", bounded))
+    profiles = described.groupBy(*_TRAITS).count()
+    n_profiles = profiles.count()
+    if n_profiles <= count:
+        own_segments = profiles.withColumn("segment", F.row_number().over(Window.orderBy(*_TRAITS)) - 1)
+        return described.join(own_segments, list(_TRAITS)).selectExpr("apn_normalized", "bigint(segment) AS segment")
+
     moments = [F.struct(F.round(F.avg(trait), 8), F.round(F.stddev_pop(trait), 8)) for trait in _TRAITS]
-    n_homes, *scales = described.agg(F.count("*"), *moments).first()
-    if not n_homes:
-        return described.select("apn_normalized", F.lit(0).cast("long").alias("segment"))
-    scaled = [(F.col(trait) - mean) / (deviation or 1.0) for trait, (mean, deviation) in zip(_TRAITS, scales)]
-    features = array_to_vector(F.array(*scaled))
-    profiles = (
-        described.groupBy(*_TRAITS)
-        .count()
-        .repartition(math.ceil(n_homes / PROFILES_PER_TASK), *_TRAITS)
-        .sortWithinPartitions(*_TRAITS)
-    )
+    scales = zip(_TRAITS, described.agg(*moments).first())
+    features = array_to_vector(F.array([(F.col(trait) - mean) / (spread or 1.0) for trait, (mean, spread) in scales]))
+    laid_out = profiles.repartition(math.ceil(n_profiles / PROFILES_PER_TASK), *_TRAITS).sortWithinPartitions(*_TRAITS)
     clustering = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, weightCol="count")
-    model = clustering.fit(profiles.withColumn("features", features))
+    model = clustering.fit(laid_out.withColumn("features", features))
     return model.transform(described.withColumn("features", features)).selectExpr(
         "apn_normalized", "bigint(prediction) AS segment"
     )

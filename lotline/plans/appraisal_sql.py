@@ -30,7 +30,7 @@ COMPARABLE_SALES_VALUE = f"""
                 ORDER BY abs(s.living_area_sqft - h.living_area_sqft), s.last_sale_date DESC, s.apn_normalized) AS place
         FROM homes h LEFT JOIN (FROM homes WHERE NOT is_group_sale) s
             ON s.neighborhood = h.neighborhood AND s.apn_normalized != h.apn_normalized
-            AND 4 * abs(s.living_area_sqft - h.living_area_sqft) <= h.living_area_sqft)
+            AND abs(s.living_area_sqft - h.living_area_sqft) <= h.living_area_sqft / 4)
     SELECT apn_normalized, count(comp) AS n_comps, string_agg(comp, ',' ORDER BY place) AS comp_keys,
         area * median(unit_price) AS estimated_value
     FROM ranked WHERE place <= 5 GROUP BY apn_normalized, area"""

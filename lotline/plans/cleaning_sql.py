@@ -114,7 +114,7 @@ SACRAMENTO_DEEDS = f"""
 PLACER_DEEDS = f"""
     SELECT 'placer' AS county, row_no, {fields(text, "asmt>parcel_key docnum>document_id")},
         {moment("eventdate")} AS event_time, event_time::DATE AS event_date,
-        {exact("salespricedtt")} AS exact_price, {half_even(exact("salespricedtt"))} AS price,
+        {strict("salespricedtt")} AS exact_price, {half_even(exact("salespricedtt"))} AS price,
         coalesce({text("isgroupsale")} = '1', false) AS is_group_sale,
         {text("doccode")} = '01' AND exact_price > 0 AS is_sale,
         {fields(party, "transferorname>seller transfereename>buyer")},

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lotline.models.prices import PriceModel
 from lotline.plans import appraisal, appraisal_sql, sales_sql
 from lotline.plans.datasets import Datasets
-from tests.support import by, connect, query
+from tests.support import by, connect, key, parcel, query, write_tables
 
 
 def median_error(predicted, actual: pd.Series) -> float:
@@ -76,3 +77,21 @@ def test_segments_are_compact_and_repeatable(spark, data_root):
     distances = ((scaled[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() > 0.98
     assert ((scaled - centres[segments]) ** 2).sum() < 0.35 * (scaled**2).sum()
+
+
+@pytest.mark.parametrize("n_homes", [0, 3])
+def test_models_answer_with_nothing_sound_to_learn_from(spark, tmp_path, n_homes):
+    absurd = {"area_4_modification": "9e18", "number_of_bathrooms": "1e308", "number_of_bedrooms": "-1"}
+    folder = write_tables(
+        tmp_path,
+        secured_roll=[parcel(n, land_use_code="A1") for n in range(n_homes)],
+        parcel_characteristics=[dict(absurd, parcel_number=key(n), effective_year="1990") for n in range(n_homes)],
+        prop_char=[{"baths": "1e308"}] * n_homes,
+    )
+    answers = {
+        appraisal.predict_sale_prices: "predicted_price BETWEEN 1 AND 1e13",
+        appraisal.impute_living_area: "predicted_sqft BETWEEN 1 AND 1e13",
+        appraisal.infer_valuation_approach: "predicted_approach = 'cma'",
+        appraisal.market_segments: "segment = 0",
+    }
+    assert [job(spark, folder).where(sound).count() for job, sound in answers.items()] == [n_homes] * 4
