@@ -1,6 +1,7 @@
 """Applying a field map to a raw table."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +25,8 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     output of a generator, here over a list of one, is never inlined.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def opaque(frame: DataFrame, *names: str) -> DataFrame:
+    """``computed_once`` for columns that the frame already has."""
+    return reduce(lambda rows, name: computed_once(rows, name, F.col(name)), names, frame)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import Cell
-from lotline.operators.fields import computed_once
+from lotline.operators.fields import opaque
 
 DELIVERY_ORDER = ("row_no",)
 
@@ -34,5 +34,5 @@ def first_per_key(
     frame: DataFrame, key: str, scope: Sequence[str] = (), order: Sequence[Cell] = DELIVERY_ORDER
 ) -> DataFrame:
     """One whole row for each non-null ``key`` within ``scope``. Later rows never fill its nulls."""
-    keyed = computed_once(frame, key, F.col(key)).where(F.isnotnull(key))
+    keyed = opaque(frame, key).where(F.isnotnull(key))
     return first_per_group(keyed, [*scope, key], order)

@@ -5,13 +5,12 @@ import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators.fields import computed_once
+from lotline.operators.fields import opaque
 from lotline.operators.joins import lookup
 from lotline.operators.ranking import first_per_key
 from lotline.parallel import shuffle_partitions
@@ -73,8 +72,7 @@ class RollStore:
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": self.row_group_rows}
         # Spark drops constants from a sort. It would then find the rows not sorted by the partitioning columns,
         # and replace this sort by one on those alone, so it must not see that any of them is constant.
-        placed = reduce(lambda rows, name: computed_once(rows, name, F.col(name)), PARTITIONING, rolls)
-        arranged = placed.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        arranged = opaque(rolls, *PARTITIONING).repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
         arranged.write.options(**options).parquet(self.root, "overwrite", list(PARTITIONING))
         with_rows = set(rolls.select(*PARTITIONING).distinct().collect()) if expected else set()
         for place in expected:
