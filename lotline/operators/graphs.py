@@ -102,6 +102,17 @@ def nearest_sources(memberships: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Dat
             return labels.select("node", "best.*")
 
 
+def merge_labels(smallest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find within a task: each node's smallest connected node, once ``left`` and ``right`` are linked too."""
+    left, right = smallest[left], smallest[right]
+    while not np.array_equal(left, right):
+        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := smallest[smallest], smallest):
+            smallest = shortened
+        left, right = smallest[left], smallest[right]
+    return smallest
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's own smallest parent."""
     grandparents = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
@@ -151,12 +162,7 @@ def _link_to_smallest(links: pa.Table) -> pa.Table:
     """Replace a chunk's links by one link from each node to the smallest node it reaches there."""
     nodes = pa.chunked_array(links["node"].chunks + links["parent"].chunks).unique().sort()
     left, right = (pc.index_in(links[end], value_set=nodes).to_numpy() for end in ("node", "parent"))
-    smallest = np.arange(len(nodes))
-    while not np.array_equal(left, right):
-        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(shortened := smallest[smallest], smallest):
-            smallest = shortened
-        left, right = smallest[left], smallest[right]
+    smallest = merge_labels(np.arange(len(nodes)), left, right)
     linked = np.flatnonzero(smallest != np.arange(len(nodes)))
     return pa.table([nodes.take(linked), nodes.take(smallest[linked])], schema=links.schema)
 

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotline.session import temporarily
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names. Only a local session may fall back on a temporary one."""
@@ -39,6 +44,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it plans a join.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    with temporarily(spark, RELEASE_SHUFFLES):
+        frame.write.option("parquet.block.size", 32 << 20).parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str, **options) -> DataFrame:
     """Parquet folders with just the columns of ``schema``; a table without rows if there are no folders."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
