@@ -63,6 +63,7 @@ class Settings:
     shingle_words: int = 5
     bands: int = 25
     samples_per_band: int = 5
+    idf_smoothing: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -95,9 +96,13 @@ def drop_duplicates(
     return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
-def inverse_document_frequency(frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    """Smoothed, so that a shingle that every text has still weighs 1."""
-    return 1 + np.log((1 + n_texts) / (1 + frequency))
+def inverse_document_frequency(share: np.ndarray, smoothing: float) -> np.ndarray:
+    """The weight of a shingle that this share of all texts has; 1 if they all do.
+
+    Unsmoothed, a large group of near copies would make its own common text look like boilerplate, and fall apart
+    over its few unique shingles, the more so the larger the corpus. Smoothing by a share of the corpus prevents that.
+    """
+    return 1 + np.log((1 + smoothing) / (share + smoothing))
 
 
 def consistent_samples(features: np.ndarray, weights: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
@@ -130,7 +135,7 @@ def _classify(texts: DataFrame, settings: Settings) -> DataFrame:
     members = stored(keyed, "members")
     n_texts, n_bytes = members.select("node", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     vectors = stored(_sampled_vectors(texts, n_texts, n_bytes or 0, settings), "vectors")
-    return with_class_ids(members.select("key", "key.id", "node"), _components(vectors, settings.threshold - SLACK))
+    return with_class_ids(members.select("key", "key.id", "node"), link_buckets(vectors, settings.threshold - SLACK))
 
 
 def _sampled_vectors(texts: DataFrame, n_texts: int, n_bytes: int, settings: Settings) -> DataFrame:
@@ -159,7 +164,7 @@ def _sampled_vectors(texts: DataFrame, n_texts: int, n_bytes: int, settings: Set
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         offsets, shingles, counts = _term_frequencies(block["words"], settings.shingle_words)
         frequency = _document_frequencies(shingles, answers)
-        weights = counts * inverse_document_frequency(frequency, n_texts)
+        weights = counts * inverse_document_frequency(frequency / n_texts, settings.idf_smoothing)
         vectors = []
         for node, start, end in zip(block["node"].to_pylist(), offsets, offsets[1:]):
             common = start + np.flatnonzero(frequency[start:end] > 1)
@@ -224,7 +229,7 @@ def _sampled_vector(node: bytes, shingles: np.ndarray, weights: np.ndarray, tota
     return dict(zip(VECTORS.names, (node, shingles.tobytes(), weights.tobytes(), shared, total, buckets)))
 
 
-def _components(vectors: DataFrame, threshold: float) -> DataFrame:
+def link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
     """``node, component``, just as if every pair in every bucket had been verified.
 
     Each bucket's members are first compared with its leader, the text with the least of its own. That settles a
