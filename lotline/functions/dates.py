@@ -1,5 +1,7 @@
 """Readings of date cells. None depends on the session's time zone or parser policy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def _as_iso(cell: Column) -> Column:
         return _compact_as_iso(value).when(value.rlike(_ISO), value)
 
     value = trimmed(cell)
-    respelled = year_first(value).when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2"))
-    return F.coalesce(year_first(cell), respelled)
+    reordered = year_first(value).when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2"))
+    return F.coalesce(year_first(cell), reordered)
 
 
 @reading
@@ -46,6 +48,17 @@ def moment(cell: Column) -> Column:
     return _as_iso(cell).try_cast("timestamp_ntz")
 
 
+def respelled(cell: Column, forms: Sequence[str]) -> Column:
+    """A cell in one of the further ``forms``, which are Spark datetime patterns, as ``moment`` reads it.
+
+    Any other cell stays as it is, and so does one that is a date already.
+    """
+    value = trimmed(cell)
+    # The CSV parser is the one that reads a pattern without a time zone and gives null for what does not fit.
+    parsed = [F.from_csv(value, "at timestamp_ntz", {"timestampNTZFormat": form, "sep": "\x01"}).at for form in forms]
+    return F.coalesce(F.substring(F.coalesce(moment(cell), *parsed).cast("string"), 1, 19), cell)
+
+
 @reading
 def compact_date(cell: Column) -> Column:
     """Exactly eight digits as ``yyyyMMdd``, also when a spreadsheet made them ``20190304.0``."""

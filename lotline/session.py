@@ -1,52 +1,55 @@
 """Spark settings that the jobs are designed around."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    # Split a hot key's partition even when the next join on that key must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-STARTUP_DEFAULTS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot key's partition even when the next join on that key must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every Column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One enriched roll compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The streams keep their state for good, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By session and setting, how many blocks hold it just now, and what it was before the first of them.
+_holders, _originals, _lock = Counter(), {}, threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("lotline").config(map={**STARTUP_DEFAULTS, **(settings or {})})
-    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
-
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those of ``SQL_DEFAULTS`` that the session's owner has not set."""
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    builder = SparkSession.builder.appName("lotline").config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, and then put back what was there."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Apply SQL settings for the length of a block. Of blocks that overlap, the last to end puts back what was there."""
+    with _lock:
+        for name in settings:
+            _originals.setdefault((spark, name), spark.conf.get(name, None))
+            _holders[spark, name] += 1
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _lock:
+            for name in settings:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    _restore(spark, name, _originals.pop((spark, name)))
+
+
+def _restore(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

@@ -134,9 +134,19 @@ LAYOUTS = {
         _layout("land_use", "landusecode descr usecategory"),
         _layout("taxability", "taxabilitycode descr transfertotxroll"),
         _layout("scoped", "resourceid code descr"),
+        _layout("sale_reviews", "parcel_number document_id finding"),
+        _layout("name_reviews", "name_a name_b finding"),
         _layout("code_lists", "list_name resourceid code descr usecategory transfertotxroll"),
     )
 }
 
+# The columns that hold a date in any of the accepted forms.
+DATE_COLUMNS = {
+    "secured_roll": ("recording_date", "value_dt"),
+    "asmt_master": ("currentdocdate",),
+    "transfer_history": ("eventdate",),
+}
+
 # The layouts that arrive as workbooks or text files.
-FILE_LAYOUTS = {name: LAYOUTS[name] for name in LAYOUTS if name not in ("parcel_shapes", "code_lists")}
+_TABLES_ONLY = ("parcel_shapes", "code_lists", "sale_reviews", "name_reviews")
+FILE_LAYOUTS = {name: LAYOUTS[name] for name in LAYOUTS if name not in _TABLES_ONLY}

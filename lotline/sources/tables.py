@@ -1,17 +1,13 @@
 """Raw tables that are already stored as Parquet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.session import apply_defaults
-from lotline.sources.layouts import LAYOUTS
-from lotline.workspace import size_in_bytes
-
-# Compressed input that is worth a task of its own.
-BYTES_PER_TASK = 128 * 1024
-
-# From this much input per core on, the scan keeps enough cores busy that a shuffle would not pay.
-SPLIT_BYTES = 16 * 1024 * 1024
+from lotline.functions.dates import respelled
+from lotline.operators.fields import opaque
+from lotline.sources.layouts import DATE_COLUMNS, LAYOUTS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,11 +20,10 @@ def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
     A table without ``row_no`` is ordered by file and by position in the file.
     """
-    stored = apply_defaults(spark).read.parquet(path)
-    table = LAYOUTS[layout].conform(stored)
+    table = LAYOUTS[layout].conform(spark.read.parquet(path))
     if "row_no" not in table.columns:
         table = table.withColumn("row_no", F.struct("_metadata.file_path", "_metadata.row_index"))
-    return spread(table, size_in_bytes(spark, path), "row_no")
+    return table
 
 
 def for_year(table: DataFrame, roll_year: int) -> DataFrame:
@@ -38,16 +33,12 @@ def for_year(table: DataFrame, roll_year: int) -> DataFrame:
     return table.selectExpr("*", f"{roll_year:d}L AS roll_year")
 
 
+def with_date_forms(table: DataFrame, layout: str, forms: Sequence[str]) -> DataFrame:
+    """The raw table with its dates in further ``forms`` respelled, so that cleaning accepts them."""
+    dated = DATE_COLUMNS.get(layout, ()) if forms else ()
+    return opaque(table.withColumns({name: respelled(F.col(name), forms) for name in dated}), *dated)
+
+
 def roll_years(table: DataFrame) -> list[int]:
     """The years a table holds, ascending."""
     return sorted(row.roll_year for row in table.select("roll_year").distinct().collect())
-
-
-def spread(frame: DataFrame, size: int, unique_column: str) -> DataFrame:
-    """Deal a small input over the cores; a large one is returned as it is.
-
-    A county's table is often one row group, and a single task would do all of its parsing.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // BYTES_PER_TASK)
-    return frame.repartition(tasks, unique_column) if tasks > 1 and size < cores * SPLIT_BYTES else frame

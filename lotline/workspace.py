@@ -5,7 +5,8 @@ Everything here lives under ``spark.checkpoint.dir``, so it outlasts the loss of
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lotline/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` for the length of a block, after which it is removed again."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -83,13 +95,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def size_in_bytes(spark: SparkSession, pattern: str) -> int:
-    """The total length of the files at or under a path, which may hold wildcards."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or ()
-    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
