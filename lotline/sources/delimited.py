@@ -51,6 +51,11 @@ def is_sound_csv(content: Column, width: Column) -> Column:
     return F.rlike(content, F.concat(F.lit(r"\A(?:"), record, F.lit(r"(?:\n|\z))*+\z")))
 
 
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether a comma-separated record's last cell opens a quote and never closes it."""
+    return record.rlike(rf'\A(?:{_CSV_CELL},)*+"{_INSIDE_QUOTES}\z')
+
+
 def cells(record: Column, separator: str) -> Column:
     """A record's cells, unquoted and otherwise untouched. A quote left open runs to the record's end."""
     record = F.rtrim(record, F.lit("\r"))

@@ -15,12 +15,9 @@ from lotline.functions.columns import decode, let, named, null_if_empty
 from lotline.functions.text import text
 from lotline.operators.fields import computed_once
 from lotline.parallel import shuffle_partitions
-from lotline.session import apply_defaults
 from lotline.sources import delimited
 from lotline.sources.layouts import FILE_LAYOUTS, UNNAMED_PREFIX, Layout, Match
-from lotline.sources.tables import spread
 from lotline.sources.workbooks import sheet_pages
-from lotline.workspace import size_in_bytes
 
 FILE_SCHEMA = (
     "file_path string, source_name string, source_kind string, roll_year bigint, "
@@ -31,8 +28,7 @@ RECORDS_PER_PAGE = 1_000
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of delivered files."""
-    files = apply_defaults(spark).read.schema(FILE_SCHEMA).parquet(path)
-    return spread(files, size_in_bytes(spark, path), "file_path")
+    return spark.read.schema(FILE_SCHEMA).parquet(path)
 
 
 def judged_files(files: DataFrame) -> DataFrame:
@@ -49,11 +45,22 @@ def open_files(files: DataFrame, only: str | None = None) -> DataFrame:
     """The lines of all files, or of those in the format ``only``. An unreadable file has just record 0.
 
     A line has the columns of ``judged_files``, its ``record_no``, its ``cells`` (null where missing) and
-    what ``with_fields`` adds.
+    what ``as_lines`` adds.
     """
     pages = _pages(files, only).repartition(shuffle_partitions(files.sparkSession), "file_path", "page_no")
-    lines = computed_once(pages.select("*", F.inline("records")), "cells", _cells())
-    return with_fields(without_long_lines(lines.drop("page_no", "records", "record")))
+    return as_lines(pages.select("*", F.inline("records"))).drop("page_no", "records", "record")
+
+
+def as_lines(records: DataFrame) -> DataFrame:
+    """Split each ``record`` of judged files, unless it has its ``cells`` already, and add ``fields``.
+
+    A pipe line with more fields than its header is skipped, unless the layout keeps those. ``fields`` are the
+    values in the order of the layout's columns. They are null unless the file is ``ok``, and for a line without
+    any value unless that is in a pipe file of fixed columns.
+    """
+    too_wide = F.expr("(file_format = 'pipe' AND array_size(cells) > array_size(header)) IS TRUE")
+    kept = ~too_wide | _layout_where(lambda layout: layout.keeps_long_lines)
+    return computed_once(records, "cells", _cells()).where(kept).withColumn("fields", _fields()).drop("positions")
 
 
 def judge(files: DataFrame) -> DataFrame:
@@ -67,21 +74,6 @@ def judge(files: DataFrame) -> DataFrame:
     return files.withColumns(_judgement())
 
 
-def without_long_lines(lines: DataFrame) -> DataFrame:
-    """Skip the pipe lines that have more fields than their header, unless the layout keeps them."""
-    too_wide = F.expr("(file_format = 'pipe' AND array_size(cells) > array_size(header)) IS TRUE")
-    return lines.where(~too_wide | _layout_where(lambda layout: layout.keeps_long_lines))
-
-
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: a record's values in the order of its layout's columns.
-
-    It is null unless the file is ``ok``, and for a line without any value unless that is in a pipe file
-    of fixed columns.
-    """
-    return lines.withColumn("fields", _fields()).drop("positions")
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """The one line of each file that stands for the file."""
     return lines.where("record_no = 0")

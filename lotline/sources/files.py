@@ -1,61 +1,54 @@
 """Raw tables read straight from workbook and text files on any file system Spark can reach.
 
-Each reader takes a file, a folder or a wildcard, refuses a header that does not fit the layout, and
-returns the layout's columns as text with a ``row_no`` that orders rows by file and position.
+Each reader takes a file, a folder or a wildcard, holds every file's own header against the layout, and
+returns the layout's columns as text with a ``row_no`` that orders rows by file and position. Headers and
+cells follow the same rules as the files of a file table, in ``deliveries``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.fields import computed_once
+from lotline.functions.text import text
 from lotline.operators.joins import lookup
-from lotline.operators.ranking import first_per_key
 from lotline.sources import delimited, deliveries
 from lotline.sources.layouts import LAYOUTS, HeaderError, Match
-from lotline.sources.tables import read_table, spread
-from lotline.workspace import materialize, size_in_bytes
+from lotline.sources.tables import read_table
+from lotline.workspace import materialize, stored
 
 
 def read_csv(spark: SparkSession, path: str, layout: str, multiline: bool = True) -> DataFrame:
-    """Read UTF-8 comma-separated files that share a header.
+    """Read UTF-8 comma-separated files.
 
-    Short records are padded, and an over-long one fails the read. Pass ``multiline=False`` if no cell
-    holds a line break, and Spark splits large files over tasks.
+    Short records are padded. One that is too long, is not UTF-8 or ends inside quotes fails the read.
+    Pass ``multiline=False`` if no cell holds a line break, and Spark splits large files over tasks.
     """
-    reader = spark.read.options(escape='"', multiLine=multiline, columnNameOfCorruptRecord="_ragged")
-    columns = reader.csv(path).columns
-    # Spark only notices a record of another width if it parses every column.
-    reader = reader.option("columnPruning", False).schema(", ".join(f"{c} string" for c in (*columns, "_ragged")))
-    records = reader.csv(path).select(*_file_order(), F.array(columns).alias("_record"), "_ragged")
-    first_records = _first_records(records).select("_record").distinct().take(2)
-    if len(first_records) != 1:
-        raise HeaderError(f"{path}: {'the files differ in their headers' if first_records else 'no header'}")
-    [[header]] = first_records
-
-    too_wide = F.array_size(delimited.cells(F.col("_ragged"), ",")) > len(header)
-    refusal = F.raise_error(F.concat(F.lit("a record is longer than the header of "), "file_path"))
-    data = records.where(F.when(too_wide, refusal).otherwise(F.col("_record") != F.lit(header)))
-    values = data.select("row_no", *[delimited.unless_missing(F.get("_record", n)) for n in range(len(header))])
-    table = values.toDF("row_no", *[(name or "").strip('\ufeff"') for name in header])
-    return spread(LAYOUTS[layout].conform(table), size_in_bytes(spark, path), "row_no")
-
-
-def read_pipe(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read pipe-separated Latin-1 files of any size; Spark splits them over tasks by line."""
-    content = F.rtrim(delimited.latin1_text(F.col("value").cast("binary")), F.lit("\r"))
-    lines = spark.read.text(path, lineSep="\n").select(*_file_order(), content.alias("_record"))
-    record = F.col("_record")
-    if LAYOUTS[layout].match is Match.POSITION:
-        first_lines, header = _first_records(lines), F.lit(list(LAYOUTS[layout].columns))
+    content = _records(spark, path, ",", multiline).withColumn("record", delimited.utf8_text(F.col("record")))
+    records, record = stored(content.where("record IS DISTINCT FROM ''"), "records"), F.col("record")
+    lines = _data_lines(records, F.transform(delimited.cells(record, ","), lambda name: text(name)), path, layout, "csv")
+    fault = (
+        F.when(record.isNull(), "is not UTF-8")
+        .when(delimited.ends_inside_quotes(record), "ends inside quotes")
+        .when(F.size("cells") > F.size("header"), "is longer than the header")
+    )
+    refusal = F.raise_error(F.format_string("%s: a record %s", "file_path", fault))
+    checked = lines.withColumn("fields", F.when(fault.isNull(), F.col("fields")).otherwise(refusal))
+    return deliveries.as_table(checked, layout, ["row_no"])
+
+
+def read_pipe(spark: SparkSession, path: str, layout: str, multiline: bool = False) -> DataFrame:
+    """Read pipe-separated Latin-1 files, which Spark splits over tasks by line.
+
+    With ``multiline`` a quoted cell may span lines, and one task streams each file to find its records. A
+    positional layout is always read by line, since the quote in its header is never closed.
+    """
+    positional = LAYOUTS[layout].match is Match.POSITION
+    content = _records(spark, path, "|", multiline and not positional)
+    records = stored(content.withColumn("record", delimited.latin1_text(F.col("record"))), "records")
+    if positional:
+        header = F.lit(list(LAYOUTS[layout].columns))
     else:
-        first_lines, header = _first_records(lines.where(record != "")), delimited.pipe_header(record)
-    files = first_lines.select("file_path", record.alias("_first"), header.alias("header"), *_labels(layout, "pipe"))
-    files = materialize(deliveries.judge(files.selectExpr("*", "string(NULL) AS problem")))
-    _check(files, path)
-
-    data = lookup(lines, files, ["file_path"], "inner").where("_record NOT IN ('', _first)")
-    split = computed_once(data.selectExpr("*", "1 AS record_no"), "cells", delimited.pipe_values(record))
-    return deliveries.as_table(deliveries.with_fields(deliveries.without_long_lines(split)), layout, ["row_no"])
+        records, header = records.where("record != ''"), delimited.pipe_header(F.col("record"))
+    return deliveries.as_table(_data_lines(records, header, path, layout, "pipe"), layout, ["row_no"])
 
 
 def read_workbooks(spark: SparkSession, path: str, layout: str, sheet: str | int = 0) -> DataFrame:
@@ -81,15 +74,33 @@ def read_input(spark: SparkSession, path: str, layout: str, file_format: str, **
     return READERS[file_format](spark, path, layout, **options)
 
 
-def _file_order() -> list[Column]:
-    """``file_path`` and ``row_no``. Rows of a split are numbered as read, which a retried task repeats."""
-    position = F.monotonically_increasing_id().alias("position")
-    row_no = F.struct("_metadata.file_path", "_metadata.file_block_start", position)
-    return [F.col("_metadata.file_path"), row_no.alias("row_no")]
+def _records(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
+    """``file_path, row_no, record``: the bytes of each record, without its line end.
+
+    Positions are only comparable within one scan, so the result must be stored before it is used twice.
+    """
+    if multiline:
+        # Spark's parser only finds where records end. It hands over the raw text of any that has several cells.
+        options = {"sep": separator, "escape": '"', "lineSep": "\n", "encoding": "ISO-8859-1", "columnPruning": False}
+        reader = spark.read.options(multiLine=True, columnNameOfCorruptRecord="raw", **options)
+        scan = reader.schema("sole string, raw string").csv(path)
+        requoted = F.concat(F.lit('"'), F.replace(F.rtrim("sole", F.lit("\r")), F.lit('"'), F.lit('""')), F.lit('"'))
+        record = F.encode(F.coalesce("raw", F.nullif(requoted, F.lit('""')), F.lit("")), "ISO-8859-1")
+    else:
+        scan, record = spark.read.text(path, lineSep="\n"), F.col("value").cast("binary")
+    row_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position"))
+    numbered = scan.select("_metadata.file_path", row_no.alias("row_no"), record.alias("record"))
+    return numbered.withColumn("record", F.expr("substring(record, 1, length(record) - int(endswith(record, X'0D')))"))
 
 
-def _first_records(records: DataFrame) -> DataFrame:
-    return first_per_key(records.where("row_no.file_block_start = 0"), "file_path")
+def _data_lines(records: DataFrame, header: Column, path: str, layout: str, file_format: str) -> DataFrame:
+    """Judge each file by the ``header`` read from its first record, and return all its other records as lines."""
+    firsts = records.groupBy("file_path").agg(F.min(F.struct("row_no", "record")).alias("first")).select("file_path", "first.*")
+    headed = firsts.select("file_path", F.col("row_no").alias("first"), header.alias("header"), *_labels(layout, file_format))
+    files = stored(deliveries.judge(headed.withColumn("problem", F.when(F.isnull("header"), "not UTF-8"))), "headers")
+    _check(files, path)
+    data = lookup(records, files, ["file_path"], "inner").where("row_no != first")
+    return deliveries.as_lines(data.selectExpr("*", "1 AS record_no", "cast(NULL AS array<string>) AS cells"))
 
 
 def _labels(layout: str, file_format: str) -> list[Column]:

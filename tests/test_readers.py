@@ -221,3 +221,35 @@ def test_ragged_lines_on_disk(spark, tmp_path):
         read("long", b"code,descr,resourceid\n1,a,r,x\n", "scoped", "csv", "code")
     with pytest.raises(ValueError, match="unsupported format"):
         read("other", b"", "scoped", "dbf")
+
+
+@pytest.mark.parametrize(
+    ("layout", "file_format", "contents"),
+    [
+        ("scoped", "csv", [b'code,descr,resourceid\ncode,descr,resourceid\n,,\n"a\r\nb"\r\n\r\n', b'DESCR,Code,ResourceID,x\r\n5" a,"b""",NA,\r\n']),
+        ("scoped", "pipe", [b"code|descr|resourceid\ncode|descr|resourceid\n||\n", b"\nDESCR|CODE|RESOURCEID\r\n\xf1| 1 \r\n"]),
+        ("certified_values", "pipe", [b"001|2026|5\n001|2026|5\n002|2026|7\n||\n", b"\n003\n"]),
+    ],
+)
+def test_files_on_disk_give_the_rows_that_a_file_table_gives(spark, tmp_path, layout, file_format, contents):
+    for name, content in zip("ab", contents):
+        (tmp_path / name).write_bytes(content)
+    in_table = deliveries.as_table(open_all(spark, file_format, dict(zip("ab", contents)), layout), layout)
+    expected = rows(in_table.orderBy("file_path", "record_no").drop("file_path", "record_no"))
+    on_disk = read_input(spark, str(tmp_path), layout, file_format)
+    assert len(expected) >= 2 and rows(on_disk.orderBy("row_no").drop("row_no")) == expected
+
+
+def test_quoted_line_breaks_in_pipe_files_are_a_setting(spark, tmp_path):
+    long = "ñ\n" * 700_000 + "end"
+    (tmp_path / "a").write_bytes(f'code|descr|resourceid\n1|"a &\nb"|r\n2|"{long}"|r\n3|c|r|too many'.encode("latin-1"))
+    joined = read_input(spark, str(tmp_path), "scoped", "pipe", multiline=True)
+    assert by(joined, "code", "descr") == {"1": "a &\nb", "2": long}
+    assert read_input(spark, str(tmp_path), "scoped", "pipe").orderBy("row_no").first().descr == "a &"
+
+
+@pytest.mark.parametrize(("record", "fault"), [(b"\xf1,a", "not UTF-8"), (b'1,"open\n', "ends inside quotes")])
+def test_an_unsound_csv_record_on_disk_fails_the_read(spark, tmp_path, record, fault):
+    (tmp_path / "a").write_bytes(b"code,descr,resourceid\n" + record)
+    with pytest.raises(Exception, match=fault):
+        read_input(spark, str(tmp_path), "scoped", "csv").collect()
