@@ -6,6 +6,7 @@ holds, take a direct cast.
 
 import operator
 import sys
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,8 +17,8 @@ from lotline.functions.text import trimmed
 
 SQFT_PER_ACRE = 43_560
 
-# Holds any 64-bit amount, and leaves Spark the spare digits to add six of them without rounding.
-EXACT = "decimal(33,13)"
+# Holds any 64-bit amount with 19 decimals, more than a spreadsheet's numbers have.
+EXACT = "decimal(38,19)"
 
 _PLAIN_DIGITS = "[0-9]{1,18}+"
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
@@ -39,7 +40,7 @@ def _as_double(cell: Column, cleaned: Column) -> Column:
 
 
 def _as_whole(cell: Column, cleaned: Column) -> Column:
-    parsed = _numeral(cleaned).try_cast("decimal(38,19)")
+    parsed = _numeral(cleaned).try_cast(EXACT)
     return F.when(cell == "0", 0).otherwise(shortcut(cell, _PLAIN_DIGITS, cell.try_cast("long"), rounded(parsed)))
 
 
@@ -85,10 +86,23 @@ def within(value: Column, low: int, high: Column | int | None = None) -> Column:
 
 
 def sum_present(*amounts: Cell) -> Column:
-    """The row-wise sum of the non-null amounts, rounded once at the end; null if all are null."""
+    """The row-wise sum of the non-null whole amounts; null if all are null."""
+    return F.when(F.coalesce(*amounts).isNotNull(), _decimal_sum(amounts).try_cast("long"))
+
+
+def rounded_sum(*amounts: Column) -> Column:
+    """The row-wise sum of the non-null ``EXACT`` amounts, rounded once at the end; null if all are null.
+
+    Spark would give up a decimal place with each addition, so even dollars and remainders are added apart.
+    """
+    pairs = _decimal_sum([F.call_function("div", amount, F.lit(2)) for amount in amounts])
+    remainders = _decimal_sum([(amount % 2).cast("decimal(20,19)") for amount in amounts])
+    return F.when(F.coalesce(*amounts).isNotNull(), (pairs * 2 + F.bround(remainders)).try_cast("long"))
+
+
+def _decimal_sum(amounts: Iterable[Cell]) -> Column:
     zero = F.lit(0).cast("decimal(1,0)")
-    exact_sum = reduce(operator.add, [F.coalesce(amount, zero) for amount in amounts])
-    return F.when(F.coalesce(*amounts).isNotNull(), rounded(exact_sum))
+    return reduce(operator.add, [F.coalesce(amount, zero) for amount in amounts])
 
 
 def net_of(value: Cell, exemptions: Cell) -> Column:

@@ -14,9 +14,9 @@ from lotline.functions.numbers import (
     acres_to_sqft,
     number,
     rounded,
+    rounded_sum,
     strict_decimal,
     strict_number,
-    sum_present,
     whole,
     within,
 )
@@ -186,7 +186,7 @@ def _value_fields() -> list[Column]:
     return named(
         {
             **{field: rounded(name) for name, field in VALUES.items()},
-            "total_assessed_value": sum_present(*VALUES),
+            "total_assessed_value": rounded_sum(*map(F.col, VALUES)),
             "homeowner_exemption": whole("hox"),
             "other_exemption": whole("otherexemption"),
             "reported_net": whole("netvalue"),
