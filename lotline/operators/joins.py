@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many rows of one key do not hold a task up.
+HOT_KEY_ROWS = 100_000
+
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -33,10 +38,27 @@ def lookup(
     return rows.join(rekeyed, matches, how).drop(*side_keys.values())
 
 
-def add_missing_columns(roll: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
+def add_missing_columns(roll: DataFrame, side: DataFrame, on: Sequence[str], hot_keys: bool = True) -> DataFrame:
     """Add those columns of a one-row-per-key ``side`` that ``roll`` lacks.
 
-    The roll keeps its rows, its column order and every value it has, nulls included.
+    The roll keeps its rows, its column order and every value it has, nulls included. If it is known to have no
+    ``hot_keys``, the join reuses the partitioning that the side was reduced in.
+    """
+    present = roll.columns
+    added = [name for name in side.columns if name not in present]
+    if hot_keys:
+        return lookup(roll, side.select(*on, *added), on)
+    return roll.join(side.select(*on, *added), list(on), "left").select(*present, *added)
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a side of a few fixed-width columns for broadcast if a count shows it to be small; else leave it to shuffle.
+
+    Spark's own limit is set for sides of any width, and is too cautious when the other side holds whole texts.
     """
-    present = set(roll.columns)
-    return lookup(roll, side.drop(*[name for name in side.columns if name in present - set(on)]), on)
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
+    """Whether any value of ``key``, null included, has more than ``limit`` rows."""
+    return not rows.groupBy(*key).count().where(F.col("count") > limit).isEmpty()

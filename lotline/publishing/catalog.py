@@ -4,22 +4,22 @@ import datetime
 import logging
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path, PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.gates import enforce
+from lotline.operators.gates import ValidationError, enforce
 from lotline.parallel import side_by_side
 from lotline.rolls.curation import KINDS, Curation, RollKind
 from lotline.rolls.deeds import DEFAULT_CUTOFF
 from lotline.rolls.legends import built_in_lists, split_code_lists
 from lotline.sinks.roll_store import Place, RollStore
 from lotline.sources.files import read_input
-from lotline.sources.tables import for_year
+from lotline.sources.tables import for_year, with_date_forms
 
 logger = logging.getLogger(__name__)
 
@@ -51,13 +51,17 @@ class Input:
 
 @dataclass(frozen=True)
 class Source:
-    """One roll to build: its kind, its year, the day its sales end, and its inputs by layout."""
+    """One roll to build: its kind, its year, its inputs by layout and the day its sales end.
+
+    ``date_forms`` are Spark datetime patterns that its dates may have, besides the usual forms.
+    """
 
     name: str
     kind: RollKind
     roll_year: int
     inputs: Mapping[str, Input]
     cutoff: datetime.date = DEFAULT_CUTOFF
+    date_forms: Sequence[str] = ()
 
     @property
     def place(self) -> Place:
@@ -109,21 +113,38 @@ def load_catalog(path: str | None = None) -> dict[str, Source]:
         if kind not in KINDS:
             raise ValueError(f"source {name!r} is of unknown kind {kind!r}; known are {', '.join(KINDS)}")
         inputs = {layout: Input.parse(given) for layout, given in entry["inputs"].items()}
-        sources[name] = Source(name, KINDS[kind], entry["roll_year"], inputs, entry.get("cutoff", DEFAULT_CUTOFF))
+        settings = {setting: entry[setting] for setting in ("cutoff", "date_forms") if setting in entry}
+        sources[name] = Source(name, KINDS[kind], entry["roll_year"], inputs, **settings)
     return sources
 
 
-def curate(spark: SparkSession, source: Source, source_root: str) -> Curation:
-    """Read a source's inputs, checking each header, and plan its roll."""
-    inputs = {
-        layout: for_year(
-            read_input(spark, given.location(source_root), layout, given.file_format, **given.options),
-            source.roll_year,
-        )
-        for layout, given in source.inputs.items()
-    }
-    lists = split_code_lists(inputs["code_lists"]) if "code_lists" in inputs else built_in_lists(spark)
-    inputs = lists | inputs
+def county_folder(
+    name: str,
+    roll_year: int,
+    cutoff: datetime.date = DEFAULT_CUTOFF,
+    date_forms: Sequence[str] = (),
+    quoted_line_breaks: bool = False,
+) -> Source:
+    """An assembled roll whose pipe files, or folders of them, lie in one folder and start with their layout's name."""
+    kind = KINDS["assembled"]
+    inputs = {layout: Input(f"{layout}*", "pipe", {"multiline": quoted_line_breaks}) for layout in kind.needs}
+    return Source(name, kind, roll_year, inputs, cutoff, date_forms)
+
+
+def curate(spark: SparkSession, source: Source, source_root: str, code_lists: DataFrame | None = None) -> Curation:
+    """Read a source's inputs, checking each header, and plan its roll.
+
+    Lists that the source does not deliver come from ``code_lists``, or else are the built-in ones.
+    """
+
+    def read(layout: str) -> DataFrame:
+        given = source.inputs[layout]
+        table = read_input(spark, given.location(source_root), layout, given.file_format, **given.options)
+        return with_date_forms(for_year(table, source.roll_year), layout, source.date_forms)
+
+    inputs = dict(zip(source.inputs, side_by_side(spark, read, source.inputs)))
+    code_lists = inputs.get("code_lists", code_lists)
+    inputs = (built_in_lists(spark) if code_lists is None else split_code_lists(code_lists)) | inputs
     if absent := [layout for layout in source.kind.needs if layout not in inputs]:
         raise ValueError(f"source {source.name!r} has no input for {', '.join(absent)}")
     return source.kind.curate(inputs, source.cutoff)
@@ -132,7 +153,8 @@ def curate(spark: SparkSession, source: Source, source_root: str) -> Curation:
 def publish(curation: Curation, source: Source, store: RollStore) -> Publication:
     """Gate a roll and replace its source's output. A failed gate raises before anything is written."""
     enforce(*curation.gates.values())
-    store.write(curation.rows.withColumn("source_name", F.lit(source.name)), [source.place])
+    rows, keys = (frame.withColumn("source_name", F.lit(source.name)) for frame in (curation.rows, curation.keys))
+    store.write(rows, [source.place], keys)
     stored = store.read_source(source.place, "last_sale_price bigint, total_tax_rate_pct double")
     counts = stored.agg(F.count("*"), F.count("last_sale_price"), F.count("total_tax_rate_pct")).first()
     publication = Publication(store.path(*source.place), *counts)
@@ -140,6 +162,16 @@ def publish(curation: Curation, source: Source, store: RollStore) -> Publication
     return publication
 
 
+def published_rows(curation: Curation, source: Source, store: RollStore) -> DataFrame:
+    """``publish``, and the roll as stored. If a gate fails, that is logged and the unpublished rows are returned."""
+    try:
+        publish(curation, source, store)
+    except ValidationError as failure:
+        logger.error("%s: not published: %s", source.name, failure)
+        return curation.rows
+    return store.read_source(source.place, curation.rows.schema)
+
+
 def run_catalog(
     spark: SparkSession,
     source_root: str,

@@ -23,15 +23,12 @@ from lotline.rolls.deeds import DEFAULT_CUTOFF
 from lotline.rolls.legends import built_in_lists, split_code_lists
 from lotline.sinks.roll_store import PARTITIONING, RollStore
 from lotline.sources import deliveries
-from lotline.workspace import materialize, new_folder
+from lotline.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 SOURCES_PER_BATCH = 10_000
 
-# The ledger holds every source's reason or path. This many per batch, failures first, are also logged.
-OUTCOMES_LOGGED = 200
-
 _SCOPE = ("source_name",)
 _UNKNOWN_KIND = "unknown"
 
@@ -53,24 +50,26 @@ def ingest(
     have an outcome are left untouched. ``stop_after_batches`` ends the run early, to be resumed later.
     """
     spark = files.sparkSession
-    sources = _sources(files)
+    store.compact_ledger()
+    sources, earlier = _sources(files), store.ledger()
     if resume:
-        sources = sources.join(store.ledger(), "source_name", "left_anti")
+        sources = sources.join(earlier, "source_name", "left_anti")
     sources, batches = _in_batches(sources, sources_per_batch)
     batches = batches[:stop_after_batches]
     if not batches:
         return store.outcomes()
 
     chosen = sources.where(F.struct("slice", "kind") <= F.struct(*map(F.lit, batches[-1])))
-    staged = deliveries.stage(_lines(files, chosen), new_folder(spark, "ingest"), ["slice", "kind"])
     lists = built_in_lists(spark) if code_lists is None else split_code_lists(code_lists)
 
     def run(batch: tuple[int, str]) -> None:
         number, kind = batch
         lines = staged.where((F.col("slice") == number) & (F.col("kind") == kind))
-        _Batch(lines, KINDS.get(kind), store).run(lists, cutoff)
+        _Batch(lines, KINDS.get(kind), store, earlier).run(lists, cutoff)
 
-    side_by_side(spark, run, batches)
+    with scratch_folder(spark, "ingest") as staging:
+        staged = deliveries.stage(_lines(files, chosen), staging, ["slice", "kind"])
+        side_by_side(spark, run, batches)
     return store.outcomes()
 
 
@@ -124,11 +123,12 @@ def _lines(files: DataFrame, sources: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Batch:
-    """The staged lines of some sources of one kind; ``kind`` is None if it is unknown."""
+    """The staged lines of some sources of one ``kind``, None if unknown, and the ledger of ``earlier`` runs."""
 
     lines: DataFrame
     kind: RollKind | None
     store: RollStore
+    earlier: DataFrame
 
     def run(self, lists: dict[str, DataFrame], cutoff: datetime.date) -> None:
         if self.kind is None:
@@ -140,11 +140,10 @@ class _Batch:
             }
             curation = self.kind.curate(lists | tables, cutoff, _SCOPE)
             outcomes = self._outcomes(self._file_faults(), self._broken_rules(curation))
-            self._write(curation.rows, outcomes.where("status = 'written'"))
+            self._write(curation, outcomes.where("status = 'written'"))
         self.store.record(outcomes)
-        for outcome in outcomes.orderBy(F.isnull("reason"), "source_name").take(OUTCOMES_LOGGED):
-            level = logging.WARNING if outcome.reason else logging.INFO
-            logger.log(level, "%s: %s: %s", outcome.source_name, outcome.status, outcome.reason or outcome.path)
+        for failure in outcomes.where("reason IS NOT NULL").toLocalIterator():
+            logger.warning("%s: %s: %s", failure.source_name, failure.status, failure.reason)
 
     def _file_faults(self) -> DataFrame:
         """Per source, why it is ``unreadable`` and why it has a ``bad_header``; null where it is not so."""
@@ -163,7 +162,7 @@ class _Batch:
         )
 
     def _broken_rules(self, curation: Curation) -> DataFrame:
-        """Per source, the rules it breaks as ``invalid``, and whether its roll ``has_rows``."""
+        """Per source, the rules it breaks as ``invalid``."""
         files = deliveries.staged_headers(self.lines)
         delivered = {
             gate.dataset: files.where(F.col("layout") == layout).select(*_SCOPE).distinct()
@@ -173,10 +172,7 @@ class _Batch:
         return (
             combined_report(list(curation.gates.values()), _SCOPE, delivered)
             .groupBy(*_SCOPE)
-            .agg(
-                F.when(F.size(broken) > 0, F.array_join(F.sort_array(broken), ", ")).alias("invalid"),
-                F.bool_or(F.expr("dataset = 'roll' AND rows_checked > 0")).alias("has_rows"),
-            )
+            .agg(F.when(F.size(broken) > 0, F.array_join(F.sort_array(broken), ", ")).alias("invalid"))
         )
 
     def _outcomes(self, faults: DataFrame, broken_rules: DataFrame | None = None) -> DataFrame:
@@ -188,9 +184,8 @@ class _Batch:
         judged = faults.withColumns({"county": county, "status": status, "reason": F.coalesce(*failures)})
         return materialize(judged.withColumn("path", F.when(F.isnull("reason"), self.store.path_column())))
 
-    def _write(self, rows: DataFrame, sound: DataFrame) -> None:
+    def _write(self, curation: Curation, sound: DataFrame) -> None:
         """A sound source that has lost all its rows must still replace what it stored before."""
-        stored_before = self.store.ledger().where("status = 'written'")
-        emptied = sound.where("has_rows IS NOT TRUE").join(stored_before, list(PARTITIONING), "left_semi")
-        sound_rows = lookup(rows, sound.select(*_SCOPE), _SCOPE, "left_semi")
-        self.store.write(sound_rows, emptied.select(*PARTITIONING).collect(), many_sources=True)
+        again = sound.join(self.earlier.where("status = 'written'"), list(PARTITIONING), "left_semi")
+        rows, keys = (lookup(frame, sound.select(*_SCOPE), _SCOPE, "left_semi") for frame in (curation.rows, curation.keys))
+        self.store.write(rows, again.select(*PARTITIONING).collect(), keys)

@@ -11,24 +11,42 @@ from pyspark.sql import DataFrame
 
 from lotline.operators.fields import in_order
 from lotline.operators.gates import Gate
-from lotline.operators.joins import add_missing_columns
+from lotline.operators.joins import add_missing_columns, has_hot_key
 from lotline.rolls import assembled, characteristics, deeds, rates, rules, secured, shapes, unsecured
+from lotline.workspace import materialize, stored
 
 # Raw tables and code lists by layout name. Each table has a ``roll_year`` and a ``row_no``.
 Inputs = Mapping[str, DataFrame]
 
+_KEY_COLUMNS = ("county", "roll_year", "row_no", "apn_normalized", "asmt")
+
 
 @dataclass
 class Curation:
-    """A roll's rows, and by input layout the gate that input must pass for them to be published."""
+    """A roll's rows, and by input layout the gate that input must pass for them to be published.
+
+    Gates compute just the columns they check. Enrichment keeps the roll's rows, so their few ``keys`` are set
+    aside at the start, to plan joins and files by; the whole rows are then computed once, when they are written.
+    """
 
     rows: DataFrame
+    keys: DataFrame
     gates: dict[str, Gate] = field(default_factory=dict)
     scope: Sequence[str] = ()
+    _hot: dict[tuple[str, ...], bool] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, roll: DataFrame, scope: Sequence[str]) -> "Curation":
+        """Start from a cleaned roll."""
+        keys = [name for name in roll.columns if name in (*scope, *_KEY_COLUMNS)]
+        return cls(roll, materialize(roll.select(keys)), scope=scope)
 
-    def add(self, side: DataFrame, key: str) -> None:
-        """Enrich the rows from a one-row-per-key side table of the same source."""
-        self.rows = add_missing_columns(self.rows, side, [*self.scope, key])
+    def add(self, side: DataFrame, key: str, scoped: bool = True) -> None:
+        """Enrich the rows from a one-row-per-key side table, which if ``scoped`` is of the same source."""
+        on = (*self.scope, key) if scoped else (key,)
+        if on not in self._hot:
+            self._hot[on] = key not in self.keys.columns or has_hot_key(self.keys, on)
+        self.rows = add_missing_columns(self.rows, side, on, self._hot[on])
 
 
 def curate_secured(
@@ -36,7 +54,8 @@ def curate_secured(
 ) -> Curation:
     """The secured roll with whichever of outline, building details, sale and tax rate were delivered."""
     roll = secured.clean(inputs["secured_roll"], inputs["use_prefix"])
-    curation = Curation(roll, {"secured_roll": rules.secured_gate(roll)}, scope)
+    curation = Curation.of(roll, scope)
+    curation.gates["secured_roll"] = rules.secured_gate(roll)
     _add_shapes(curation, inputs)
     if "parcel_characteristics" in inputs:
         details = characteristics.clean(inputs["parcel_characteristics"], scope)
@@ -55,7 +74,8 @@ def curate_unsecured(
 ) -> Curation:
     """The unsecured roll. It has no sales, so the cutoff does not bear on it."""
     roll = unsecured.clean(inputs["unsecured_roll"])
-    curation = Curation(roll, {"unsecured_roll": rules.unsecured_gate(roll)}, scope)
+    curation = Curation.of(roll, scope)
+    curation.gates["unsecured_roll"] = rules.unsecured_gate(roll)
     _add_rates(curation, inputs)
     return curation
 
@@ -64,7 +84,7 @@ def curate_assembled(
     inputs: Inputs, cutoff: datetime.date = deeds.DEFAULT_CUTOFF, scope: Sequence[str] = ()
 ) -> Curation:
     """The assembled roll: active real property joined to its values, sale and main building."""
-    curation = Curation(assembled.active_real_property(assembled.assessments(inputs["asmt_master"])), {}, scope)
+    curation = Curation.of(assembled.active_real_property(assembled.assessments(inputs["asmt_master"])), scope)
     history = deeds.from_transfer_history(inputs["transfer_history"])
     curation.add(deeds.best_sales(history, "asmt", cutoff, scope), "asmt")
     # The gate looks only at keys and sales, and later additions change neither them nor the row count.
@@ -81,12 +101,12 @@ def curate_assembled(
 
 
 def _add_shapes(curation: Curation, inputs: Inputs) -> None:
-    """Shapes belong to no one source, so they are joined by parcel alone."""
+    """Shapes belong to no one source, so they are joined by parcel alone. Gate and join share one decoding."""
     if "parcel_shapes" in inputs:
-        first = shapes.first_shapes(inputs["parcel_shapes"])
-        curation.gates["parcel_shapes"] = rules.shapes_gate(first)
-        side = shapes.as_geojson(first).selectExpr("apn AS apn_normalized", "longitude", "latitude", "geometry")
-        curation.rows = add_missing_columns(curation.rows, side, ["apn_normalized"])
+        decoded = stored(shapes.decoded(inputs["parcel_shapes"]), "outlines")
+        curation.gates["parcel_shapes"] = rules.shapes_gate(decoded)
+        side = shapes.first_shapes(decoded).withColumnRenamed("apn", "apn_normalized")
+        curation.add(side, "apn_normalized", scoped=False)
 
 
 def _add_rates(curation: Curation, inputs: Inputs) -> None:

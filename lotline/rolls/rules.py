@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from lotline.operators.gates import Gate, Rule, row_rules, unique_rule
+from lotline.operators.ranking import first_per_key
 from lotline.rolls import assembled, rates, secured, unsecured
 from lotline.rolls.deeds import DEFAULT_CUTOFF
-from lotline.sources import wkb
 
 # A few areas come with an incomplete levy list. More than this share of them means a broken delivery.
 TOLERATED_LEVY_MISMATCH_PCT = 1
@@ -55,10 +55,9 @@ def rates_gate(areas: DataFrame) -> Gate:
     return Gate("rates", rates.reconciled(areas), rules)
 
 
-def shapes_gate(first_shapes: DataFrame) -> Gate:
-    """Every outline that is there can be decoded."""
-    judged = first_shapes.withColumn("undecodable", wkb.is_undecodable("geometry"))
-    return Gate("shapes", judged, row_rules({"undecodable_outline": "undecodable"}))
+def shapes_gate(decoded: DataFrame) -> Gate:
+    """Each parcel's first outline, if it has one, could be decoded."""
+    return Gate("shapes", first_per_key(decoded, "apn"), row_rules({"undecodable_outline": "undecodable"}))
 
 
 def _roll_faults(amounts: Iterable[str]) -> dict[str, str]:

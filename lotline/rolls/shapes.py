@@ -19,6 +19,13 @@ def as_geojson(shapes: DataFrame) -> DataFrame:
     return decoded.select("apn", "longitude", "latitude", "_decoded.*")
 
 
+def decoded(raw: DataFrame) -> DataFrame:
+    """Every raw row with its ``geometry`` as GeoJSON text, and whether its outline is ``undecodable``."""
+    spelled = raw.withColumn("_text", wkb.geojson("geometry", label="apn")["geometry"])
+    faulty = F.isnotnull("geometry") & F.isnull("_text")
+    return spelled.withColumns({"undecodable": faulty, "geometry": F.col("_text")}).drop("_text")
+
+
 def undecodable(raw: DataFrame) -> DataFrame:
     """The raw rows whose outline cannot be decoded. One that ``blocks_roll`` is its parcel's first."""
     faulty = raw.where(wkb.is_undecodable("geometry"))

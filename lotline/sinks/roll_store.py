@@ -1,6 +1,7 @@
 """Published rolls: one folder of key-sorted Parquet per county, year and source."""
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Collection
@@ -12,15 +13,20 @@ from pyspark.sql.types import StructType
 
 from lotline.operators.fields import opaque
 from lotline.operators.joins import lookup
-from lotline.operators.ranking import first_per_key
-from lotline.parallel import shuffle_partitions
-from lotline.workspace import exists, read_folders
+from lotline.operators.ranges import range_of, range_starts
+from lotline.operators.ranking import first_per_group, first_per_key
+from lotline.parallel import shuffle_partitions, side_by_side
+from lotline.sinks.versioned import VersionedTable
+from lotline.workspace import exists, materialize, read_folders
 
 logger = logging.getLogger(__name__)
 
 PARTITIONING = ("county", "roll_year", "source_name")
 ROW_GROUP_ROWS = 100_000
 
+# The rows that one task sorts and writes.
+LEAST_RANGE_ROWS, MOST_RANGE_ROWS = 10_000, 2_000_000
+
 # A source's values for the partitioning columns.
 Place = tuple[str, int, str]
 
@@ -60,24 +66,27 @@ class RollStore:
         parts = (F.lit(self.root.rstrip("/")), "county", "roll_year", F.array_join(spelled, ""))
         return F.format_string("%s/county=%s/roll_year=%d/source_name=%s", *parts)
 
-    def write(self, rolls: DataFrame, expected: Collection[Place] = (), many_sources: bool = False) -> None:
+    def write(self, rolls: DataFrame, expected: Collection[Place] = (), keys: DataFrame | None = None) -> None:
         """Replace the output of each source that has rows in ``rolls`` or is ``expected``, and no other.
 
-        Rows are range-partitioned by source, key and ``row_no``, which also splits a hot key. Spark
-        stages the files and moves a source's folder into place only after all tasks have succeeded.
-        With ``many_sources`` small ranges are not merged, since the work then lies in the number of files.
+        Rows are range-partitioned by source, key and ``row_no``, which also splits a hot key. The ranges are
+        found on those columns alone, of ``keys`` if the caller has them at hand. Spark stages the files and
+        moves a source's folder into place only after all tasks have succeeded.
         """
-        tasks = [shuffle_partitions(self.spark)] if many_sources else []
-        order = [*PARTITIONING, F.asc_nulls_last("apn_normalized"), "row_no"]
+        keys = materialize(rolls.select(*PARTITIONING, "apn_normalized", "row_no")) if keys is None else keys
+        counts = {row[:-1]: row[-1] for row in keys.groupBy(*PARTITIONING).count().collect()}
+        n_rows = sum(counts.values())
+        n_ranges = self._n_ranges(n_rows, len(counts))
+        order = [*PARTITIONING, F.isnull("apn_normalized").alias("keyless"), "apn_normalized", "row_no"]
+        target = range_of(F.struct(*order), range_starts(keys, F.struct(*order), n_rows, n_ranges), n_ranges)
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": self.row_group_rows}
         # Spark drops constants from a sort. It would then find the rows not sorted by the partitioning columns,
         # and replace this sort by one on those alone, so it must not see that any of them is constant.
-        arranged = opaque(rolls, *PARTITIONING).repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        arranged = opaque(rolls, *PARTITIONING).repartitionById(n_ranges, target).sortWithinPartitions(*order)
         arranged.write.options(**options).parquet(self.root, "overwrite", list(PARTITIONING))
-        with_rows = set(rolls.select(*PARTITIONING).distinct().collect()) if expected else set()
-        for place in expected:
-            if place not in with_rows:
-                rolls.drop(*PARTITIONING).limit(0).write.parquet(self.path(*place), "overwrite")
+        no_rows, emptied = rolls.drop(*PARTITIONING).limit(0), [place for place in expected if place not in counts]
+        side_by_side(self.spark, lambda place: no_rows.write.parquet(self.path(*place), "overwrite"), emptied)
+        for place in (*counts, *emptied):
             logger.info("wrote %s", self.path(*place))
 
     def read_source(self, place: Place, schema: StructType | str) -> DataFrame:
@@ -102,11 +111,20 @@ class RollStore:
     def record(self, outcomes: DataFrame) -> None:
         """Enter finished sources in the ledger. Call this only once their rolls are in place."""
         entries = outcomes.withColumn("finished_at", F.current_timestamp()).to(StructType.fromDDL(LEDGER_SCHEMA))
-        entries.write.parquet(f"{self._ledger_folder}/{uuid.uuid4().hex}")
+        entries.write.parquet(f"{self._entries_folder(self._generation())}/{uuid.uuid4().hex}")
 
     def ledger(self) -> DataFrame:
-        """Every outcome ever recorded."""
-        return self._read(self._ledger_folder, LEDGER_SCHEMA, recursiveFileLookup=True)
+        """The recorded outcomes: at least the latest of each source, place and status."""
+        generation = self._generation()
+        entries = self._read(self._entries_folder(generation), LEDGER_SCHEMA, recursiveFileLookup=True)
+        return self._summaries.read(LEDGER_SCHEMA, [generation]).union(entries)
+
+    def compact_ledger(self) -> None:
+        """Fold the ledger into one summary, so that reading it lists only later entries. No ingest may be running."""
+        generation = self._generation()
+        if exists(self.spark, self._entries_folder(generation)):
+            latest = first_per_group(self.ledger(), [*PARTITIONING, "status"], [F.desc("finished_at")])
+            self._summaries.commit(generation + 1, latest)
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of each source."""
@@ -117,9 +135,20 @@ class RollStore:
         written = self.ledger().where("status = 'written'").select(*PARTITIONING)
         return lookup(self.read(schema), written, PARTITIONING, "left_semi")
 
+    def _n_ranges(self, n_rows: int, n_sources: int) -> int:
+        """Enough ranges to bound the size of a file, and to use the cluster as far as each has work."""
+        busy = min(shuffle_partitions(self.spark), n_sources + n_rows // LEAST_RANGE_ROWS)
+        return max(math.ceil(n_rows / MOST_RANGE_ROWS), busy, 1)
+
     @property
-    def _ledger_folder(self) -> str:
-        return f"{self.root.rstrip('/')}/_ledger/outcomes"
+    def _summaries(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root.rstrip('/')}/_ledger/summaries")
+
+    def _generation(self) -> int:
+        return max(self._summaries.versions(), default=0)
+
+    def _entries_folder(self, generation: int) -> str:
+        return f"{self.root.rstrip('/')}/_ledger/outcomes{generation or ''}"
 
     def _read(self, folder: str, schema: StructType | str, **options) -> DataFrame:
         rows = read_folders(self.spark, [folder] if exists(self.spark, folder) else [], schema, **options)
