@@ -60,8 +60,8 @@ class UpsertTable:
     """A keyed table fed by a stream. A batch's rows for a key replace all earlier rows for that key.
 
     Each batch is stored as a version of its own, so writing costs what the batch holds and a replayed
-    batch changes nothing. Now and then the batches are folded into a snapshot, which bounds what a
-    reader has to merge.
+    batch changes nothing. Every sixteen batches are folded into a snapshot, every sixteen of those into a
+    larger one, and so on. A row is thus rewritten, and a reader merges, only a logarithmic number of times.
     """
 
     def __init__(
@@ -81,18 +81,26 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch; fits ``foreachBatch``."""
         self._changes.commit_batch(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-        if (batch_id + 1) % self._batches_per_snapshot == 0 and not self._snapshots.has(batch_id):
-            self._snapshots.commit(batch_id, self._merged())
+        if (span := self._span(batch_id)) > 1 and not self._snapshots.has(batch_id):
+            self._snapshots.commit(batch_id, self._merged(since=batch_id + 1 - span))
 
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
         return self._merged().drop("_batch")
 
-    def _merged(self) -> DataFrame:
-        snapshot = self._snapshots.versions()[-1:]
-        later = [batch_id for batch_id in self._changes.versions() if batch_id > max(snapshot, default=-1)]
-        rows = self._changes.read(self._schema, later)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(self._schema, snapshot))
+    def _span(self, batch_id: int) -> int:
+        """How many batches the snapshot that ends with this one covers."""
+        span = 1
+        while (batch_id + 1) % (span * self._batches_per_snapshot) == 0:
+            span *= self._batches_per_snapshot
+        return span
+
+    def _merged(self, since: int = 0) -> DataFrame:
+        folded, snapshots, changes = set(self._snapshots.versions()), [], []
+        batch_id = max(self._changes.versions(), default=-1)
+        while batch_id >= since:
+            (snapshots if batch_id in folded else changes).append(batch_id)
+            batch_id -= self._span(batch_id) if batch_id in folded else 1
+        rows = self._changes.read(self._schema, changes).unionByName(self._snapshots.read(self._schema, snapshots))
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

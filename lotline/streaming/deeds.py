@@ -1,5 +1,6 @@
 """Jobs over streams of raw deeds."""
 
+import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,11 @@ from lotline.operators.joins import lookup
 from lotline.rolls import deeds
 from lotline.sinks.versioned import UpsertTable, VersionedTable
 from lotline.streaming.jobs import StreamJob, upserting
+from lotline.workspace import materialize
 
-_PURCHASE = ["buyer", "county", "parcel_key", "sale_date"]
+# Purchases so many days apart still belong to one spree, which must take in so many parcels.
+LONGEST_GAP_DAYS = 14
+LEAST_PARCELS = 3
 
 
 def best_sales(transfer_list: DataFrame, root: str, cutoff: datetime.date = deeds.DEFAULT_CUTOFF) -> StreamJob:
@@ -52,7 +56,8 @@ def enriched_transfers(transfer_list: DataFrame, parcels: DataFrame, root: str)
         finally:
             batch.unpersist()
 
-    return StreamJob(new_deeds.writeStream.foreachBatch(append), root, lambda: table.read(enriched(new_deeds).schema))
+    writer = new_deeds.writeStream.foreachBatch(append)
+    return StreamJob(table.spark, writer, root, lambda: table.read(enriched(new_deeds).schema))
 
 
 def neighborhood_activity(transfer_list: DataFrame, root: str, weeks: int = 4) -> StreamJob:
@@ -105,46 +110,41 @@ def group_deals(transfer_list: DataFrame, root: str) -> StreamJob:
 
 
 def buying_sprees(transfer_list: DataFrame, transfer_history: DataFrame, root: str) -> StreamJob:
-    """Keep the ``sprees`` of every buyer in both counties' feeds.
+    """Keep each buyer's sprees over both counties' feeds: longest runs of purchases without a long gap.
 
-    A late purchase can join two sprees, so purchases are kept in a table and not in memory. Each batch
-    works out the sprees of just the buyers it names, which replace those buyers' earlier ones.
+    Time is cut into periods so short that no gap fits in one. The state holds a first and a last day for each
+    buyer, period and parcel, so a batch touches only its own purchases, however long the history and however
+    busy the buyer. Periods are chained when the result is read, which lets a late purchase join two sprees.
     """
-    spark = transfer_list.sparkSession
     feeds = (deeds.from_transfer_list(transfer_list), deeds.from_transfer_history(transfer_history))
-    purchases = DataFrame.unionByName(*map(deeds.priced_sales, feeds)).where("buyer IS NOT NULL").select(_PURCHASE)
-    log = VersionedTable(spark, f"{root}/purchases")
-    table = UpsertTable(spark, f"{root}/table", sprees(log.read(purchases.schema, [])).schema, ["buyer"])
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        log.commit_batch(batch.distinct(), batch_id)
-        named = log.read(purchases.schema, [batch_id]).select("buyer").distinct()
-        theirs = lookup(log.read(purchases.schema), named, ["buyer"], "left_semi")
-        table.upsert(sprees(theirs), batch_id)
-
-    return StreamJob(purchases.writeStream.foreachBatch(absorb), root, table.read)
-
-
-def sprees(purchases: DataFrame, longest_gap_days: int = 14, least_parcels: int = 3) -> DataFrame:
-    """Each longest run of a buyer's purchases without a long gap, if it takes in enough different parcels.
-
-    Runs are found on a buyer's distinct days, which the calendar bounds, and not on their purchases.
-    """
-    buyer = Window.partitionBy("buyer").orderBy("sale_date")
-    continues = F.datediff("sale_date", F.lag("sale_date").over(buyer)) <= longest_gap_days
-    days = (
-        purchases.select("buyer", "sale_date")
-        .distinct()
-        .withColumn("opens_on", F.when(continues, None).otherwise(F.col("sale_date")))
-        .select("buyer", "sale_date", F.max("opens_on").over(buyer).alias("first_date"))
+    purchases = DataFrame.unionByName(*map(deeds.priced_sales, feeds)).where("buyer IS NOT NULL")
+    keys = ["buyer", "period", "county", "parcel_key"]
+    holdings = (
+        purchases.withColumn("period", F.floor(F.unix_date("sale_date") / (LONGEST_GAP_DAYS + 1)))
+        .groupBy(keys)
+        .agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
+    )
+    job = upserting(holdings, keys, root)
+    return dataclasses.replace(job, result=lambda: _chained(materialize(job.result())))
+
+
+def _chained(holdings: DataFrame) -> DataFrame:
+    """Sprees from their periods. The window runs over a buyer's periods, which the calendar bounds."""
+    buyer = Window.partitionBy("buyer").orderBy("period")
+    continues = F.datediff("first_day", F.lag("last_day").over(buyer)) <= LONGEST_GAP_DAYS
+    periods = (
+        holdings.groupBy("buyer", "period")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .withColumn("opens_on", F.when(continues, None).otherwise(F.col("first_day")))
+        .select("buyer", "period", F.max("opens_on").over(buyer).alias("first_date"))
     )
     return (
-        lookup(purchases, days, ["buyer", "sale_date"], "inner")
+        lookup(holdings, periods, ["buyer", "period"], "inner")
         .groupBy("buyer", "first_date")
         .agg(
-            F.max("sale_date").alias("last_date"),
+            F.max("last_day").alias("last_date"),
             F.count_distinct("county", "parcel_key").alias("n_parcels"),
             F.size(F.collect_set("county")).cast("long").alias("n_counties"),
         )
-        .where(F.col("n_parcels") >= least_parcels)
+        .where(F.col("n_parcels") >= LEAST_PARCELS)
     )

@@ -4,27 +4,43 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotline.parallel import shuffle_partitions
 from lotline.session import temporarily
-from lotline.sinks.versioned import UpsertTable
-from lotline.workspace import new_folder
+from lotline.sinks.versioned import UpsertTable, VersionedTable
+from lotline.workspace import matching
+
+# The streams keep their state for good, so it belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+INSTALMENTS = 3
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, the folder it keeps everything in, and a way to read its result."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     root: str
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start from the saved progress, if any. The arguments are those of ``DataStreamWriter.trigger``."""
-        return self.writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
+        """Start from the saved progress, if any. The arguments are those of ``DataStreamWriter.trigger``.
+
+        The first start fixes the state's partitions at the session's number of shuffle partitions, and puts it
+        in RocksDB unless the session names a provider.
+        """
+        unset = {name: value for name, value in STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+        with temporarily(self.spark, unset):
+            return self.writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
 
     def drain(self) -> None:
         """Work off what has arrived, and stop."""
@@ -34,36 +50,33 @@ class StreamJob:
 def upserting(aggregated: DataFrame, keys: Sequence[str], root: str) -> StreamJob:
     """A job that keeps a streaming aggregation in a stored table, writing only the keys a batch changed."""
     table = UpsertTable(aggregated.sparkSession, f"{root}/table", aggregated.schema, keys)
-    return StreamJob(aggregated.writeStream.outputMode("update").foreachBatch(table.upsert), root, table.read)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(aggregated.sparkSession, writer, root, table.read)
 
 
-def replay(build: Callable[..., StreamJob], *tables: DataFrame) -> DataFrame:
+def replay(build: Callable[..., StreamJob], root: str, *tables: DataFrame) -> DataFrame:
     """Feed whole stored tables through the job that ``build`` makes from one stream each.
 
     Rows are dealt into three instalments by a hash of their first column, so they arrive far out of
     order. The job works off the first two and stops. It is then built anew and takes the third from its
     saved progress, as it would after an outage. Returns the job's result.
+
+    The instalments are kept under ``root``. A rerun there delivers none twice and goes on where the last stopped.
     """
-    spark = tables[0].sparkSession
-    inboxes = [new_folder(spark, "inbox") for _ in tables]
-    for arriving in ((1, 2), (3,)):
-        feeds, file_counts = zip(*[_deliver(table, inbox, arriving) for table, inbox in zip(tables, inboxes)])
-        job = build(*feeds)
-        # Spark never merges a stream's partitions, so a short replay is not given more than it can fill.
-        partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, sum(file_counts)))
-        with temporarily(spark, {"spark.sql.shuffle.partitions": partitions}):
-            query = job.start(availableNow=True)
-        query.awaitTermination()
+    for arrived in (INSTALMENTS - 1, INSTALMENTS):
+        job = build(*[_deliver(table, f"{root}/inbox_{index}", arrived) for index, table in enumerate(tables)])
+        job.drain()
     return job.result()
 
 
-def _deliver(table: DataFrame, inbox: str, arriving: Sequence[int]) -> tuple[DataFrame, int]:
-    """Put instalments in the inbox. Returns a stream that takes about one per batch, and its files per batch."""
+def _deliver(table: DataFrame, inbox: str, arrived: int) -> DataFrame:
+    """See that so many instalments are in the inbox, and return a stream that takes about one per batch."""
     spark = table.sparkSession
-    instalment = F.width_bucket(F.hash(table.columns[0]), F.lit(-(2**31)), F.lit(2**31), 3)
-    rows = table.withColumn("instalment", instalment).where(F.col("instalment").isin(*arriving))
-    rows.write.parquet(inbox, "append", "instalment")
-    files = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True).inputFiles()
-    per_batch = max(1, math.ceil(len(files) / max(arriving)))
+    instalments = VersionedTable(spark, inbox)
+    instalment = F.pmod(F.xxhash64(table.columns[0]), F.lit(INSTALMENTS))
+    due = sorted(set(range(arrived)) - set(instalments.versions()))
+    for number in due:
+        instalments.commit(number, table.where(instalment == number))
+    per_batch = max(1, math.ceil(len(matching(spark, f"{inbox}/*/part-*")) / arrived))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True), per_batch
+    return reader.parquet(inbox, recursiveFileLookup=True)

@@ -8,7 +8,7 @@ from lotline.sinks.versioned import VersionedTable
 from lotline.sources import deliveries
 from lotline.sources.layouts import FILE_LAYOUTS
 from lotline.streaming.jobs import StreamJob
-from lotline.workspace import new_folder
+from lotline.workspace import scratch_folder
 
 LEDGER_SCHEMA = "file_path string, layout string, verdict string, n_records bigint"
 
@@ -26,7 +26,7 @@ class LandingZone:
 
     def job(self, files: DataFrame) -> StreamJob:
         """The job that lands a stream of files. Its result is the ledger."""
-        return StreamJob(files.writeStream.foreachBatch(self.land), self._root, self.ledger)
+        return StreamJob(self._spark, files.writeStream.foreachBatch(self.land), self._root, self.ledger)
 
     def land(self, files: DataFrame, batch_id: int) -> None:
         """Decode one batch of files once, and append the records of those whose header is sound."""
@@ -34,15 +34,8 @@ class LandingZone:
             return
         opened = deliveries.open_files(files.select("file_path", "layout", "file_format", "sheet", "file_bytes"))
         lines = opened.select("file_path", "layout", "record_no", "verdict", "fields")
-        staged = deliveries.stage(lines, new_folder(self._spark, "landing-batch"))
-        layouts = staged.where(F.col("part").isin(*FILE_LAYOUTS)).select("layout").distinct().collect()
-        side_by_side(
-            self._spark,
-            lambda layout: self._table(layout).commit_batch(deliveries.staged_table(staged, layout), batch_id),
-            [row.layout for row in layouts],
-        )
-        entries = staged.groupBy("file_path", "layout", "verdict").agg(F.count("fields").alias("n_records"))
-        self._ledger.commit(batch_id, entries)
+        with scratch_folder(self._spark, "landing-batch") as staging:
+            self._append(deliveries.stage(lines, staging), batch_id)
 
     def ledger(self) -> DataFrame:
         """One row per file: its layout, its header verdict and how many of its records were landed."""
@@ -53,5 +46,15 @@ class LandingZone:
         columns = ", ".join(f"{name} string" for name in FILE_LAYOUTS[layout].columns)
         return self._table(layout).read(f"file_path string, record_no bigint, {columns}", self._ledger.versions())
 
+    def _append(self, staged: DataFrame, batch_id: int) -> None:
+        layouts = staged.where(F.col("part").isin(*FILE_LAYOUTS)).select("layout").distinct().collect()
+        side_by_side(
+            self._spark,
+            lambda layout: self._table(layout).commit_batch(deliveries.staged_table(staged, layout), batch_id),
+            [row.layout for row in layouts],
+        )
+        entries = staged.groupBy("file_path", "layout", "verdict").agg(F.count("fields").alias("n_records"))
+        self._ledger.commit(batch_id, entries)
+
     def _table(self, layout: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._root}/landing/{layout}")

@@ -11,7 +11,9 @@ from lotline.sources.layouts import FILE_LAYOUTS
 from lotline.streaming import deeds
 from lotline.streaming.jobs import replay
 from lotline.streaming.landing import LandingZone
+from lotline.workspace import matching, shared_folder
 from tests import plain_files
+from tests.executions import executions
 from tests.support import arrow_table, assert_same_rows, by, delivered, file_content, frame, raw, rows, stored
 
 
@@ -90,6 +92,22 @@ def test_a_late_purchase_in_the_other_county_joins_two_sprees(spark, tmp_path, m
     assert job.result().collect() == [("MADE UP BUYER", datetime.date(2025, 1, 1), datetime.date(2025, 1, 29), 7, 2)]
 
 
+def test_a_batch_of_purchases_reads_no_history(spark, tmp_path):
+    listed, history = Feed(spark, tmp_path / "a", "transfer_list"), Feed(spark, tmp_path / "b", "transfer_history")
+    job = deeds.buying_sprees(listed.stream, history.stream, f"{tmp_path}/job")
+    listed.add(*[deed(n, str(n), "250101", grantee=f"Buyer {n // 2}") for n in range(2000)])
+    job.drain()
+    listed.add(deed(9000, "9000", "250115", grantee="Buyer 7"), deed(9001, "9001", "250116", grantee="Buyer 8"))
+    with executions(spark) as ran:
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert ran and sum(execution.rows_scanned for execution in ran) <= 2
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    with executions(spark) as ran:
+        assert by(job.result(), "buyer", "n_parcels") == {"BUYER 7": 3}
+    assert sum(execution.rows_scanned for execution in ran) == 2002
+
+
 def test_upserts_survive_snapshots(spark, tmp_path):
     batches = [[("a", 1), (None, 1)], [("a", 2), ("a", 3)], [("b", 4)], [(None, 5)], [("b", 6)]]
     frames = [frame(spark, "k string, v long", *batch) for batch in batches]
@@ -103,7 +121,7 @@ def test_upserts_survive_snapshots(spark, tmp_path):
 
 def test_every_sound_file_is_landed_once(spark, rough_dir, tmp_path):
     zone, files = LandingZone(spark, str(tmp_path)), stored(rough_dir, "delivery_files")
-    ledger = replay(zone.job, read_file_table(spark, f"{rough_dir}/delivery_files.parquet"))
+    ledger = replay(zone.job, str(tmp_path), read_file_table(spark, f"{rough_dir}/delivery_files.parquet"))
     verdicts = {file["file_path"]: plain_files.verdict(file)[0] for file in files}
     tables = {file["file_path"]: plain_files.table(file) for file in files if verdicts[file["file_path"]] == "ok"}
     assert by(ledger, "file_path", "verdict", "n_records") == {
@@ -125,3 +143,4 @@ def test_a_replayed_batch_of_files_lands_nothing_twice(spark, tmp_path):
     zone.land(files, 0)
     zone.land(files, 0)
     assert by(zone.records("scoped"), "file_path", "code") == {"a": "1", "b": "1"}
+    assert matching(spark, f"{shared_folder(spark)}/lotline/landing-batch-*") == []
