@@ -3,26 +3,23 @@
 Neighbors share their vertices exactly, so bordering is an equality join on edges and needs no geometry.
 """
 
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from lotline.functions import geometry
 from lotline.functions.numbers import total
 from lotline.operators.graphs import connected_components, nearest_sources
 from lotline.operators.joins import lookup
 from lotline.rolls.shapes import as_polygons, distinct_outlines, with_outline_id
-from lotline.sources.wkb import POLYGONS
 from lotline.workspace import materialize
 
 # The two ends of an edge, the smaller first.
 EDGE = ["x1", "y1", "x2", "y2"]
 
 FLATS_PER_BLOCK = 1_000
-POINTS_PER_SHEET = 1_000_000
+
+# Parcels are ordered for a search by map cells of this size, so that neighbors mostly meet in one task.
+SEARCH_CELL_DEGREES = 0.125
 
 
 def measure(outlines: DataFrame) -> DataFrame:
@@ -59,7 +56,6 @@ def adjacent_pairs(shapes: DataFrame, flats_per_block: int = FLATS_PER_BLOCK) ->
     sides = edges(outlines.select("outline_id", "blocks", "geometry")).distinct()
     touching = (
         sides.toDF("one", "_blocks", *EDGE)
-        .hint("shuffle_hash")
         .join(sides.toDF("other", "blocks", *EDGE), EDGE)
         .where("one <= other")
         .groupBy("one", "other", "blocks")
@@ -72,7 +68,7 @@ def adjacent_pairs(shapes: DataFrame, flats_per_block: int = FLATS_PER_BLOCK) ->
     return (
         lookup(members.toDF("one", "one_apn"), touching, ["one"], "inner")
         .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        .join(salted.hint("shuffle_hash"), ["other", "block"])
+        .join(salted, ["other", "block"])
         .where("one != other OR one_apn < other_apn")
         .selectExpr("least(one_apn, other_apn) AS apn_a", "greatest(one_apn, other_apn) AS apn_b", "n_edges")
     )
@@ -106,8 +102,11 @@ def propose_rate_areas(parcels: DataFrame, rate_areas: DataFrame, shapes: DataFr
     outlined = marked.drop("tax_rate_area").join(shapes.selectExpr("apn AS node", "geometry"), "node")
     unrated = materialize(edges(outlined.where("NOT is_source")))
     bordering = edges(outlined.where("is_source")).join(unrated.select(EDGE).distinct(), EDGE, "left_semi")
-    link = F.concat_ws(" ", *EDGE).alias("link")
-    nearest = nearest_sources(unrated.unionByName(bordering).select("node", link, "is_source"))
+    # Two hashes of an edge, 128 bits together, stand for it.
+    link = F.unhex(F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *EDGE)), 16, "0") for seed in (0, 1)]))
+    place = F.array(*[F.floor(F.col(axis) / SEARCH_CELL_DEGREES) for axis in ("x1", "y1")])
+    memberships = unrated.unionByName(bordering).select("node", link.alias("link"), "is_source", place.alias("place"))
+    nearest = nearest_sources(memberships)
     proposals = lookup(nearest, marked.selectExpr("node AS source", "tax_rate_area AS proposed_area"), ["source"])
     return (
         marked.where("NOT is_source")
@@ -116,59 +115,6 @@ def propose_rate_areas(parcels: DataFrame, rate_areas: DataFrame, shapes: DataFr
     )
 
 
-def dissolve(
-    parcels: DataFrame, shapes: DataFrame, by: list[str], points_per_sheet: int = POINTS_PER_SHEET
-) -> DataFrame:
-    """Merge the outlines of each group of parcels into one GeoJSON MultiPolygon.
-
-    With outer rings turned one way and holes the other, an edge between two parcels of a group occurs
-    in both directions. One aggregation cancels those, and what is left is the group's border. Parcels
-    joined by a cancelled edge make one polygon, whose rings are traced from its border edges alone.
-
-    A group is one row, unless its border has more than ``points_per_sheet`` points. Its polygons are
-    then dealt over several rows, told apart by ``sheet_no``.
-    """
-    grouped = parcels.dropna(subset=by).selectExpr(*by, "apn_normalized AS apn")
-    rings = _rings(as_polygons(grouped.join(shapes.select("apn", "geometry"), "apn"))).withColumns(
-        {
-            "lot": F.to_json(F.array(*[F.col(name).cast("string") for name in (*by, "apn", "polygon_no")])),
-            "as_written": (geometry.signed_area("ring") > 0) == (F.col("ring_no") == 0),
-        }
-    )
-    sides = (
-        _sides(rings, close=True)
-        .groupBy(*by, *EDGE)
-        .agg(
-            F.expr("min(lot) FILTER (WHERE ascends = as_written) AS a"),
-            F.expr("min(lot) FILTER (WHERE ascends != as_written) AS b"),
-        )
-    )
-    sides = materialize(sides)
-    border = sides.where("a IS NULL OR b IS NULL").selectExpr(
-        *by, "coalesce(a, b) AS node", "if(b IS NULL, array(x1, y1, x2, y2), array(x2, y2, x1, y1)) AS step"
-    )
-    pieces = (
-        lookup(border, connected_components(sides), ["node"])
-        .groupBy(*by, F.coalesce("component", "node").alias("piece"))
-        .agg(_trace_rings(F.sort_array(F.collect_list("step"))).alias("polygon"))
-    )
-    sheets = border.groupBy(by).agg(F.ceil(F.count("*") / points_per_sheet).alias("n_sheets"))
-    merged = (
-        lookup(pieces, sheets, by)
-        .groupBy(*by, (F.pmod(F.xxhash64("piece"), "n_sheets") + 1).alias("sheet_no"))
-        .agg(F.sort_array(F.collect_list("polygon")).alias("polygons"))
-    )
-    coordinates = "transform(polygons, polygon -> transform(polygon, ring -> transform(ring, v -> array(v.x, v.y))))"
-    return measure(merged).selectExpr(
-        *by,
-        "sheet_no",
-        "bigint(size(polygons)) AS n_polygons",
-        "bigint(size(flatten(polygons)) - size(polygons)) AS n_holes",
-        "area_sqft",
-        f"to_json(struct('MultiPolygon' AS type, {coordinates} AS coordinates)) AS geometry",
-    )
-
-
 def _rings(outlines: DataFrame) -> DataFrame:
     polygons = outlines.select("*", F.posexplode("polygons").alias("polygon_no", "polygon"))
     return polygons.select("*", F.posexplode("polygon").alias("ring_no", "ring")).drop("polygons", "polygon")
@@ -185,36 +131,3 @@ def _sides(rings: DataFrame, close: bool) -> DataFrame:
         "greatest(a, b).x + 0 AS x2",
         "greatest(a, b).y + 0 AS y2",
     )
-
-
-def _trace_rings(steps: Column) -> Column:
-    @F.arrow_udf(POLYGONS.elementType)
-    def trace_rings(borders: pa.Array) -> pa.Array:
-        return pa.array(map(_closed_rings, borders.to_pylist()), to_arrow_type(POLYGONS.elementType))
-
-    return trace_rings(steps)
-
-
-def _closed_rings(steps: list[list[float]]) -> list[list[tuple[float, float]]]:
-    """Walk directed edges, cutting off a ring whenever the walk meets itself. The widest ring comes first."""
-    onward = defaultdict(list)
-    for x1, y1, x2, y2 in steps:
-        onward[x1, y1].append((x2, y2))
-    rings = []
-    for start in list(onward):
-        walk, place = [start], {start: 0}
-        while onward[walk[-1]]:
-            vertex = onward[walk[-1]].pop()
-            if vertex in place:
-                rings.append([*walk[place[vertex] :], vertex])
-                while walk[-1] != vertex:
-                    del place[walk.pop()]
-            else:
-                place[vertex] = len(walk)
-                walk.append(vertex)
-    return sorted(rings, key=lambda ring: -_twice_area(ring))
-
-
-def _twice_area(ring: list[tuple[float, float]]) -> float:
-    x0, y0 = ring[0]
-    return sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in zip(ring, ring[1:]))

@@ -76,7 +76,6 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     )
     met = (
         filed.toDF("remainder", "id_1", "place_1")
-        .hint("shuffle_hash")
         .join(filed.toDF("remainder", "id_2", "place_2"), "remainder")
         .where("if(place_1 = 0, place_2 > 0, place_1 = place_2 AND id_1 < id_2)")
         .select("id_1", "id_2")

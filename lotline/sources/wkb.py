@@ -67,12 +67,6 @@ def is_undecodable(content: Cell) -> Column:
 def with_polygons(frame: DataFrame, content: str) -> DataFrame:
     """Replace the bytes in column ``content`` by ``polygons``; null unless a Polygon or MultiPolygon."""
 
-    def polygons(value: bytes | None) -> list | None:
-        shape = (decode(value) or [{}])[0]
-        if shape.get("type") == "Polygon":
-            return [shape["coordinates"]]
-        return shape["coordinates"] if shape.get("type") == "MultiPolygon" else None
-
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             decoded = pa.array(map(polygons, batch[content].to_pylist()), to_arrow_type(POLYGONS))
@@ -81,6 +75,14 @@ def with_polygons(frame: DataFrame, content: str) -> DataFrame:
     return frame.mapInArrow(convert, StructType(list(frame.drop(content).schema)).add("polygons", POLYGONS))
 
 
+def polygons(content: bytes | None) -> list | None:
+    """The polygons of a Polygon or MultiPolygon; None for anything else."""
+    shape = (decode(content) or [{}])[0]
+    if shape.get("type") == "Polygon":
+        return [shape["coordinates"]]
+    return shape["coordinates"] if shape.get("type") == "MultiPolygon" else None
+
+
 def decode(content: bytes | None) -> tuple[dict, int] | None:
     """The GeoJSON object and its number of points; None unless the bytes are exactly one geometry."""
     if content is None:

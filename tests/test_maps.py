@@ -9,10 +9,15 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lotline.analytics import boundaries, proximity
+from lotline.analytics.dissolve import dissolve
+from lotline.analytics.tracing import trace_polygons
 from lotline.functions.geometry import EARTH_RADIUS_M, FEET_PER_DEGREE
 from lotline.plans import cleaning, cleaning_sql, maps, quality
+from lotline.plans.datasets import Datasets
 from lotline.rolls.shapes import first_shapes
 from lotline.sources.wkb import decode
 from tests.support import assert_same_rows, box, by, frame, groups, raw, rows, wkb, write_tables
@@ -204,8 +209,8 @@ def test_rate_area_proposals(spark, rough_dir, rough_sql, delivered_shapes):
     assert proposals == {apn: search(apn) for apn, area_code in areas.items() if area_code not in rated}
 
 
-@pytest.mark.parametrize("points_per_sheet", [40, 1_000_000])
-def test_dissolved_areas_cover_exactly_their_parcels(spark, points_per_sheet):
+@pytest.mark.parametrize("sheet_degrees", [4, 20])
+def test_dissolved_areas_cover_exactly_their_parcels(spark, sheet_degrees):
     chance = random.Random(5)
     area_of = {(x, y): chance.choice("AAB") for x in range(12) for y in range(12)}
     lots = [(f"{x} {y} {flat}", (x, y)) for x, y in area_of for flat in range(chance.choice([1, 1, 3]))]
@@ -214,13 +219,14 @@ def test_dissolved_areas_cover_exactly_their_parcels(spark, points_per_sheet):
         for apn, (x, y) in lots
     ]
     parcels = frame(spark, "apn_normalized string, area string", *[(apn, area_of[cell]) for apn, cell in lots])
-    dissolved = rows(boundaries.dissolve(parcels, raw(spark, "parcel_shapes", *outlines), ["area"], points_per_sheet))
-    assert (len(dissolved) == 2) == (points_per_sheet > 1_000)
+    dissolved = rows(dissolve(parcels, raw(spark, "parcel_shapes", *outlines), ["area"], sheet_degrees))
+    assert len(dissolved) == 2 * math.ceil(12 / sheet_degrees) ** 2
     for name in "AB":
         sheets = [row for row in dissolved if row["area"] == name]
         polygons = [polygon for row in sheets for polygon in json.loads(row["geometry"])["coordinates"]]
         cells = {cell for cell, area_name in area_of.items() if area_name == name}
         steps = [((x, y), other) for x, y in cells for other in ((x, y), (x + 1, y), (x, y + 1)) if other in cells]
+        steps = [(a, b) for a, b in steps if all(i // sheet_degrees == j // sheet_degrees for i, j in zip(a, b))]
         assert sum(row["n_polygons"] for row in sheets) == len(polygons) == len(set(groups(steps).values()))
         assert area(polygons) == len(cells)
         for outer, *holes in polygons:
@@ -231,6 +237,59 @@ def test_dissolved_areas_cover_exactly_their_parcels(spark, points_per_sheet):
             assert inside == ((x, y) in cells)
 
 
+@pytest.mark.parametrize("sheet_degrees", [0.375, 10])
+def test_outlines_that_overlap_or_nest_are_united(spark, sheet_degrees):
+    cases = {
+        "overlapping": ([[box(0, 0, 1, 1)], [box(0, 0, 2, 1)]], 2),
+        "nested": ([[box(0, 0, 2, 1)], [box(0.2, 0.2, 0.8, 0.8)]], 2),
+        "crossing": ([[box(-1, 0, 2, 1)], [box(0, -1, 1, 2)[::-1]]], 5),
+        "island": ([[box(0, 0, 5, 5), box(1, 1, 4, 4)], [box(2, 2, 3, 3)]], 17),
+        "flat": ([[box(0, 0, 0, 1)], [[]]], 0),
+    }
+    listed = [(f"{name} {n}", name, rings) for name, (outlines, _) in cases.items() for n, rings in enumerate(outlines)]
+    shapes = raw(spark, "parcel_shapes", *[{"apn": apn, "geometry": wkb("Polygon", rings)} for apn, _, rings in listed])
+    parcels = frame(spark, "apn_normalized string, area string", *[entry[:2] for entry in listed])
+    areas = Counter()
+    for row in rows(dissolve(parcels, shapes, ["area"], sheet_degrees)):
+        areas[row["area"]] += area(json.loads(row["geometry"])["coordinates"])
+    assert dict(areas) == {name: size for name, (_, size) in cases.items() if size}
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=3), min_size=1, max_size=7))
+def test_tracing_unites_any_triangles(triangles):
+    triangles, windings = [ring if signed_area(ring) > 0 else ring[::-1] for ring in triangles], Counter()
+    for a, b in (edge for ring in triangles for edge in zip(ring, [*ring[1:], ring[0]]) if edge[0] != edge[1]):
+        windings[min(a, b), max(a, b)] += 1 if a < b else -1
+    polygons = trace_polygons(windings)
+    assert all(signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes) for outer, *holes in polygons)
+    for x, y in itertools.product([n + 0.371 for n in range(6)], [n / 2 + 0.113 for n in range(12)]):
+        assert holders(polygons, x, y) == any(side([*ring, ring[0]], x, y) == "in" for ring in triangles)
+
+
+def holders(polygons, x: float, y: float) -> int:
+    return sum(side(outer, x, y) == "in" and all(side(hole, x, y) != "in" for hole in holes) for outer, *holes in polygons)
+
+
+def test_every_parcel_lies_in_its_rate_area_s_outline(spark, data_root):
+    folder, outlines = str(data_root / "sf0.01"), defaultdict(list)
+    for row in rows(maps.dissolve_rate_areas(spark, folder)):
+        polygons = json.loads(row["geometry"])["coordinates"]
+        assert all(signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes) for outer, *holes in polygons)
+        assert (row["n_polygons"], row["n_holes"]) == (len(polygons), sum(len(rings) - 1 for rings in polygons))
+        outlines[row["county"], row["tax_rate_area"]] += polygons
+    data, chance = Datasets(spark, folder), random.Random(7)
+    shapes, probed = by(data.shapes, "apn", "geometry"), 0
+    for row in rows(data.real_property(data.placer_base, "tax_rate_area").dropna()):
+        for rings in polygons_of(shapes.get(row["apn_normalized"])):
+            x, y = (chance.uniform(min(values), max(values)) for values in zip(*rings[0]))
+            if holders([rings], x, y):
+                around = [p for p in outlines[row["county"], row["tax_rate_area"]] if min(p[0])[0] <= x <= max(p[0])[0]]
+                assert holders(around, x, y) == 1, row
+                probed += 1
+    assert probed > 3000
+
+
 def test_nearest_sales_in_crowds_on_the_date_line_and_at_the_pole(spark):
     chance = random.Random(6)
     points = [(-121.5, 38.5)] * 150
