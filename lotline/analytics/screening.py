@@ -3,22 +3,31 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.analytics.names import is_firm, surname
+from lotline.analytics.names import LEGAL_FORMS, is_firm, surname
 from lotline.functions.columns import names_where
 from lotline.operators.joins import lookup
 from lotline.operators.medians import exact_median
 from lotline.workspace import materialize
 
-# Words in a party's name that point to a lender, a court or a deceased owner.
-DISTRESS_WORDS = ("BANK", "MORTGAGE", "LOAN", "SAVINGS", "SHERIFF", "RECEIVER", "BANKRUPTCY", "ESTATE OF")
+# Names of lenders and of those who sell for a debtor or a deceased owner. One such word is not enough, since
+# LOAN, BANK and SHERIFF are personal names too.
+_LENDING = "BANK|MORTGAGE|LOANS?|SAVINGS|LENDING"
+_INSTITUTION = "|".join((*LEGAL_FORMS, "NA|FSB|ASSN|ASSOCIATION|NATIONAL|FEDERAL|SERVICING"))
+DISTRESSED_NAME = (
+    rf"(?U)\A(?=.*\b(?:{_LENDING})\b).*\b(?:{_INSTITUTION})\b"
+    r"|\b(?:(?:BANK|ESTATE|SHERIFF) OF|SAVINGS (?:BANK|(?:&|AND) LOAN)|CREDIT UNION|COUNTY SHERIFF|RECEIVER|BANKRUPTCY)\b"
+)
+
+# Words that show a party without a legal form to be no person.
+BODY_WORDS = ("ASSN", "ASSOCIATION", "AUTHORITY", "BANK", "CHURCH", "CITY", "COUNTY", "DISTRICT", "SCHOOL", "STATE")
 
 # The log-odds that a sale with no sign against it is not a market sale: about one in fifty.
 BASE_LOG_ODDS = -4.0
 
-# What each sign adds to the log-odds. These are judgements, since no delivery labels its sales.
+# What each sign adds to the log-odds. These are judgements, which the tests hold against reviewed sales.
 WEIGHTS = {
     "same_party": 6.0,
     "same_surname": 4.5,
@@ -33,26 +42,26 @@ USUAL_PRICE_RANGE = (0.8, 2.0)
 LOW_PRICE_SLOPE, HIGH_PRICE_SLOPE = 10.0, 5.0
 
 NOMINAL_PRICE = 2_000
-MOST_WHOLE_SALES = 12
+MOST_WHOLE_SALES_A_YEAR = 8
 LEAST_PEERS = 5
 
 
 def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
     """Give each sale a ``nonmarket_score`` from 0 to 1, the ``reasons`` for it and its ``likely_kind``.
 
-    ``ledger`` needs a ``tax_code``, and ``parcels`` their building details. A price is held against the
-    parcel's size times the median unit price of its peers, or against its assessed value where peers are
-    few. A group sale's price is for the whole deal, so only its other signs count.
+    ``ledger`` needs a ``tax_code``, and ``parcels`` their building details. A price is held against what
+    like parcels sold for in the same year, and is not judged if that year has too few sales. A group sale's price
+    is for the whole deal, so only its other signs count.
     """
-    ledger = materialize(ledger)
+    ledger = materialize(ledger.withColumn("year", F.year("sale_date")))
     ratio = F.when(~F.col("is_group_sale"), F.col("price") / F.col("expected_price"))
     low, high = USUAL_PRICE_RANGE
     seller, buyer = F.col("seller"), F.col("buyer")
     signs = {
         "same_party": seller == buyer,
-        "same_surname": (seller != buyer) & (surname(seller) == surname(buyer)) & ~(is_firm(seller) & is_firm(buyer)),
-        "distressed_party": F.concat_ws(" / ", seller, buyer).rlike(rf"\b({'|'.join(DISTRESS_WORDS)})\b"),
-        "sold_in_shares": F.col("n_sales") > MOST_WHOLE_SALES,
+        "same_surname": (seller != buyer) & (surname(seller) == surname(buyer)) & _is_person(seller) & _is_person(buyer),
+        "distressed_party": seller.rlike(DISTRESSED_NAME) | buyer.rlike(DISTRESSED_NAME),
+        "sold_in_shares": F.col("n_sales") > MOST_WHOLE_SALES_A_YEAR,
         "partial_transfer_tax": F.col("tax_code") == "PART",
         "nominal_price": F.col("price") < NOMINAL_PRICE,
     }
@@ -68,11 +77,12 @@ def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
     )
     flagged = F.col("nonmarket_score") >= 0.5
     return (
-        lookup(ledger, _expectations(ledger, parcels), ["parcel_key"])
+        lookup(ledger, _expectations(ledger, parcels), ["parcel_key", "year"])
         .withColumn("nonmarket_score", F.round(score, 4))
         .select(
             "row_no",
             "parcel_key",
+            "document_id",
             "sale_date",
             "price",
             "is_group_sale",
@@ -85,21 +95,34 @@ def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def _is_person(name: Column) -> Column:
+    return ~is_firm(name) & ~name.rlike(rf"(?U)\b(?:{'|'.join(BODY_WORDS)})\b")
+
+
 def _expectations(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Per sold parcel, ``n_sales`` and ``expected_price``. A parcel is one peer, however often it sold."""
-    sold = ledger.groupBy("parcel_key").agg(
-        F.count("*").alias("n_sales"), F.expr("max(price) FILTER (WHERE NOT is_group_sale) AS best_price")
+    """Per parcel and year of sale, ``n_sales`` and ``expected_price``.
+
+    That is the parcel's size, or failing one its assessed value, times the year's median unit price for its kind
+    and its neighborhood's premium over those medians. A parcel is one peer a year, however often it sold.
+    """
+    sold = ledger.groupBy("parcel_key", "year").agg(
+        F.count("*").alias("n_sales"), F.expr("avg(price) FILTER (WHERE NOT is_group_sale) AS mean_price")
     )
+    size = "nullif(greatest(if(valuation_approach = 'land', lot_sqft, living_area_sqft), 0), 0)"
     described = parcels.selectExpr(
         "apn_normalized AS parcel_key",
         "neighborhood",
-        "valuation_approach",
-        "nullif(greatest(if(valuation_approach = 'land', lot_sqft, living_area_sqft), 0), 0) AS size",
-        "nullif(greatest(total_assessed_value, 0), 0) AS assessed",
+        f"if({size} IS NULL, 'assessed', coalesce(valuation_approach, '')) AS kind",
+        f"coalesce({size}, nullif(greatest(total_assessed_value, 0), 0)) AS size",
     )
-    sold = materialize(sold.join(described, "parcel_key", "left").withColumn("unit_price", F.expr("best_price / size")))
-    peers = ["neighborhood", "valuation_approach"]
-    typical = exact_median(sold, peers, "unit_price").where(F.col("n") >= LEAST_PEERS)
-    return lookup(sold, typical, peers).selectExpr(
-        "parcel_key", "n_sales", "coalesce(median * size, assessed) AS expected_price"
+    sold = materialize(sold.join(described, "parcel_key", "left").withColumn("unit_price", F.expr("mean_price / size")))
+
+    def with_median(rows: DataFrame, peers: list[str], value: str, name: str) -> DataFrame:
+        typical = exact_median(rows, peers, value).where(F.col("n") >= LEAST_PEERS)
+        return lookup(rows, typical.select(*peers, F.col("median").alias(name)), peers)
+
+    levelled = with_median(sold, ["kind", "year"], "unit_price", "level")
+    relative = materialize(levelled.withColumn("relative", F.expr("unit_price / level")))
+    return with_median(relative, ["kind", "neighborhood"], "relative", "premium").selectExpr(
+        "parcel_key", "year", "n_sales", "size * level * coalesce(premium, 1) AS expected_price"
     )

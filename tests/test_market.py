@@ -65,6 +65,28 @@ def test_screening_tells_kinds_of_nonmarket_sales(spark, tmp_path):
     assert flagged == {11: "family", 12: "distress", 13: "partial_interest", 14: "unexplained_price"}
 
 
+def test_names_and_old_prices_that_only_look_suspicious_are_not_flagged(spark, tmp_path):
+    parties = [("NGUYEN LOAN T", "OAK ANN"), ("SACRAMENTO HOMES LLC", "SACRAMENTO COUNTY"), ("SHERIFF AL", "BANK BO")]
+    parties += [("ELM AL", "OAK ANN")] * 27
+    terms = [("250301", "400000")] * 23 + [("950301", "90000")] * 6 + [("750301", "20000")]
+    deeds = [
+        {"parcel_number": key(n), "grantor": a, "grantee": b, "event_dt": day, "stamp_conv": price, "tax_code": "FULL"}
+        for n, ((a, b), (day, price)) in enumerate(zip(parties, terms))
+    ]
+    folder = write_tables(
+        tmp_path,
+        secured_roll=[parcel(n, ngh="N1", land_use_code="A1A") for n in range(30)],
+        parcel_characteristics=[{"parcel_number": key(n), "area_4_modification": "2000"} for n in range(30)],
+        transfer_list=deeds,
+    )
+    assert sales.flag_nonmarket_sales(spark, folder).where("is_nonmarket OR reasons IS NOT NULL").collect() == []
+
+
+def test_screening_agrees_with_the_appraisers(spark, large_dir):
+    [agreement] = rows(sales.measure_sale_screening(spark, large_dir).where("threshold = 0.5"))
+    assert agreement["n_reviewed"] > 2000 and agreement["precision"] >= 0.8 and agreement["recall"] >= 0.7
+
+
 def test_quantile_estimates_are_values_of_the_right_rank(spark, rough_dir, rough_sql):
     values = defaultdict(list)
     for row in rough_sql(f"FROM ({cleaning_sql.YEARLY_PARCELS}) WHERE total_assessed_value NOTNULL"):
