@@ -101,6 +101,31 @@ def comparable_sales_values(all_homes: DataFrame, count: int = 5, size_tolerance
     )
 
 
+def appeal_candidates(values: DataFrame, bills: DataFrame, least_comps: int = 3, margin: float = 0.1) -> DataFrame:
+    """The billed homes that are assessed over their ``comparable_sales_values`` by more than ``margin`` and a cent.
+
+    An appeal can only save tax on the part of the excess that exemptions do not already cover.
+    """
+    billed = bills.where("bill_status = 'billed'")
+    over = F.col("total_assessed_value") - (1 + margin) * F.col("estimated_value") > 0.01
+    return (
+        values.where(F.col("n_comps") >= least_comps)
+        .join(billed, "apn_normalized")
+        .where(over)
+        .withColumn("excess_value", F.col("total_assessed_value") - F.col("estimated_value"))
+        .selectExpr(
+            "apn_normalized",
+            "total_assessed_value",
+            "n_comps",
+            "comp_keys",
+            "estimated_value",
+            "excess_value",
+            "tax_due",
+            "least(excess_value, net_value) * total_tax_rate_pct / 100 AS tax_saving",
+        )
+    )
+
+
 def vacant_land_values(parcels: DataFrame, least_sales: int = 3) -> DataFrame:
     """Value each lot by the median unit price of its neighborhood, city or county: the first with enough sales."""
     lots = parcels.where("valuation_approach = 'land' AND lot_sqft > 0").selectExpr(

@@ -1,20 +1,24 @@
-"""The command line: rebuild a catalog, ingest a table of files, or run one job."""
+"""The command line: rebuild a catalog, publish a folder, ingest a table of files, or run one job."""
 
 import argparse
+import dataclasses
 import datetime
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lotline.operators.gates import ValidationError
 from lotline.plans import appraisal, cleaning, files, maps, owners, publishing, quality, reporting, sales, streams
+from lotline.plans.datasets import CURRENT_ROLL_YEAR, TableFolder
 from lotline.publishing import catalog, ingest
 from lotline.rolls.deeds import DEFAULT_CUTOFF
 from lotline.session import build_session
 from lotline.sinks.roll_store import RollStore
 from lotline.sources.deliveries import read_file_table
+from lotline.sources.layouts import HeaderError
 from lotline.sources.tables import read_table
 
 
@@ -38,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if options.command == "run" and options.output_root and not _stores(jobs()[options.job]):
+        parser.error(f"{options.job} stores nothing of its own; use --save-to for its result")
     try:
         return options.action(build_session(options.master), options)
     except catalog.UnknownSourceError as refusal:
@@ -51,10 +57,24 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.written else 1
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    source = catalog.county_folder(
+        options.name, options.year, options.cutoff, options.date_form, options.quoted_line_breaks
+    )
+    try:
+        curation = catalog.curate(spark, source, options.source_root, _code_lists(spark, options))
+        publication = catalog.publish(curation, source, RollStore(spark, options.output_root))
+    except (HeaderError, ValidationError) as failure:
+        print(json.dumps({"failed": str(failure)}))
+        return 1
+    print(json.dumps(dataclasses.asdict(publication)))
+    return 0
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     outcomes = ingest.ingest(
         read_file_table(spark, options.file_table),
-        read_table(spark, options.code_lists, "code_lists") if options.code_lists else None,
+        _code_lists(spark, options),
         RollStore(spark, options.output_root),
         cutoff=options.cutoff,
         resume=options.resume,
@@ -65,7 +85,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = jobs()[options.job](spark, options.data_dir)
+    place = {"output_root": options.output_root} if options.output_root else {}
+    result = jobs()[options.job](spark, TableFolder(options.data_dir, options.year, options.cutoff), **place)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
@@ -73,6 +94,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _stores(job: Callable) -> bool:
+    return "output_root" in inspect.signature(job).parameters
+
+
+def _code_lists(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return read_table(spark, options.code_lists, "code_lists") if options.code_lists else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotline", description=__doc__)
     parser.add_argument("--master", help="a Spark master such as local[8]; leave out under spark-submit")
@@ -85,11 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--source", help="rebuild only this source")
     build.set_defaults(action=_build)
 
+    publish = commands.add_parser("publish", help="publish an assembled roll from one folder of pipe files")
+    publish.add_argument("source_root", help="the folder; its files or subfolders start with their layout's name")
+    publish.add_argument("output_root", help="where rolls are published")
+    publish.add_argument("--name", default="placer", help="the source's name in the store")
+    publish.add_argument("--date-form", action="append", default=[], help="a further Spark datetime pattern")
+    publish.add_argument("--quoted-line-breaks", action="store_true", help="let quoted cells span lines")
+    publish.set_defaults(action=_publish)
+
     load = commands.add_parser("ingest", help="publish every source in a table of delivered files")
     load.add_argument("file_table", help="a Parquet table with one file per row")
     load.add_argument("output_root", help="where rolls are published")
-    load.add_argument("--code-lists", help="a Parquet table of code lists, in place of the built-in ones")
-    load.add_argument("--cutoff", type=datetime.date.fromisoformat, default=DEFAULT_CUTOFF, help="sales end before it")
     load.add_argument("--resume", action="store_true", help="leave finished sources untouched")
     load.set_defaults(action=_ingest)
 
@@ -97,7 +132,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of raw Parquet tables")
     run.add_argument("--save-to", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--output-root", help="where the job keeps its rolls, model or stream; a rerun goes on there")
     run.set_defaults(action=_run)
 
+    for command in (publish, load):
+        command.add_argument("--code-lists", help="a Parquet table of code lists, in place of the built-in ones")
+    for command in (publish, run):
+        command.add_argument("--year", type=int, default=CURRENT_ROLL_YEAR, help="the roll year")
+    for command in (publish, load, run):
+        day = datetime.date.fromisoformat
+        command.add_argument("--cutoff", type=day, default=DEFAULT_CUTOFF, help="sales count if they are before it")
+
     commands.add_parser("jobs", help="list the jobs")
     return parser

@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.analytics.names import LEGAL_FORMS
 from lotline.models.features import holdout_split, with_features
 from lotline.workspace import materialize
 
@@ -19,7 +20,7 @@ _CATEGORIES = (
     "homeowner_exemption > 0",
     "other_exemption > 0",
     "fixture_value > 0 OR personal_property_value > 0",
-    "owner_code",
+    f"regexp_extract(owner_party, ' ({'|'.join((*LEGAL_FORMS, 'TRUST'))})$')",
 )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lotline.models.features import fit_linear, from_log, with_features
 from lotline.operators.joins import lookup
 from lotline.operators.ranking import first_per_key
-from lotline.workspace import materialize
+from lotline.sinks.versioned import VersionedTable
+from lotline.workspace import exists, materialize
 
 _NUMBERS = (
     "ln(least(greatest(living_area_sqft, 200), 20000))",
@@ -71,16 +72,26 @@ class PriceModel:
         price = F.round(from_log(F.col("prediction") + F.col("premium")))
         return scored.select(*homes.columns, price.alias("predicted_price"))
 
-    def save(self, path: str) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        self.regression.save(f"{path}/regression")
-        self.premiums.write.parquet(f"{path}/premiums")
+    def save(self, root: str) -> int:
+        """Store the model as the next version under ``root``, and return that number. Earlier ones stay."""
+        premiums = VersionedTable(self.premiums.sparkSession, f"{root}/premiums")
+        version = max(premiums.versions(), default=0) + 1
+        while exists(premiums.spark, f"{root}/regression_{version}"):
+            version += 1
+        # Committing the premiums is what makes a version count, so they go last.
+        self.regression.save(f"{root}/regression_{version}")
+        premiums.commit(version, self.premiums)
+        return version
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
-        """Read a stored model."""
-        premiums = spark.read.schema(_PREMIUM_SCHEMA).parquet(f"{path}/premiums")
-        return cls(LinearRegressionModel.load(f"{path}/regression"), premiums)
+    def load(cls, spark: SparkSession, root: str, version: int | None = None) -> "PriceModel":
+        """Read a stored model, by default the latest."""
+        premiums = VersionedTable(spark, f"{root}/premiums")
+        versions = [stored for stored in premiums.versions() if version in (None, stored)]
+        if not versions:
+            raise FileNotFoundError(f"no such price model under {root}")
+        regression = LinearRegressionModel.load(f"{root}/regression_{versions[-1]}")
+        return cls(regression, premiums.read(_PREMIUM_SCHEMA, versions[-1:]))
 
     @classmethod
     def _around(cls, regression: LinearRegressionModel, sales: DataFrame) -> "PriceModel":

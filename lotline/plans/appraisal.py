@@ -2,59 +2,68 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.analytics import valuation
+from lotline.analytics import totals, valuation
 from lotline.models import approaches, prices, segments, sizes
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
+from lotline.rolls import secured
 from lotline.workspace import new_folder
 
 
-def sales_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_ratio_study(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The level and evenness of assessments against sale prices, by neighborhood and for the county."""
     data = Datasets(spark, data_dir)
     return valuation.ratio_study(data.parcels_with(data.chosen_sales))
 
 
-def comparable_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_sales_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every home's value from the five sales in its neighborhood that are closest in size."""
     return valuation.comparable_sales_values(Datasets(spark, data_dir).homes)
 
 
-def vacant_land_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def appeal_candidates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The homes assessed well above what comparable sales support, and the yearly tax an appeal would save."""
+    data = Datasets(spark, data_dir)
+    real_property = data.unified.where(f"county = '{secured.COUNTY}' AND roll_type = 'secured'")
+    bills = totals.tax_bills(real_property, data.rate_areas)
+    return valuation.appeal_candidates(valuation.comparable_sales_values(data.homes), bills)
+
+
+def vacant_land_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every vacant lot's value from land sales, widening the area when sales are few."""
     data = Datasets(spark, data_dir)
     return valuation.vacant_land_values(data.parcels_with(data.characteristics, data.chosen_sales))
 
 
-def assessment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The homes whose assessed value per square foot is so far from their neighborhood's as to be suspect."""
     data = Datasets(spark, data_dir)
     return valuation.assessment_outliers(valuation.homes(data.parcels_with(data.characteristics)))
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A repeatable draw of one parcel in fifty for field review, from every city and valuation approach."""
     return valuation.stratified_sample(Datasets(spark, data_dir).parcels, ["situs_city", "valuation_approach"])
 
 
-def predict_sale_prices(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def predict_sale_prices(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Every home's market value by a stored model of the sales before the cutoff, next to any later price."""
     data = Datasets(spark, data_dir)
     model_path = output_root or new_folder(spark, "price-model")
     return prices.backtest(data.homes, data.sacramento_ledger, data.cutoff, model_path)
 
 
-def impute_living_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_living_area(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every Placer building's size as its rooms, age and type suggest it, for those that lack one."""
     return sizes.estimate_living_area(Datasets(spark, data_dir).buildings)
 
 
-def infer_valuation_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_valuation_approach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A suggested valuation approach for every parcel, for those whose land use code is blank."""
     data = Datasets(spark, data_dir)
     return approaches.suggest_approach(data.parcels_with(data.characteristics))
 
 
-def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Homes sorted into eight segments of similar size and age, as pools for comparable sales."""
     data = Datasets(spark, data_dir)
     return segments.segment_homes(valuation.homes(data.parcels_with(data.characteristics)), data.roll_year)

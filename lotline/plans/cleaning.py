@@ -1,6 +1,5 @@
 """Jobs that type and standardise one raw table."""
 
-import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +8,30 @@ from lotline.functions.dates import compact_date, date
 from lotline.functions.keys import parcel_key
 from lotline.operators import joins
 from lotline.operators.ranking import first_per_key
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.rolls import assembled, deeds, rates, secured, shapes
 from lotline.sources.tables import for_year
 
 logger = logging.getLogger(__name__)
 
 
-def clean_secured_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_secured_roll(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every secured row, typed, with its parcel key, address, total value and land use class."""
     data = Datasets(spark, data_dir)
     return secured.clean(data.raw("secured_roll"), data.code_lists["use_prefix"])
 
 
-def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_addresses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every secured row's property and mailing address, in the form that sources are matched on."""
     return Datasets(spark, data_dir).secured_roll.select("row_no", "address", "mailing_address")
 
 
-def classify_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_land_use(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every secured row's land use description, unit count and valuation approach."""
     return clean_secured_roll(spark, data_dir).select("row_no", "land_use_desc", "units", "valuation_approach")
 
 
-def parse_compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_compact_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recording dates given as eight digits, and whether only that reading recovers them."""
     recorded_on = compact_date("recording_date")
     recovered = recorded_on.isNotNull() & date("recording_date").isNull()
@@ -40,7 +39,7 @@ def parse_compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("row_no", recorded_on.alias("recorded_on"), recovered.alias("recovered"))
 
 
-def clean_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_characteristics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Building and lot details, one typed row per parcel. A delivery without any key is logged as failed."""
     data = Datasets(spark, data_dir)
     if data.raw("parcel_characteristics").where(parcel_key("parcel_number").isNotNull()).isEmpty():
@@ -48,24 +47,22 @@ def clean_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.characteristics
 
 
-def clean_transfers(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = deeds.DEFAULT_CUTOFF
-) -> DataFrame:
+def clean_transfers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Sacramento parcel's one sale that counts for the roll year."""
-    return Datasets(spark, data_dir, cutoff=cutoff).chosen_sales
+    return Datasets(spark, data_dir).chosen_sales
 
 
-def clean_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_tax_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per tax rate area, with its total rate and its levies as JSON."""
     return rates.published(Datasets(spark, data_dir).rate_areas)
 
 
-def extract_levies(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_levies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The single levies that make up each area's rate."""
     return rates.levies(Datasets(spark, data_dir).rate_areas)
 
 
-def shapes_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapes_to_geojson(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each parcel's outline as GeoJSON.
 
     One that cannot be decoded is null and is logged with its parcel; ``undecodable_outlines`` lists them.
@@ -73,7 +70,7 @@ def shapes_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.as_geojson(Datasets(spark, data_dir).shapes)
 
 
-def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_missing_columns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The roll's zoning and neighborhood, enriched from each parcel's first deed without being overwritten."""
     data = Datasets(spark, data_dir)
     roll = for_year(data.secured_roll, data.roll_year).select("row_no", "apn_normalized", "zoning", "neighborhood")
@@ -83,7 +80,7 @@ def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.add_missing_columns(roll, side, ["apn_normalized"])
 
 
-def assessment_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_base(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Placer's active real property assessments, with parcel key, town, address and lot size."""
     data = Datasets(spark, data_dir)
     columns = """row_no asmt apn apn_normalized situs_city street_num street_name situs_unit address owner_name
@@ -91,7 +88,7 @@ def assessment_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.with_address(data.placer_base, data.code_lists["community"]).select(columns.split())
 
 
-def classify_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_assessments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every Placer assessment's land use, property type, taxability and valuation approach."""
     data = Datasets(spark, data_dir)
     columns = "row_no land_use_code land_use_desc property_type taxability_status on_tax_roll valuation_approach"
@@ -99,25 +96,24 @@ def classify_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select(columns.split())
 
 
-def assessment_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Placer assessment's certified values, their total and its exemptions."""
     return Datasets(spark, data_dir).certified_values.drop("reported_net")
 
 
-def assessment_best_sale(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = deeds.DEFAULT_CUTOFF
-) -> DataFrame:
+def assessment_best_sale(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Placer assessment's one sale that counts for the roll year."""
-    return deeds.best_sales(Datasets(spark, data_dir).placer_deeds, "asmt", cutoff)
+    data = Datasets(spark, data_dir)
+    return deeds.best_sales(data.placer_deeds, "asmt", data.cutoff)
 
 
-def assessment_main_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_main_structure(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Placer assessment's largest building, with impossible values removed."""
     columns = "asmt building_row_no year_built living_area_sqft garage_sqft bedrooms bathrooms pool building_type units"
     return assembled.main_structures(Datasets(spark, data_dir).buildings).select(columns.split())
 
 
-def decode_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_amenities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every Placer building's heating, view, cooling and fireplace as labels."""
     data = Datasets(spark, data_dir)
     labelled = assembled.with_amenities(data.buildings, data.code_lists["scoped"])

@@ -1,7 +1,7 @@
 """The tables that jobs share, as lazy plans over one folder of raw tables."""
 
 import datetime
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +18,31 @@ from lotline.sources.tables import for_year, read_table, roll_years, table_path
 CURRENT_ROLL_YEAR = 2026
 
 
-@dataclass
-class Datasets:
-    """Raw tables stored as ``<data_dir>/<layout>.parquet``. Only those that a job asks for are opened."""
+@dataclass(frozen=True)
+class TableFolder:
+    """A folder of raw tables, with the roll year and the cutoff that jobs are to read it for."""
 
-    spark: SparkSession
-    data_dir: str
+    path: str
     roll_year: int = CURRENT_ROLL_YEAR
     cutoff: datetime.date = deeds.DEFAULT_CUTOFF
-    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+
+# What a job takes. A plain path stands for the current year and its cutoff.
+DataDir = str | TableFolder
+
+
+class Datasets:
+    """Raw tables stored as ``<data_dir>/<layout>.parquet``. Only those that a job asks for are opened."""
+
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        folder = data_dir if isinstance(data_dir, TableFolder) else TableFolder(data_dir)
+        self.spark, self.path, self.roll_year, self.cutoff = spark, folder.path, folder.roll_year, folder.cutoff
+        self._opened: dict[str, DataFrame] = {}
 
     def raw(self, layout: str) -> DataFrame:
         """A raw table, checked against its layout."""
         if layout not in self._opened:
-            self._opened[layout] = read_table(self.spark, table_path(self.data_dir, layout), layout)
+            self._opened[layout] = read_table(self.spark, table_path(self.path, layout), layout)
         return self._opened[layout]
 
     def current(self, layout: str) -> DataFrame:
@@ -41,7 +52,7 @@ class Datasets:
     @cached_property
     def files(self) -> DataFrame:
         """The table of delivered files."""
-        return read_file_table(self.spark, table_path(self.data_dir, "delivery_files"))
+        return read_file_table(self.spark, table_path(self.path, "delivery_files"))
 
     @cached_property
     def code_lists(self) -> dict[str, DataFrame]:

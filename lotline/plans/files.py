@@ -3,37 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.sources import deliveries
 
 
-def read_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_csv_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every value of every comma-separated file, exactly as written."""
     return deliveries.single_cells(deliveries.open_files(Datasets(spark, data_dir).files, "csv"))
 
 
-def read_workbook_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_workbook_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every value of one sheet of every workbook, as text. Unreadable workbooks are logged and passed over."""
     return deliveries.single_cells(deliveries.open_files(Datasets(spark, data_dir).files, "xlsx"))
 
 
-def read_pipe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pipe_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every value of the pipe-separated files, less the value and building files that have own readers."""
     files = Datasets(spark, data_dir).files.where(~F.col("layout").isin("certified_values", "prop_char"))
     return deliveries.single_cells(deliveries.open_files(files, "pipe"))
 
 
-def read_positional_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_positional_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The certified value files, read by column position because their header line is malformed."""
     return deliveries.as_table(deliveries.open_files(Datasets(spark, data_dir).files, "pipe"), "certified_values")
 
 
-def read_projected_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_projected_buildings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The needed columns of the wider building files, ragged lines included."""
     lines = deliveries.open_files(Datasets(spark, data_dir).files, "pipe")
     return deliveries.as_table(lines, "prop_char")
 
 
-def check_delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_delivery_headers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each file's verdict against its layout, with the columns it lacks."""
     return deliveries.judged_files(Datasets(spark, data_dir).files).select("file_path", "verdict", "absent_columns")

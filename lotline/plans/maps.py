@@ -2,53 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.analytics import boundaries, proximity, totals
-from lotline.plans.datasets import Datasets
+from lotline.analytics import boundaries, dissolve, proximity, totals
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.rolls.shapes import located_points
 
 
-def measure_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_parcels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each parcel outline's bounds and area, compared with the recorded lot size."""
     data = Datasets(spark, data_dir)
     return boundaries.against_recorded_lots(data.shapes, data.characteristics)
 
 
-def adjacent_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacent_parcels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pairs of parcels that share a boundary."""
     return boundaries.adjacent_pairs(Datasets(spark, data_dir).shapes)
 
 
-def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def locate_points(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The outlines that hold each label point, which exposes wrong coordinates."""
     return proximity.locate_points(Datasets(spark, data_dir).shapes)
 
 
-def value_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_grid(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Both counties' parcels and assessed value on map grids of three sizes."""
     data = Datasets(spark, data_dir)
     parcels = data.real_property(data.placer_valued, "total_assessed_value", "land_value")
     return totals.value_grid(parcels, located_points(data.shapes))
 
 
-def nearest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each home's three nearest recent sales within 500 metres, across neighborhood borders."""
     return proximity.nearest_sales(Datasets(spark, data_dir).homes_on_map)
 
 
-def dissolve_rate_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One map outline per county and tax rate area, merged from its parcels' outlines."""
+def dissolve_rate_areas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each tax rate area's outline, merged from its parcels', as one row for every map sheet that it touches."""
     data = Datasets(spark, data_dir)
     parcels = data.real_property(data.placer_base, "tax_rate_area")
-    return boundaries.dissolve(parcels, data.shapes, ["county", "tax_rate_area"])
+    return dissolve.dissolve(parcels, data.shapes, ["county", "tax_rate_area"])
 
 
-def land_assemblages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_assemblages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The connected stretches of land that one owner holds."""
     data = Datasets(spark, data_dir)
     return boundaries.assemblages(data.parcels, data.shapes)
 
 
-def repair_rate_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_rate_areas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A tax rate area for each parcel that finds no rate, from the nearest rated parcel along boundaries."""
     data = Datasets(spark, data_dir)
     return boundaries.propose_rate_areas(data.parcels, data.rate_areas, data.shapes)

@@ -3,46 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.analytics import names, ownership
+from lotline.analytics import agreement, names, ownership
 from lotline.functions.text import party
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.rolls.unsecured import host_parcel_key
 
 
-def top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_owners(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The hundred largest owners of real property across both counties."""
     data = Datasets(spark, data_dir)
     return ownership.top_owners(data.real_property(data.placer_valued, "owner_party", "total_assessed_value"))
 
 
-def absentee_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+def absentee_ownership(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """By neighborhood and year, how many parcels belong to owners who get their mail elsewhere."""
     return ownership.absentee_ownership(Datasets(spark, data_dir).yearly_parcels)
 
 
-def repeated_homeowner_exemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_homeowner_exemptions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For audit, the claims of owners who hold the homeowner exemption on more than one parcel."""
     return ownership.repeated_exemptions(Datasets(spark, data_dir).yearly_parcels)
 
 
-def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_owners(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The estimated number of different owners in each tax rate area, by year and overall."""
     return ownership.distinct_owners(Datasets(spark, data_dir).secured_roll)
 
 
-def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_portfolios(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Parcels grouped into portfolios through shared owner names and mailing addresses."""
     return ownership.portfolios(Datasets(spark, data_dir).parcels)
 
 
-def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_owner_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All pairs of owner names, across both counties, that are one typo apart."""
     data = Datasets(spark, data_dir)
     owners = data.secured_roll.select("owner_party").union(data.assessments.select("owner_party"))
     return names.one_edit_apart(owners.toDF("name").groupBy("name").agg(F.count("*").alias("rows")))
 
 
-def resolve_owner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_owner_identities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every owner, buyer, seller and business name in the deliveries, with the person or firm it stands for."""
     data = Datasets(spark, data_dir)
     accounts = data.unsecured_roll.withColumn("host", host_parcel_key())
@@ -53,3 +53,9 @@ def resolve_owner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         names.mentions(data.sacramento_deeds, "transfer_list", ["seller", "buyer"], ["parcel_key"]),
         names.mentions(data.placer_deeds, "transfer_history", ["seller", "buyer"], ["parcel_key"]),
     )
+
+
+def measure_identity_resolution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each pair of names that clerks have decided on, and whether ``resolve_owner_identities`` agrees with them."""
+    findings = Datasets(spark, data_dir).raw("name_reviews")
+    return agreement.identity_agreement(resolve_owner_identities(spark, data_dir), findings)

@@ -1,5 +1,6 @@
 """Jobs that store rolls and return what was stored."""
 
+import dataclasses
 import logging
 import math
 
@@ -7,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.analytics import lookups
-from lotline.operators.gates import ValidationError
 from lotline.plans.cleaning import clean_secured_roll
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.publishing import catalog, ingest, years
 from lotline.rolls import secured
 from lotline.sinks.roll_store import RollStore
@@ -22,31 +22,31 @@ logger = logging.getLogger(__name__)
 CLEANED_SOURCE = "sacramento_cleaned"
 
 
-def curate_secured_roll(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def curate_secured_roll(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Publish Sacramento's secured roll with each parcel's outline, building details, sale and tax rate."""
     return _curate(spark, data_dir, output_root, "sacramento")
 
 
-def curate_unsecured_roll(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def curate_unsecured_roll(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Publish Sacramento's roll of business property, boats and aircraft."""
     return _curate(spark, data_dir, output_root, "sacramento_2026_unsecured")
 
 
-def curate_assembled_roll(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def curate_assembled_roll(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Publish Placer's roll, assembled from its assessment, value, deed, building and code tables."""
     return _curate(spark, data_dir, output_root, "placer")
 
 
-def run_source_catalog(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def run_source_catalog(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Rehearse the catalog: rebuild all sources, then one, then ask for an unknown one.
 
     Returns, for each call and source, whether it was written and how many rows the store then held.
     """
-    store, sources = _store(spark, output_root), catalog.load_catalog()
-    observed = []
+    data, store = Datasets(spark, data_dir), _store(spark, output_root)
+    sources, observed = _catalog(data), []
     for call_no, only in enumerate((None, "sacramento_2026_unsecured", "nowhere"), start=1):
         try:
-            report = catalog.run_catalog(spark, data_dir, store.root, only, sources)
+            report = catalog.run_catalog(spark, data.path, store.root, only, sources)
             written, status_code = report.written, report.status_code
         except catalog.UnknownSourceError as refusal:
             logger.warning("refused: %s", refusal)
@@ -57,14 +57,14 @@ def run_source_catalog(spark: SparkSession, data_dir: str, output_root: str | No
     return small_table(spark, observed, schema)
 
 
-def ingest_delivered_sources(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def ingest_delivered_sources(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Take every delivered source from its files to a published roll, and report each one's fate."""
     data, store = Datasets(spark, data_dir), _store(spark, output_root)
     ingest.ingest(data.files, data.raw("code_lists"), store)
     return ingest.stored_totals(store)
 
 
-def resume_stopped_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def resume_stopped_ingest(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop the ingest after its first batch, resume it, and return the stored rows."""
     data, store = Datasets(spark, data_dir), _store(spark, output_root)
     half = max(1, math.ceil(data.files.select("source_name").distinct().count() / 2))
@@ -77,22 +77,22 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str, output_root: str |
     )
 
 
-def backfill_roll_years(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def backfill_roll_years(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Publish every delivered year of the secured roll, holding back only those that fail their gate."""
     return years.backfill(clean_secured_roll(spark, data_dir), _store(spark, output_root), CLEANED_SOURCE)
 
 
-def write_sorted_roll(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def write_sorted_roll(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Store the cleaned secured roll in key order, ungated, and return where each row ended up."""
     data, store = Datasets(spark, data_dir), _store(spark, output_root)
     roll = secured.clean(data.raw("secured_roll"), data.code_lists["use_prefix"])
     roll = roll.withColumn("source_name", F.lit(CLEANED_SOURCE))
-    store.write(roll, [(secured.COUNTY, year, CLEANED_SOURCE) for year in data.years])
+    store.write(roll)
     stored = store.read_positions(roll.schema).where(F.col("source_name") == CLEANED_SOURCE)
     return stored.select("row_no", "roll_year", "apn_normalized", "stored_position")
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Publish the sound rows of every secured year, and set the rest aside under ``_quarantine``."""
     data, store = Datasets(spark, data_dir), _store(spark, output_root)
     use_prefixes = data.code_lists["use_prefix"]
@@ -100,21 +100,21 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_root: str | N
     return years.quarantine(data.raw("secured_roll"), use_prefixes, store, CLEANED_SOURCE, quarantine_root)
 
 
-def merge_roll_years(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def merge_roll_years(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Keep one current parcel table by merging each yearly roll into it and retiring parcels that vanish."""
     data = Datasets(spark, data_dir)
     table = VersionedTable(spark, output_root or new_folder(spark, "current-parcels"))
     return years.merge_years(data.yearly_parcels, data.years, table)
 
 
-def unify_rolls(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def unify_rolls(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Store the three differently shaped rolls as one parcel table, by county and year."""
     unified, root = Datasets(spark, data_dir).unified, output_root or new_folder(spark, "unified")
     unified.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", ["county", "roll_year"])
     return spark.read.schema(unified.schema).parquet(root).select(unified.columns)
 
 
-def lookup_parcels_by_key(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def lookup_parcels_by_key(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Answer the parcel number of every deed from a stored, key-sorted copy of the roll."""
     data, store = Datasets(spark, data_dir), _store(spark, output_root)
     place = (secured.COUNTY, data.roll_year, "sacramento_lookup")
@@ -126,16 +126,16 @@ def lookup_parcels_by_key(spark: SparkSession, data_dir: str, output_root: str |
     return lookups.by_key(requests, store.read_source(place, roll.schema))
 
 
-def _curate(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> DataFrame:
-    """The roll as stored. If a gate fails, that is logged and the unpublished rows are returned."""
-    source, store = catalog.load_catalog()[name], _store(spark, output_root)
-    curation = catalog.curate(spark, source, data_dir)
-    try:
-        catalog.publish(curation, source, store)
-    except ValidationError as failure:
-        logger.error("%s: not published: %s", name, failure)
-        return curation.rows
-    return store.read_source(source.place, curation.rows.schema)
+def _curate(spark: SparkSession, data_dir: DataDir, output_root: str | None, name: str) -> DataFrame:
+    data = Datasets(spark, data_dir)
+    source = _catalog(data)[name]
+    return catalog.published_rows(catalog.curate(spark, source, data.path), source, _store(spark, output_root))
+
+
+def _catalog(data: Datasets) -> dict[str, catalog.Source]:
+    """The default catalog, for the year and cutoff that the tables are read with."""
+    sources = catalog.load_catalog().items()
+    return {name: dataclasses.replace(source, roll_year=data.roll_year, cutoff=data.cutoff) for name, source in sources}
 
 
 def _store(spark: SparkSession, output_root: str | None) -> RollStore:

@@ -5,19 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.analytics import audits
+from lotline.analytics import audits, drift
 from lotline.functions.dates import date
 from lotline.functions.keys import parcel_key, rate_area_key
 from lotline.functions.numbers import whole
 from lotline.functions.text import text
 from lotline.operators.gates import combined_report
 from lotline.operators.joins import add_missing_columns
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.rolls import assembled, deeds, rates, rules, secured, shapes
+from lotline.sources.layouts import LAYOUTS
 from lotline.sources.tables import for_year
 
 
-def check_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_rolls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per rule, the rows that would stop each secured year and the unsecured roll from being published."""
     data = Datasets(spark, data_dir)
     outcome = ["rule", "rows_checked", "violations", "passed"]
@@ -26,7 +27,7 @@ def check_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_year.drop("dataset").union(accounts.select(F.lit("unsecured"), F.lit(data.roll_year), *outcome))
 
 
-def check_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_side_tables(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The gates of characteristics, sales and rates, and for information the sale rules over all deeds."""
     data = Datasets(spark, data_dir)
     all_transfers = deeds.as_last_sale(data.sacramento_deeds, "apn_normalized")
@@ -40,7 +41,7 @@ def check_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_assembled_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_assembled_roll(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The assembled roll's gate, next to what would break if no assessment were filtered out."""
     data = Datasets(spark, data_dir)
     rows = add_missing_columns(data.assessments, deeds.best_sales(data.placer_deeds, "asmt", data.cutoff), ["asmt"])
@@ -51,17 +52,17 @@ def check_assembled_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("scope", reports)
 
 
-def reconcile_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_tax_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each area's levies add up to its published rate."""
     return rates.reconciled(Datasets(spark, data_dir).rate_areas)
 
 
-def reconcile_net_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_net_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The assessments whose reported net value does not follow from their components and exemptions."""
     return audits.net_value_mismatches(Datasets(spark, data_dir).certified_values)
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each county's roll every side table reaches, and how many side keys go unused."""
     data = Datasets(spark, data_dir)
     shared = {
@@ -84,14 +85,19 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("county", reports)
 
 
-def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def coercion_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per year and column, how many delivered amounts and dates become null when they are typed."""
     readings = {name: whole(name) for name in secured.VALUES | secured.EXEMPTIONS}
     readings |= {name: date(name) for name in secured.DATES}
     return audits.coercion_losses(Datasets(spark, data_dir).raw("secured_roll"), readings, ["roll_year"])
 
 
-def side_table_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_roll_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each raw column's content by year and its drift from the year before, which header checks cannot see."""
+    return drift.yearly_profile(Datasets(spark, data_dir).raw("secured_roll"), LAYOUTS["secured_roll"].columns)
+
+
+def side_table_key_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The side table keys whose rows repeat, disagree or belong to no parcel."""
     data = Datasets(spark, data_dir)
     sacramento = for_year(data.secured_roll, data.roll_year).select("apn_normalized")
@@ -103,12 +109,12 @@ def side_table_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("table_name", {name: audits.key_audit(data.raw(name), *how) for name, how in audited.items()})
 
 
-def undecodable_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def undecodable_outlines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every delivered outline that cannot be decoded, and whether it is the one its parcel would publish."""
     return shapes.undecodable(Datasets(spark, data_dir).raw("parcel_shapes"))
 
 
-def unposted_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def unposted_deeds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The parcels whose tax bill would go to someone other than the buyer on their latest deed."""
     data = Datasets(spark, data_dir)
     return audits.unposted_deeds(data.parcels, data.sacramento_deeds, data.cutoff)

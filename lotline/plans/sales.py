@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.analytics import market, screening
-from lotline.plans.datasets import Datasets
+from lotline.analytics import agreement, market, screening
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.rolls import assembled, deeds
 
 
-def sale_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_ledger(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every priced sale of both counties, once and in one schema."""
     return Datasets(spark, data_dir).ledger
 
 
-def allocate_group_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_group_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each multi-parcel deal's bundled price, split over its parcels by assessed value."""
     data = Datasets(spark, data_dir)
     sacramento = data.parcels.select("county", "apn_normalized", "total_assessed_value")
@@ -21,40 +21,46 @@ def allocate_group_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.allocate_group_prices(data.ledger, sacramento.union(placer).toDF("county", "parcel_key", "weight"))
 
 
-def assessed_value_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessed_value_at_sale(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Sacramento sale against the roll in force on its date, showing the reassessment it will bring."""
     data = Datasets(spark, data_dir)
     return market.against_roll_in_force(data.sacramento_ledger, data.yearly_parcels)
 
 
-def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each county's sale count and median price by month, smoothed and against the year before."""
     return market.monthly_trend(Datasets(spark, data_dir).ledger)
 
 
-def quick_resales(spark: SparkSession, data_dir: str) -> DataFrame:
+def quick_resales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The parcels that a buyer sold on within a year, with the gain."""
     return market.quick_resales(Datasets(spark, data_dir).ledger)
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A quarterly price index for each county, fitted on the parcels that sold more than once."""
     return market.repeat_sales_index(Datasets(spark, data_dir).ledger)
 
 
-def frequent_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_buyers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The parties that receive at least a thousandth of all deeds in both counties."""
     data = Datasets(spark, data_dir)
     return market.frequent_buyers(data.sacramento_deeds.select("buyer").union(data.placer_deeds.select("buyer")))
 
 
-def title_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each Sacramento deed's place in its parcel's chain of title, and where chains break."""
     return market.title_chains(Datasets(spark, data_dir).sacramento_deeds)
 
 
-def flag_nonmarket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_nonmarket_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each priced Sacramento sale, scored by how likely it is a family, distress or partial-interest deal."""
     data = Datasets(spark, data_dir)
     sales = deeds.ledger(deeds.priced_sales(data.sacramento_deeds, keep=["tax_code"]))
     return screening.nonmarket_sales(sales, data.parcels_with(data.characteristics))
+
+
+def measure_sale_screening(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The precision and recall of ``flag_nonmarket_sales`` against appraisers' findings, to choose a threshold by."""
+    findings = Datasets(spark, data_dir).raw("sale_reviews")
+    return agreement.screening_agreement(flag_nonmarket_sales(spark, data_dir), findings)

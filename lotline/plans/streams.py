@@ -3,47 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators.joins import add_missing_columns
-from lotline.plans.datasets import Datasets
+from lotline.plans.datasets import DataDir, Datasets
 from lotline.streaming import deeds
 from lotline.streaming.jobs import replay
 from lotline.streaming.landing import LandingZone
 from lotline.workspace import materialize, new_folder
 
 
-def stream_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_files(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Land each delivered file exactly once, and return the ledger of what was loaded or refused."""
-    return replay(LandingZone(spark, new_folder(spark, "landing")).job, Datasets(spark, data_dir).files)
+    root = output_root or new_folder(spark, "landing")
+    return replay(LandingZone(spark, root).job, root, Datasets(spark, data_dir).files)
 
 
-def stream_best_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_sale(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Each parcel's chosen sale, kept up to date in a stored table as deeds arrive."""
-    root = new_folder(spark, "best-sales")
-    return replay(lambda feed: deeds.best_sales(feed, root), Datasets(spark, data_dir).raw("transfer_list"))
+    data, root = Datasets(spark, data_dir), output_root or new_folder(spark, "best-sales")
+    return replay(lambda feed: deeds.best_sales(feed, root, data.cutoff), root, data.raw("transfer_list"))
 
 
-def stream_enriched_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_transfers(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Each distinct deed, passed on once with its parcel's address, value and tax rate."""
-    data, root = Datasets(spark, data_dir), new_folder(spark, "enriched-transfers")
+    data, root = Datasets(spark, data_dir), output_root or new_folder(spark, "enriched-transfers")
     rated = add_missing_columns(data.parcels, data.rate_areas, ["tax_rate_area"])
     # Every batch reads the side at rest again, so it is cleaned once beforehand.
     parcels = materialize(rated.select("apn_normalized", "address", "total_assessed_value", "total_tax_rate_pct"))
-    return replay(lambda feed: deeds.enriched_transfers(feed, parcels, root), data.raw("transfer_list"))
+    return replay(lambda feed: deeds.enriched_transfers(feed, parcels, root), root, data.raw("transfer_list"))
 
 
-def stream_neighborhood_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_neighborhood_activity(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Rolling four-week counts of deeds and sale volume for each neighborhood."""
-    root, transfers = new_folder(spark, "activity"), Datasets(spark, data_dir).raw("transfer_list")
-    return replay(lambda feed: deeds.neighborhood_activity(feed, root), transfers)
+    root, transfers = output_root or new_folder(spark, "activity"), Datasets(spark, data_dir).raw("transfer_list")
+    return replay(lambda feed: deeds.neighborhood_activity(feed, root), root, transfers)
 
 
-def stream_group_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_deals(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """Each multi-parcel deal, with whether all its parcels have come in."""
-    root = new_folder(spark, "group-deals")
-    return replay(lambda feed: deeds.group_deals(feed, root), Datasets(spark, data_dir).raw("transfer_list"))
+    root = output_root or new_folder(spark, "group-deals")
+    return replay(lambda feed: deeds.group_deals(feed, root), root, Datasets(spark, data_dir).raw("transfer_list"))
 
 
-def stream_buying_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buying_sprees(spark: SparkSession, data_dir: DataDir, output_root: str | None = None) -> DataFrame:
     """The buyers who take many parcels in quick succession, over both counties' deed feeds."""
-    data, root = Datasets(spark, data_dir), new_folder(spark, "sprees")
+    data, root = Datasets(spark, data_dir), output_root or new_folder(spark, "sprees")
     tables = data.raw("transfer_list"), data.raw("transfer_history")
-    return replay(lambda *feeds: deeds.buying_sprees(*feeds, root), *tables)
+    return replay(lambda *feeds: deeds.buying_sprees(*feeds, root), root, *tables)

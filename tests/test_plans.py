@@ -10,11 +10,13 @@ import pytest
 from lotline import cli, workspace
 from lotline.operators.joins import add_missing_columns
 from lotline.operators.ranking import first_per_key
-from lotline.plans import cleaning, files
+from lotline.plans import cleaning, files, publishing
 from lotline.plans.datasets import Datasets
 from lotline.publishing import catalog
 from lotline.session import temporarily
 from lotline.sinks.roll_store import RollStore
+from tests.executions import executions
+from tests.support import by, key, parcel, write_tables
 
 
 def plan(frame) -> str:
@@ -45,11 +47,31 @@ def test_a_hot_key_is_cut_down_before_the_shuffle(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("source", ["sacramento", "placer"])
-def test_no_broadcast_is_forced_and_outlines_are_decoded_once(spark, tiny_dir, source):
+def test_no_broadcast_is_forced(spark, tiny_dir, source):
     with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         explained = plan(catalog.curate(spark, catalog.load_catalog()[source], tiny_dir).rows)
     assert not re.search("Broadcast|Cartesian|SinglePartition", explained)
-    assert len(re.findall(r"\) ArrowEvalPython", explained)) == 1
+
+
+def test_publishing_decodes_outlines_once_and_cleans_whole_rows_once(spark, tiny_dir):
+    with executions(spark) as ran:
+        publishing.curate_secured_roll(spark, tiny_dir)
+    assert sum("EvalPython" in execution.plan for execution in ran) == 1
+    assert sum("care_of" in "".join(re.findall("ReadSchema: .*", execution.plan)) for execution in ran) == 1
+
+
+def test_parcel_keyed_sides_are_shuffled_once(spark, tiny_dir):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        explained = plan(catalog.curate(spark, catalog.load_catalog()["sacramento"], tiny_dir).rows)
+    assert len(re.findall(r"hashpartitioning\((?:_side_)?(?:apn|apn_normalized|parcel_key)#", explained)) == 4
+
+
+def test_a_job_leaves_the_caller_s_settings_as_they_were(spark, tiny_dir):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = own.conf.getAll
+    publishing.run_source_catalog(own, tiny_dir)
+    assert own.conf.getAll == before
 
 
 def test_code_lists_are_not_read_when_no_label_is_used(spark, tiny_dir):
@@ -96,3 +118,20 @@ def test_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(cli.jobs())
     assert cli.main(["run", "extract_levies", tiny_dir, "--save-to", f"{tmp_path}/levies"]) == 0
     assert spark.read.parquet(f"{tmp_path}/levies").count() == cleaning.extract_levies(spark, tiny_dir).count()
+
+
+@pytest.mark.parametrize("job", ["merge_roll_years", "predict_sale_prices", "stream_neighborhood_activity"])
+def test_a_stateful_job_can_run_twice_into_one_root(spark, tiny_dir, tmp_path, job):
+    for attempt in "ab":
+        assert cli.main(["run", job, tiny_dir, "--output-root", f"{tmp_path}/root", "--save-to", f"{tmp_path}/{attempt}"]) == 0
+    first, second = (sorted(spark.read.parquet(f"{tmp_path}/{attempt}").collect(), key=str) for attempt in "ab")
+    assert first and first == second and any((tmp_path / "root").iterdir())
+
+
+def test_the_command_line_sets_year_and_cutoff(spark, tmp_path):
+    deeds = [{"parcel_number": key(1), "event_dt": day, "stamp_conv": day, "tax_code": "FULL"} for day in ("240114", "240115")]
+    folder = write_tables(tmp_path / "in", secured_roll=[parcel(1, roll_year=2024), parcel(2)], transfer_list=deeds)
+    cli.main(["run", "curate_secured_roll", folder, "--year", "2024", "--cutoff", "2024-01-15", "--save-to", f"{tmp_path}/out"])
+    assert by(spark.read.parquet(f"{tmp_path}/out"), "apn_normalized", "last_sale_price") == {key(1): 240114}
+    with pytest.raises(SystemExit):
+        cli.main(["run", "extract_levies", folder, "--output-root", f"{tmp_path}/root"])

@@ -155,6 +155,24 @@ def test_command_line_builds_a_catalog_of_files_and_skips_the_failing_source(spa
         cli.main([*command, "--source", "nowhere"])
 
 
+def test_command_line_publishes_a_folder_with_its_own_settings(spark, tmp_path, capsys):
+    listed = {"asmtstatus": "A", "asmt": "001", "feeparcel": "001", "currentdocdate": "2011-12-30T10:00:00"}
+    records = {"asmt_master": [{**listed, "assesseename": "ANN &\nBO"}]}
+    (tmp_path / "in").mkdir()
+    for layout in KINDS["assembled"].needs:
+        (tmp_path / f"in/{layout}_1.txt").write_bytes(file_content(layout, "pipe", *records.get(layout, [])))
+    settings = ["--year", "2025", "--quoted-line-breaks", "--date-form", "yyyy-MM-dd'T'HH:mm:ss"]
+    command = ["publish", f"{tmp_path}/in", f"{tmp_path}/out", *settings]
+    assert cli.main(command) == 0
+    reply = json.loads(capsys.readouterr().out)
+    has(reply, path=f"{tmp_path}/out/county=placer/roll_year=2025/source_name=placer", rows_written=1)
+
+    (tmp_path / "in/asmt_master_2.txt").write_bytes(file_content("asmt_master", "pipe", listed))
+    assert cli.main(command) == 1 and "duplicate_apn" in capsys.readouterr().out
+    [row] = rows(spark.read.parquet(reply["path"]))
+    assert (row["owner_name"], str(row["last_ownership_transfer_date"])) == ("Ann &\nBo", "2011-12-30")
+
+
 def test_the_example_catalog_builds_from_files_what_the_default_one_builds_from_tables(spark, tiny_dir, tmp_path):
     example = catalog.load_catalog(Path(__file__).parents[1] / "examples/county_files.toml")
     for layout, given in [item for source in example.values() for item in source.inputs.items()]:
@@ -318,6 +336,12 @@ def test_each_source_has_its_own_fate(spark, tmp_path):
     assert spark.read.parquet(outcomes["split"]["path"]).first().bedrooms == 3
 
 
+def test_every_failed_source_is_logged_with_its_reason(spark, tmp_path, caplog):
+    files = raw(spark, "delivery_files", *[accounts(f"s{n}/a", "-1") for n in range(300)])
+    ingest.ingest(files, None, RollStore(spark, str(tmp_path)))
+    assert all(f"s{n}: invalid: roll.negative_boat_value" in caplog.text for n in range(300))
+
+
 def test_a_crash_before_the_ledger_hides_the_batch_and_a_restart_redoes_only_that(spark, tmp_path, monkeypatch):
     files = raw(spark, "delivery_files", *[accounts(f"s{n}/a", "1", "2") for n in range(4)])
     store = RollStore(spark, str(tmp_path))

@@ -263,6 +263,15 @@ def test_assembled_gate_refuses_a_repeated_parcel(spark, lists):
         enforce(*curation.gates.values())
 
 
+def test_assembled_gate_names_a_late_sale_and_an_orphan_group_id(spark, lists):
+    # The roll is deliberately corrupted after it was assembled.
+    roll = assemble(spark, lists, asmt_master=[assessment("001")]).rows
+    corrupted = roll.withColumns({"last_sale_date": F.lit(day("2026-01-15")), "sale_group_id": F.lit("R1")})
+    with pytest.raises(ValidationError) as failure:
+        enforce(rules.assembled_gate(corrupted))
+    assert failure.value.broken == {"roll.late_sale": 1, "roll.orphan_group_id": 1}
+
+
 def test_impossible_building_values_become_null(spark):
     table = raw(
         spark,
