@@ -6,19 +6,18 @@ which saves most of the passes. The answers never depend on how rows fall into c
 in a reliable checkpoint.
 """
 
-import heapq
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotline.operators.joins import lookup
+from lotline.parallel import shuffle_partitions
 from lotline.workspace import materialize
 
 # The most rows a task holds in memory at a time.
@@ -38,7 +37,8 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     )
     finished = []
     while True:
-        links = materialize(_per_chunk(links, ["node", "parent"], _link_to_smallest, chunk_rows))
+        # The first pass contracts the edges as they lie, before any of them is shuffled.
+        links = materialize(_per_chunk(links, ["node", "parent"] if finished else [], _link_to_smallest, chunk_rows))
         unfinished = materialize(_unfinished_parents(links))
         if unfinished.isEmpty():
             break
@@ -77,29 +77,35 @@ def nearest_sources(memberships: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Dat
     """``node, hops, source`` for every other node from which a source can be reached.
 
     ``memberships(node, link, is_source)`` puts all nodes of one link a single hop apart, so a crowded
-    link is never expanded into pairs. Of equally near sources the smallest wins. The fewer passes are
-    needed, the closer neighbors lie in node order.
-    """
-    memberships = materialize(memberships)
-    members = memberships.where("NOT is_source").select("node", "link")
-    label = F.struct("hops", "source")
-    seeds = memberships.where("is_source").select(
-        "link", F.lit(0).cast("long").alias("hops"), F.col("node").alias("source")
-    )
+    link is never expanded into pairs. Of equally near sources the smallest wins.
 
-    def offers(reached: DataFrame) -> DataFrame:
-        best = reached.groupBy("link").agg(F.min(label).alias("best"))
-        one_hop_on = best.select("link", (F.col("best.hops") + 1).alias("hops"), "best.source")
-        return materialize(lookup(members, one_hop_on, ["link"]))
-
-    offered = offers(seeds)
+    Rows are cut into chunks once, by their ``place`` if they have one and else by node. A pass takes only the
+    links whose label has just improved, and searches only the chunks that hold one of them.
+    """
+    memberships, label = materialize(memberships), F.struct("hops", "source")
+    order = ["place", "node"] if "place" in memberships.columns else ["node"]
+    ranged = _in_ranges(memberships.where("NOT is_source"), order, chunk_rows)
+    cut = materialize(ranged.selectExpr("node", "link", f"monotonically_increasing_id() DIV {chunk_rows} AS chunk"))
+    members = materialize(cut.withColumn("chunk", F.min("chunk").over(Window.partitionBy("node"))))
+    holders = members.select("link", "chunk").distinct()
+    seeds = memberships.where("is_source").groupBy("link").agg(F.min("node").alias("source"))
+    offers = lookup(holders, seeds, ["link"], "inner").selectExpr("link", "chunk", "0L AS hops", "source")
+    crossings = materialize(lookup(holders, holders.groupBy("link").count().where("count > 1"), ["link"], "left_semi"))
+
+    # A row of ``found`` labels either a node, or a link by its nearest node in that chunk.
+    schema = members.selectExpr("chunk", "node", "link", "0L AS hops", "node AS source").schema.toNullable()
+    found, sent = [], offers.select("link", label.alias("sent")).limit(0)
     while True:
-        spread = _per_chunk(offered, ["node"], _spread_within, chunk_rows, offered.drop("link").schema)
-        labels = materialize(spread.groupBy("node").agg(F.min(label).alias("best")))
-        offered = offers(seeds.unionByName(members.join(labels, "node").select("link", "best.*")))
-        better = F.col("hops").isNotNull() & F.coalesce(label < F.col("best"), F.lit(True))
-        if offered.join(labels, "node", "left").where(better).isEmpty():
-            return labels.select("node", "best.*")
+        searched = lookup(members, offers.select("chunk").distinct(), ["chunk"], "left_semi").groupBy("chunk")
+        found.append(materialize(searched.cogroup(offers.toDF(*offers.columns).groupBy("chunk")).applyInArrow(_search, schema)))
+        leaving = found[-1].join(crossings, ["link", "chunk"], "left_semi").groupBy("link").agg(F.min(label).alias("best"))
+        frontier = materialize(leaving.join(sent, "link", "left").where("sent IS NULL OR best < sent").drop("sent"))
+        if frontier.isEmpty():
+            break
+        sent = materialize(sent.union(frontier).groupBy("link").agg(F.min("sent").alias("sent")))
+        offers = lookup(crossings, frontier, ["link"], "inner").select("link", "chunk", "best.*")
+    labelled = reduce(DataFrame.union, found).where("node IS NOT NULL")
+    return labelled.groupBy("node").agg(F.min(label).alias("best")).select("node", "best.*")
 
 
 def merge_labels(smallest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -135,12 +141,15 @@ def _unfinished_parents(links: DataFrame) -> DataFrame:
     return their_links.select(F.explode(F.array("parent", "node")).alias("parent")).distinct()
 
 
+def _in_ranges(frame: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """The rows in ``order``, if any, about one chunk to a task. Emptier tasks would see fewer shortcuts."""
+    frame = materialize(frame)
+    tasks = min(max(math.ceil(frame.count() / chunk_rows), 1), shuffle_partitions(frame.sparkSession))
+    return frame.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if order else frame.coalesce(tasks)
+
+
 def _per_chunk(
-    frame: DataFrame,
-    order: Sequence[str],
-    step: Callable[[pa.Table], pa.Table],
-    chunk_rows: int,
-    schema: StructType | None = None,
+    frame: DataFrame, order: Sequence[str], step: Callable[[pa.Table], pa.Table], chunk_rows: int
 ) -> DataFrame:
     """Apply ``step`` to chunks of at most ``chunk_rows`` rows that follow each other in ``order``."""
 
@@ -155,7 +164,7 @@ def _per_chunk(
         if held is not None and held.num_rows:
             yield from step(held).to_batches()
 
-    return frame.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema or frame.schema)
+    return _in_ranges(frame, order, chunk_rows).mapInArrow(run, frame.schema)
 
 
 def _link_to_smallest(links: pa.Table) -> pa.Table:
@@ -184,20 +193,36 @@ def _jump_within(rows: pa.Table, node: str) -> pa.Table:
     return pa.table([advanced.get(name, rows[name]) for name in rows.column_names], schema=rows.schema)
 
 
-def _spread_within(offers: pa.Table) -> pa.Table:
-    """Spread the offered labels along a chunk's links, nearest and smallest source first."""
-    links_of, nodes_of, queue, labels = defaultdict(list), defaultdict(list), [], {}
-    columns = (offers[name].to_pylist() for name in ("node", "link", "hops", "source"))
-    for node, link, hops, source in zip(*columns):
-        links_of[node].append(link)
-        nodes_of[link].append(node)
-        if hops is not None:
-            heapq.heappush(queue, (hops, source, node))
-    while queue:
-        hops, source, node = heapq.heappop(queue)
-        if node not in labels:
-            labels[node] = {"node": node, "hops": hops, "source": source}
-            for link in links_of[node]:
-                for neighbor in nodes_of.pop(link, ()):
-                    heapq.heappush(queue, (hops + 1, source, neighbor))
-    return pa.Table.from_pylist(list(labels.values()), schema=offers.drop_columns("link").schema)
+def _search(members: pa.Table, offers: pa.Table) -> pa.Table:
+    """Breadth-first search of a chunk from the offered links. A label is hops and source in one number."""
+    nodes, links = (members[name].combine_chunks().dictionary_encode() for name in ("node", "link"))
+    sources, unreached = offers["source"].unique().sort(), np.iinfo(np.int64).max
+    node_labels, link_labels = (np.full(len(ends.dictionary), unreached) for ends in (nodes, links))
+    changed = pc.index_in(offers["link"], value_set=links.dictionary).to_numpy()
+    offered = pc.index_in(offers["source"], value_set=sources).to_numpy()
+    link_labels[changed] = offers["hops"].to_numpy() * len(sources) + offered
+    nodes_of, links_of = _neighbor_lists(links.indices, nodes.indices), _neighbor_lists(nodes.indices, links.indices)
+    while len(changed):
+        changed = _lower(node_labels, nodes_of.take(changed), link_labels[changed] + len(sources))
+        changed = _lower(link_labels, links_of.take(changed), node_labels[changed])
+
+    def labelled(name: str, ends: pa.DictionaryArray, labels: np.ndarray) -> pa.Table:
+        hops, source = np.divmod(labels, len(sources))
+        columns = {"chunk": pa.repeat(members["chunk"][0], len(labels)), name: ends.dictionary, "hops": hops}
+        return pa.table({**columns, "source": sources.take(source)}).filter(labels < unreached)
+
+    both = [labelled("node", nodes, node_labels), labelled("link", links, link_labels)]
+    return pa.concat_tables(both, promote_options="default")
+
+
+def _neighbor_lists(owners: pa.Array, neighbors: pa.Array) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(owners))))
+    return pa.ListArray.from_arrays(offsets, neighbors.take(pc.sort_indices(owners)))
+
+
+def _lower(labels: np.ndarray, neighbors: pa.ListArray, offered: np.ndarray) -> np.ndarray:
+    """Offer each list of neighbors one label, and return those who took it."""
+    targets, offered = neighbors.flatten().to_numpy(), offered[neighbors.value_parent_indices()]
+    better = offered < labels[targets]
+    np.minimum.at(labels, targets[better], offered[better])
+    return np.unique(targets[better])
