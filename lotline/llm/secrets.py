@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import bounded_sample, id_and_text, text_or_empty
+from lotline.workspace import stored
 
 # Each kind's pattern, whose last group is the secret itself, and the fewest characters that group may have.
 PATTERNS = {
@@ -140,7 +141,8 @@ def labelled_samples(
     phrases = prose.union(code).toDF("words").distinct()
     names = phrases.select(_identifier(F.col("words")).alias("name"))
     identifiers = names.selectExpr("if(pmod(hash(name), 4) = 0, upper(name), name)", "false")
-    return identifiers.union(_random_keys(spark, keys).select("key", F.lit(True))).toDF("value", "is_secret")
+    both = identifiers.union(_random_keys(spark, keys).select("key", F.lit(True)))
+    return stored(both.toDF("value", "is_secret"), "samples")
 
 
 def scan(docs: DataFrame, detector: Detector, *, text_column: str = "text") -> DataFrame:
