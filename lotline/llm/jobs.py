@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import decode
 from lotline.llm import embeddings, language, minhash, mixing, pieces, quality, repeats, secrets
+from lotline.operators.joins import broadcast_if_small
 from lotline.sources.tables import table_path
 
 # The training mixture. A source that is not listed counts as web text.
@@ -86,8 +87,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from two thirds of the labels."""
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _fold(3) == 1
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
-    classifier = quality.train(docs.join(labels, "doc_id").where(~held_out))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality").where(~held_out)
+    classifier = quality.train(docs.where(~held_out).join(broadcast_if_small(labels), "doc_id"))
     return quality.score(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

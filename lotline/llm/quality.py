@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import bounded_sample, text_or_empty
+from lotline.workspace import stored
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -105,7 +106,7 @@ def train(
         text_or_empty(text_column).alias("text"),
         F.col(label_column).cast("int").alias("label"),
     )
-    schema = "label int, features binary"
+    rows, schema = stored(rows, "labelled"), "label int, features binary"
     ratios = log_count_ratios(_class_counts(rows.drop("doc_id").mapInArrow(featurize, schema)))
     sample = bounded_sample(rows, max_fit_rows, max_fit_bytes, seed).mapInArrow(featurize, schema)
     fitted = sorted((bytes(row.features), row.label) for row in sample.take(max_fit_rows))
