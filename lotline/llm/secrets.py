@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import bounded_sample, id_and_text, text_or_empty
-from lotline.workspace import stored
+from lotline.workspace import small_table, stored
 
 # Each kind's pattern, whose last group is the secret itself, and the fewest characters that group may have.
 PATTERNS = {
@@ -128,7 +128,8 @@ def labelled_samples(
     """``value, is_secret`` to train on where no strings have been labelled by hand.
 
     The secrets are ``keys`` seeded random strings in the usual alphabets. The ordinary strings are identifiers,
-    built in the usual styles from ``CODE_WORDS`` and from the words and numbers of a bounded sample of ``docs``.
+    built in the usual styles from ``CODE_WORDS`` and from the words and numbers of a bounded sample of ``docs``,
+    and runs of one character, as in rules and placeholders.
     """
     spark = docs.sparkSession
     sample = bounded_sample(id_and_text(docs, id_column, text_column), max_docs, max_bytes)
@@ -141,7 +142,8 @@ def labelled_samples(
     phrases = prose.union(code).toDF("words").distinct()
     names = phrases.select(_identifier(F.col("words")).alias("name"))
     identifiers = names.selectExpr("if(pmod(hash(name), 4) = 0, upper(name), name)", "false")
-    both = identifiers.union(_random_keys(spark, keys).select("key", F.lit(True)))
+    fillers = small_table(spark, [(symbol * 40, False) for symbol in ALPHABET * 10], "value string, is_secret boolean")
+    both = identifiers.union(fillers).union(_random_keys(spark, keys).select("key", F.lit(True)))
     return stored(both.toDF("value", "is_secret"), "samples")
 
 

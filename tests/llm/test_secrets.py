@@ -79,9 +79,9 @@ def test_redaction_masks_values_and_keeps_everything_else(spark, detector):
     assert secrets.scan(documents(spark, []), detector).count() == 0
 
 
-def test_job_reports_every_document(spark, tiny_dir):
-    found = by(jobs.scan_secrets(spark, tiny_dir), "doc_id")
-    docs = stored(tiny_dir, "documents")
+def test_job_reports_every_document(spark, data_root):
+    found = by(jobs.scan_secrets(spark, str(data_root / "sf0.01")), "doc_id")
+    docs = stored(data_root / "sf0.01", "documents")
     assert len(found) == len(docs) and any(row["n_assign"] for row in found.values())
     for doc in docs:
         spans = ",".join(":".join(map(str, span)) for span in pattern_spans(doc["text"]))
