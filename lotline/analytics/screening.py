@@ -18,6 +18,7 @@ _LENDING = "BANK|MORTGAGE|LOANS?|SAVINGS|LENDING"
 _INSTITUTION = "|".join((*LEGAL_FORMS, "NA|FSB|ASSN|ASSOCIATION|NATIONAL|FEDERAL|SERVICING"))
 DISTRESSED_NAME = (
     rf"(?U)\A(?=.*\b(?:{_LENDING})\b).*\b(?:{_INSTITUTION})\b"
+    r"|\A(?:[^ &]+ ){2,}(?:BANK|MORTGAGE|SAVINGS|LENDING)\z"
     r"|\b(?:(?:BANK|ESTATE|SHERIFF) OF|SAVINGS (?:BANK|(?:&|AND) LOAN)|CREDIT UNION|COUNTY SHERIFF|RECEIVER|BANKRUPTCY)\b"
 )
 
@@ -37,8 +38,10 @@ WEIGHTS = {
     "nominal_price": 6.0,
 }
 
-# Prices within these factors of the expected one are unremarkable; the log-odds rise steeply beyond.
+# Prices within these factors of the expected one are unremarkable, and so are those within so many median
+# deviations for their kind of property. The log-odds rise steeply beyond.
 USUAL_PRICE_RANGE = (0.8, 2.0)
+USUAL_DEVIATIONS = 3
 LOW_PRICE_SLOPE, HIGH_PRICE_SLOPE = 10.0, 5.0
 
 NOMINAL_PRICE = 2_000
@@ -55,7 +58,8 @@ def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
     """
     ledger = materialize(ledger.withColumn("year", F.year("sale_date")))
     ratio = F.when(~F.col("is_group_sale"), F.col("price") / F.col("expected_price"))
-    low, high = USUAL_PRICE_RANGE
+    reach = F.exp(USUAL_DEVIATIONS * F.col("scatter"))
+    low, high = F.least(F.lit(USUAL_PRICE_RANGE[0]), 1 / reach), F.greatest(F.lit(USUAL_PRICE_RANGE[1]), reach)
     seller, buyer = F.col("seller"), F.col("buyer")
     signs = {
         "same_party": seller == buyer,
@@ -63,7 +67,7 @@ def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
         "distressed_party": seller.rlike(DISTRESSED_NAME) | buyer.rlike(DISTRESSED_NAME),
         "sold_in_shares": F.col("n_sales") > MOST_WHOLE_SALES_A_YEAR,
         "partial_transfer_tax": F.col("tax_code") == "PART",
-        "nominal_price": F.col("price") < NOMINAL_PRICE,
+        "nominal_price": (F.col("price") < NOMINAL_PRICE) & F.coalesce(ratio < low, F.lit(True)),
     }
     evidence = [F.when(present, WEIGHTS[name]).otherwise(0.0) for name, present in signs.items()]
     evidence.append(LOW_PRICE_SLOPE * F.greatest(F.log(low / ratio), F.lit(0.0)))
@@ -100,9 +104,9 @@ def _is_person(name: Column) -> Column:
 
 
 def _expectations(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Per parcel and year of sale, ``n_sales`` and ``expected_price``.
+    """Per parcel and year of sale, ``n_sales``, ``expected_price`` and the ``scatter`` of log prices around that.
 
-    That is the parcel's size, or failing one its assessed value, times the year's median unit price for its kind
+    The price is the parcel's size, or failing one its assessed value, times the year's median unit price for its kind
     and its neighborhood's premium over those medians. A parcel is one peer a year, however often it sold.
     """
     sold = ledger.groupBy("parcel_key", "year").agg(
@@ -123,6 +127,8 @@ def _expectations(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
 
     levelled = with_median(sold, ["kind", "year"], "unit_price", "level")
     relative = materialize(levelled.withColumn("relative", F.expr("unit_price / level")))
-    return with_median(relative, ["kind", "neighborhood"], "relative", "premium").selectExpr(
-        "parcel_key", "year", "n_sales", "size * level * coalesce(premium, 1) AS expected_price"
+    placed = with_median(relative, ["kind", "neighborhood"], "relative", "premium").fillna({"premium": 1.0})
+    missed = materialize(placed.withColumn("miss", F.expr("abs(ln(relative / premium))")))
+    return with_median(missed, ["kind"], "miss", "scatter").selectExpr(
+        "parcel_key", "year", "n_sales", "size * level * premium AS expected_price", "scatter"
     )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from lotline.analytics.names import one_edit_apart
 from lotline.plans import cleaning_sql, owners
-from tests.support import by, frame, groups, key, parcel, write_tables
+from tests.support import by, frame, groups, key, parcel, rows, write_tables
 
 
 def test_portfolios(spark, rough_dir, rough_sql):
@@ -96,3 +96,9 @@ def test_distinct_owner_estimates_are_close(spark, rough_dir, rough_sql):
     assert len(estimates) == len(exact)
     for row in exact:
         assert abs(estimates[row["tax_rate_area"], row["roll_year"]] - row["n"]) <= 0.03 * row["n"]
+
+
+def test_identities_agree_with_the_clerks(spark, large_dir):
+    outcomes = Counter((row["finding"], row["outcome"]) for row in rows(owners.measure_identity_resolution(spark, large_dir)))
+    found = outcomes["SAME", "agreed"]
+    assert found >= 0.98 * (found + outcomes["DIFFERENT", "merged"]) and found >= 0.9 * (found + outcomes["SAME", "missed"])
