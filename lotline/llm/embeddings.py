@@ -179,10 +179,9 @@ def _tiles(points: DataFrame, join: Join) -> DataFrame:
     )
     placed = lookup(routed(points), stored(sizes, "cells"), cell, "inner").where("home_parts > 0")
     dealt = placed.selectExpr("*", "pmod(xxhash64(node), home_parts) AS home", "pmod(hash(node), probe_parts) AS probe")
-    tiles = """inline(array_union(
-        transform(sequence(0, home_parts - 1), part -> struct(part AS home_part, probe AS probe_part)),
-        if(at_home, transform(sequence(0, probe_parts - 1), part -> struct(home AS home_part, part AS probe_part)), array())
-    ))"""
+    probed_in = "transform(sequence(0, home_parts - 1), part -> struct(part AS home_part, probe AS probe_part))"
+    lived_in = "transform(sequence(0, probe_parts - 1), part -> struct(home AS home_part, part AS probe_part))"
+    tiles = f"inline(array_union({probed_in}, if(at_home, {lived_in}, array())))"
     roles = {"at_home": F.expr("at_home AND home = home_part"), "probes": F.expr("probe = probe_part")}
     spread = dealt.selectExpr("*", "NOT at_home AS visits", tiles).withColumns(roles)
     return spread.drop("home", "probe", "home_parts", "probe_parts")

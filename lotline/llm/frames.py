@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.fields import computed_once
 from lotline.operators.joins import lookup
 
 
@@ -44,6 +45,12 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def with_results(frame: DataFrame, results: Column, *names: str) -> DataFrame:
+    """Add or replace the named fields of a costly struct, which is computed once even if they are filtered on."""
+    found = free_name(frame, "found")
+    return computed_once(frame, found, results).withColumns({name: F.col(found)[name] for name in names}).drop(found)
+
+
 def bounded_sample(texts: DataFrame, max_rows: int, max_bytes: int, seed: int = 0) -> DataFrame:
     """The first rows of ``texts(doc_id, text)`` in a seeded order of ids, up to both bounds.
 

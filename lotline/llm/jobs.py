@@ -64,7 +64,8 @@ def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the training mixture: each chosen document, once for every epoch in which it is read."""
-    return training_mixture(read_documents(spark, data_dir)).select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+    chosen = training_mixture(read_documents(spark, data_dir))
+    return chosen.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

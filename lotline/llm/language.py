@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm import arrays
-from lotline.llm.frames import free_name, text_or_empty
+from lotline.llm.frames import text_or_empty, with_results
 
 UNDETERMINED = "und"
 
@@ -105,8 +105,9 @@ def learn_prototypes(
             sums = space.bundle(len(names), trigrams, np.arange(len(trigrams)), owners, counts)
             yield pa.record_batch({"lang": names, "part": list(sums.astype(np.int64))})
 
-    labelled = docs.select(F.col(language_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text"))
-    partial_counts = labelled.where(F.col("lang") != UNDETERMINED).mapInArrow(count, "lang string, trigram long, n long")
+    lang = F.col(language_column).cast("string")
+    labelled = docs.where(lang != UNDETERMINED).select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
+    partial_counts = labelled.mapInArrow(count, "lang string, trigram long, n long")
     frequencies = partial_counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
     parts = frequencies.mapInArrow(bundle, "lang string, part array<long>").select("lang", F.posexplode("part"))
     sums = parts.groupBy("lang", "pos").agg(F.sum("col").alias("total"))
@@ -139,9 +140,7 @@ def identify(docs: DataFrame, prototypes: Prototypes, *, text_column: str = "tex
             scores = cosines[:, :-1].max(axis=1, initial=0).clip(0, 1)
             yield pa.StructArray.from_arrays([names.take(cosines.argmax(axis=1)), scores], ["lang_pred", "score"])
 
-    found = free_name(docs, "found")
-    judged = docs.withColumn(found, nearest(text_or_empty(text_column)))
-    return judged.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
+    return with_results(docs, nearest(text_or_empty(text_column)), "lang_pred", "score")
 
 
 def _letter_table() -> np.ndarray:

@@ -74,7 +74,7 @@ class Settings:
 def duplicate_classes(
     docs: DataFrame, settings: Settings = Settings(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``doc_id, class_id, kept`` for every row. A class is all that links connect; its smallest id names it and is kept.
+    """``doc_id, class_id, kept`` for every row. A class is all that links connect, and its smallest id is kept.
 
     Words are lower-cased runs of letters and digits, and a text with fewer than a shingle's words is one shingle.
     A null text is the empty text; a text without words matches only its exact copies. Repeated rows each get their
@@ -131,8 +131,8 @@ def _uniforms(bits: np.ndarray, count: int) -> list[np.ndarray]:
 
 def _classify(texts: DataFrame, settings: Settings) -> DataFrame:
     """``key, id, component, class_id`` for every row."""
-    keyed = texts.select(document_key().alias("key"), digest("text").alias("node"), F.octet_length("text").alias("size"))
-    members = stored(keyed, "members")
+    size = F.octet_length("text").alias("size")
+    members = stored(texts.select(document_key().alias("key"), digest("text").alias("node"), size), "members")
     n_texts, n_bytes = members.select("node", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     vectors = stored(_sampled_vectors(texts, n_texts, n_bytes or 0, settings), "vectors")
     return with_class_ids(members.select("key", "key.id", "node"), link_buckets(vectors, settings.threshold - SLACK))
@@ -216,7 +216,8 @@ def _term_frequencies(words: pa.ChunkedArray, width: int) -> tuple[np.ndarray, n
 
 def _document_frequencies(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
     """In how many distinct texts each shingle occurs. One that no answer names occurs in just its own."""
-    repeated, totals = arrays.unpacked(answers["shingles"], np.uint64)[1], arrays.unpacked(answers["counts"], np.int64)[1]
+    _, repeated = arrays.unpacked(answers["shingles"], np.uint64)
+    _, totals = arrays.unpacked(answers["counts"], np.int64)
     return pa.array(totals).take(pc.index_in(shingles, value_set=pa.array(repeated))).fill_null(1).to_numpy()
 
 
@@ -249,14 +250,14 @@ def link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
     placed = lookup(followers, to_leaders.toDF("node", "leader", "to_leader"), ["node", "leader"], "inner")
     placed = lookup(placed, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     undecided = _undecided_pairs(stored(placed.drop("leader"), "placed"), threshold)
-    more = _similarities(undecided, vectors).where(F.col("similarity") >= threshold)
-    return components if more.isEmpty() else connected_components(components.toDF("a", "b").union(more.select("a", "b")))
+    more = _similarities(undecided, vectors).where(F.col("similarity") >= threshold).select("a", "b")
+    return components if more.isEmpty() else connected_components(more.union(components))
 
 
 def _undecided_pairs(placed: DataFrame, threshold: float) -> DataFrame:
     """Pairs of one bucket and two components that neither their weights nor the triangle inequality rule out."""
     sizes = placed.groupBy("bucket", "component").count()
-    mains = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"), F.expr("count(*) AS n"))
+    mains = sizes.groupBy("bucket").agg(F.expr("max((count, component)).component AS main"), F.expr("count(*) AS n"))
     mixed = lookup(placed, mains.where("n > 1"), ["bucket"], "inner").select("bucket", F.struct("*").alias("x"))
     outsiders = mixed.where("x.component != x.main").toDF("bucket", "y")
     return (
@@ -286,4 +287,5 @@ def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         side = vectors.selectExpr(f"node AS {end}", f"struct(shingles, weights) AS of_{end}", f"total AS total_{end}")
         joined = lookup(joined, side, [end], "inner")
     measured = joined.withColumn("overlap", overlap("of_a", "of_b"))
-    return stored(measured.selectExpr("a", "b", "overlap / (total_a + total_b - overlap) AS similarity"), "similarities")
+    similarity = "overlap / (total_a + total_b - overlap) AS similarity"
+    return stored(measured.selectExpr("a", "b", similarity), "similarities")

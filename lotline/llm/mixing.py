@@ -139,8 +139,9 @@ def _last_draws(sizes: DataFrame, epochs: DataFrame) -> DataFrame:
     def before(order: str) -> Column:
         return F.sum("n_tokens").over(Window.partitionBy("path").orderBy(order)) - F.col("n_tokens")
 
-    drawn = lookup(sizes, epochs.where("rest > 0"), ["path"], "inner").withColumn("draw", F.xxhash64("identity", "whole"))
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - RANGE_BITS))
+    draw = F.xxhash64("identity", "whole")
+    drawn = lookup(sizes, epochs.where("rest > 0"), ["path"], "inner")
+    drawn = drawn.withColumns({"draw": draw, "range": F.shiftright(draw, 64 - RANGE_BITS)})
     ranges = drawn.groupBy("path", "rest", "range").agg(F.sum("n_tokens").alias("n_tokens"))
     ending = ranges.withColumn("missing", F.col("rest") - before("range")).where("missing BETWEEN 1 AND n_tokens")
     inside = lookup(drawn, ending.select("path", "range", "missing"), ["path", "range"], "inner")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm import arrays
-from lotline.llm.frames import free_name, text_or_empty
+from lotline.llm.frames import text_or_empty, with_results
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -153,9 +153,7 @@ def encode(
             ids = codec.encode(texts, add_bos, add_eos)
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)] if round_trip else [ids], list(fields))
 
-    found = free_name(docs, "found")
-    encoded = docs.withColumn(found, tokenize(text_or_empty(text_column)))
-    return encoded.withColumns({name: F.col(found)[name] for name in fields}).drop(found)
+    return with_results(docs, tokenize(text_or_empty(text_column)), *fields)
 
 
 def decode(rows: DataFrame, model: bytes, *, ids_column: str = "ids") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import bounded_sample, text_or_empty
+from lotline.operators.fields import computed_once
 from lotline.workspace import stored
 
 FEATURE_BITS = 20
@@ -134,7 +135,7 @@ def score(docs: DataFrame, classifier: Classifier, *, text_column: str = "text")
             products = np.add.reduceat(scaled * weights[features], offsets[:-1])
             yield pa.array(products / np.where(lengths > 0, lengths, 1) + bias)
 
-    scored = docs.withColumn("score", 1 / (1 + F.exp(-SCORE_SLOPE * margin(text_or_empty(text_column)))))
+    scored = computed_once(docs, "score", 1 / (1 + F.exp(-SCORE_SLOPE * margin(text_or_empty(text_column)))))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

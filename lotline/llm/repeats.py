@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import let
@@ -75,7 +75,7 @@ def remove_repeats(
     @F.arrow_udf(f"removed {SPANS}, kept binary")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        results = [_cut_out(text.as_py(), found.as_py()) if found.is_valid else None for text, found in zip(texts, spans)]
+        results = [found and _cut_out(text.as_py(), found) for text, found in zip(texts, spans.to_pylist())]
         return pa.array(results, pa.struct({"removed": pa.list_(span), "kept": pa.binary()}))
 
     texts = id_and_text(docs, id_column, text_column).select(document_key().alias("doc"), F.col("text").cast("binary"))
@@ -104,16 +104,16 @@ def _pieces(texts: DataFrame, search: Search) -> DataFrame:
             owners, anchors = _anchors(batch["text"].to_pylist(), search, hasher)
             yield pa.record_batch({"doc": batch["doc"].take(owners), **anchors})
 
+    def cut(text: Column) -> Column:
+        return F.transform("places", lambda at: at.withField("content", F.substring(text, at.start + 1, at.size)))
+
     doc_type = texts.schema["doc"].dataType.simpleString()
     schema = f"doc {doc_type}, anchor long, start int, size int, lead int, stretch int"
     anchors = stored(texts.mapInArrow(locate, schema), "anchors")
     repeated = anchors.groupBy("anchor").agg(F.expr("count(*) > 1 OR max(stretch) > 0 AS again")).where("again")
     wanted = lookup(anchors, repeated, ["anchor"], "left_semi")
     places = wanted.groupBy("doc").agg(F.collect_set(F.struct("start", "size", "lead", "stretch")).alias("places"))
-    contents = let(
-        F.col("text"),
-        lambda text: F.transform("places", lambda at: at.withField("content", F.substring(text, at.start + 1, at.size))),
-    )
+    contents = let(F.col("text"), cut)
     return texts.join(stored(places, "places"), "doc").select("doc", F.inline(contents)).drop("size")
 
 
@@ -138,7 +138,8 @@ def _anchors(texts: list[bytes], search: Search, hasher: arrays.RangeHasher) ->
         "lead": leads[first],
         "stretch": starts[last] - starts[first],
     }
-    return owners[first], {"anchor": hashes[first], **{name: values.astype(np.int32) for name, values in columns.items()}}
+    narrowed = {name: values.astype(np.int32) for name, values in columns.items()}
+    return owners[first], {"anchor": hashes[first], **narrowed}
 
 
 def _winnow(data: np.ndarray, search: Search, hasher: arrays.RangeHasher) -> np.ndarray:
@@ -219,7 +220,8 @@ def _repeated_windows(
         same_after = np.cumsum(after_common < min_bytes - offset)
         same_before = np.cumsum(before_common < offset)[rank_before]
         tied = np.flatnonzero(np.bincount(same_after)[same_after] > 1)
-        _, window, counts = np.unique(same_after[tied] << 32 | same_before[tied], return_inverse=True, return_counts=True)
+        classes = same_after[tied] << 32 | same_before[tied]
+        _, window, counts = np.unique(classes, return_inverse=True, return_counts=True)
         repeated = after[tied[counts[window] > 1]]
         first[repeated] = np.minimum(first[repeated], leads[repeated] - offset)
         last[repeated] = np.maximum(last[repeated], leads[repeated] - offset)

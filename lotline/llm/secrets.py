@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import bounded_sample, id_and_text, text_or_empty
+from lotline.operators.fields import computed_once
 from lotline.workspace import small_table, stored
 
 # Each kind's pattern, whose last group is the secret itself, and the fewest characters that group may have.
@@ -162,7 +163,7 @@ def scan(docs: DataFrame, detector: Detector, *, text_column: str = "text") -> D
         for texts in arrays.text_slices(columns):
             yield pa.array(_find_spans(texts, detector), pa.list_(span))
 
-    return docs.withColumn("spans", find(text_or_empty(text_column)))
+    return computed_once(docs, "spans", find(text_or_empty(text_column)))
 
 
 def redact(docs: DataFrame, detector: Detector, *, text_column: str = "text", mask: str = "<SECRET>") -> DataFrame:

@@ -36,9 +36,12 @@ def fingerprints(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     without terms, has fingerprint 0. Repeated rows give one result row; ids may be null, shared, or a struct of
     several columns. An empty table gives an empty result, and other columns are ignored.
     """
+
+    def saturated(ordered: Column) -> Column:
+        return F.filter(ordered, lambda word, index: ~word.eqNullSafe(F.get(ordered, index - MAX_FREQUENCY)))
+
     text = text_or_empty(text_column)
-    words = F.sort_array(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    voters = let(words, lambda ordered: F.filter(ordered, lambda w, i: ~w.eqNullSafe(F.get(ordered, i - MAX_FREQUENCY))))
+    voters = let(F.sort_array(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), saturated)
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), voters.alias("terms"))
     terms = keyed.select("doc_id", "text_hash", F.explode_outer("terms").alias("term"))
     votes = terms.withColumns({"hash": F.xxhash64("term"), "weight": F.least(F.length("term"), F.lit(MAX_LENGTH))})
@@ -82,7 +85,9 @@ def with_neighbors(prints: DataFrame, radius: int = 3, blocks: int = 6, page_row
     known = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     distinct = stored(known.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "fingerprints")
     others = _search(distinct, radius, blocks, page_rows).selectExpr(
-        "fingerprint", "aggregate(near.copies, 0L, (sum, n) -> sum + n) AS copies", "array_min(near.first_id) AS first_id"
+        "fingerprint",
+        "aggregate(near.copies, 0L, (sum, n) -> sum + n) AS copies",
+        "array_min(near.first_id) AS first_id",
     )
     around = distinct.unionByName(others).groupBy("fingerprint")
     totals = around.agg((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))

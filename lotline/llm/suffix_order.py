@@ -54,8 +54,10 @@ def _blind_trie_order(suffixes: Sequence[bytes], group: list[int]) -> list[int]:
         while isinstance(node := children.get(symbol), tuple) and node[0] <= fork:
             depth, children = node
             symbol = suffix[depth : depth + 1]
-        leaf = [number]
-        children[symbol] = leaf if node is None else (fork, {nearest[fork : fork + 1]: node, suffix[fork : fork + 1]: leaf})
+        if node is None:
+            children[symbol] = [number]
+        else:
+            children[symbol] = fork, {nearest[fork : fork + 1]: node, suffix[fork : fork + 1]: [number]}
     order, pending = [], [top[b""]]
     while pending:
         if isinstance(node := pending.pop(), tuple):

@@ -63,7 +63,8 @@ def test_random_logs_equal_a_plain_replay(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     controls = [TEMPLATE.start, TEMPLATE.end, *TEMPLATE.reserved]
-    parts, chance = [*controls, "&", "#60;", "&#38;", "&#10;", "\n", "<", "[", "|im_end|>", "$1\\", "😀"], random.Random(2)
+    parts = [*controls, "&", "#60;", "&#38;", "&#10;", "\n", "<", "[", "|im_end|>", "$1\\", "😀"]
+    chance = random.Random(2)
     texts = ["".join(chance.choices(parts, k=6)) for _ in range(300)]
     turns = [(chance.choice(["assistant", other]), text) for text, other in zip(texts, reversed(texts))]
     [found] = read_back(spark, [(1, n, n, n, "message", *turn) for n, turn in enumerate(turns)]).values()

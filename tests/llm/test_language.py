@@ -68,7 +68,8 @@ def test_ties_no_training_and_too_many_languages(spark):
 
 def test_job_is_accurate_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
-    truth, found = by(stored(folder, "documents"), "doc_id", "lang"), by(jobs.identify_languages(spark, folder), "doc_id")
+    truth = by(stored(folder, "documents"), "doc_id", "lang")
+    found = by(jobs.identify_languages(spark, folder), "doc_id")
     held_out = [doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 5 == 0]
     assert {doc_id for doc_id, row in found.items() if row["held_out"]} == set(held_out)
     assert np.mean([found[doc_id]["lang_pred"] == truth[doc_id] for doc_id in held_out]) >= 0.98

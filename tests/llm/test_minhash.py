@@ -78,7 +78,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     features = chance.integers(0, 1 << 63, 700).astype(np.uint64)
     left, right = chance.uniform(0.1, 9, (2, 700))
     similarity = np.minimum(left, right)[:600].sum() / (np.maximum(left, right)[:600].sum() + left[600:].sum())
-    samples = minhash.consistent_samples(features, left, 4000), minhash.consistent_samples(features[:600], right[:600], 4000)
+    samples = [minhash.consistent_samples(*side, 4000) for side in ((features, left), (features[:600], right[:600]))]
     assert np.equal(*samples).mean() == pytest.approx(similarity, abs=0.03)
     assert np.array_equal(minhash.consistent_samples(features[::-1], left[::-1], 4000), samples[0])
 

@@ -13,7 +13,8 @@ LEVELS = (Level("domain", {"web": 3, "junk": 0}), Level("lang", {"en": 2, ("book
 
 
 def quotas(spark, available: dict, budget: int, max_epochs: float = 1) -> dict:
-    leaves = small_table(spark, [(key.split(), n) for key, n in available.items()], "path array<string>, available long")
+    records = [(key.split(), n) for key, n in available.items()]
+    leaves = small_table(spark, records, "path array<string>, available long")
     return {" ".join(row["path"]): row["quota"] for row in rows(mixing.allocate(leaves, LEVELS, budget, max_epochs))}
 
 

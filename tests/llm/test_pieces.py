@@ -67,4 +67,5 @@ def test_job_equals_the_library(spark, tiny_dir, library):
         ids = library.encode(doc["text"], add_eos=True)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids))]
         expected[doc["doc_id"]] = (len(ids), *digests)
-    assert by(jobs.tokenize_documents(spark, tiny_dir), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    found = jobs.tokenize_documents(spark, tiny_dir)
+    assert by(found, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -64,7 +64,8 @@ def test_dense_random_repeats_also_when_anchors_are_crowded(spark, size, pieces_
 
 def test_repeated_rows_shared_ids_and_empty_tables(spark):
     texts = [(1, "abcdefgh"), (1, "abcdefgh"), (1, "ijklmnop"), (None, "qrstuvwx"), (None, "..ijklm")]
-    found = Counter((row["doc_id"], row["kept"]) for row in rows(repeats.remove_repeats(documents(spark, texts), repeats.Search(5))))
+    cleaned = repeats.remove_repeats(documents(spark, texts), repeats.Search(5))
+    found = Counter((row["doc_id"], row["kept"]) for row in rows(cleaned))
     assert found == Counter([(1, b""), (1, b""), (1, b"nop"), (None, b"qrstuvwx"), (None, b"..")])
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 

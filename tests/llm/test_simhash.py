@@ -62,7 +62,8 @@ def test_the_search_finds_exactly_what_lies_within_the_radius(spark, radius, blo
     values = [signed(chance.choice([centers[0], chance.choice(centers)]) ^ flip) for flip in flips]
     prints = small_table(spark, [*enumerate(values), (999, None)], SCHEMA).withColumn("table", F.lit("mine"))
     near = [[n for n, other in enumerate(values) if distance(value, other) <= radius] for value in values]
-    found = by(simhash.with_neighbors(prints, radius, blocks, page_rows=16), "doc_id", "n_near", "first_near_id", "table")
+    searched = simhash.with_neighbors(prints, radius, blocks, page_rows=16)
+    found = by(searched, "doc_id", "n_near", "first_near_id", "table")
     assert found == {n: (len(ids) - 1, ids[0], "mine") for n, ids in enumerate(near)} | {999: (0, 999, "mine")}
     pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2) if distance(a, b) <= radius]
     assert sorted(map(tuple, simhash.near_pairs(prints, radius, blocks).collect())) == pairs
