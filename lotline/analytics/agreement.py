@@ -18,7 +18,7 @@ THRESHOLDS = tuple(tenths / 10 for tenths in range(1, 10))
 
 
 def screening_agreement(scored: DataFrame, findings: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """For each threshold of ``nonmarket_score``, how well the sales from there up match those found not to be market sales.
+    """For each threshold of ``nonmarket_score``, how well the sales it flags match those found to be non-market.
 
     Findings are a sample that favors low prices, so precision over all sales will differ.
     """
@@ -39,11 +39,13 @@ def screening_agreement(scored: DataFrame, findings: DataFrame, thresholds: Sequ
 
 
 def identity_agreement(identities: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each decided pair of known names with both identities, and whether they are ``agreed``, ``missed`` or ``merged``."""
+    """Each decided pair of known names with both identities, as ``agreed``, wrongly ``missed`` or ``merged``."""
     names = party("name_a"), party("name_b")
-    pairs = _decided(findings.where(names[0] != names[1]), {"name_a": F.least(*names), "name_b": F.greatest(*names)}, NAME_FINDINGS)
+    pair = {"name_a": F.least(*names), "name_b": F.greatest(*names)}
+    pairs = _decided(findings.where(names[0] != names[1]), pair, NAME_FINDINGS)
     for end in "ab":
-        pairs = lookup(pairs, identities.selectExpr(f"name AS name_{end}", f"identity AS identity_{end}"), [f"name_{end}"], "inner")
+        side = identities.selectExpr(f"name AS name_{end}", f"identity AS identity_{end}")
+        pairs = lookup(pairs, side, [f"name_{end}"], "inner")
     same = F.col("finding") == "SAME"
     outcome = F.when(same == F.expr("identity_a = identity_b"), "agreed").when(same, "missed").otherwise("merged")
     return pairs.withColumn("outcome", outcome)

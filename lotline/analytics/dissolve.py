@@ -26,7 +26,9 @@ UNITS_PER_DEGREE = 10**9
 SHEET_DEGREES = 0.125
 
 
-def dissolve(parcels: DataFrame, shapes: DataFrame, by: Sequence[str], sheet_degrees: float = SHEET_DEGREES) -> DataFrame:
+def dissolve(
+    parcels: DataFrame, shapes: DataFrame, by: Sequence[str], sheet_degrees: float = SHEET_DEGREES
+) -> DataFrame:
     """One row per group and sheet: the union of the group's outlines there as a GeoJSON MultiPolygon.
 
     A sheet's south-west corner is ``sheet_x, sheet_y`` times ``sheet_degrees``. Parcels with a null in ``by``, and

@@ -27,7 +27,8 @@ def yearly_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_year = F.array(*[F.count_if(F.col("roll_year") == year) for year in sizes]).cast("array<long>")
     values = stored(cells.groupBy("position", "value").agg(per_year.alias("n")), "values")
     n = [F.get("n", index) for index in years]
-    patterns = values.groupBy("position", pattern(F.col("value")).alias("value")).agg(F.array(*map(F.sum, n)).alias("n"))
+    by_pattern = values.groupBy("position", pattern(F.col("value")).alias("value"))
+    patterns = by_pattern.agg(F.array(*map(F.sum, n)).alias("n"))
 
     def by_year(figures: Sequence[Column], kind: str, name: str) -> Column:
         return F.array(*figures).cast(f"array<{kind}>").alias(name)

@@ -19,7 +19,8 @@ _INSTITUTION = "|".join((*LEGAL_FORMS, "NA|FSB|ASSN|ASSOCIATION|NATIONAL|FEDERAL
 DISTRESSED_NAME = (
     rf"(?U)\A(?=.*\b(?:{_LENDING})\b).*\b(?:{_INSTITUTION})\b"
     r"|\A(?:[^ &]+ ){2,}(?:BANK|MORTGAGE|SAVINGS|LENDING)\z"
-    r"|\b(?:(?:BANK|ESTATE|SHERIFF) OF|SAVINGS (?:BANK|(?:&|AND) LOAN)|CREDIT UNION|COUNTY SHERIFF|RECEIVER|BANKRUPTCY)\b"
+    r"|\b(?:BANK OF|SAVINGS (?:BANK|(?:&|AND) LOAN)|CREDIT UNION)\b"
+    r"|\b(?:ESTATE OF|SHERIFF OF|COUNTY SHERIFF|RECEIVER|BANKRUPTCY)\b"
 )
 
 # Words that show a party without a legal form to be no person.
@@ -61,9 +62,10 @@ def nonmarket_sales(ledger: DataFrame, parcels: DataFrame) -> DataFrame:
     reach = F.exp(USUAL_DEVIATIONS * F.col("scatter"))
     low, high = F.least(F.lit(USUAL_PRICE_RANGE[0]), 1 / reach), F.greatest(F.lit(USUAL_PRICE_RANGE[1]), reach)
     seller, buyer = F.col("seller"), F.col("buyer")
+    two_persons = (seller != buyer) & _is_person(seller) & _is_person(buyer)
     signs = {
         "same_party": seller == buyer,
-        "same_surname": (seller != buyer) & (surname(seller) == surname(buyer)) & _is_person(seller) & _is_person(buyer),
+        "same_surname": two_persons & (surname(seller) == surname(buyer)),
         "distressed_party": seller.rlike(DISTRESSED_NAME) | buyer.rlike(DISTRESSED_NAME),
         "sold_in_shares": F.col("n_sales") > MOST_WHOLE_SALES_A_YEAR,
         "partial_transfer_tax": F.col("tax_code") == "PART",

@@ -97,8 +97,10 @@ def nearest_sources(memberships: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Dat
     found, sent = [], offers.select("link", label.alias("sent")).limit(0)
     while True:
         searched = lookup(members, offers.select("chunk").distinct(), ["chunk"], "left_semi").groupBy("chunk")
-        found.append(materialize(searched.cogroup(offers.toDF(*offers.columns).groupBy("chunk")).applyInArrow(_search, schema)))
-        leaving = found[-1].join(crossings, ["link", "chunk"], "left_semi").groupBy("link").agg(F.min(label).alias("best"))
+        starts = offers.toDF(*offers.columns).groupBy("chunk")
+        found.append(materialize(searched.cogroup(starts).applyInArrow(_search, schema)))
+        reached = found[-1].join(crossings, ["link", "chunk"], "left_semi")
+        leaving = reached.groupBy("link").agg(F.min(label).alias("best"))
         frontier = materialize(leaving.join(sent, "link", "left").where("sent IS NULL OR best < sent").drop("sent"))
         if frontier.isEmpty():
             break

@@ -1,6 +1,7 @@
 """What the appraisal jobs return, in DuckDB SQL over the raw tables."""
 
 from lotline.plans.cleaning_sql import CLEAN_CHARACTERISTICS, CLEAN_TRANSFERS, PARCELS
+from lotline.plans.reporting_sql import ESTIMATE_TAX_BILLS
 
 ENRICHED_PARCELS = f"""
     SELECT * FROM ({PARCELS})
@@ -56,3 +57,12 @@ ASSESSMENT_OUTLIERS = f"""
     FROM (SELECT *, total_assessed_value / living_area_sqft AS value_per_sqft FROM ({HOMES}))
     WHERE neighborhood IS NOT NULL AND total_assessed_value > 0
     WINDOW near AS (PARTITION BY neighborhood) QUALIFY count(*) OVER near >= 10 AND abs(score) > 3.5"""
+
+APPEAL_CANDIDATES = f"""
+    SELECT apn_normalized, total_assessed_value, n_comps, comp_keys, estimated_value,
+        total_assessed_value - estimated_value AS excess_value, tax_due,
+        least(excess_value, net_value) * total_tax_rate_pct / 100 AS tax_saving
+    FROM ({COMPARABLE_SALES_VALUE}) JOIN ({ESTIMATE_TAX_BILLS}) USING (apn_normalized)
+    JOIN (SELECT apn_normalized, total_assessed_value FROM ({PARCELS})) USING (apn_normalized)
+    WHERE county = 'sacramento' AND roll_type = 'secured' AND bill_status = 'billed'
+        AND n_comps >= 3 AND total_assessed_value - 1.1 * estimated_value > 0.01"""

@@ -3,6 +3,7 @@
 from lotline.plans import cleaning_sql as cleaned
 from lotline.plans.cells_sql import CUTOFF, date, key, text, whole
 from lotline.plans.publishing_sql import CURATE_UNSECURED_ROLL, SECURED_FAULTS, roll_faults
+from lotline.sources.layouts import LAYOUTS
 
 
 def _report(labels: str, rows: str, violations: dict[str, str]) -> str:
@@ -135,3 +136,35 @@ SIDE_TABLE_KEY_AUDIT = f"""
         UNION ALL
         {_audit("parcel_shapes", "apn", "apn", f"FROM roll UNION SELECT {key('feeparcel')} FROM asmt_master")})
     WHERE n_rows > 1 OR is_orphan"""
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT roll_year, '{name}' AS column_name, {text(name)} AS cell FROM secured_roll"
+    for name in LAYOUTS["secured_roll"].columns
+)
+
+
+def _shift(reading: str) -> str:
+    return f"""
+        SELECT roll_year, column_name, sum(abs(difference)) / 2 AS shift FROM (
+            SELECT y.roll_year, column_name, {reading}, count(*) FILTER (c.roll_year = y.roll_year) / y.n_rows
+                - count(*) FILTER (c.roll_year = y.earlier) / y.n_earlier AS difference
+            FROM years y JOIN cells c ON c.roll_year IN (y.roll_year, y.earlier)
+            GROUP BY y.roll_year, column_name, {reading}, y.n_rows, y.n_earlier)
+        GROUP BY ALL"""
+
+
+PROFILE_ROLL_DRIFT = rf"""
+    WITH cells AS (
+        SELECT *, regexp_replace(regexp_replace(cell, '[0-9]', '9', 'g'), '\pL+', 'A', 'g') AS shape FROM ({_CELLS})),
+    years AS (
+        SELECT roll_year, count(*) AS n_rows, lag(roll_year) OVER (ORDER BY roll_year) AS earlier,
+            lag(count(*)) OVER (ORDER BY roll_year) AS n_earlier
+        FROM secured_roll GROUP BY roll_year),
+    profile AS (
+        SELECT roll_year, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_blank,
+            count(DISTINCT cell) AS n_distinct, first(shape ORDER BY alike DESC, shape) AS top_pattern
+        FROM (SELECT *, count(shape) OVER (PARTITION BY roll_year, column_name, shape) AS alike FROM cells)
+        GROUP BY ALL)
+    SELECT profile.*, v.shift AS value_shift, p.shift AS pattern_shift FROM profile
+    JOIN ({_shift("cell")}) v USING (roll_year, column_name)
+    JOIN ({_shift("shape")}) p USING (roll_year, column_name)"""

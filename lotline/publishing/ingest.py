@@ -187,5 +187,6 @@ class _Batch:
     def _write(self, curation: Curation, sound: DataFrame) -> None:
         """A sound source that has lost all its rows must still replace what it stored before."""
         again = sound.join(self.earlier.where("status = 'written'"), list(PARTITIONING), "left_semi")
-        rows, keys = (lookup(frame, sound.select(*_SCOPE), _SCOPE, "left_semi") for frame in (curation.rows, curation.keys))
+        names = sound.select(*_SCOPE)
+        rows, keys = (lookup(frame, names, _SCOPE, "left_semi") for frame in (curation.rows, curation.keys))
         self.store.write(rows, again.select(*PARTITIONING).collect(), keys)

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block. Of blocks that overlap, the last to end puts back what was there."""
+    """Apply SQL settings during a block. Of blocks that overlap, the last to end puts back what was there."""
     with _lock:
         for name in settings:
             _originals.setdefault((spark, name), spark.conf.get(name, None))

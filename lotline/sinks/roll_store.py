@@ -24,8 +24,8 @@ logger = logging.getLogger(__name__)
 PARTITIONING = ("county", "roll_year", "source_name")
 ROW_GROUP_ROWS = 100_000
 
-# The rows that one task sorts and writes.
-LEAST_RANGE_ROWS, MOST_RANGE_ROWS = 10_000, 2_000_000
+# The most rows that one task sorts and writes.
+RANGE_ROWS = 2_000_000
 
 # A source's values for the partitioning columns.
 Place = tuple[str, int, str]
@@ -136,9 +136,9 @@ class RollStore:
         return lookup(self.read(schema), written, PARTITIONING, "left_semi")
 
     def _n_ranges(self, n_rows: int, n_sources: int) -> int:
-        """Enough ranges to bound the size of a file, and to use the cluster as far as each has work."""
-        busy = min(shuffle_partitions(self.spark), n_sources + n_rows // LEAST_RANGE_ROWS)
-        return max(math.ceil(n_rows / MOST_RANGE_ROWS), busy, 1)
+        """Enough ranges to bound the size of a file, and more while each gets a source or a tenth of a row group."""
+        busy = min(shuffle_partitions(self.spark), n_sources + 10 * n_rows // self.row_group_rows)
+        return max(math.ceil(n_rows / RANGE_ROWS), busy, 1)
 
     @property
     def _summaries(self) -> VersionedTable:

@@ -24,7 +24,8 @@ def read_csv(spark: SparkSession, path: str, layout: str, multiline: bool = True
     """
     content = _records(spark, path, ",", multiline).withColumn("record", delimited.utf8_text(F.col("record")))
     records, record = stored(content.where("record IS DISTINCT FROM ''"), "records"), F.col("record")
-    lines = _data_lines(records, F.transform(delimited.cells(record, ","), lambda name: text(name)), path, layout, "csv")
+    header = F.transform(delimited.cells(record, ","), lambda name: text(name))
+    lines = _data_lines(records, header, path, layout, "csv")
     fault = (
         F.when(record.isNull(), "is not UTF-8")
         .when(delimited.ends_inside_quotes(record), "ends inside quotes")
@@ -88,15 +89,16 @@ def _records(spark: SparkSession, path: str, separator: str, multiline: bool) ->
         record = F.encode(F.coalesce("raw", F.nullif(requoted, F.lit('""')), F.lit("")), "ISO-8859-1")
     else:
         scan, record = spark.read.text(path, lineSep="\n"), F.col("value").cast("binary")
-    row_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position"))
+    position = F.monotonically_increasing_id().alias("position")
+    row_no = F.struct("_metadata.file_path", "_metadata.file_block_start", position)
     numbered = scan.select("_metadata.file_path", row_no.alias("row_no"), record.alias("record"))
     return numbered.withColumn("record", F.expr("substring(record, 1, length(record) - int(endswith(record, X'0D')))"))
 
 
 def _data_lines(records: DataFrame, header: Column, path: str, layout: str, file_format: str) -> DataFrame:
     """Judge each file by the ``header`` read from its first record, and return all its other records as lines."""
-    firsts = records.groupBy("file_path").agg(F.min(F.struct("row_no", "record")).alias("first")).select("file_path", "first.*")
-    headed = firsts.select("file_path", F.col("row_no").alias("first"), header.alias("header"), *_labels(layout, file_format))
+    firsts = records.groupBy("file_path").agg(F.expr("min(row_no) AS first"), F.expr("min_by(record, row_no) AS record"))
+    headed = firsts.select("file_path", "first", header.alias("header"), *_labels(layout, file_format))
     files = stored(deliveries.judge(headed.withColumn("problem", F.when(F.isnull("header"), "not UTF-8"))), "headers")
     _check(files, path)
     data = lookup(records, files, ["file_path"], "inner").where("row_no != first")

@@ -15,7 +15,8 @@ class Execution:
 @contextmanager
 def executions(spark) -> Iterator[list[Execution]]:
     """Yields a list that is filled when the block ends."""
-    store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def latest() -> int:
         spark.range(1).collect()
@@ -28,6 +29,6 @@ def executions(spark) -> Iterator[list[Execution]]:
         values = store.executionMetrics(number).mkString("\n")
         counts = dict(re.findall(r"(?m)^(\d+) -> ([\d,]+)$", values))
         scans = [node for node in as_java(store.planGraph(number).allNodes()) if node.name().startswith("Scan parquet")]
-        metrics = [metric for node in scans for metric in as_java(node.metrics()) if metric.name() == "number of output rows"]
+        metrics = [m for node in scans for m in as_java(node.metrics()) if m.name() == "number of output rows"]
         scanned = sum(int(counts.get(str(metric.accumulatorId()), "0").replace(",", "")) for metric in metrics)
         found.append(Execution(store.execution(number).get().physicalPlanDescription(), scanned))

@@ -256,26 +256,36 @@ def test_outlines_that_overlap_or_nest_are_united(spark, sheet_degrees):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=3), min_size=1, max_size=7))
+@given(st.lists(st.lists(st.tuples(*[st.integers(0, 6)] * 2), min_size=3, max_size=3), min_size=1, max_size=7))
 def test_tracing_unites_any_triangles(triangles):
     triangles, windings = [ring if signed_area(ring) > 0 else ring[::-1] for ring in triangles], Counter()
     for a, b in (edge for ring in triangles for edge in zip(ring, [*ring[1:], ring[0]]) if edge[0] != edge[1]):
         windings[min(a, b), max(a, b)] += 1 if a < b else -1
     polygons = trace_polygons(windings)
-    assert all(signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes) for outer, *holes in polygons)
+    assert all(is_well_turned(*rings) for rings in polygons)
     for x, y in itertools.product([n + 0.371 for n in range(6)], [n / 2 + 0.113 for n in range(12)]):
         assert holders(polygons, x, y) == any(side([*ring, ring[0]], x, y) == "in" for ring in triangles)
 
 
+def is_well_turned(outer, *holes) -> bool:
+    return signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes)
+
+
 def holders(polygons, x: float, y: float) -> int:
-    return sum(side(outer, x, y) == "in" and all(side(hole, x, y) != "in" for hole in holes) for outer, *holes in polygons)
+    """How many polygons hold a point that lies on no edge."""
+
+    def inside(ring) -> bool:
+        spanning = [(a, b) for a, b in itertools.pairwise(ring) if (a[1] > y) != (b[1] > y)]
+        return sum(x < a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in spanning) % 2 == 1
+
+    return sum(inside(outer) and not any(map(inside, holes)) for outer, *holes in polygons)
 
 
 def test_every_parcel_lies_in_its_rate_area_s_outline(spark, data_root):
     folder, outlines = str(data_root / "sf0.01"), defaultdict(list)
     for row in rows(maps.dissolve_rate_areas(spark, folder)):
         polygons = json.loads(row["geometry"])["coordinates"]
-        assert all(signed_area(outer) > 0 and all(signed_area(hole) < 0 for hole in holes) for outer, *holes in polygons)
+        assert all(is_well_turned(*rings) for rings in polygons)
         assert (row["n_polygons"], row["n_holes"]) == (len(polygons), sum(len(rings) - 1 for rings in polygons))
         outlines[row["county"], row["tax_rate_area"]] += polygons
     data, chance = Datasets(spark, folder), random.Random(7)
@@ -284,8 +294,7 @@ def test_every_parcel_lies_in_its_rate_area_s_outline(spark, data_root):
         for rings in polygons_of(shapes.get(row["apn_normalized"])):
             x, y = (chance.uniform(min(values), max(values)) for values in zip(*rings[0]))
             if holders([rings], x, y):
-                around = [p for p in outlines[row["county"], row["tax_rate_area"]] if min(p[0])[0] <= x <= max(p[0])[0]]
-                assert holders(around, x, y) == 1, row
+                assert holders(outlines[row["county"], row["tax_rate_area"]], x, y) == 1, row
                 probed += 1
     assert probed > 3000
 

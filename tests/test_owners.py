@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from lotline.analytics.names import one_edit_apart
 from lotline.plans import cleaning_sql, owners
-from tests.support import by, frame, groups, key, parcel, rows, write_tables
+from tests.support import by, frame, groups, key, parcel, write_tables
 
 
 def test_portfolios(spark, rough_dir, rough_sql):
@@ -99,6 +99,7 @@ def test_distinct_owner_estimates_are_close(spark, rough_dir, rough_sql):
 
 
 def test_identities_agree_with_the_clerks(spark, large_dir):
-    outcomes = Counter((row["finding"], row["outcome"]) for row in rows(owners.measure_identity_resolution(spark, large_dir)))
+    outcomes = Counter(owners.measure_identity_resolution(spark, large_dir).select("finding", "outcome").collect())
     found = outcomes["SAME", "agreed"]
-    assert found >= 0.98 * (found + outcomes["DIFFERENT", "merged"]) and found >= 0.9 * (found + outcomes["SAME", "missed"])
+    assert found / (found + outcomes["DIFFERENT", "merged"]) >= 0.98
+    assert found / (found + outcomes["SAME", "missed"]) >= 0.9

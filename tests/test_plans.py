@@ -123,15 +123,18 @@ def test_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys):
 @pytest.mark.parametrize("job", ["merge_roll_years", "predict_sale_prices", "stream_neighborhood_activity"])
 def test_a_stateful_job_can_run_twice_into_one_root(spark, tiny_dir, tmp_path, job):
     for attempt in "ab":
-        assert cli.main(["run", job, tiny_dir, "--output-root", f"{tmp_path}/root", "--save-to", f"{tmp_path}/{attempt}"]) == 0
+        places = ["--output-root", f"{tmp_path}/root", "--save-to", f"{tmp_path}/{attempt}"]
+        assert cli.main(["run", job, tiny_dir, *places]) == 0
     first, second = (sorted(spark.read.parquet(f"{tmp_path}/{attempt}").collect(), key=str) for attempt in "ab")
     assert first and first == second and any((tmp_path / "root").iterdir())
 
 
 def test_the_command_line_sets_year_and_cutoff(spark, tmp_path):
-    deeds = [{"parcel_number": key(1), "event_dt": day, "stamp_conv": day, "tax_code": "FULL"} for day in ("240114", "240115")]
+    sale = {"parcel_number": key(1), "tax_code": "FULL"}
+    deeds = [{**sale, "event_dt": day, "stamp_conv": day} for day in ("240114", "240115")]
     folder = write_tables(tmp_path / "in", secured_roll=[parcel(1, roll_year=2024), parcel(2)], transfer_list=deeds)
-    cli.main(["run", "curate_secured_roll", folder, "--year", "2024", "--cutoff", "2024-01-15", "--save-to", f"{tmp_path}/out"])
+    settings = ["--year", "2024", "--cutoff", "2024-01-15"]
+    cli.main(["run", "curate_secured_roll", folder, *settings, "--save-to", f"{tmp_path}/out"])
     assert by(spark.read.parquet(f"{tmp_path}/out"), "apn_normalized", "last_sale_price") == {key(1): 240114}
     with pytest.raises(SystemExit):
         cli.main(["run", "extract_levies", folder, "--output-root", f"{tmp_path}/root"])

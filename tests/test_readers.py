@@ -226,8 +226,9 @@ def test_ragged_lines_on_disk(spark, tmp_path):
 @pytest.mark.parametrize(
     ("layout", "file_format", "contents"),
     [
-        ("scoped", "csv", [b'code,descr,resourceid\ncode,descr,resourceid\n,,\n"a\r\nb"\r\n\r\n', b'DESCR,Code,ResourceID,x\r\n5" a,"b""",NA,\r\n']),
-        ("scoped", "pipe", [b"code|descr|resourceid\ncode|descr|resourceid\n||\n", b"\nDESCR|CODE|RESOURCEID\r\n\xf1| 1 \r\n"]),
+        ("scoped", "csv", [b"code,descr,resourceid\n" * 2 + b",,\n", b'DESCR,Code,ResourceID,x\r\n5" a,"b""",NA,\r\n']),
+        ("scoped", "csv", [b'code,descr,resourceid\r\n"a\r\nb"\r\n\r\nc']),
+        ("scoped", "pipe", [b"code|descr|resourceid\n" * 2 + b"||\n", b"\nDESCR|CODE|RESOURCEID\r\n\xf1| 1 \r\n"]),
         ("certified_values", "pipe", [b"001|2026|5\n001|2026|5\n002|2026|7\n||\n", b"\n003\n"]),
     ],
 )

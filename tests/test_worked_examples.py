@@ -52,12 +52,15 @@ def county(tmp_path_factory) -> str:
             parcel(4, land="60", tax_rate_area="1001", ngh="N", mail_state="ca", situs_street="Oak Rd", **away),
         ],
         unsecured_roll=[
-            parcel(1, parsu="1", boat_value="7", tra="01001", situs_st_numb="1.0", situs_street="ELM", situs_suffix="st")
+            parcel(1, parsu="1", boat_value="7", tra="01001", situs_st_numb="1.0", situs_street="ELM st")
             | {"situs_city": "ASH", "situs_state": "CA", "situs_zip": "95001", "dba_name": "ann's boats"},
             parcel(1, parsu="2", acft_value="3", situs_st_numb="1", situs_street="Elm St", situs_city="Ash"),
             parcel(9, parsu="1", boat_value="0", situs_street="Oak Rd"),
         ],
-        asmt_master=[assessment("001", assesseename="DOE ANN", tra="01001", taxabilityfull="9", street="9TH"), assessment("800")],
+        asmt_master=[
+            assessment("001", assesseename="DOE ANN", tra="01001", taxabilityfull="9", street="9TH"),
+            assessment("800"),
+        ],
         certified_values=[{"asmt": "001", "land": "200"}, {"asmt": "777"}],
         code_lists=[{"list_name": "taxability", "code": "9", "transfertotxroll": "0"}],
         tax_rates=[{"tra": "01-001", "total_rate_pct": "1.01", "components": "*BASE=1; BOND=0.004; BOND=0.006"}],
@@ -93,7 +96,8 @@ def test_a_null_city_is_told_from_a_subtotal_by_its_depth(expect, county):
 def test_half_a_cent_of_tax_is_rounded_up(expect, county):
     expected = [(key(1), "billed", Decimal("0.51")), (key(2), "billed", 0), (key(3), "no_value", None)]
     expected += [(key(4), "no_rate", None), ("001", "not_billed", 0)]
-    expect(reporting.estimate_tax_bills, county, "apn_normalized bill_status tax_due", expected, "roll_type = 'secured'")
+    columns = "apn_normalized bill_status tax_due"
+    expect(reporting.estimate_tax_bills, county, columns, expected, "roll_type = 'secured'")
 
 
 def test_a_levy_listed_twice_has_one_base_and_both_rates(expect, county):
@@ -195,7 +199,8 @@ def test_a_sale_meets_the_roll_of_its_own_year_or_an_earlier_one(expect, market)
 
 
 def test_the_trailing_median_pools_three_calendar_months(expect, market):
-    months = {"2024-01": (100, 100, None), "2025-01": (200, 200, 2), "2025-03": (900, 250, None), "2026-01": (120, 120, 0.6)}
+    months = {"2024-01": (100, 100, None), "2025-01": (200, 200, 2)}
+    months |= {"2025-03": (900, 250, None), "2026-01": (120, 120, 0.6)}
     expected = [(day(f"{month}-01"), *figures) for month, figures in months.items()]
     columns = "sale_month median_price trailing_median year_ratio"
     expect(sales.monthly_price_trend, market, columns, expected, "county = 'sacramento'")
@@ -223,18 +228,19 @@ def test_activity_windows_start_on_mondays(expect, tmp_path):
     figures = [(1, 1, 100, 100), *[(2, 1, 100, 100)] * 3, (1, 0, 0, None)]
     expected = [(day(start), *values) for start, values in zip(starts, figures)]
     columns = "window_start n_transfers n_sales total_price max_price"
-    expect(streams.stream_neighborhood_activity, write_tables(tmp_path, transfer_list=[sunday, monday]), columns, expected)
+    folder = write_tables(tmp_path, transfer_list=[sunday, monday])
+    expect(streams.stream_neighborhood_activity, folder, columns, expected)
 
 
 @pytest.fixture(scope="module")
 def street(tmp_path_factory) -> str:
     """Homes 1 to 4 have 1,000 square feet. Homes 5 to 8 were sold at 100, 200, 400 and 900 a square foot."""
     values = {1: "220000", 2: "220001", 3: "300000", 4: "300000", 5: "75000", 6: "100000", 7: "1000000"}
-    exemptions, unrated = {3: "290000"}, {4: None}
+    exceptions = {3: {"ex": "290000"}, 4: {"tax_rate_area": None}}
     return write_tables(
         tmp_path_factory.mktemp("street"),
         secured_roll=[
-            parcel(n, ngh="N", land_use_code="A1", land=values.get(n), ex=exemptions.get(n), tax_rate_area=unrated.get(n, "1"))
+            parcel(n, ngh="N", land_use_code="A1", land=values.get(n), tax_rate_area="1") | exceptions.get(n, {})
             for n in range(1, 9)
         ],
         parcel_characteristics=sized({1: 1000, 2: 1000, 3: 1000, 4: 1000, 5: 750, 6: 1000, 7: 1250, 8: 1251}),
@@ -280,7 +286,7 @@ def test_land_is_valued_from_the_narrowest_area_with_three_sales(expect, tmp_pat
 
 
 def test_outliers_need_ten_homes_and_some_spread(expect, tmp_path):
-    values = {"A": [8, 9, 9, 10, 10, 10, 10, 11, 15, 16], "few": [8, 9, 9, 10, 10, 10, 11, 11, 99], "flat": [10] * 9 + [99]}
+    values = {"A": [8, 9, 9, 10, 10, 10, 10, 11, 15, 16], "few": [9, 10, 11, 12] * 2 + [99], "flat": [10] * 9 + [99]}
     homes = [(ngh, str(value)) for ngh, listed in values.items() for value in listed]
     folder = write_tables(
         tmp_path,
@@ -292,7 +298,8 @@ def test_outliers_need_ten_homes_and_some_spread(expect, tmp_path):
 
 def test_lost_cells_are_neither_blank_nor_parsed(expect, tmp_path):
     folder = write_tables(tmp_path, secured_roll=[{"land": cell} for cell in (None, " ", "1,5", "b", " b", "$5", "$5")])
-    expect(quality.coercion_losses, folder, "n_blank n_parsed n_lost top_lost", [(2, 1, 4, "$5")], "column_name = 'land'")
+    columns = "n_blank n_parsed n_lost top_lost"
+    expect(quality.coercion_losses, folder, columns, [(2, 1, 4, "$5")], "column_name = 'land'")
 
 
 def test_net_values_may_differ_by_a_dollar(expect, tmp_path):
