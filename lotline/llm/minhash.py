@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm import arrays
 from lotline.llm.frames import digest, document_key, free_name, id_and_text, with_class_ids
-from lotline.operators.graphs import connected_components
-from lotline.operators.joins import lookup
+from lotline.llm.verification import link_buckets
 from lotline.parallel import shuffle_partitions
 from lotline.workspace import stored
 
@@ -228,64 +227,3 @@ def _sampled_vector(node: bytes, shingles: np.ndarray, weights: np.ndarray, tota
     samples = consistent_samples(features, masses, settings.bands * settings.samples_per_band, settings.seed)
     buckets = arrays.mix(samples).reshape(settings.bands, -1).sum(axis=1).view(np.int64)
     return dict(zip(VECTORS.names, (node, shingles.tobytes(), weights.tobytes(), shared, total, buckets)))
-
-
-def link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``node, component``, just as if every pair in every bucket had been verified.
-
-    Each bucket's members are first compared with its leader, the text with the least of its own. That settles a
-    group of copies in linear work. Only members that then lie outside the bucket's main component are tried further.
-    """
-    own = (F.col("total") / F.col("shared") - 1).alias("own")
-    entries = vectors.select("node", "shared", "total", own, F.explode("buckets").alias("bucket"))
-    firsts = entries.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("first"), F.count("*").alias("size"))
-    leaders = firsts.where("size > 1").selectExpr("bucket", "first.node AS leader", "first.own AS least_own")
-    within_reach = threshold * (1 + F.col("own") + F.col("least_own")) <= 1
-    followers = lookup(entries, leaders, ["bucket"], "inner").where(F.expr("node != leader") & within_reach)
-    followers = stored(followers.select("bucket", "node", "leader", "shared", "total"), "followers")
-    to_leaders = _similarities(followers.selectExpr("node AS a", "leader AS b"), vectors)
-    links = to_leaders.where(F.col("similarity") >= threshold)
-    components = stored(connected_components(links), "components")
-
-    placed = lookup(followers, to_leaders.toDF("node", "leader", "to_leader"), ["node", "leader"], "inner")
-    placed = lookup(placed, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    undecided = _undecided_pairs(stored(placed.drop("leader"), "placed"), threshold)
-    more = _similarities(undecided, vectors).where(F.col("similarity") >= threshold).select("a", "b")
-    return components if more.isEmpty() else connected_components(more.union(components))
-
-
-def _undecided_pairs(placed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of one bucket and two components that neither their weights nor the triangle inequality rule out."""
-    sizes = placed.groupBy("bucket", "component").count()
-    mains = sizes.groupBy("bucket").agg(F.expr("max((count, component)).component AS main"), F.expr("count(*) AS n"))
-    mixed = lookup(placed, mains.where("n > 1"), ["bucket"], "inner").select("bucket", F.struct("*").alias("x"))
-    outsiders = mixed.where("x.component != x.main").toDF("bucket", "y")
-    return (
-        lookup(mixed, outsiders, ["bucket"], "inner")
-        .where("x.component = x.main OR x.component < y.component")
-        .where(f"least(x.shared, y.shared) * (1 + {threshold}D) >= {threshold}D * (x.total + y.total)")
-        .where(f"abs(x.to_leader - y.to_leader) <= 1 - {threshold}D")
-        .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
-    )
-
-
-def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``a, b, similarity``: the exact weighted Jaccard similarity of each distinct pair."""
-
-    @F.arrow_udf("double")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        sums = []
-        for pair in zip(left, right):
-            shingles = [np.frombuffer(vector["shingles"].as_buffer(), np.uint64) for vector in pair]
-            weights = [np.frombuffer(vector["weights"].as_buffer()) for vector in pair]
-            places = np.searchsorted(shingles[1][:-1], shingles[0])
-            sums.append(np.minimum(weights[0], weights[1][places])[shingles[0] == shingles[1][places]].sum())
-        return pa.array(sums, pa.float64())
-
-    joined = pairs.distinct()
-    for end in ("a", "b"):
-        side = vectors.selectExpr(f"node AS {end}", f"struct(shingles, weights) AS of_{end}", f"total AS total_{end}")
-        joined = lookup(joined, side, [end], "inner")
-    measured = joined.withColumn("overlap", overlap("of_a", "of_b"))
-    similarity = "overlap / (total_a + total_b - overlap) AS similarity"
-    return stored(measured.selectExpr("a", "b", similarity), "similarities")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lotline.llm import jobs, minhash
+from lotline.llm.verification import link_buckets
 from lotline.workspace import small_table
 from tests.llm.support import documents, prose, words
 from tests.support import by, groups, rows, stored
@@ -62,15 +63,20 @@ def test_near_copies_hold_together_when_they_are_a_third_of_the_corpus(spark):
     assert found == {n: 0 if n < 300 else n for n in range(900)}
 
 
-def test_members_are_linked_even_if_their_leader_is_unlike_them(spark):
-    def vector(name, shingles):
-        weights = np.ones(len(shingles))
-        return name, np.array(shingles, np.uint64).tobytes(), weights.tobytes(), weights.sum(), weights.sum(), [7]
+@pytest.mark.parametrize("part_bytes", [2000, 1 << 20])
+def test_a_bucket_s_members_are_linked_even_if_their_leader_is_unlike_them(spark, part_bytes):
+    def vector(number, shingles):
+        packed, weights = np.array(sorted(shingles), np.uint64).tobytes(), np.ones(len(shingles))
+        return bytes([number]), packed, weights.tobytes(), weights.sum(), weights.sum(), [7]
 
-    shingles = {b"a": range(10), b"b": range(20, 30), b"c": range(20, 31), b"d": range(40, 50), b"e": range(22, 31)}
+    chance = random.Random(4)
+    sets = [set(range(100, 110)), *(set(chance.sample(range(16), chance.randint(8, 11))) for _ in range(150))]
     schema = "node binary, shingles binary, weights binary, shared double, total double, buckets array<long>"
-    vectors = small_table(spark, [vector(*item) for item in shingles.items()], schema)
-    assert by(minhash.link_buckets(vectors, 0.8), "node", "component") == {b"b": b"b", b"c": b"b", b"e": b"b"}
+    vectors = small_table(spark, [vector(*item) for item in enumerate(sets)], schema)
+    near = [(a, b) for a, b in combinations(range(151), 2) if len(sets[a] & sets[b]) >= 0.79 * len(sets[a] | sets[b])]
+    expected = {bytes([node]): bytes([first]) for node, first in groups(near).items()}
+    assert len(set(expected.values())) > 5
+    assert by(link_buckets(vectors, 0.79, part_bytes), "node", "component") == expected
 
 
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
