@@ -136,13 +136,14 @@ def labelled_samples(
     sample = bounded_sample(id_and_text(docs, id_column, text_column), max_docs, max_bytes)
     word = r"(?:[A-Z]?[a-z]{1,24}|[0-9]{1,20})(?![A-Za-z0-9])"
     runs = F.regexp_extract_all("text", F.lit(rf"(?<![A-Za-z0-9]){word}(?:[^A-Za-z0-9]{{1,3}}{word}){{0,2}}"), 0)
-    prose = sample.select(F.explode(runs).alias("phrase")).select(F.split(F.lower("phrase"), "[^a-z0-9]+"))
+    lowered = F.translate("phrase", string.ascii_uppercase, string.ascii_lowercase)
+    prose = sample.select(F.explode(runs).alias("phrase")).select(F.split(lowered, "[^a-z0-9]+"))
     picks = [F.lit(CODE_WORDS)[_draw(len(CODE_WORDS), F.col("id"), F.lit(place))] for place in range(3)]
     number = F.substring(F.abs(F.hash("id").cast("long")).cast("string"), 1, _draw(32, F.col("id")) - 23)
     code = spark.range(keys).select(F.array_remove(F.array(*picks, number), ""))
     phrases = prose.union(code).toDF("words").distinct()
-    names = phrases.select(_identifier(F.col("words")).alias("name"))
-    identifiers = names.selectExpr("if(pmod(hash(name), 4) = 0, upper(name), name)", "false")
+    names, name = phrases.select(_identifier(F.col("words")).alias("name")), F.col("name")
+    identifiers = names.select(F.when(_draw(4, name) == 0, _upper(name)).otherwise(name), F.lit(False))
     fillers = small_table(spark, [(symbol * 40, False) for symbol in ALPHABET * 10], "value string, is_secret boolean")
     both = identifiers.union(fillers).union(_random_keys(spark, keys).select("key", F.lit(True)))
     return stored(both.toDF("value", "is_secret"), "samples")
@@ -218,11 +219,16 @@ def _random_keys(spark: SparkSession, count: int) -> DataFrame:
 
 def _identifier(words: Column) -> Column:
     """The words as one name, in a style that their hash picks."""
-    capitalised = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substr(w, F.lit(2))))
+    capitalised = F.transform(words, lambda w: F.concat(_upper(F.substring(w, 1, 1)), F.substr(w, F.lit(2))))
     styles = [(capitalised, ""), (capitalised, "_"), *((words, separator) for separator in ("", "_", "-", "/"))]
     style = _draw(len(styles), words)
     return F.coalesce(*[F.when(style == number, F.array_join(*parts)) for number, parts in enumerate(styles)])
 
 
+def _upper(ascii_text: Column) -> Column:
+    """``upper`` would first have every executor spend seconds on Unicode case tables."""
+    return F.translate(ascii_text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def _draw(choices: int, *keys: Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(choices)).cast("int")
