@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm import arrays
-from lotline.llm.frames import digest, with_class_ids
+from lotline.llm.frames import digest, with_class_ids, with_components
 from lotline.operators.graphs import connected_components, merge_labels
 from lotline.operators.joins import lookup
 from lotline.workspace import stored
@@ -119,7 +119,8 @@ def duplicate_components(
     twins = points.selectExpr("node", "copies - 1 AS n")
     degrees = found.select("node", "n").union(twins).groupBy("node").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
-    return with_class_ids(lookup(members.drop("vector"), degrees, ["node"]), components).selectExpr(
+    placed = with_class_ids(with_components(members.drop("vector"), components))
+    return lookup(placed, degrees, ["node"]).selectExpr(
         "id AS vec_id", "coalesce(n_links, 0) AS n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
 

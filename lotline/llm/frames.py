@@ -27,14 +27,15 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_or_empty(text_column)).alias("text_hash"))
 
 
-def with_class_ids(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add ``class_id`` to ``members(id, node)``: the smallest id among all members of the node's component.
+def with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``component``. A ``node`` that is not in ``components`` is a component of its own."""
+    return lookup(members, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
-    A node that is not in ``components(node, component)`` is a component of its own, and so is a member without one.
-    """
-    placed = lookup(members, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.groupBy("component").agg(F.min("id").alias("class_id"))
-    return lookup(placed, smallest, ["component"]).withColumn("class_id", F.coalesce("class_id", "id"))
+
+def with_class_ids(members: DataFrame) -> DataFrame:
+    """Add ``class_id`` to ``members(id, component)``: the component's smallest id, or without a component its own."""
+    smallest = members.groupBy("component").agg(F.min("id").alias("class_id"))
+    return lookup(members, smallest, ["component"]).withColumn("class_id", F.coalesce("class_id", "id"))
 
 
 def free_name(frame: DataFrame, name: str) -> str:

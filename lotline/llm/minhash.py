@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm import arrays
-from lotline.llm.frames import digest, document_key, free_name, id_and_text, with_class_ids
+from lotline.llm.frames import digest, document_key, free_name, id_and_text, with_class_ids, with_components
 from lotline.llm.verification import link_buckets
 from lotline.parallel import shuffle_partitions
 from lotline.workspace import stored
@@ -80,7 +80,7 @@ def duplicate_classes(
     result row. A null id names a class only if it has no other. An empty table gives an empty result, and other
     columns are ignored.
     """
-    members = _classify(id_and_text(docs, id_column, text_column), settings)
+    members = with_class_ids(_classify(id_and_text(docs, id_column, text_column), settings))
     return members.select(F.col("id").alias("doc_id"), "class_id", F.expr("id <=> class_id AS kept"))
 
 
@@ -90,8 +90,9 @@ def drop_duplicates(
     """One row of each class of ``duplicate_classes``, that with the smallest id, with all its columns."""
     members = _classify(id_and_text(docs, id_column, text_column), settings)
     key = free_name(docs, "key")
-    keepers = members.where("id <=> class_id").groupBy("component").agg(F.min("key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    first = F.min_by("key", F.struct(F.isnull("id"), "key"))
+    keepers = members.groupBy("component").agg(F.to_json(first).alias(key))
+    keyed = docs.withColumn(key, F.to_json(document_key(id_column, text_column)))
     return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
@@ -129,24 +130,23 @@ def _uniforms(bits: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 def _classify(texts: DataFrame, settings: Settings) -> DataFrame:
-    """``key, id, component, class_id`` for every row."""
+    """``key, id, component`` for every row."""
     size = F.octet_length("text").alias("size")
     members = stored(texts.select(document_key().alias("key"), digest("text").alias("node"), size), "members")
     n_texts, n_bytes = members.select("node", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     vectors = stored(_sampled_vectors(texts, n_texts, n_bytes or 0, settings), "vectors")
-    return with_class_ids(members.select("key", "key.id", "node"), link_buckets(vectors, settings.threshold - SLACK))
+    return with_components(members.select("key", "key.id", "node"), link_buckets(vectors, settings.threshold - SLACK))
 
 
 def _sampled_vectors(texts: DataFrame, n_texts: int, n_bytes: int, settings: Settings) -> DataFrame:
     """``VECTORS`` for each distinct text that shares enough with others to have a near duplicate."""
-    n_blocks, n_shares = (
-        max(math.ceil(n_bytes / size), shuffle_partitions(texts.sparkSession)) for size in (BLOCK_BYTES, SHARE_BYTES)
-    )
+    tasks = shuffle_partitions(texts.sparkSession)
+    n_blocks, n_shares = (tasks * max(math.ceil(n_bytes / size / tasks), 1) for size in (BLOCK_BYTES, SHARE_BYTES))
 
     def ask(block: pa.Table) -> pa.Table:
         _, shingles, _ = _term_frequencies(block["words"], settings.shingle_words)
         distinct, counts = np.unique(shingles, return_counts=True)
-        shares = ((distinct >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32)).view(np.int64)
+        shares = ((distinct >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32)).astype(np.int32)
         runs = arrays.run_offsets(shares)
         asked = {"shingles": arrays.packed(runs, distinct), "counts": arrays.packed(runs, counts.astype(np.int32))}
         return pa.table({"share": shares[runs[:-1]], "block": pa.repeat(block["block"][0], len(runs) - 1), **asked})
@@ -175,8 +175,9 @@ def _sampled_vectors(texts: DataFrame, n_texts: int, n_bytes: int, settings: Set
     words = texts.select(digest("text").alias("node"), "text").mapInArrow(_hash_words, "node binary, words binary")
     dealt = words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks))).repartition("block")
     blocks = dealt.dropDuplicates(["block", "node"]).groupBy("block")
-    questions = blocks.applyInArrow(ask, "share long, block long, shingles binary, counts binary")
-    answers = questions.groupBy("share").applyInArrow(answer, "block long, shingles binary, counts binary")
+    questions = blocks.applyInArrow(ask, "share int, block long, shingles binary, counts binary")
+    by_share = questions.repartitionById(tasks, "share").groupBy("share")
+    answers = by_share.applyInArrow(answer, "block long, shingles binary, counts binary")
     schema = "node binary, shingles binary, weights binary, shared double, total double, buckets array<long>"
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
 

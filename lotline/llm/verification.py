@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm import arrays
+from lotline.llm.frames import with_components
 from lotline.operators.graphs import connected_components
 from lotline.operators.joins import lookup
 from lotline.workspace import stored
@@ -28,8 +29,8 @@ def link_buckets(vectors: DataFrame, threshold: float, part_bytes: int = PART_BY
     followers = stored(_against_leaders(vectors, threshold), "followers")
     links = followers.where(F.col("to_leader") >= threshold).selectExpr("node AS a", "leader AS b")
     components = stored(connected_components(links), "components")
-    placed = lookup(followers, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    tiles = _tiles(stored(placed, "placed"), vectors.drop("buckets"), part_bytes).groupBy("leader", "left", "right")
+    placed = stored(with_components(followers, components), "placed")
+    tiles = _tiles(placed, vectors.drop("buckets"), part_bytes).groupBy("leader", "left", "right")
     more = stored(tiles.applyInArrow(lambda tile: _link(tile, threshold), "a binary, b binary"), "links")
     return components if more.isEmpty() else connected_components(more.union(components))
 
@@ -67,7 +68,7 @@ def _against_leaders(vectors: DataFrame, threshold: float) -> DataFrame:
 def _tiles(placed: DataFrame, vectors: DataFrame, part_bytes: int) -> DataFrame:
     """Cut each leader's followers into parts, the outsiders first, and pair every outsider part with all later ones."""
     sizes = placed.groupBy("leader", "component").agg(F.sum("size").alias("size"))
-    totals = sizes.groupBy("leader").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"))
+    totals = sizes.groupBy("leader").agg(F.expr("max((size, component)) AS main"), F.sum("size").alias("size"))
     divided = totals.where("size > main.size").selectExpr(
         "leader",
         "main.component AS main",
