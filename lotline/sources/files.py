@@ -97,7 +97,8 @@ def _records(spark: SparkSession, path: str, separator: str, multiline: bool) ->
 
 def _data_lines(records: DataFrame, header: Column, path: str, layout: str, file_format: str) -> DataFrame:
     """Judge each file by the ``header`` read from its first record, and return all its other records as lines."""
-    firsts = records.groupBy("file_path").agg(F.expr("min(row_no) AS first"), F.expr("min_by(record, row_no) AS record"))
+    first_record = F.min_by("record", "row_no").alias("record")
+    firsts = records.groupBy("file_path").agg(F.min("row_no").alias("first"), first_record)
     headed = firsts.select("file_path", "first", header.alias("header"), *_labels(layout, file_format))
     files = stored(deliveries.judge(headed.withColumn("problem", F.when(F.isnull("header"), "not UTF-8"))), "headers")
     _check(files, path)

@@ -41,43 +41,55 @@ def sheet_pages(files: DataFrame, page_size: int) -> DataFrame:
 
     The file's other columns are kept, and ``problem, header, page_no, records`` added. Record 0 stands for
     the file itself and is there even if it is unreadable, in which case ``problem`` says why and no other
-    record follows. A sheet holds at most 1,048,576 rows, which bounds what a task keeps in memory.
+    record follows. Damage may show only at a sheet's end, so its pages, of 1,048,576 rows at most, wait in Arrow form.
     """
     schema = StructType([*files.drop("sheet", "file_bytes").schema, *StructType.fromDDL(_PAGE_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
+    *label_fields, records = to_arrow_schema(schema)
+    labels_schema = pa.schema(label_fields)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         workbooks = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        pages = (page for workbook in workbooks for page in _pages(page_size, **workbook))
+        pages = (page for workbook in workbooks for page in _pages(page_size, records.type, **workbook))
         for some in batched(pages, PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
+            labels, contents = zip(*some)
+            yield pa.RecordBatch.from_pylist(labels, labels_schema).append_column(records, pa.concat_arrays(contents))
 
     return files.mapInArrow(read, schema)
 
 
-def _pages(page_size: int, file_bytes: bytes, sheet: str | int | None, **file) -> Iterator[dict]:
+def _pages(
+    page_size: int, page_type: pa.DataType, file_bytes: bytes, sheet: str | int | None, **file
+) -> Iterator[tuple[dict, pa.Array]]:
+    header, problem, record_zero = [], None, (0, None, None)
+
+    def records() -> Iterator[tuple]:
+        yield record_zero
+        for number, cells in sheet_rows(file_bytes, sheet):
+            if number == 1:
+                header.extend(cells)
+            else:
+                yield number - 1, None, cells
+
     try:
-        rows, problem = read_sheet(file_bytes, sheet), None
+        pages = [pa.array([page], page_type) for page in batched(records(), page_size)]
     except DAMAGE as damage:
-        rows, problem = {}, f"unreadable workbook: {damage}"
+        pages, header, problem = [pa.array([[record_zero]], page_type)], [], f"unreadable workbook: {damage}"
         logging.getLogger(__name__).warning("%s: %s", file["file_path"], problem)
-    header = rows.pop(1, [])
-    records = [(0, None, None), *((number - 1, None, cells) for number, cells in rows.items())]
-    for page_no, page in enumerate(batched(records, page_size)):
-        yield {**file, "problem": problem, "header": header, "page_no": page_no, "records": page}
+    for page_no, page in enumerate(pages):
+        yield {**file, "problem": problem, "header": header, "page_no": page_no}, page
 
 
-def read_sheet(content: bytes, sheet: str | int | None = None) -> dict[int, list[str | None]]:
-    """The cells of a sheet, by row number. ``sheet`` is a name or a position from 0; the first if None."""
+def sheet_rows(content: bytes, sheet: str | int | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """Each row's number and cells. ``sheet`` is a name or a position from 0; the first if None."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         parts = _parts(archive)
-        reader = _CellReader(archive, book, parts)
-        rows, number = {}, 0
+        reader, number = _CellReader(archive, book, parts), 0
         for row in _elements(archive, parts[_sheet_id(book, sheet)], f"{reader.namespace}row"):
-            number = int(row.get("r", number + 1))
-            rows[number] = reader.cells(row)
-        return rows
+            previous, number = number, int(row.get("r", number + 1))
+            if number <= previous:
+                raise ValueError(f"row {number} follows row {previous}")
+            yield number, reader.cells(row)
 
 
 class _CellReader:

@@ -6,7 +6,7 @@ import zipfile
 
 from lotline.sources.delimited import MISSING_VALUES
 from lotline.sources.layouts import FILE_LAYOUTS
-from lotline.sources.workbooks import read_sheet
+from lotline.sources.workbooks import sheet_rows
 
 
 def parse(file: dict) -> tuple[list, dict[int, list]] | None:
@@ -61,5 +61,5 @@ def _pipe(file: dict):
 
 
 def _sheet(file: dict):
-    sheet = read_sheet(file["file_bytes"], file["sheet"])
+    sheet = dict(sheet_rows(file["file_bytes"], file["sheet"]))
     return sheet.pop(1, []), {number - 1: cells for number, cells in sheet.items()}

@@ -12,11 +12,15 @@ from lotline.session import temporarily
 from lotline.sources import deliveries
 from lotline.sources.files import read_input
 from lotline.sources.layouts import LAYOUTS, HeaderError
-from lotline.sources.workbooks import read_sheet
+from lotline.sources.workbooks import sheet_rows
 from tests import plain_files
 from tests.support import assert_same_rows, by, delivered, file_content, raw, rows, stored, workbook
 
 
+def read_sheet(*arguments) -> dict:
+    return dict(sheet_rows(*arguments))
+
+
 def open_all(spark, file_format, contents, layout="scoped"):
     files = [delivered(path, layout, file_format, content) for path, content in contents.items()]
     return deliveries.open_files(raw(spark, "delivery_files", *files), file_format)
