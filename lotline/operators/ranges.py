@@ -1,7 +1,5 @@
 """Range partitioning that does not compute its rows twice."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,10 @@ def range_starts(keys: DataFrame, order: Column, n_rows: int, n_ranges: int) ->
     with the same keys, and just their columns are computed. The sample is bounded by the number of ranges.
     """
     values = keys.select(order.alias("value"))
-    sample: Sequence = []
+    sample, size = [], SAMPLES_PER_RANGE * n_ranges
     if n_ranges > 1:
-        drawn = values.where(F.pmod(F.xxhash64("value"), F.lit(n_rows)) < SAMPLES_PER_RANGE * n_ranges).distinct()
-        sample = drawn.orderBy("value").select(F.to_json("value")).collect()
+        drawn = values.where(F.pmod(F.xxhash64("value"), F.lit(n_rows)) < size)
+        sample = drawn.orderBy("value").limit(2 * size).select(F.to_json("value")).collect()
     starts = [sample[len(sample) * index // n_ranges][0] for index in range(1, n_ranges) if sample]
     return F.from_json(F.lit(f"[{','.join(starts)}]"), f"array<{values.schema['value'].dataType.simpleString()}>")
 

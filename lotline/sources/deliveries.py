@@ -17,6 +17,7 @@ from lotline.operators.fields import computed_once
 from lotline.parallel import shuffle_partitions
 from lotline.sources import delimited
 from lotline.sources.layouts import FILE_LAYOUTS, UNNAMED_PREFIX, Layout, Match
+from lotline.sources.tables import dealt_as_set
 from lotline.sources.workbooks import sheet_pages
 
 FILE_SCHEMA = (
@@ -28,7 +29,7 @@ RECORDS_PER_PAGE = 1_000
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of delivered files."""
-    return spark.read.schema(FILE_SCHEMA).parquet(path)
+    return dealt_as_set(spark.read.schema(FILE_SCHEMA).parquet(path), "file_path")
 
 
 def judged_files(files: DataFrame) -> DataFrame:

@@ -9,6 +9,13 @@ from lotline.functions.dates import respelled
 from lotline.operators.fields import opaque
 from lotline.sources.layouts import DATE_COLUMNS, LAYOUTS
 
+# A session setting for tables that are stored as too few row groups to keep the cluster busy: the number of tasks to
+# deal their rows over before they are parsed. Without it, reading never shuffles.
+READ_PARTITIONS = "spark.lotline.readPartitions"
+
+# Short lists, which are never worth dealing out.
+_LISTS = ("code_lists", "tax_rates")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of raw tables keeps the table ``name``."""
@@ -23,7 +30,13 @@ def read_table(spark: SparkSession, path: str, layout: str) -> DataFrame:
     table = LAYOUTS[layout].conform(spark.read.parquet(path))
     if "row_no" not in table.columns:
         table = table.withColumn("row_no", F.struct("_metadata.file_path", "_metadata.row_index"))
-    return table
+    return table if layout in _LISTS else dealt_as_set(table, "row_no")
+
+
+def dealt_as_set(table: DataFrame, unique_column: str) -> DataFrame:
+    """The table dealt over ``READ_PARTITIONS`` tasks if the session names that, and else as it is."""
+    tasks = table.sparkSession.conf.get(READ_PARTITIONS, None)
+    return table.repartition(int(tasks), unique_column) if tasks else table
 
 
 def for_year(table: DataFrame, roll_year: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotline.parallel import side_by_side
 from lotline.session import temporarily
 from lotline.sinks.versioned import UpsertTable, VersionedTable
 from lotline.workspace import matching
@@ -75,8 +76,7 @@ def _deliver(table: DataFrame, inbox: str, arrived: int) -> DataFrame:
     instalments = VersionedTable(spark, inbox)
     instalment = F.pmod(F.xxhash64(table.columns[0]), F.lit(INSTALMENTS))
     due = sorted(set(range(arrived)) - set(instalments.versions()))
-    for number in due:
-        instalments.commit(number, table.where(instalment == number))
+    side_by_side(spark, lambda number: instalments.commit(number, table.where(instalment == number)), due)
     per_batch = max(1, math.ceil(len(matching(spark, f"{inbox}/*/part-*")) / arrived))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(inbox, recursiveFileLookup=True)

@@ -35,6 +35,12 @@ def test_cleaning_and_text_reading_stay_in_the_jvm(spark, tiny_dir, job, shuffle
     assert explained.count(") Exchange") == shuffles
 
 
+def test_reading_shuffles_only_if_the_session_asks_for_it(spark, large_dir):
+    assert "Exchange" not in plan(Datasets(spark, large_dir).raw("secured_roll"))
+    with temporarily(spark, {"spark.lotline.readPartitions": 3}):
+        assert re.search(r"hashpartitioning\(row_no#\d+L, 3\)", plan(Datasets(spark, large_dir).raw("secured_roll")))
+
+
 def test_year_filter_and_column_choice_reach_the_scan(spark, tiny_dir):
     explained = plan(Datasets(spark, tiny_dir).parcels.select("land_value"))
     assert "EqualTo(roll_year,2026)" in explained
