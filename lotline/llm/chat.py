@@ -125,8 +125,8 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
     """``conv_id, n_turns, formatted, loss_spans``: one transcript for each conversation that has a message.
 
     ``loss_spans`` are the UTF-8 byte ranges of the trained roles' texts, without any marker. Messages go by turn,
-    null last, and then by ``opened`` and id; a null role or text is empty. A transcript is one string, which Spark
-    limits to 2 GB; ``render_pages`` has no such limit.
+    null last, and then by ``opened``, role and text, so their ids need have no order. A null role or text is empty.
+    A transcript is one string, which Spark limits to 2 GB; ``render_pages`` has no such limit.
     """
     return _concatenate(render_pages(messages, template), ["conv_id"], ["page"])
 
@@ -134,9 +134,10 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
 def render_pages(messages: DataFrame, template: Template = Template()) -> DataFrame:
     """As ``render``, but one row for each ``page`` of a few dozen turns."""
     role = F.replace(template.escape(text_or_empty("role")), F.lit("\n"), F.lit("&#10;"))
+    order = ["turn", "opened", "role", "text"]
     parts = messages.select(
-        *MESSAGE,
-        "opened",
+        "conv_id",
+        *order,
         F.shiftright(F.col("turn").cast("long"), TURN_BITS).alias("page"),
         F.col("role").isin(*template.trained_roles).alias("trained"),
         F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
@@ -150,7 +151,7 @@ def render_pages(messages: DataFrame, template: Template = Template()) -> DataFr
             "loss_spans": F.when(F.col("trained"), F.array(span)).otherwise(F.array()),
         }
     )
-    return _concatenate(turns, ["conv_id", "page"], ["turn", "opened", "message_id"])
+    return _concatenate(turns, ["conv_id", "page"], order)
 
 
 def _fold_within(events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -91,3 +91,9 @@ def test_nulls_ties_and_long_texts(spark):
 def test_a_marker_that_clashes_with_escapes_is_refused():
     with pytest.raises(ValueError, match="escape"):
         chat.Template(start="### ")
+
+
+def test_messages_that_tie_go_by_role_and_text_whatever_their_ids(spark):
+    tied = [("user", "b"), (None, "a"), ("user", "a"), ("assistant", "z"), ("user", "a")]
+    [found] = read_back(spark, [(1, 0, number, 0, "message", *said) for number, said in enumerate(tied)]).values()
+    assert found["turns"] == [("assistant", "z"), ("user", "a"), ("user", "a"), ("user", "b"), ("", "a")]
