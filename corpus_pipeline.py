@@ -15,13 +15,18 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Unrelated profiles have a cosine of 0 give or take 0.022, so a text below this resembles no learned language.
 MIN_LANGUAGE_SCORE = 0.07
 
+# A word or two have too few trigrams to rise above that noise, so a low score says nothing against them.
+MIN_JUDGED_CHARS = 12
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, and set ``lang`` to the one identified.
 
-    Null and empty texts and texts without a letter go. Repeated rows share their fate.
+    Null and empty texts and texts without a letter go. Any other text that is too short to be judged stays.
+    Repeated rows share their fate.
     """
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    plausible = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.length("text") < MIN_JUDGED_CHARS)
+    known = (F.col("lang_pred") != language.UNDETERMINED) & plausible
     return jobs.with_languages(docs).where(known).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 

@@ -38,6 +38,14 @@ def test_every_stage_takes_effect(spark):
     assert all(row["lossless"] and row["n_tokens"] == len(row["ids"]) > 100 for row in encoded)
 
 
+def test_a_rare_word_alone_is_not_taken_for_a_foreign_text(spark):
+    chance = random.Random(2)
+    records = [(n, prose(chance, 150), "aa", "src1", 0) for n in range(10)]
+    records += [(20, "Quiz.", None, "src1", 0), (21, "?!", None, "src1", 0), (22, "未知の言語の文章" * 5, None, "src1", 0)]
+    kept = corpus_pipeline.keep_known_languages(spark, small_table(spark, records, SCHEMA), "unused")
+    assert sorted(by(kept, "doc_id")) == [*range(10), 20]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert through_stages(spark, small_table(spark, [], SCHEMA)) == [[]] * 5
 
