@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import Cell, decode, null_if_empty, reading
 from lotline.operators.graphs import connected_components
-from lotline.operators.joins import lookup
+from lotline.operators.joins import lookup, never_broadcast
 from lotline.parallel import shuffle_partitions
 from lotline.workspace import materialize
 
@@ -76,12 +76,12 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     )
     met = (
         filed.toDF("remainder", "id_1", "place_1")
-        .join(filed.toDF("remainder", "id_2", "place_2"), "remainder")
+        .join(never_broadcast(filed.toDF("remainder", "id_2", "place_2")), "remainder")
         .where("if(place_1 = 0, place_2 > 0, place_1 = place_2 AND id_1 < id_2)")
         .select("id_1", "id_2")
         .distinct()
     )
-    entries = names.select("id", F.struct("name", "rows"))
+    entries = never_broadcast(names.select("id", F.struct("name", "rows")))
     return (
         met.join(entries.toDF("id_1", "one"), "id_1")
         .join(entries.toDF("id_2", "other"), "id_2")

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 from lotline.analytics.names import one_edit_apart
 from lotline.plans import cleaning_sql, owners
+from lotline.session import temporarily
+from tests.executions import executions
 from tests.support import by, frame, groups, key, parcel, write_tables
 
 
@@ -103,3 +105,14 @@ def test_identities_agree_with_the_clerks(spark, large_dir):
     found = outcomes["SAME", "agreed"]
     assert found / (found + outcomes["DIFFERENT", "merged"]) >= 0.98
     assert found / (found + outcomes["SAME", "missed"]) >= 0.9
+
+
+def broadcasts_on_a_guess(spark, job, folder: str) -> bool:
+    """Whether a job broadcasts any table before that table's size has been measured."""
+    with temporarily(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}), executions(spark) as ran:
+        assert job(spark, folder).collect()
+    return any("BroadcastExchange" in execution.plan for execution in ran)
+
+
+def test_similar_names_are_not_broadcast(spark, tiny_dir):
+    assert not broadcasts_on_a_guess(spark, owners.similar_owner_names, tiny_dir)
