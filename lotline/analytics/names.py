@@ -140,7 +140,7 @@ def _confirmed_typos(spellings: DataFrame, seen: DataFrame) -> DataFrame:
         typos.selectExpr("if(rows_a <= rows_b, name_a, name_b) AS a", "if(rows_a <= rows_b, name_b, name_a) AS b")
     )
     suspects = spellings.join(typos.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
-    whereabouts = lookup(seen, suspects, ["name"], "inner").select("node", "place")
+    whereabouts = lookup(seen, never_broadcast(suspects), ["name"], "inner").select("node", "place")
     at_places = lookup(whereabouts.toDF("a", "place"), typos, ["a"], "inner")
     return at_places.join(whereabouts.toDF("b", "place"), ["b", "place"], "left_semi")
 

@@ -116,3 +116,7 @@ def broadcasts_on_a_guess(spark, job, folder: str) -> bool:
 
 def test_similar_names_are_not_broadcast(spark, tiny_dir):
     assert not broadcasts_on_a_guess(spark, owners.similar_owner_names, tiny_dir)
+
+
+def test_mentions_of_names_are_not_broadcast(spark, tiny_dir):
+    assert not broadcasts_on_a_guess(spark, owners.resolve_owner_identities, tiny_dir)
