@@ -120,3 +120,7 @@ def test_similar_names_are_not_broadcast(spark, tiny_dir):
 
 def test_mentions_of_names_are_not_broadcast(spark, tiny_dir):
     assert not broadcasts_on_a_guess(spark, owners.resolve_owner_identities, tiny_dir)
+
+
+def test_decided_pairs_of_names_are_not_broadcast(spark, tiny_dir):
+    assert not broadcasts_on_a_guess(spark, owners.measure_identity_resolution, tiny_dir)
