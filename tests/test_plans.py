@@ -2,13 +2,15 @@
 
 import contextlib
 import io
+import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from lotline import cli, workspace
-from lotline.operators.joins import add_missing_columns
+from lotline.operators.joins import add_missing_columns, sift
 from lotline.operators.ranking import first_per_key
 from lotline.plans import cleaning, files, publishing
 from lotline.plans.datasets import Datasets
@@ -72,6 +74,30 @@ def test_parcel_keyed_sides_are_shuffled_once(spark, tiny_dir):
     assert len(re.findall(r"hashpartitioning\((?:_side_)?(?:apn|apn_normalized|parcel_key)#", explained)) == 4
 
 
+def test_quarantine_shuffles_the_bulk_of_the_roll_once(spark, tmp_path):
+    def shuffled_bytes() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # Made-up cells that do not compress, so that they outweigh everything else in a shuffle.
+    chance = random.Random(3)
+    roll = [parcel(n % 980, land=str(n - 10), zoning=chance.randbytes(1000).hex()) for n in range(1000)]
+    folder, before = write_tables(tmp_path, secured_roll=roll), shuffled_bytes()
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = Counter(row.disposition for row in publishing.quarantine_bad_rows(spark, folder).collect())
+    assert found == {"accepted": 980, "rejected": 10, "duplicate": 10}
+    assert 0.9 < (shuffled_bytes() - before) / sum(len(row["zoning"]) for row in roll) < 1.5
+
+
+@pytest.mark.parametrize(("max_words", "most_doubtful"), [(1000, 110), (1, 5000)])
+def test_sifting_loses_no_row_and_no_match(spark, max_words, most_doubtful):
+    parts = sift(spark.range(5000), spark.range(0, 5000, 50), ["id"], max_words)
+    clear, doubtful = ([number for (number,) in part.collect()] for part in parts)
+    assert sorted(clear + doubtful) == list(range(5000))
+    assert set(doubtful) >= set(range(0, 5000, 50)) and len(doubtful) <= most_doubtful
+
+
 def test_a_job_leaves_the_caller_s_settings_as_they_were(spark, tiny_dir):
     own = spark.newSession()
     own.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
