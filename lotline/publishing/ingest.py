@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import names_where
 from lotline.operators.gates import combined_report
 from lotline.operators.joins import lookup
-from lotline.parallel import side_by_side
+from lotline.parallel import shuffle_partitions, side_by_side
 from lotline.rolls.curation import KINDS, Curation, RollKind
 from lotline.rolls.deeds import DEFAULT_CUTOFF
 from lotline.rolls.legends import built_in_lists, split_code_lists
@@ -74,11 +74,14 @@ def ingest(
 
 
 def stored_totals(store: RollStore) -> DataFrame:
-    """Each source's status and, if it is written, counts and the total value of its stored rows."""
+    """Each source's status and, if it is written, counts and the total value of its stored rows.
+
+    Every source has a file of its own, however small, so each task is given many of them to read.
+    """
     stored = store.read(
         "county string, roll_year bigint, source_name string, "
         "total_assessed_value bigint, last_sale_price bigint, total_tax_rate_pct double"
-    )
+    ).coalesce(shuffle_partitions(store.spark))
     figures = {
         "n_rows": F.count("*"),
         "total_value": F.try_sum("total_assessed_value"),

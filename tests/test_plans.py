@@ -14,7 +14,7 @@ from lotline.operators.joins import add_missing_columns, sift
 from lotline.operators.ranking import first_per_key
 from lotline.plans import cleaning, files, publishing
 from lotline.plans.datasets import Datasets
-from lotline.publishing import catalog
+from lotline.publishing import catalog, ingest
 from lotline.session import temporarily
 from lotline.sinks.roll_store import RollStore
 from tests.executions import executions
@@ -135,6 +135,19 @@ def test_a_keyed_lookup_is_pushed_into_the_stored_roll(spark, tmp_path):
     assert "EqualTo(apn_normalized,7)" in explained and re.search("PartitionFilters: .*source_name", explained)
 
 
+def test_totals_of_many_sources_do_not_take_a_task_each(spark, tmp_path):
+    places = spark.range(60).selectExpr("'c' AS county", "2026L AS roll_year", "concat('s', id) AS source_name", "id")
+    store, tracker = RollStore(spark, str(tmp_path)), spark.sparkContext.statusTracker()
+    store.write(places.selectExpr("*", "id AS row_no", "string(id) AS apn_normalized", "id AS total_assessed_value"))
+    store.record(places.selectExpr("*", "'written' AS status", "string(NULL) AS reason", "string(NULL) AS path"))
+    before = set(tracker.getJobIdsForGroup())
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), executions(spark):
+        totals = by(ingest.stored_totals(store), "source_name", "n_rows", "total_value")
+    assert totals == {f"s{n}": (1, n) for n in range(60)}
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - before for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 60
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master, conf):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
