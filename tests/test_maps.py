@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lotline.analytics import boundaries, proximity
@@ -257,14 +257,19 @@ def test_outlines_that_overlap_or_nest_are_united(spark, sheet_degrees):
 
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.lists(st.tuples(*[st.integers(0, 6)] * 2), min_size=3, max_size=3), min_size=1, max_size=7))
+@example([[(0, 0), (1, 0), (2, 6)]])
 def test_tracing_unites_any_triangles(triangles):
     triangles, windings = [ring if signed_area(ring) > 0 else ring[::-1] for ring in triangles], Counter()
     for a, b in (edge for ring in triangles for edge in zip(ring, [*ring[1:], ring[0]]) if edge[0] != edge[1]):
         windings[min(a, b), max(a, b)] += 1 if a < b else -1
     polygons = trace_polygons(windings)
     assert all(is_well_turned(*rings) for rings in polygons)
-    for x, y in itertools.product([n + 0.371 for n in range(6)], [n / 2 + 0.113 for n in range(12)]):
-        assert holders(polygons, x, y) == any(side([*ring, ring[0]], x, y) == "in" for ring in triangles)
+    xs, ys = [n + Fraction("0.371") for n in range(6)], [Fraction(n, 2) + Fraction("0.113") for n in range(12)]
+    for x, y in itertools.product(xs, ys):
+        # A point on an edge is neither in nor out, so the land on both sides of it is checked.
+        on_edge = any(side(ring, x, y) == "on" for ring in triangles)
+        for at in (x - 1e-6, x + 1e-6) if on_edge else (x,):
+            assert holders(polygons, at, y) == any(side([*ring, ring[0]], at, y) == "in" for ring in triangles)
 
 
 def is_well_turned(outer, *holes) -> bool:
