@@ -78,3 +78,12 @@ def test_job_equals_brute_force(spark, tiny_dir):
     }
     found = jobs.remove_repeated_passages(spark, tiny_dir)
     assert by(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_job_judges_passages_by_bytes_and_reports_the_size_of_the_input(spark, tmp_path):
+    # Made-up passages of 60 words each, of 299 and of 479 bytes.
+    short, long = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("ab", "cdefg"))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", long.upper()]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by(jobs.remove_repeated_passages(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed")
+    assert found == {0: (301, 0), 1: (301, 0), 2: (481, 479), 3: (481, 479), 4: (479, 0)}
