@@ -1,7 +1,7 @@
 """Storing rolls: layout, reruns, failures and restarts."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -72,6 +72,24 @@ def test_rolls_are_sorted_across_files_in_bounded_row_groups(spark, tmp_path):
     assert positions == {row_no: place for place, (_, row_no) in enumerate(order, 1)}
 
 
+def test_a_wide_roll_is_read_and_sorted_in_bounded_pieces_even_on_one_core(spark, tmp_path):
+    made_up_roll(spark, "s", 400_000).write.option("parquet.block.row.count.limit", 10_000).parquet(f"{tmp_path}/in")
+    cells = {f"cell_{n}": F.col("row_no").cast("string") for n in range(40)}
+    roll = spark.read.parquet(f"{tmp_path}/in").withColumns({**cells, "reader": F.spark_partition_id()})
+    one_core = {
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 0,
+    }
+    with temporarily(spark, one_core):
+        RollStore(spark, f"{tmp_path}/out").write(roll)
+    files = [pq.ParquetFile(path).read(["row_no", "reader"]).to_pydict() for path in parquet_files(tmp_path / "out")]
+    assert max(len(file["row_no"]) for file in files) < 160_000
+    assert max(Counter(reader for file in files for reader in file["reader"]).values()) < 160_000
+    assert sorted(-row_no for file in files for row_no in file["row_no"]) == list(range(400_000))
+    assert_every_source_is_sorted(tmp_path / "out")
+
+
 def test_a_rerun_replaces_its_own_source_only(spark, tmp_path):
     store, odd_name = RollStore(spark, str(tmp_path)), "a/b=c: 100% [é]*"
 
